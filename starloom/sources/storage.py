@@ -1,0 +1,113 @@
+"""Folder-level bookkeeping on whatever file system Spark is configured for.
+
+Only names and small JSON notes pass through here; table data is always moved by Spark tasks.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def child_path(parent: str, *names: str) -> str:
+    """A path below another, for local paths and URIs alike."""
+    return "/".join([str(parent).rstrip("/"), *names])
+
+
+def literal_path(path: str) -> str:
+    """A path escaped so that Spark's readers don't take any of its characters for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+class Folder:
+    """A folder, which need not exist yet, on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._new_path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _entry(self, name: str):
+        return self._new_path(self._location, name)
+
+    def full_path(self) -> str:
+        """The absolute path with its scheme, as Spark's listings spell it."""
+        return self._files.makeQualified(self._location).toString()
+
+    def uri(self) -> str:
+        """The full path, percent-encoded."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._location)
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def names(self) -> list[str]:
+        """The entries that Spark's readers would see, sorted: no markers, checksums or drafts."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(self._location))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file within this folder's tree. Repeating a finished move does nothing."""
+        source, target = self._entry(name), self._entry(new_name)
+        if not self._files.exists(source) and self._files.exists(target):
+            return
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
+    def read_note(self, name: str) -> Any:
+        stream = self._files.open(self._entry(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, content: Any) -> None:
+        """Create a JSON file that appears whole or not at all."""
+        if self.has(name):
+            raise FileExistsError(f"{child_path(self.path, name)} exists; is another run at work?")
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def new_scratch_folder(self) -> str:
+        """Make a new subfolder that lasts only as long as this Spark application."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        self._files.deleteOnExit(self._entry(name))
+        return child_path(self.path, name)
+
+
+class Logbook:
+    """Numbered JSON notes in a folder, by which a job remembers how far it got."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def last(self) -> Any | None:
+        """The latest note, or None before the first."""
+        names = self._folder.names()
+        return self._folder.read_note(names[-1]) if names else None
+
+    def append(self, note: Any) -> None:
+        names = self._folder.names()
+        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
+        self._folder.write_note(f"{number:010d}.json", note)

@@ -1,0 +1,45 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom.sources.storage import Folder, child_path, literal_path
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+    return context.getCheckpointDir()
+
+
+def unique_name(label: str) -> str:
+    """A name for a folder or catalog object that no other run uses."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def new_workspace(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for output that the caller gave no place for."""
+    return child_path(shared_folder(spark), unique_name(label))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a Parquet table in the shared folder and continue from there.
+
+    This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint, the
+    table is read column by column and has a true size for the planner. It goes when the application
+    ends.
+    """
+    spark = rows.sparkSession
+    path = Folder(spark, shared_folder(spark)).new_scratch_folder()
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
