@@ -1,0 +1,196 @@
+"""Command line for the jobs: `python -m starloom <command> ...`.
+
+Every command is a function below. Its arguments without a default are positional, the others are
+options. A check that fails ends with status 1, so that a scheduler can raise the alarm.
+"""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom.models import queries as model_queries
+from starloom.plans import analytics_zone, curated_upkeep, curated_zone, full_reload, star_staging, warehouse
+from starloom.plans import queries as job_queries
+from starloom.quality import freshness, validation
+from starloom.quality import queries as quality_queries
+from starloom.reports import queries as report_queries
+from starloom.schemas import CURATED
+from starloom.session import build_session
+from starloom.sources.raw_files import RawFiles
+from starloom.sources.tables import read_parquet
+from starloom.streaming import queries as stream_queries
+
+SHOWN_ROWS = 50
+COMMANDS: dict[str, Callable[..., bool | None]] = {}
+
+
+def command(function: Callable[..., bool | None]) -> Callable[..., bool | None]:
+    COMMANDS[function.__name__.replace("_", "-")] = function
+    return function
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries over a folder of tables, by name."""
+    return {
+        name: function
+        for module in (job_queries, quality_queries, report_queries, model_queries, stream_queries)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=40)
+
+
+@command
+def curate(spark: SparkSession, raw: str, curated: str) -> None:
+    """Rebuild the curated zone from all raw files."""
+    counts = curated_zone.raw_to_curated(spark, raw, curated)
+    _show(curated_zone.storage_footprint(spark, raw, curated, counts))
+
+
+@command
+def curate_new(spark: SparkSession, raw: str, curated: str, bookmark: str) -> None:
+    """Append the reviews of raw files that no earlier run took."""
+    print(f"appended {curated_zone.curate_new_files(spark, raw, curated, bookmark).count()} reviews")
+
+
+@command
+def merge(spark: SparkSession, raw: str, curated: str) -> None:
+    """Merge a folder of raw files into the curated zone, replacing resent reviews."""
+    curated_upkeep.merge_delivery(RawFiles(spark, raw).records(), curated)
+
+
+@command
+def compact(spark: SparkSession, curated: str) -> None:
+    """Keep only the last written row of each curated review."""
+    print(f"compacted {curated_upkeep.compact(spark, curated).count()} reviews")
+
+
+@command
+def reload_categories(spark: SparkSession, raw: str, curated: str, *categories: str) -> None:
+    """Add or reload some categories of the curated zone."""
+    _show(curated_upkeep.reload_categories(RawFiles(spark, raw).records(), curated, categories))
+
+
+@command
+def quarantine(spark: SparkSession, raw: str, output: str) -> None:
+    """Write the raw records that curation drops, with their reasons."""
+    _show(curated_zone.quarantine_rejects(RawFiles(spark, raw).records(), output).groupBy("reason").count())
+
+
+@command
+def aggregate(spark: SparkSession, curated: str, analytics: str) -> None:
+    """Rebuild the five analytics tables."""
+    analytics_zone.curated_to_analytics(spark, curated, analytics)
+
+
+@command
+def aggregate_new(spark: SparkSession, curated: str, analytics: str, state: str) -> None:
+    """Fold newly curated rows into the five analytics tables."""
+    analytics_zone.refresh_analytics(spark, curated, analytics, state)
+
+
+@command
+def stage(spark: SparkSession, curated: str, staging: str) -> None:
+    """Rebuild the staged star with new keys."""
+    star_staging.curated_to_star(spark, curated, staging)
+
+
+@command
+def stage_new(spark: SparkSession, curated: str, staging: str) -> None:
+    """Append the reviews that the staged star lacks, keeping its keys."""
+    print(f"appended {star_staging.load_new_facts(read_parquet(spark, curated, CURATED), staging).count()} facts")
+
+
+@command
+def load(spark: SparkSession, staging: str, schema: str, location: str | None = None) -> None:
+    """Load the staged star into the typed tables of a warehouse schema."""
+    _show(warehouse.load_star_schema(spark, staging, schema, location))
+
+
+@command
+def reload(spark: SparkSession, lake: str, schema: str) -> None:
+    """Run every stage from a lake's raw folder to the reports, resuming after a stop."""
+    for name, report in full_reload.raw_to_reports(spark, lake, schema).items():
+        print(name)
+        _show(report)
+
+
+@command
+def validate_raw(spark: SparkSession, raw: str) -> None:
+    """Preview the raw files' records and list the files whose header has drifted."""
+    files = RawFiles(spark, raw)
+    _show(validation.validate_raw(files.records()))
+    _show(files.drifted())
+
+
+@command
+def validate_curated(spark: SparkSession, curated: str) -> bool:
+    """Check the curated zone's value ranges and preview it."""
+    findings = validation.validate_curated(spark, curated)
+    _show(findings.preview)
+    _show(findings.undated_preview)
+    summary = findings.summary.first()
+    print("\n".join(f"{name}: {value}" for name, value in summary.asDict().items()))
+    return summary.passed
+
+
+@command
+def check_freshness(spark: SparkSession, curated: str, hours: float = 36.0) -> bool:
+    """Check that the curated zone and each category were refreshed within some hours."""
+    rows = read_parquet(spark, curated, CURATED)
+    stale = freshness.freshness(rows, datetime.now(timezone.utc), timedelta(hours=hours)).where("stale")
+    _show(stale)
+    return stale.isEmpty()
+
+
+@command
+def query(spark: SparkSession, name: str, folder: str, output: str | None = None) -> None:
+    """Run a named query over a folder of tables, and show its result or write it to a new folder."""
+    result = named_queries()[name](spark, folder)
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
+def _arguments(function: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(function).parameters.values())[1:]
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starloom", description="Lake and warehouse jobs for product reviews.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, function in COMMANDS.items():
+        usage = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        for argument in _arguments(function):
+            if argument.kind is argument.VAR_POSITIONAL:
+                usage.add_argument(argument.name, nargs="+")
+            elif function is query and argument.name == "name":
+                usage.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")
+            elif argument.default is argument.empty:
+                usage.add_argument(argument.name)
+            else:
+                kind = str if argument.default is None else type(argument.default)
+                usage.add_argument(f"--{argument.name}", type=kind, default=argument.default)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    given = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
+    function = COMMANDS[given["command"]]
+    values = []
+    for argument in _arguments(function):
+        values += given[argument.name] if argument.kind is argument.VAR_POSITIONAL else [given[argument.name]]
+    passed = function(build_session(f"starloom {given['command']}"), *values)
+    return 1 if passed is False else 0

@@ -21,7 +21,7 @@ from starloom.plans import analytics_zone, curated_upkeep, curated_zone, layouts
 from starloom.reports import totals
 from starloom.schemas import STAR_TABLES
 from starloom.sources.storage import child_path
-from starloom.sources.tables import Star, publish, read_table, table_path
+from starloom.sources.tables import Star, read_table, table_path, working_copy
 from starloom.sources.workspace import new_workspace, unique_name
 
 ANALYTICS_COLUMNS = (
@@ -37,13 +37,6 @@ ANALYTICS_COLUMNS = (
 )
 
 
-def working_copy(spark: SparkSession, folder: str, *names: str) -> str:
-    """A new folder of tables that holds copies of the named ones."""
-    workspace = new_workspace(spark, "working_copy")
-    publish(spark, {name: read_table(spark, folder, name) for name in names}, workspace)
-    return workspace
-
-
 def curate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The best valid version of every review in the raw table."""
     return curation.curate(read_table(spark, folder, "raw_reviews"))
