@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
-
 from starloom.session import build_session
 from tests import samples
 

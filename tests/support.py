@@ -1,15 +1,18 @@
-"""Shared by the tests: table folders, session settings and comparison with DuckDB."""
+"""Shared by the tests: table folders, session settings, comparison with DuckDB and staged stops."""
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.schemas import TABLES
@@ -77,7 +80,7 @@ def _same(first, second) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
     found = in_order(rows_of(actual))
     wanted = in_order(expected if isinstance(expected, list) else rows_of(expected))
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for found_row, wanted_row in zip(found, wanted):
         assert len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row)), (found_row, wanted_row)
 
@@ -89,5 +92,39 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
     actual, expected = result.toArrow(), run_sql(folder, statement)
-    assert columns(actual) == columns(expected)
+    assert columns(actual) == columns(expected), (columns(actual), columns(expected))
     assert_same_rows(actual, expected)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, function: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Stop the enclosed job at a call of a function whose arguments meet the condition."""
+    original = getattr(owner, function)
+
+    def guarded(*arguments, **options):
+        if when(*arguments):
+            raise Stopped("stopped by the test")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, function, guarded), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+# The moments at which a change to a stored table can be cut off, by the file move that comes next.
+STOPS = {
+    "before the change is noted": lambda _, name, new_name: new_name.endswith("pending.json"),
+    "before new files move in": lambda _, name, new_name: "/added/" in name,
+    "before old files move out": lambda _, name, new_name: "/retired/" in new_name,
+    "before the change is closed": lambda _, name, new_name: new_name.endswith("applied.json"),
+}

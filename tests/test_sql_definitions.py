@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starloom.cli import named_queries
@@ -32,28 +34,30 @@ WITHOUT_DEFINITION = {
 }
 
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    if DEFINITIONS[name] == "curate_reviews":
-        result = result.drop("etl_processed_at")
-    assert_matches_sql(result, folder, sql_definition(DEFINITIONS[name]))
+@pytest.fixture(scope="module", params=["sample_tables", "odd_tables_without_broadcasts", "empty_tables"])
+def outcomes(request, spark, odd_tables, empty_tables):
+    """The comparisons of the selected queries on one folder of tables, run a few at a time."""
+    folder, changes = {
+        "sample_tables": (data_folder("sf0.01"), {}),
+        "odd_tables_without_broadcasts": (odd_tables, CLUSTER_LIKE),
+        "empty_tables": (empty_tables, {}),
+    }[request.param]
 
+    def compare(name):
+        result = QUERIES[name](spark, folder)
+        if DEFINITIONS[name] == "curate_reviews":
+            result = result.drop("etl_processed_at")
+        assert_matches_sql(result, folder, sql_definition(DEFINITIONS[name]))
 
-def test_no_query_is_left_out():
-    assert set(QUERIES) == set(DEFINITIONS) | WITHOUT_DEFINITION
+    chosen = [test.callspec.params for test in request.session.items if "outcomes" in test.fixturenames]
+    with settings(spark, changes), ThreadPoolExecutor(4) as pool:
+        return {case["name"]: pool.submit(compare, case["name"]) for case in chosen if case["outcomes"] == request.param}
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_sample_tables(spark, name):
-    check(spark, name, data_folder("sf0.01"))
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_odd_tables_without_broadcasts(spark, odd_tables, name):
-    with settings(spark, CLUSTER_LIKE):
-        check(spark, name, odd_tables)
+def test_no_query_is_left_out():
+    assert set(QUERIES) == set(DEFINITIONS) | WITHOUT_DEFINITION
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+def test_query_matches_its_definition(outcomes, name):
+    outcomes[name].result()
