@@ -7,6 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
+ROW_BITS = 33
+
 
 def named(**expressions: str | Column) -> list[Column]:
     """Columns named by keyword, each given as SQL text or as a Column."""

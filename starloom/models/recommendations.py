@@ -121,7 +121,7 @@ def _list_heads(facts: DataFrame, choices: DataFrame, size: int) -> tuple[DataFr
     """
     length = 16 * size
     while True:
-        heads = materialize(top_per_group(choices, ["taste"], [F.desc("rating"), PRODUCT], length, "place"))
+        heads = materialize(top_per_group(choices, ["taste"], ["rating DESC", PRODUCT], length, "place"))
         entries = heads.groupBy(PRODUCT).agg(*named(entries="collect_list(struct(taste, place))"))
         seen = attach(facts.where(f"{CUSTOMER} IS NOT NULL"), Lookup(entries, PRODUCT), how="inner")
         reviewed = materialize(seen.groupBy(CUSTOMER).agg(*named(products="collect_set(entries)")))

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
+from starloom.session import cached
 from starloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A run of letters and digits, or a single character of the scripts that don't separate words.
-WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}\p{M}\p{N}]+"
+# Kana and the common Han characters: scripts that don't separate their words.
+UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+# A run of other letters and digits, or one character of those scripts.
+WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[{UNSPACED}]"
 HASHED_WORDS = 1 << 17
 # The penalty weighs as much as this many reviews, which keeps rare words from dominating.
 PRIOR_REVIEWS = 2
@@ -52,7 +55,9 @@ def score_rating_from_text(curated: DataFrame, cutoff: date) -> DataFrame:
             maxIter=40,
             tol=1e-4,
         )
-        recent = learner.fit(with_word_vectors(past)).transform(with_word_vectors(recent))
+        # Fitting goes over its input three times, and splitting text costs more than all the rest.
+        with cached(with_word_vectors(past).select("star_rating", "features")) as examples:
+            recent = learner.fit(examples).transform(with_word_vectors(recent))
         prediction = F.expr("least(greatest(prediction, 1), 5)")
     else:
         prediction = F.lit(seen.mean)

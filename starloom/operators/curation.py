@@ -6,7 +6,7 @@ stated once, here, and shared by the batch jobs, the streams and the quality rep
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions import parsing
 from starloom.functions.columns import named
-from starloom.schemas import CURATED, SOURCE_COLUMNS
+from starloom.operators.ranking import first_row
+from starloom.schemas import CURATED, FREE_TEXT_COLUMNS, SOURCE_COLUMNS
 
 # What stands in for a value that is missing or unreadable.
 DEFAULTS = {
@@ -37,6 +38,10 @@ RANGE_RULES = {
 }
 RULES = {**PRESENCE_RULES, **RANGE_RULES}
 
+# Of a review's versions the greatest in these columns is the best, and then the least in the rest.
+PRECEDENCE = ("review_date", "total_votes", "helpful_votes")
+TIE_BREAKERS = tuple(column for column in CURATED.names if column not in ("review_id", "helpful_ratio", *PRECEDENCE))
+
 
 def _all_of(conditions: Iterable[str]) -> str:
     return "(" + " AND ".join(conditions) + ")"
@@ -82,25 +87,9 @@ def best_versions(records: DataFrame) -> DataFrame:
     order is total, the outcome doesn't depend on how the records are split or when they arrive, and
     each task can drop its losers before the shuffle.
     """
-    ranked = {
-        "review_date": "date_from_unix_date(-best.earliness)",
-        "total_votes": "-best.fewer_votes",
-        "helpful_votes": "-best.fewer_helpful",
-        "helpful_ratio": "try_divide(-best.fewer_helpful, -best.fewer_votes)",
-        "review_id": "review_id",
-    }
-    order = [
-        "review_date IS NULL",
-        "-unix_date(review_date) AS earliness",
-        "-total_votes AS fewer_votes",
-        "-helpful_votes AS fewer_helpful",
-    ]
-    for column in CURATED.names:
-        if column not in ranked:
-            never_null = column in REQUIRED_COLUMNS or column in DEFAULTS or column == "etl_processed_at"
-            order += [column] if never_null else [f"{column} IS NULL", column]
-    best = records.groupBy("review_id").agg(*named(best=f"min(struct({', '.join(order)}))"))
-    return best.selectExpr(*(f"{ranked.get(column, f'best.{column}')} AS {column}" for column in CURATED.names))
+    order = [f"{column} DESC NULLS LAST" for column in PRECEDENCE] + [f"{column} NULLS LAST" for column in TIE_BREAKERS]
+    best = first_row(records, "review_id", order)
+    return best.withColumn("helpful_ratio", F.expr("try_divide(helpful_votes, total_votes)")).selectExpr(*CURATED.names)
 
 
 def stamped(records: DataFrame, processed_at: datetime | None = None) -> DataFrame:
@@ -113,6 +102,16 @@ def curate(raw: DataFrame, processed_at: datetime | None = None) -> DataFrame:
     return best_versions(stamped(valid_records(raw), processed_at))
 
 
+def curate_categories(raw: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The curated reviews of some categories: those whose best version of all lies in one of them.
+
+    Versions in other categories compete without their text, since the category settles a tie first.
+    """
+    chosen = F.col("product_category").isin(list(categories))
+    records = stamped(valid_records(raw)).withColumns({name: F.when(chosen, F.col(name)) for name in FREE_TEXT_COLUMNS})
+    return best_versions(records).where(chosen)
+
+
 def survivor_counts() -> list[Column]:
     """Aggregates over typed records: how many there are, and how many pass each group of rules."""
     return named(

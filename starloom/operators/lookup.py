@@ -8,34 +8,45 @@ comes straight from an aggregation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.storage import Folder
 from starloom.sources.workspace import materialize
 
 SALT = "_salt"
 MAX_SPREAD = 1024
+BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it allows none."""
-    return spark._jconf.autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** BYTE_UNITS.index(unit)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size that `explain("cost")` shows for the table is within the broadcast limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_limit(table.sparkSession)
+    """Whether the files that the table is read from are together within the broadcast limit.
+
+    A table that comes from no files has no known size, and doesn't fit.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    limit = broadcast_limit(spark)
+    running_totals = accumulate(Folder(spark, unquote(file)).size() for file in files)
+    return bool(files) and all(total <= limit for total in running_totals)
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """A derived table with a size that can be trusted.
+    """A derived table whose own size is known, if that of its input rules out a broadcast.
 
-    The planner takes an aggregate to be about as big as its input. Where that rules out a broadcast,
-    the table is written once to learn its true size, which may save shuffling the other side.
+    Writing an aggregate once to learn how small it is may save shuffling the other side of a join.
     """
     return table if fits_broadcast(table) else materialize(table)
 
@@ -126,17 +137,12 @@ def not_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return attach(rows, Lookup(keys.select(key), key), how="left_anti")
 
 
-def held_keys(stored: DataFrame, arrivals: DataFrame, *key: str) -> DataFrame:
-    """Distinct keys of a big table that include all those it shares with the arrivals.
+def absent_from(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The arrivals, one per key, that a big table with repeated keys doesn't hold.
 
-    When the arrivals are few, the big table is filtered as it is scanned and isn't shuffled.
+    When only the arrivals are few, the big table is filtered as it is scanned and isn't shuffled.
     """
-    held, wanted = stored.select(*key), arrivals.select(*key)
-    if fits_broadcast(wanted):
-        held = held.join(F.broadcast(wanted), list(key), "left_semi")
-    return held.distinct()
-
-
-def absent_from(stored: DataFrame, arrivals: DataFrame, *key: str) -> DataFrame:
-    """The arrivals, one per key, that a big table with repeated keys doesn't hold."""
-    return arrivals.join(held_keys(stored, arrivals, *key), list(key), "left_anti")
+    held = stored.select(key)
+    if fits_broadcast(arrivals) and not fits_broadcast(held):
+        held = matching(held, arrivals, key)
+    return arrivals.join(held.distinct(), key, "left_anti")

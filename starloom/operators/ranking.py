@@ -5,43 +5,40 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import ascending, named
+from starloom.functions.columns import ROW_BITS, ascending
 from starloom.sources.workspace import materialize
 
-# monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
-ROW_BITS = 33
 
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int, rank: str) -> DataFrame:
+    """The first `size` rows of each group by the SQL sort keys, numbered from 1 in the column `rank`.
 
-def latest_row(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that is greatest in the `order` columns; nulls lose.
-
-    Remaining ties go by the other columns. As an aggregate, this sends at most one row per key and
-    task through the shuffle.
-    """
-    compared = [*order, *(column for column in rows.columns if column != key and column not in order)]
-    latest = rows.groupBy(key).agg(*named(latest=f"max(struct({', '.join(compared)}))"))
-    return latest.selectExpr(*(column if column == key else f"latest.{column}" for column in rows.columns))
-
-
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], size: int, rank: str) -> DataFrame:
-    """The first `size` rows of each group, numbered from 1 in the column `rank`.
-
-    Each input partition passes on only its own first rows. Spark arranges that by itself up to a
-    configured size; beyond it, a separate ranking per input partition does.
+    Each input partition passes on only its own first rows, so a group of any size is safe. Spark
+    arranges that by itself up to a configured size; beyond it, a ranking per input partition does.
     """
 
     def first_rows(candidates: DataFrame, within: Sequence[str]) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-        return candidates.withColumn(rank, place).where(f"{rank} <= {size}")
+        place = f"row_number() OVER (PARTITION BY {', '.join(within)} ORDER BY {', '.join(order)})"
+        return candidates.withColumn(rank, F.expr(place)).where(f"{rank} <= {size}")
 
     if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = first_rows(rows.withColumn("_part", F.spark_partition_id()), [*group, "_part"]).drop("_part")
     return first_rows(rows, group)
 
 
+def first_row(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Per key, the whole row that comes first by the SQL sort keys."""
+    return top_per_group(rows, [key], order, 1, "_place").drop("_place")
+
+
+def latest_row(rows: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
+    """Per key, the whole row that is greatest in the `recency` columns, then in the others; nulls lose."""
+    compared = [*recency, *(column for column in rows.columns if column != key and column not in recency)]
+    return first_row(rows, key, [f"{column} DESC NULLS LAST" for column in compared])
+
+
 def with_dense_key(rows: DataFrame, order: Sequence[str], key: str, after: int = 0) -> DataFrame:
     """Number rows that are distinct in `order` as `after + 1`, `after + 2`, ... in that order.
 

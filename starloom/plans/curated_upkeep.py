@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.functions.measures import RATING_TOTALS, mean_rating, rating_totals, summed
-from starloom.operators.curation import curate
-from starloom.operators.ranking import latest_row
+from starloom.operators.curation import curate, curate_categories
+from starloom.operators.lookup import Lookup, attach
 from starloom.operators.reshaping import union_all
 from starloom.schemas import CURATED
 from starloom.sources.mutable_table import MutableTable
@@ -19,24 +19,34 @@ from starloom.sources.workspace import materialize
 
 
 def merge_delivery(raw: DataFrame, curated_path: str, processed_at: datetime | None = None) -> DataFrame:
-    """Curate raw records and let each review replace all its stored rows. Returns the zone afterwards.
+    """Curate raw records and let each review replace all its stored rows.
 
     The delivered version wins even if it is older, since it brings the current votes and text.
+    Returns the zone afterwards, with a `merge_action` of 'inserted', 'replaced' or 'kept' for each row.
     """
+    processed_at = processed_at or datetime.now(timezone.utc)
     zone = MutableTable(raw.sparkSession, curated_path, CURATED)
-    zone.upsert(materialize(curate(raw, processed_at)), "review_id")
-    return zone.read()
+    delivered, replaced_ids = zone.upsert(curate(raw, processed_at), "review_id")
+
+    replaced = replaced_ids.withColumn("merge_action", F.lit("replaced"))
+    written = delivered.join(replaced, "review_id", "left").fillna({"merge_action": "inserted"})
+    kept = zone.read().where(F.col("etl_processed_at") != F.lit(processed_at))
+    return written.unionByName(kept.withColumn("merge_action", F.lit("kept")))
 
 
 def compact(spark: SparkSession, curated_path: str) -> DataFrame:
-    """Keep only the last written row of each review. Returns the `removed_rows` per affected review."""
+    """Keep only the last written row of each review. Returns the `removed_rows` per affected review.
+
+    Repeats are found from the id and time columns alone; a run writes each review at most once.
+    """
     zone = MutableTable(spark, curated_path, CURATED)
-    surplus = zone.read().groupBy("review_id").agg(*named(removed_rows="count(*) - 1"))
-    repeated = materialize(surplus.where("removed_rows > 0"))
+    history = named(removed_rows="count(*) - 1", last_written_at="max(etl_processed_at)")
+    repeated = materialize(zone.read().groupBy("review_id").agg(*history).where("removed_rows > 0"))
     touched = zone.files_holding(repeated, "review_id")
     if touched:
-        zone.swap(touched, latest_row(zone.read_files(touched), "review_id", ["etl_processed_at"]))
-    return repeated
+        compared = attach(zone.read_files(touched), Lookup(repeated, "review_id"))
+        zone.swap(touched, compared.where("last_written_at IS NULL OR etl_processed_at = last_written_at"))
+    return repeated.drop("last_written_at")
 
 
 def reload_categories(raw: DataFrame, curated_path: str, categories: Sequence[str]) -> DataFrame:
@@ -47,8 +57,7 @@ def reload_categories(raw: DataFrame, curated_path: str, categories: Sequence[st
     zone = MutableTable(raw.sparkSession, curated_path, CURATED)
     chosen = F.col("product_category").isin(list(categories))
     before = materialize(zone.read().groupBy("product_category").agg(*named(rows_before="count(*)")))
-    # Versions compete before the choice: a review whose best version left the category isn't loaded.
-    zone.replace_where(chosen, curate(raw).where(chosen))
+    zone.replace_where(chosen, curate_categories(raw, categories))
     after = zone.read().groupBy("product_category").agg(*rating_totals())
 
     both = union_all([before, after]).groupBy("product_category").agg(*summed("rows_before", *RATING_TOTALS))

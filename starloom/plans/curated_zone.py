@@ -6,18 +6,19 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.operators import curation
 from starloom.operators.lookup import absent_from
+from starloom.operators.tally import Tally
 from starloom.schemas import CURATED, INT, TEXT, schema_of
 from starloom.session import run_together
+from starloom.sources.file_tasks import list_files
 from starloom.sources.mutable_table import MutableTable
 from starloom.sources.raw_files import RawFiles
 from starloom.sources.tables import small_table, write_counted, write_parquet
-from starloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +43,11 @@ def raw_to_curated(
 
     The files are scanned once and shuffled once; the counts are taken as the rows stream by.
     """
-    raw = RawFiles(spark, raw_path).records()
-    survivors = Observation()
-    valid = curation.typed(raw).observe(survivors, *curation.survivor_counts()).where(curation.IS_VALID)
-    written = write_counted(curation.best_versions(curation.stamped(valid, processed_at)), curated_path)
+    records = Tally(curation.typed(RawFiles(spark, raw_path).records()), curation.survivor_counts())
+    valid = curation.stamped(records.rows.where(curation.IS_VALID), processed_at)
+    written = write_counted(curation.best_versions(valid), curated_path)
     # When no record is valid, Spark discards the empty stage along with what it observed.
-    early = survivors.get if written else curation.typed(raw).agg(*curation.survivor_counts()).first().asDict()
+    early = records.observed() if written else records.recounted()
     counts = StageCounts(**early, after_deduplication=written, final_rows=written)
     log.info("curated %s into %s: %s", raw_path, curated_path, counts)
     return counts
@@ -69,7 +69,7 @@ def curate_new_files(spark: SparkSession, raw_path: str, curated_path: str, book
 
     appended = zone.read_files([])
     if names:
-        delivery = materialize(curation.curate(RawFiles(spark, raw_path, names).records()))
+        delivery = curation.curate(RawFiles(spark, raw_path, names).records())
         appended = zone.append(absent_from(zone.read(), delivery, "review_id"))
         bookmark.append(landed.withColumn("run_no", F.lit(run_no)))
     return appended.withColumn("run_no", F.lit(run_no))
@@ -83,9 +83,8 @@ def quarantine_rejects(raw: DataFrame, quarantine_path: str) -> DataFrame:
 def storage_footprint(spark: SparkSession, raw_path: str, curated_path: str, counts: StageCounts) -> DataFrame:
     """Rows, data files and bytes of both zones after a run, and the share of the raw bytes saved."""
     totals = named(files="count(*)", size="coalesce(sum(file_bytes), 0)")
-    raw, curated = run_together(
-        spark, (RawFiles(spark, path).listing().agg(*totals).first for path in (raw_path, curated_path))
-    )
+    measurements = (list_files(spark, [path]).agg(*totals).first for path in (raw_path, curated_path))
+    raw, curated = run_together(spark, measurements)
     rows = [
         ("raw", counts.raw_rows, raw.files, raw.size, 0.0),
         ("curated", counts.final_rows, curated.files, curated.size, 1 - curated.size / raw.size if raw.size else None),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import named
 from starloom.operators import aggregates, curation
 from starloom.operators.dimensions import CATEGORIES, CUSTOMERS, DATES, PRODUCTS, Dimension
-from starloom.operators.lookup import held_keys
 from starloom.operators.reshaping import stack_tables
 from starloom.plans import analytics_zone, curated_upkeep, curated_zone, layouts, star_staging, warehouse
 from starloom.reports import totals
@@ -55,16 +54,7 @@ def rejected_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def curated_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The curated zone after merging the raw table into it, with each row's `merge_action`."""
     zone = child_path(working_copy(spark, folder, "curated_reviews"), "curated_reviews")
-    now = datetime.now(timezone.utc)
-    merged = curated_upkeep.merge_delivery(read_table(spark, folder, "raw_reviews"), zone, now)
-
-    is_delivered = F.col("etl_processed_at") == F.lit(now)
-    delivered = merged.where(is_delivered)
-    known = held_keys(read_table(spark, folder, "curated_reviews"), delivered, "review_id")
-    replaced = known.withColumn("merge_action", F.lit("replaced"))
-    written = delivered.join(replaced, "review_id", "left").fillna({"merge_action": "inserted"})
-    kept = merged.where(~is_delivered).withColumn("merge_action", F.lit("kept"))
-    return written.unionByName(kept).drop("etl_processed_at")
+    return curated_upkeep.merge_delivery(read_table(spark, folder, "raw_reviews"), zone).drop("etl_processed_at")
 
 
 def curated_compaction(spark: SparkSession, folder: str) -> DataFrame:

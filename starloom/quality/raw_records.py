@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import parsing
@@ -12,8 +12,6 @@ from starloom.operators.lookup import matching, measured
 from starloom.operators.reshaping import stack_columns
 from starloom.schemas import SOURCE_COLUMNS
 
-FREE_TEXT_COLUMNS = ("product_title", "review_headline", "review_body")
-
 
 def discover_schema(raw: DataFrame, min_percent: float = 95) -> DataFrame:
     """Per source column: how full it is, how long its values get and which type they fit.
@@ -53,7 +51,7 @@ def coerced_values(raw: DataFrame) -> DataFrame:
     """The values of valid records that curation silently replaces by a default or by null."""
     replacements = {**curation.DEFAULTS, "review_date": None}
 
-    def coercion(column: str):
+    def coercion(column: str) -> Column:
         found = named(
             column_name=F.lit(column),
             raw_value=parsing.present_text(column),
@@ -69,24 +67,24 @@ def coerced_values(raw: DataFrame) -> DataFrame:
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """The review ids delivered more than once, with their versions and the columns these differ in.
 
-    Repeated ids are found from the id column alone, so only their rows are compared. Free text is
-    compared by the SHA-256 of the whole value, which keeps it out of the shuffles.
+    Repeated ids are found from the id column alone, so only their rows are compared. These are reduced
+    to distinct files and distinct versions, spread over all tasks, before any id is gathered.
     """
     compared = sorted(column for column in SOURCE_COLUMNS if column != "review_id")
     identified = raw.where("review_id <> ''")
     repeated = measured(identified.groupBy("review_id").count().where("count > 1").select("review_id"))
-    digests = {column: F.expr(f"unhex(sha2({column}, 256))") for column in FREE_TEXT_COLUMNS}
-    copies = matching(identified, repeated, "review_id").withColumns(digests)
-    sightings = copies.groupBy("review_id", "source_file", *compared).agg(*named(rows="count(*)"))
+    grains = [["review_id", "source_file"], ["review_id", *compared]]
+    copies = matching(identified, repeated, "review_id").groupingSets(grains, "review_id", "source_file", *compared)
+    sightings = copies.agg(*named(rows="count(*)", is_version="grouping(source_file) = 1"))
+
+    def name_if_varied(column: str) -> str:
+        partly_null = f"count({column}) NOT IN (0, count_if(is_version))"
+        return f"if(min({column}) <> max({column}) OR {partly_null}, '{column}', NULL)"
 
-    varies = (
-        f"if(min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*)), '{column}', NULL)"
-        for column in compared
-    )
     figures = named(
-        row_count="sum(rows)",
-        file_count="count(DISTINCT source_file)",
-        version_count=f"count(DISTINCT struct({', '.join(compared)}))",
-        differing_columns=f"concat_ws(',', {', '.join(varies)})",
+        row_count="sum(rows) FILTER (WHERE is_version)",
+        file_count="count_if(NOT is_version)",
+        version_count="count_if(is_version)",
+        differing_columns=f"concat_ws(',', {', '.join(map(name_if_varied, compared))})",
     )
     return sightings.groupBy("review_id").agg(*figures)

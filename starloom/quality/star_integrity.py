@@ -47,14 +47,19 @@ def reconcile(curated: DataFrame, facts: DataFrame) -> DataFrame:
 
     Both sides go through one aggregation instead of a join, so a much repeated id multiplies nothing.
     """
-    measures = "struct(star_rating, helpful_votes, total_votes, verified_purchase, vine)"
-    lake = curated.selectExpr("review_id", f"struct(etl_processed_at, {measures} AS measures) AS lake_row")
-    star = facts.withColumnsRenamed(FLAG_SOURCES).selectExpr("review_id", f"{measures} AS star_row")
-    status = """
-        CASE WHEN count(star_row) = 0 THEN 'curated_only'
-             WHEN count(lake_row) = 0 THEN 'star_only'
-             WHEN min(star_row) = max(star_row) AND max(star_row) = max(lake_row).measures THEN 'equal'
+    measures = ("star_rating", "helpful_votes", "total_votes", "verified_purchase", "vine")
+    lake = curated.selectExpr("review_id", "etl_processed_at", *measures, "false AS is_fact")
+    star = facts.withColumnsRenamed(FLAG_SOURCES).selectExpr("review_id", *measures, "true AS is_fact")
+    agrees = " AND ".join(
+        f"{extreme}({measure}) FILTER (WHERE is_fact) = max_by({measure}, etl_processed_at)"
+        for measure in measures
+        for extreme in ("min", "max")
+    )
+    status = f"""
+        CASE WHEN count_if(is_fact) = 0 THEN 'curated_only'
+             WHEN count_if(NOT is_fact) = 0 THEN 'star_only'
+             WHEN {agrees} THEN 'equal'
              ELSE 'different' END
     """
-    figures = named(curated_rows="count(lake_row)", fact_rows="count(star_row)", status=status)
+    figures = named(curated_rows="count_if(NOT is_fact)", fact_rows="count_if(is_fact)", status=status)
     return union_all([lake, star]).groupBy("review_id").agg(*figures)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import named
 from starloom.functions.measures import RATING_TOTALS, mean_rating, rating_totals, summed
 from starloom.operators.components import LINKS_PER_TASK, connected_components
-from starloom.operators.lookup import Lookup, attach
+from starloom.operators.lookup import Lookup, attach, measured
 from starloom.operators.ranking import top_per_group
 from starloom.operators.statistics import weighted_correlation, with_centred_rank
 from starloom.reports import totals
@@ -19,15 +19,12 @@ from starloom.sources.workspace import materialize
 def top_products_per_category(star: Star, size: int = 10) -> DataFrame:
     """The most reviewed products of every category, with their share of its reviews."""
     category = "product_category"
-    described = totals.by_category_product(star).join(star.products, "product_key")
-    sums = described.groupingSets([[category, "product_id"], [category]], category, "product_id").agg(
-        *named(product_title="min(product_title)"), *summed(*RATING_TOTALS)
-    )
+    grains = totals.by_known_product(star).groupingSets([[category, "product_id"], [category]], category, "product_id")
+    sums = grains.agg(*named(product_key="min(product_key)"), *summed(*RATING_TOTALS))
     # A category's own total, with its null product_id, sorts first and travels with the leaders.
-    order = [F.desc("review_count"), F.asc_nulls_first("product_id")]
-    leaders = top_per_group(sums, [category], order, size + 1, "place")
-    shares = leaders.selectExpr("*", f"review_count / max(review_count) OVER (PARTITION BY {category}) AS category_share")
-    return shares.where("place > 1").select(
+    leaders = top_per_group(sums, [category], ["review_count DESC", "product_id NULLS FIRST"], size + 1, "place")
+    share = f"review_count / max(review_count) OVER (PARTITION BY {category}) AS category_share"
+    return totals.with_titles(measured(leaders.selectExpr("*", share).where("place > 1")), star).select(
         category,
         *named(product_rank="place - 1"),
         "product_id",
@@ -68,7 +65,8 @@ def volume_rating_correlation(star: Star) -> DataFrame:
     points = totals.by_category_product(star).groupBy(category, *RATING_TOTALS).agg(*named(products="count(*)"))
     points = points.selectExpr(category, "products", "review_count AS volume", "star_total / review_count AS rating")
     points = materialize(points)
-    ranked = with_centred_rank(points, category, "products", {"volume": "floor(16 * ln(volume))", "rating": "floor(100 * rating)"})
+    bands = {"volume": "floor(16 * ln(volume))", "rating": "floor(100 * rating)"}
+    ranked = with_centred_rank(points, category, "products", bands)
     figures = named(
         product_count="sum(products)",
         linear_correlation=weighted_correlation("volume", "rating", "products"),

@@ -58,11 +58,10 @@ def heavy_products(curated: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The products that hold at least a share of all reviews, which must be 0.0002 or more.
 
     A frequent-items summary names at most 2 / `min_share` suspects, among them every heavy product.
-    A second pass counts just those, and all other products as one, so the counts come out exact.
+    A second pass counts just those, so the counts come out exact.
     """
-    suspects = curated.freqItems(["product_id"], support=min_share / 2).toDF("ids")
-    suspects = suspects.selectExpr("explode(ids) AS suspect")
-    marked = curated.join(F.broadcast(suspects), F.expr("product_id = suspect"), "left")
-    counts = marked.groupBy("suspect").count()
-    shares = counts.selectExpr("suspect AS product_id", "count AS approx_count", "sum(count) OVER () AS total_rows")
-    return shares.where(f"product_id IS NOT NULL AND approx_count >= total_rows * {min_share}")
+    summary = curated.freqItems(["product_id"], support=min_share / 2).toDF("ids")
+    suspects = F.broadcast(summary.selectExpr("explode(ids) AS product_id"))
+    counts = curated.join(suspects, "product_id").groupBy("product_id").agg(*named(approx_count="count(*)"))
+    shares = counts.withColumn("total_rows", curated.selectExpr("count(*)").scalar())
+    return shares.where(f"approx_count >= total_rows * {min_share}")

@@ -52,12 +52,13 @@ def vine_program_impact(star: Star) -> DataFrame:
 
 def product_performance(star: Star, size: int = 10) -> DataFrame:
     """The most reviewed products with their mean rating; one listed in two categories counts as two."""
-    described = totals.by_category_product(star).join(star.products, "product_key")
-    products = described.groupBy("product_category", "product_id").agg(
-        *named(product_title="min(product_title)"), *summed(*RATING_TOTALS)
+    order = [F.desc("review_count"), "product_category", "product_id"]
+    products = totals.by_known_product(star).groupBy("product_category", "product_id")
+    leaders = products.agg(*named(product_key="min(product_key)"), *summed(*RATING_TOTALS)).orderBy(order).limit(size)
+    report = totals.with_titles(leaders, star).select(
+        "product_category", "product_id", "product_title", "review_count", *named(avg_rating=mean_rating())
     )
-    leaders = products.orderBy(F.desc("review_count"), "product_category", "product_id").limit(size)
-    return leaders.withColumn("avg_rating", mean_rating()).drop("star_total")
+    return report.orderBy(order).limit(size)
 
 
 STANDARD_REPORTS = {

@@ -34,9 +34,8 @@ def by_category(star: Star, *flags: str) -> DataFrame:
 
 def by_category_year(star: Star, *flags: str) -> DataFrame:
     """Rating totals per category, year and flags."""
-    sums = star.facts.groupBy("category_key", "date_key", *flags).agg(*rating_totals())
-    described = sums.join(category_names(star), "category_key").join(years(star), "date_key")
-    return described.groupBy("product_category", "year", *flags).agg(*summed(*RATING_TOTALS))
+    dated = attach(categorized_facts(star), Lookup(years(star), "date_key"), how="inner")
+    return dated.groupBy("product_category", "year", *flags).agg(*rating_totals())
 
 
 def by_category_product(star: Star) -> DataFrame:
@@ -45,6 +44,16 @@ def by_category_product(star: Star) -> DataFrame:
     return keyed.groupBy("product_category", "product_key").agg(*rating_totals())
 
 
+def by_known_product(star: Star) -> DataFrame:
+    """Rating totals per category and product_key of the dimension, with its `product_id`."""
+    return by_category_product(star).join(star.products.select("product_key", "product_id"), "product_key")
+
+
+def with_titles(leaders: DataFrame, star: Star) -> DataFrame:
+    """Add the `product_title` to a ranking. Doing so last keeps all other titles out of its shuffles."""
+    return leaders.join(star.products.select("product_key", "product_title"), "product_key")
+
+
 def product_totals(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Volume, mean rating and votes per product_key, null and unknown keys included."""
     sums = facts.groupBy("product_key").agg(*rating_totals(), *summed("helpful_votes", "total_votes"))
@@ -57,4 +66,5 @@ def daily_totals(star: Star) -> DataFrame:
     """Rating totals per date_key and category_key, null and unknown keys included."""
     sums = star.facts.groupBy("date_key", "category_key").agg(*rating_totals())
     described = sums.join(star.dates, "date_key", "left").join(star.categories, "category_key", "left")
-    return described.selectExpr("date_key", "category_key", "review_date", "product_category", "marketplace", *RATING_TOTALS)
+    attributes = ("review_date", "product_category", "marketplace")
+    return described.select("date_key", "category_key", *attributes, *RATING_TOTALS)

@@ -38,6 +38,8 @@ SOURCE_COLUMNS = (
     "review_body",
     "review_date",
 )
+# The columns that hold nearly all of a review's bytes.
+FREE_TEXT_COLUMNS = ("product_title", "review_headline", "review_body")
 
 SOURCE = schema_of(**dict.fromkeys(SOURCE_COLUMNS, TEXT))
 RAW_REVIEWS = schema_of(**dict.fromkeys(SOURCE_COLUMNS, TEXT), source_file=TEXT, landed_at=TIMESTAMP)

@@ -15,7 +15,11 @@ Result = TypeVar("Result")
 # Settings that must be in place before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the call site of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs many similar queries. These two let them share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Settings that apply unless the cluster or the caller chose otherwise. No result depends on them.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -17,4 +19,4 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     """
     place = f" LOCATION {sql_text(location)}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{place}")
-    return dict(spark.sql(f"DESCRIBE SCHEMA {schema}").collect())["Location"]
+    return unquote(dict(spark.sql(f"DESCRIBE SCHEMA {schema}").collect())["Location"])

@@ -1,0 +1,80 @@
+"""Listing, peeking into and copying whole files, spread over Spark tasks.
+
+Spark's readers can neither stop after a file's first line nor pass a file on undecoded, so these tasks
+open files through Arrow. Check `tasks_can_open` first: Arrow knows fewer file systems than Spark.
+Task code is defined inside the functions, so that executors needn't import the library.
+"""
+
+from __future__ import annotations
+
+import io
+import uuid
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from starloom.schemas import FLAG, TEXT, schema_of
+from starloom.sources.storage import Folder, literal_path
+
+# Hadoop and Arrow name the same object store differently.
+HADOOP_S3, ARROW_S3 = "s3a://", "s3://"
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `path`, `file_uri` and `file_bytes` of every data file at or below the paths. None is opened."""
+    files = spark.read.format("binaryFile").load([literal_path(path) for path in paths], recursiveFileLookup=True)
+    return files.selectExpr("path", "_metadata.file_path AS file_uri", "length AS file_bytes")
+
+
+def tasks_can_open(folder: Folder) -> bool:
+    """Whether Arrow knows the folder's file system and is allowed to look into it."""
+    try:
+        system, path = fs.FileSystem.from_uri(folder.uri().replace(HADOOP_S3, ARROW_S3, 1))
+        system.get_file_info(path)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def with_first_lines(files: DataFrame) -> DataFrame:
+    """Add the `first_line` of each `file_uri`, reading only its start, and whether it is `headless`.
+
+    A headless file has text, but a blank first line.
+    """
+
+    def start_of(uri: str) -> tuple[str, bool]:
+        system, path = fs.FileSystem.from_uri(uri.replace(HADOOP_S3, ARROW_S3, 1))
+        with system.open_input_stream(path, compression="detect") as stream:
+            lines = io.TextIOWrapper(io.BufferedReader(stream), "utf-8-sig", errors="replace", newline="\n")
+            first_line = lines.readline().removesuffix("\n")
+            return first_line, not first_line.strip(" \t\r") and any(line.strip(" \t\r\n") for line in lines)
+
+    def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first_lines, headless = zip(*map(start_of, batch["file_uri"].to_pylist()))
+            yield batch.append_column("first_line", pa.array(first_lines)).append_column("headless", pa.array(headless))
+
+    return files.mapInArrow(peek, StructType([*files.schema, *schema_of(first_line=TEXT, headless=FLAG)]))
+
+
+def copy_files(files: DataFrame) -> None:
+    """Copy each `file_uri` byte for byte into the folder `folder_uri`. A copy appears whole or not at all."""
+
+    def copy(file_uri: str, folder_uri: str) -> None:
+        source_system, source = fs.FileSystem.from_uri(file_uri.replace(HADOOP_S3, ARROW_S3, 1))
+        system, folder = fs.FileSystem.from_uri(folder_uri.replace(HADOOP_S3, ARROW_S3, 1))
+        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+        system.create_dir(folder)
+        fs.copy_files(source, draft, source_system, system)
+        system.move(draft, f"{folder}/{source.rpartition('/')[2]}")
+
+    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                copy(file["file_uri"], file["folder_uri"])
+            yield batch
+
+    files.mapInArrow(copy_all, files.schema).write.format("noop").mode("append").save()

@@ -5,14 +5,16 @@ of its rows behind. So a change is written to a hidden folder first, then noted
 then are its files moved in and the files it supersedes moved out. Whoever opens the table next
 finishes a pending change. Only files that hold affected rows are rewritten.
 
-Superseded files are kept under `_changes/<change>/retired`, where readers don't see them, until a
-retention rule of the storage expires them. A table has one writer at a time.
+Nothing is deleted. Superseded files stay under `_changes/<change>/retired`, where readers don't see
+them, so any change can be inspected or undone. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from posixpath import basename
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.lookup import matching, not_matching
 from starloom.sources.storage import Folder, child_path, literal_path
-from starloom.sources.tables import read_parquet
+from starloom.sources.tables import read_parquet, write_parquet
 from starloom.sources.workspace import unique_name
 
 CHANGES = "_changes"
@@ -28,6 +30,13 @@ PENDING = f"{CHANGES}/pending.json"
 MOVES_AT_ONCE = 16
 
 
+class Upserted(NamedTuple):
+    """The rows that an upsert put in, read back, and the distinct keys whose stored rows they replaced."""
+
+    rows: DataFrame
+    replaced_keys: DataFrame
+
+
 class MutableTable:
     """A flat Parquet folder, opened for writing."""
 
@@ -58,17 +67,28 @@ class MutableTable:
 
     def files_holding(self, keys: DataFrame, key: str) -> list[str]:
         """The files that hold any of the distinct keys. Only the key column is scanned."""
-        return _file_names(matching(self.read().select(key, "_metadata.file_name"), keys, key))
+        return _file_names(self._places(keys, key))
 
     def append(self, rows: DataFrame, change: str | None = None) -> DataFrame:
         """Add all of the rows or, after a stop, none. See `swap`."""
         return self.swap([], rows, change)
 
-    def upsert(self, rows: DataFrame, key: str) -> None:
-        """Let each row, whose key must be distinct, replace all stored rows with its key."""
-        touched = self.files_holding(rows, key)
-        kept = not_matching(self.read_files(touched), rows, key)
-        self.swap(touched, kept.unionByName(rows.selectExpr(*self.schema.names)))
+    def upsert(self, rows: DataFrame, key: str) -> Upserted:
+        """Let each row, whose key must be distinct, replace all stored rows with its key.
+
+        The rows are computed and written once. Stored rows are then sifted by just the keys that both
+        sides share, which are usually few enough to spare them a shuffle.
+        """
+        change = unique_name("change")
+        added = self._stage(rows, f"{CHANGES}/{change}/added")
+        shared = self._places(self.read_files(added), key).distinct()
+        places = write_parquet(shared, child_path(self.path, CHANGES, change, "replaced"))
+        touched, replaced = _file_names(places), places.select(key).distinct()
+        kept = []
+        if touched:
+            kept = self._stage(not_matching(self.read_files(touched), replaced, key), f"{CHANGES}/{change}/kept")
+        self._apply(change, added + kept, touched)
+        return Upserted(self._moved_in(added), replaced)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Put the rows in place of the stored rows that meet the condition."""
@@ -84,18 +104,31 @@ class MutableTable:
         change = change or unique_name("change")
         record = f"{CHANGES}/{change}/applied.json"
         if self._folder.has(record):
-            return self.read_files(self._folder.read_note(record)["added"])
-        staged = child_path(self.path, CHANGES, change, "added")
-        rows.selectExpr(*self.schema.names).write.mode("overwrite").parquet(staged)
-        note = {"change": change, "added": Folder(self.spark, staged).names(), "retired": list(retired)}
-        self._folder.write_note(PENDING, note)
-        self._finish(**note)
-        return self.read_files(note["added"])
+            return self._moved_in(self._folder.read_note(record)["added"])
+        added = self._stage(rows, f"{CHANGES}/{change}/added")
+        self._apply(change, added, list(retired))
+        return self._moved_in(added)
+
+    def _places(self, keys: DataFrame, key: str) -> DataFrame:
+        return matching(self.read().select(key, "_metadata.file_name"), keys, key)
+
+    def _stage(self, rows: DataFrame, place: str) -> list[str]:
+        """Write rows to a hidden place within the table's folder, and return the files' relative paths."""
+        path = child_path(self.path, place)
+        rows.selectExpr(*self.schema.names).write.mode("overwrite").parquet(path)
+        return [f"{place}/{name}" for name in Folder(self.spark, path).names()]
+
+    def _moved_in(self, staged: Sequence[str]) -> DataFrame:
+        return self.read_files([basename(file) for file in staged])
+
+    def _apply(self, change: str, added: list[str], retired: list[str]) -> None:
+        self._folder.write_note(PENDING, {"change": change, "added": added, "retired": retired})
+        self._finish(change, added, retired)
 
     def _finish(self, change: str, added: list[str], retired: list[str]) -> None:
         home = f"{CHANGES}/{change}"
         with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
-            list(pool.map(self._folder.move, [f"{home}/added/{name}" for name in added], added))
+            list(pool.map(self._folder.move, added, map(basename, added)))
             list(pool.map(self._folder.move, retired, [f"{home}/retired/{name}" for name in retired]))
         self._folder.move(PENDING, f"{home}/applied.json")
 

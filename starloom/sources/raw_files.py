@@ -7,12 +7,9 @@ as lines, and each line picks its fields by the places that its own header gives
 
 from __future__ import annotations
 
-import io
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +17,7 @@ from starloom.functions.columns import name_array, named
 from starloom.functions.lines import fields, header_drift, is_blank
 from starloom.operators.lookup import Lookup, attach
 from starloom.schemas import SOURCE_COLUMNS
+from starloom.sources.file_tasks import list_files, tasks_can_open, with_first_lines
 from starloom.sources.storage import Folder, child_path, literal_path
 from starloom.sources.workspace import materialize
 
@@ -40,8 +38,8 @@ class RawFiles:
     def __init__(self, spark: SparkSession, root: str, source_files: Sequence[str] | None = None):
         self.spark = spark
         self._root = Folder(spark, root)
-        paths = [root] if source_files is None else [child_path(root, name) for name in source_files]
-        self._paths = [literal_path(path) for path in paths]
+        self._paths = [root] if source_files is None else [child_path(root, name) for name in source_files]
+        self._patterns = [literal_path(path) for path in self._paths]
 
     def _reader(self) -> DataFrameReader:
         # A recursive lookup also keeps `product_category=...` folders from being taken for partitions.
@@ -49,17 +47,15 @@ class RawFiles:
 
     def listing(self) -> DataFrame:
         """The relative `source_file`, `file_uri` and `file_bytes` of every file. None is opened."""
-        files = self._reader().format("binaryFile").load(self._paths)
         start = len(self._root.full_path().rstrip("/")) + 2
-        return files.selectExpr(
-            f"substr(path, {start}) AS source_file", "_metadata.file_path AS file_uri", "length AS file_bytes"
-        )
+        files = list_files(self.spark, self._paths)
+        return files.selectExpr(f"substr(path, {start}) AS source_file", "file_uri", "file_bytes")
 
     def headers(self) -> DataFrame:
         """The listing with each header's `names`, `missing_columns` and `unknown_columns`."""
         files = self.listing()
-        if _arrow_reaches(self._root.uri()):
-            opened = _peek(files.coalesce(self.spark.sparkContext.defaultParallelism))
+        if tasks_can_open(self._root):
+            opened = with_first_lines(files.coalesce(self.spark.sparkContext.defaultParallelism))
         else:
             opened = files.join(self._scan_first_lines(), "file_uri")
         marked = opened.withColumn("crlf", F.expr(r"endswith(first_line, '\r')"))
@@ -100,7 +96,7 @@ class RawFiles:
 
     def _lines(self, spread_above: int | None) -> DataFrame:
         """The record lines. Those of gzipped files above a size are dealt out before they are parsed."""
-        scan = self._reader().options(**WHOLE_LINES).schema("line string").csv(self._paths)
+        scan = self._reader().options(**WHOLE_LINES).schema("line string").csv(self._patterns)
         columns = ("_metadata.file_path AS file_uri", "line")
         if spread_above is None:
             return scan.selectExpr(*columns)
@@ -110,9 +106,9 @@ class RawFiles:
         return scan.where(f"NOT ({straggles})").selectExpr(*columns).union(blocks.repartition("block").drop("block"))
 
     def _scan_first_lines(self) -> DataFrame:
-        """What `_peek` finds, on any file system, at the price of reading each file's first split."""
-        lines = self._reader().text(self._paths, lineSep="\n").where("_metadata.file_block_start = 0")
-        numbered = lines.selectExpr("_metadata.file_path AS file_uri", "value", "monotonically_increasing_id() AS place")
+        """What `with_first_lines` finds, on any file system, at the price of reading each file's first split."""
+        lines = self._reader().text(self._patterns, lineSep="\n").where("_metadata.file_block_start = 0")
+        numbered = lines.select("value", *named(file_uri="_metadata.file_path", place="monotonically_increasing_id()"))
         starts = numbered.groupBy("file_uri").agg(
             *named(first_line="min_by(value, place)", has_text=F.bool_or(~is_blank("value")))
         )
@@ -126,36 +122,3 @@ def _without_line_end(line: str) -> str:
 def _drifted(headers: DataFrame) -> DataFrame:
     departures = headers.select("source_file", "missing_columns", "unknown_columns")
     return departures.where("missing_columns <> '' OR unknown_columns <> ''")
-
-
-def _arrow_reaches(uri: str) -> bool:
-    """Whether Arrow's file systems know the scheme of a folder and may read it."""
-    try:
-        files, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        return files.get_file_info(path).type == FileType.Directory
-    except (pa.ArrowException, OSError):
-        return False
-
-
-def _peek(files: DataFrame) -> DataFrame:
-    """Add each file's `first_line`, reading only its start, and whether it is `headless`.
-
-    A headless file has text, but a blank first line.
-    """
-
-    # Defined in here so that it travels with the tasks, and executors needn't import the library.
-    def start_of(uri: str) -> tuple[str, bool]:
-        system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with system.open_input_stream(path, compression="detect") as stream:
-            lines = io.TextIOWrapper(io.BufferedReader(stream), "utf-8-sig", errors="replace", newline="\n")
-            first_line = lines.readline().removesuffix("\n")
-            return first_line, not first_line.strip(" \t\r") and any(line.strip(" \t\r\n") for line in lines)
-
-    def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first_lines, headless = zip(*map(start_of, batch["file_uri"].to_pylist()))
-            yield batch.append_column("first_line", pa.array(first_lines)).append_column("headless", pa.array(headless))
-
-    return files.mapInArrow(
-        peek, "source_file string, file_uri string, file_bytes bigint, first_line string, headless boolean"
-    )

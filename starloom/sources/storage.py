@@ -28,6 +28,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
+        # PySpark has no wrapper for Hadoop's file system API. This is the library's only use of the gateway.
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._new_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -50,6 +51,10 @@ class Folder:
         """Whether the path names a single file after all."""
         return self._files.isFile(self._location)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
@@ -88,12 +93,21 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def new_scratch_folder(self) -> str:
-        """Make a new subfolder that lasts only as long as this Spark application."""
-        name = f"scratch-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return child_path(self.path, name)
+
+class ScratchFolder(Folder):
+    """A folder made here and now under a new name, which lasts at most as long as the Spark application.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, child_path(parent, f"scratch-{uuid.uuid4().hex}"))
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
 
 class Logbook:

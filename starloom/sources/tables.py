@@ -7,13 +7,16 @@ from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.functions.columns import named
 from starloom.functions.dates import utc_day
+from starloom.operators.reshaping import union_all
 from starloom.schemas import TABLES
 from starloom.session import run_together
+from starloom.sources.file_tasks import copy_files, list_files, tasks_can_open
 from starloom.sources.storage import Folder, child_path, literal_path
 from starloom.sources.workspace import new_workspace
 
@@ -62,9 +65,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def working_copy(spark: SparkSession, folder: str, *names: str) -> str:
-    """A new folder of tables that holds copies of the named ones."""
+    """A new folder of tables that holds copies of the named flat tables, undecoded where the storage allows."""
     workspace = new_workspace(spark, "working_copy")
-    publish(spark, {name: read_table(spark, folder, name) for name in names}, workspace)
+    if not all(tasks_can_open(Folder(spark, path)) for path in (folder, workspace)):
+        publish(spark, {name: read_table(spark, folder, name) for name in names}, workspace)
+        return workspace
+
+    def files_of(name: str) -> DataFrame:
+        target = Folder(spark, child_path(workspace, name)).uri()
+        return list_files(spark, [table_path(spark, folder, name)]).withColumn("folder_uri", F.lit(target))
+
+    copy_files(union_all(map(files_of, names)))
     return workspace
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.storage import Folder, child_path, literal_path
+from starloom.sources.storage import ScratchFolder, child_path, literal_path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +41,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     table is read column by column and has a true size for the planner. It goes when the application
     ends.
     """
-    spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).new_scratch_folder()
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return _store(rows, _scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table goes when the block ends, so a long-lived stream piles none up."""
+    folder = _scratch_folder(rows.sparkSession)
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _scratch_folder(spark: SparkSession) -> ScratchFolder:
+    return ScratchFolder(spark, shared_folder(spark))
+
+
+def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder.path))

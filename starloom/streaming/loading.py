@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.curation import best_versions, curate
 from starloom.operators.dimensions import NUMBERED_DIMENSIONS, as_facts, with_dimension_keys
-from starloom.operators.lookup import matching, measured, not_matching
+from starloom.operators.lookup import matching, measured
 from starloom.schemas import BIGINT, CURATED, FACT, FLAG, TEXT, TIMESTAMP, schema_of
 from starloom.session import cached, run_together
 from starloom.sources.mutable_table import MutableTable
 from starloom.sources.storage import child_path
 from starloom.sources.tables import Star
+from starloom.sources.workspace import materialized
 from starloom.streaming.runner import StreamRun
 
 KEY_LOG = schema_of(
@@ -32,17 +35,17 @@ IS_PENDING = "customer_key IS NULL OR product_key IS NULL OR (category_key IS NU
 def merge_best_versions(raw: DataFrame, curated_path: str) -> None:
     """Merge raw records into the curated zone; each replaces a stored review only if it is the better.
 
-    A stored row wins against its own copy, so merging the same records again changes nothing.
+    A stored row wins against its own copy, so merging the same records again rewrites nothing.
     """
     zone = MutableTable(raw.sparkSession, curated_path, CURATED)
+    now = datetime.now(timezone.utc)
     if not zone.files():
-        zone.append(curate(raw))
+        zone.append(curate(raw, now))
         return
-    with cached(curate(raw)) as arrivals:
-        touched = zone.files_holding(arrivals, "review_id")
-        stored = zone.read_files(touched)
-        winners = best_versions(matching(stored, arrivals, "review_id").unionByName(arrivals))
-        zone.swap(touched, not_matching(stored, arrivals, "review_id").unionByName(winners))
+    with materialized(curate(raw, now)) as arrivals:
+        rivals = matching(zone.read_files(zone.files_holding(arrivals, "review_id")), arrivals, "review_id")
+        winners = best_versions(rivals.unionByName(arrivals))
+        zone.upsert(winners.where(F.col("etl_processed_at") == F.lit(now)), "review_id")
 
 
 def keep_curated(raw: DataFrame, curated_path: str, run: StreamRun) -> StreamingQuery:

@@ -1,48 +1,66 @@
-"""A rolling ranking of the products with the most reviews landing."""
+"""A rolling ranking of the products with the most reviews landing.
+
+Time is cut into steps, counted from 1970-01-01 UTC. A window is a few consecutive steps and goes by
+the number of its first.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.columns import named
-from starloom.functions.dates import utc_day
+from starloom.functions.dates import period_number
 from starloom.operators.curation import valid_records
-from starloom.operators.lookup import absent_from
 from starloom.operators.ranking import top_per_group
 from starloom.schemas import BIGINT, DATE, INT, TEXT, schema_of
-from starloom.session import cached
 from starloom.sources.mutable_table import MutableTable
 from starloom.sources.storage import child_path
 from starloom.streaming.runner import StreamRun
 
-COUNTED = schema_of(window_start=DATE, product_id=TEXT, review_id=TEXT)
+LANDINGS = schema_of(step=BIGINT, product_id=TEXT, review_id=TEXT)
 RANKING = schema_of(window_start=DATE, product_rank=INT, product_id=TEXT, review_count=BIGINT)
 
 
+def reviews_per_window(landings: DataFrame, window_steps: int) -> DataFrame:
+    """Per `window` and product, the `review_count` of distinct reviews that landed in it.
+
+    A landing counts in those of its windows that hold no earlier landing of the same review. Review
+    ids are thus shuffled once, not once for each window they lie in.
+    """
+    previous = "lag(step) OVER (PARTITION BY product_id, review_id ORDER BY step)"
+    spans = landings.selectExpr("*", f"greatest(step - {window_steps}, {previous}) + 1 AS first_window")
+    counted = spans.where("first_window <= step").selectExpr("*", "explode(sequence(first_window, step)) AS window")
+    return counted.groupBy("window", "product_id").agg(*named(review_count="count(*)"))
+
+
 def keep_top_products(
-    raw: DataFrame, output_path: str, run: StreamRun, size: int = 10, window_days: int = 28, step_days: int = 7
+    raw: DataFrame, output_path: str, run: StreamRun, size: int = 10, step_days: int = 7, window_steps: int = 4
 ) -> StreamingQuery:
     """Keep each sliding window's leading products, by distinct valid reviews, in the folder `ranking`.
 
-    A resend may come at any time, so the reviews counted per window can never be forgotten. They are
-    kept in the Parquet folder `counted` rather than in a state store that would grow without end. A
-    batch adds those that are new and ranks only the windows it touches; a replay adds nothing.
+    A resend may come at any time, so no landing can ever be forgotten. They are kept in the Parquet
+    folder `landings` rather than in a state store that would grow without end. A batch adds its own,
+    and ranks again only the windows that it touches.
     """
-    windows = valid_records(raw).select(
-        F.window("landed_at", f"{window_days} days", f"{step_days} days"), "product_id", "review_id"
-    )
-    entries = windows.select(*named(window_start=utc_day("window.start")), "product_id", "review_id")
-
-    def update(batch: DataFrame, _: str) -> None:
-        counted = MutableTable(batch.sparkSession, child_path(output_path, "counted"), COUNTED)
-        ranking = MutableTable(batch.sparkSession, child_path(output_path, "ranking"), RANKING)
-        with cached(batch.distinct()) as arrivals:
-            touched = F.col("window_start").between(*arrivals.selectExpr("min(window_start)", "max(window_start)").first())
-            counted.append(absent_from(counted.read().where(touched), arrivals, *COUNTED.names))
-        counts = counted.read().where(touched).groupBy("window_start", "product_id").agg(*named(review_count="count(*)"))
-        leaders = top_per_group(counts, ["window_start"], [F.desc("review_count"), "product_id"], size, "product_rank")
-        ranking.replace_where(touched, leaders)
-
-    return run.for_new_rows(entries, update)
+    step = period_number("landed_at", timedelta(days=step_days))
+
+    def update(batch: DataFrame, batch_name: str) -> None:
+        landings = MutableTable(batch.sparkSession, child_path(output_path, "landings"), LANDINGS)
+        added = landings.append(batch.distinct(), batch_name)
+        new_steps = [row.step for row in added.select("step").distinct().collect()]
+        windows = {new_step - back for new_step in new_steps for back in range(window_steps)}
+        covered = {window + ahead for window in windows for ahead in range(window_steps)}
+
+        counts = reviews_per_window(landings.read().where(F.col("step").isin(covered)), window_steps)
+        touched = counts.where(F.col("window").isin(windows))
+        leaders = top_per_group(touched, ["window"], ["review_count DESC", "product_id"], size, "product_rank")
+        MutableTable(batch.sparkSession, child_path(output_path, "ranking"), RANKING).replace_where(
+            F.expr(f"unix_date(window_start) div {step_days}").isin(windows),
+            leaders.selectExpr("*", f"date_from_unix_date(int(window * {step_days})) AS window_start"),
+        )
+
+    return run.for_new_rows(valid_records(raw).select(*named(step=step), "product_id", "review_id"), update)

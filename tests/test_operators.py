@@ -69,7 +69,7 @@ def test_latest_row_is_taken_whole_and_null_loses(spark):
 def test_top_per_group_below_and_above_sparks_own_limit(spark, size):
     rows = spark.range(0, 6000, numPartitions=3).selectExpr("id % 2 AS side", "id")
     expected = [(side, side + 2 * step, step + 1) for side in (0, 1) for step in range(size)]
-    assert_same_rows(top_per_group(rows, ["side"], [F.asc("id")], size, "place"), expected)
+    assert_same_rows(top_per_group(rows, ["side"], ["id"], size, "place"), expected)
 
 
 @pytest.mark.parametrize("links_per_task", [60, 1_000_000])

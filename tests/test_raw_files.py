@@ -60,7 +60,7 @@ def test_plain_files_may_be_split_between_tasks(spark, zone):
 
 def test_headers_are_found_on_storage_that_only_spark_can_read(spark, zone):
     root, expected = zone
-    with mock.patch.object(raw_files, "_arrow_reaches", return_value=False):
+    with mock.patch.object(raw_files, "tasks_can_open", return_value=False):
         assert_same_rows(RawFiles(spark, root).records(), expected)
 
 

@@ -65,7 +65,9 @@ def test_a_load_stopped_between_dimensions_and_facts_ends_like_an_unbroken_one(s
 
     extended = Star.in_folder(spark, staging)
     assert_same_rows(extended.facts, read_table(spark, odd_tables, "fact_reviews").union(appended))
-    assert orphan_facts(extended).join(appended, "review_id").isEmpty()
+    # Reviews without a date or category get a null key; every other key resolves.
+    unresolved = orphan_facts(extended).join(appended, "review_id").select("dimension", "problem").distinct()
+    assert_same_rows(unresolved, [("dim_date", "null_key"), ("dim_category", "null_key")])
 
 
 @pytest.fixture(scope="module")
