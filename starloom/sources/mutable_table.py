@@ -94,7 +94,7 @@ class MutableTable:
         """Put the rows in place of the stored rows that meet the condition."""
         touched = self.files_where(condition)
         kept = self.read_files(touched).where(~condition.eqNullSafe(True))
-        self.swap(touched, kept.unionByName(rows))
+        self.swap(touched, kept.unionByName(rows.select(self.schema.names)))
 
     def swap(self, retired: Sequence[str], rows: DataFrame, change: str | None = None) -> DataFrame:
         """Put the rows in place of the named files, and return them read back.
