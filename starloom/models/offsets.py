@@ -6,77 +6,79 @@ customers isn't marked down for it, and one with few reviews stays near the over
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from starloom.functions.columns import named
-from starloom.functions.measures import RATING_TOTALS, rating_totals, summed
-from starloom.operators.lookup import Lookup, broadcast_limit, find_hot_keys
-from starloom.sources.workspace import materialize
+from starloom.functions.measures import rating_totals
+from starloom.operators.lookup import repeated_lookup
+from starloom.storage.workspace import materialize
 
 CUSTOMER, PRODUCT = "customer_key", "product_key"
 SWEEPS_BETWEEN_CUTS = 2
 
 
-class PairJoiner:
-    """Joins per-customer or per-product values onto the same customer-product pairs again and again.
+class Refit(NamedTuple):
+    """Aggregates that fit one side's values from pairs carrying the other's, and those values' size."""
 
-    The number of keys on each side is counted once. It bounds the size of every table of values,
-    which decides between a broadcast and a shuffle in which the hot keys are spread.
-    """
+    aggregates: Sequence[Column]
+    bytes_per_key: int = 24
 
-    def __init__(self, pairs: DataFrame, bytes_per_key: int = 24):
-        keys = pairs.selectExpr(*(f"approx_count_distinct({side}) AS {side}" for side in (CUSTOMER, PRODUCT))).first()
-        large = [side for side in (CUSTOMER, PRODUCT) if keys[side] * bytes_per_key > broadcast_limit(pairs.sparkSession)]
-        self._hot_keys = dict(zip(large, find_hot_keys(pairs, [[side] for side in large])))
 
-    def __call__(self, pairs: DataFrame, values: DataFrame, side: str) -> DataFrame:
-        return Lookup(values, side).join(pairs, self._hot_keys.get(side), "inner")
+class RatingPairs:
+    """The rating totals of each customer and product, stored for repeated reading, and their `mean`."""
 
+    def __init__(self, facts: DataFrame):
+        keyed = facts.where(f"{CUSTOMER} IS NOT NULL AND {PRODUCT} IS NOT NULL")
+        self.rows = materialize(keyed.groupBy(CUSTOMER, PRODUCT).agg(*rating_totals()))
+        self.mean, self._customers, self._products = self.rows.selectExpr(
+            "coalesce(sum(star_total) / sum(review_count), 0D)",
+            f"approx_count_distinct({CUSTOMER})",
+            f"approx_count_distinct({PRODUCT})",
+        ).first()
 
-class Offsets(NamedTuple):
-    """The overall mean, each product's totals and `product_offset`, and each `customer_offset`."""
+    def excess(self, offset: str) -> str:
+        """SQL for the stars that a pair has beyond the overall mean and an offset."""
+        return f"(star_total - review_count * ({self.mean!r}D + {offset}))"
 
-    mean: float
-    products: DataFrame
-    customers: DataFrame
+    def damped_offset(self, other_offset: str, damping: float) -> str:
+        """SQL for the aggregate that fits one side's offset, given the other side's."""
+        return f"(sum({self.excess(other_offset)}) / (sum(review_count) + {damping}D))"
 
+    def alternate(self, start: Sequence[Column], products: Refit, customers: Refit, sweeps: int) -> DataFrame:
+        """Refit products and customers in turn, and return the products after their last refit.
 
-def rating_pairs(facts: DataFrame) -> DataFrame:
-    """Rating totals per customer and product, stored for repeated reading."""
-    keyed = facts.where(f"{CUSTOMER} IS NOT NULL AND {PRODUCT} IS NOT NULL")
-    return materialize(keyed.groupBy(CUSTOMER, PRODUCT).agg(*rating_totals()))
-
-
-def fit_offsets(pairs: DataFrame, join: PairJoiner, sweeps: int, damping: float) -> Offsets:
-    """Start all customers at 0; each sweep then refits the products and after them the customers."""
-    if sweeps < 1:
-        raise ValueError("fitting takes at least one sweep")
-    mean = pairs.selectExpr("coalesce(sum(star_total) / sum(review_count), 0D)").first()[0]
-
-    def offset(other_offset: str) -> str:
-        return f"sum(star_total - review_count * ({mean!r}D + {other_offset})) / (sum(review_count) + {damping}D)"
-
-    customers = None
-    for sweep in range(sweeps):
-        rated = join(pairs, customers, CUSTOMER) if sweep else pairs.withColumn("customer_offset", F.lit(0.0))
-        products = rated.groupBy(PRODUCT).agg(*named(product_offset=offset("customer_offset")), *summed(*RATING_TOTALS))
-        if (sweeps - 1 - sweep) % SWEEPS_BETWEEN_CUTS == 0:
-            products = materialize(products)
-        rated = join(pairs, products.select(PRODUCT, "product_offset"), PRODUCT)
-        customers = rated.groupBy(CUSTOMER).agg(*named(customer_offset=offset("product_offset")))
-    return Offsets(mean, products, customers)
+        `start` gives the customers' first values. The lineage is cut every few sweeps.
+        """
+        if sweeps < 1:
+            raise ValueError("fitting takes at least one sweep")
+        with (
+            repeated_lookup(self.rows, PRODUCT, self._products * products.bytes_per_key) as with_products,
+            repeated_lookup(self.rows, CUSTOMER, self._customers * customers.bytes_per_key) as with_customers,
+        ):
+            fitted = self.rows.select("*", *start).groupBy(PRODUCT).agg(*products.aggregates)
+            for sweep in range(1, sweeps):
+                if sweep % SWEEPS_BETWEEN_CUTS == 0:
+                    fitted = materialize(fitted)
+                per_customer = with_products(fitted).groupBy(CUSTOMER).agg(*customers.aggregates)
+                fitted = with_customers(per_customer).groupBy(PRODUCT).agg(*products.aggregates)
+            return materialize(fitted)
 
 
 def adjusted_ratings(facts: DataFrame, sweeps: int = 10, damping: float = 5) -> DataFrame:
     """Each product's plain mean rating beside one corrected for its volume and its customers' leniency."""
-    pairs = rating_pairs(facts)
-    fitted = fit_offsets(pairs, PairJoiner(pairs), sweeps, damping)
-    return fitted.products.selectExpr(
+    pairs = RatingPairs(facts)
+    quality = named(
+        product_offset=pairs.damped_offset("customer_offset", damping),
+        reviews="sum(review_count)",
+        stars="sum(star_total)",
+    )
+    leniency = named(customer_offset=pairs.damped_offset("product_offset", damping))
+    return pairs.alternate(named(customer_offset="0D"), Refit(quality), Refit(leniency), sweeps).selectExpr(
         PRODUCT,
-        "review_count",
-        "star_total / review_count AS avg_rating",
-        f"{fitted.mean!r}D + product_offset AS adjusted_rating",
+        "reviews AS review_count",
+        "stars / reviews AS avg_rating",
+        f"{pairs.mean!r}D + product_offset AS adjusted_rating",
     )

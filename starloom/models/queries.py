@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.models import offsets, recommendations, regressions, text_rating, votes
 from starloom.sources.tables import Star, read_table
-from starloom.sources.workspace import new_workspace
+from starloom.storage.workspace import new_workspace
 
 RECENT_FROM = date(2023, 1, 1)
 

@@ -5,8 +5,9 @@ the customer's taste group likes the product beyond that. Groups are learned by
 each group's liking and each customer's best-fitting group, as in the cluster model of Breese,
 Heckerman and Kadie (1998).
 
-Customers of one group rank all products alike. So each customer's best unreviewed products come,
-exactly, from the head of one of a few lists, and customers are never paired with the whole catalogue.
+Customers of one group rank all products alike. So each customer's best unreviewed products are,
+exactly, the first gaps that their reviews leave in one of a few lists, and customers are never paired
+with the whole catalogue.
 """
 
 from __future__ import annotations
@@ -18,21 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
-from starloom.models.offsets import CUSTOMER, PRODUCT, SWEEPS_BETWEEN_CUTS, PairJoiner, fit_offsets, rating_pairs
-from starloom.operators.lookup import Lookup, attach
-from starloom.operators.ranking import top_per_group
+from starloom.models.offsets import CUSTOMER, PRODUCT, RatingPairs, Refit
+from starloom.operators.lookup import Lookup, attach, matching, measured
+from starloom.operators.ranking import top_per_group, with_dense_key
 from starloom.sources.tables import Star
-from starloom.sources.workspace import materialize
+from starloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-OFFSET_SWEEPS = 2
-# One pair in this many tests the groups instead of shaping them.
-FOLDS = 10
+# One pair in ten tests the groups instead of shaping them.
+IS_SHAPING = f"(pmod(xxhash64({CUSTOMER}, {PRODUCT}), 10) > 0)"
 
 
 class TasteModel(NamedTuple):
-    """Each customer's `customer_offset` and `taste`, and each product's `ratings`, one per taste.
+    """Each customer's `customer_offset`, `taste` and `product_count`, and each product's `ratings` by taste.
 
     Taste 0 is neutral and stands for customers that the model has never seen.
     """
@@ -52,80 +52,88 @@ def _predicted(rating: str) -> str:
 
 
 def fit_tastes(facts: DataFrame, groups: int = 8, sweeps: int = 4, damping: float = 5) -> TasteModel:
-    """Learn offsets and taste groups from the facts' ratings.
+    """Learn offsets and taste groups from the facts' ratings, starting from groups dealt at random.
 
     Groups fitted to sparse ratings partly fit noise. Their likings are therefore scaled by how well
     they predict the pairs that didn't shape them: where customers share no tastes, they drop out.
     """
-    pairs = rating_pairs(facts)
-    join = PairJoiner(pairs, bytes_per_key=40 + 8 * groups)
-    offsets = fit_offsets(pairs, join, OFFSET_SWEEPS, damping)
-    product_offsets = offsets.products.select(PRODUCT, "product_offset")
-    residuals = materialize(
-        join(join(pairs, offsets.customers, CUSTOMER), product_offsets, PRODUCT).selectExpr(
-            "*",
-            f"star_total - review_count * ({offsets.mean!r}D + customer_offset + product_offset) AS residual",
-            f"int(pmod(xxhash64({CUSTOMER}, {PRODUCT}), {FOLDS}) > 0) AS shaping",
-        )
-    )
-
-    tastes = range(1, groups + 1)
-    liking = "sum(if(taste = {0}, shaping * residual, 0)) / (sum(if(taste = {0}, shaping * review_count, 0)) + {1}D)"
-    likings = named(likings=f"array(0D, {', '.join(liking.format(taste, damping) for taste in tastes)})")
-    error = "struct(sum(shaping * likings[{0}] * (review_count * likings[{0}] - 2 * residual)) AS error, {0} AS taste)"
-    best_fit = named(
-        taste=f"array_min(array({', '.join(error.format(taste) for taste in tastes)})).taste",
-        customer_offset="max(customer_offset)",
-    )
-
-    grouped = residuals.selectExpr("*", f"int(pmod(xxhash64({CUSTOMER}), {groups})) + 1 AS taste")
-    for sweep in range(sweeps):
-        products = grouped.groupBy(PRODUCT).agg(*likings)
-        customers = join(residuals, products, PRODUCT).groupBy(CUSTOMER).agg(*best_fit)
-        if (sweeps - 1 - sweep) % SWEEPS_BETWEEN_CUTS == 0:
-            customers = materialize(customers)
-        grouped = join(residuals, customers.select(CUSTOMER, "taste"), CUSTOMER)
-    products = materialize(grouped.groupBy(PRODUCT).agg(*likings, *named(product_offset="max(product_offset)")))
-
-    tested = join(grouped.where("shaping = 0"), products.select(PRODUCT, "likings"), PRODUCT)
-    slope = "try_divide(sum(likings[taste] * residual), sum(likings[taste] * likings[taste] * review_count))"
+    pairs, tastes = RatingPairs(facts), range(1, groups + 1)
+    start = named(customer_offset="0D", taste=f"int(pmod(xxhash64({CUSTOMER}), {groups})) + 1")
+    best_fit = _best_fitting_taste(pairs, tastes, damping)
+    products = pairs.alternate(start, _likings(pairs, tastes, damping), best_fit, sweeps)
+    liked = attach(pairs.rows, Lookup(products, PRODUCT), how="inner")
+    customers = materialize(liked.groupBy(CUSTOMER).agg(*best_fit.aggregates, *named(product_count="count(*)")))
+
+    tested = attach(pairs.rows.where(f"NOT {IS_SHAPING}"), Lookup(customers, CUSTOMER), Lookup(products, PRODUCT))
+    residual = pairs.excess("customer_offset + product_offset")
+    slope = f"try_divide(sum(likings[taste] * {residual}), sum(likings[taste] * likings[taste] * review_count))"
     trust = min(max(tested.selectExpr(slope).first()[0] or 0.0, 0.0), 1.0)
     log.info("taste groups carry a weight of %.3f", trust)
-    ratings = f"transform(likings, liking -> {offsets.mean!r}D + product_offset + {trust!r}D * liking) AS ratings"
+    ratings = f"transform(likings, liking -> {pairs.mean!r}D + product_offset + {trust!r}D * liking) AS ratings"
     return TasteModel(customers, products.selectExpr(PRODUCT, ratings))
 
 
+def _likings(pairs: RatingPairs, tastes: range, damping: float) -> Refit:
+    """A product's offset, and the damped mean of what each group's ratings have beyond it."""
+    offset = pairs.damped_offset("customer_offset", damping)
+
+    def liking(taste: int) -> str:
+        stars, reviews = (
+            f"sum(if(taste = {taste} AND {IS_SHAPING}, {value}, 0))"
+            for value in (pairs.excess("customer_offset"), "review_count")
+        )
+        return f"({stars} - {offset} * {reviews}) / ({reviews} + {damping}D)"
+
+    likings = f"array(0D, {', '.join(map(liking, tastes))})"
+    return Refit(named(product_offset=offset, likings=likings), bytes_per_key=40 + 8 * len(tastes))
+
+
+def _best_fitting_taste(pairs: RatingPairs, tastes: range, damping: float) -> Refit:
+    """A customer's offset, and the group whose likings lower the squared error of their ratings most."""
+    offset = pairs.damped_offset("product_offset", damping)
+
+    def fit(taste: int) -> str:
+        liking = f"(int({IS_SHAPING}) * likings[{taste}])"
+        change = f"sum({liking} * (review_count * {liking} - 2 * {pairs.excess('product_offset')}))"
+        return f"struct({change} + 2 * {offset} * sum(review_count * {liking}) AS error, {taste} AS taste)"
+
+    return Refit(named(customer_offset=offset, taste=f"array_min(array({', '.join(map(fit, tastes))})).taste"))
+
+
 def recommend(star: Star, model: TasteModel, size: int = 5) -> DataFrame:
     """For every customer, the `size` rated products they haven't reviewed that they would rate highest."""
-    rated = model.products.join(star.products, PRODUCT)
-    choices = rated.selectExpr(PRODUCT, "product_id", "product_title", "posexplode(ratings) AS (taste, rating)")
-    customers = star.customers.join(model.customers, CUSTOMER, "left").fillna({"taste": 0})
-    heads, reviewed = _list_heads(star.facts, choices, size)
-
-    # A customer who reviewed n of the listed products finds enough others among the first size + n.
-    lists = customers.join(reviewed, CUSTOMER, "left").selectExpr(
-        "customer_id", "customer_offset", "taste", "coalesce(reviewed, array()) AS reviewed"
-    )
-    taken = "transform(filter(reviewed, entry -> entry.taste = taste), entry -> entry.place)"
-    free = f"slice(array_except(sequence(1, {size} + size({taken})), {taken}), 1, {size})"
-    picks = lists.selectExpr("customer_id", "customer_offset", "taste", f"posexplode({free}) AS (turn, place)")
-    return attach(picks, Lookup(heads, "taste", "place"), how="inner").selectExpr(
+    lists = _taste_lists(matching(model.products, star.products, PRODUCT))
+    detours = materialize(_first_free_places(star.facts, model.customers, lists, size))
+
+    usual = f"sequence(1L, {size}L)"
+    used = detours.selectExpr("explode(places) AS place").union(star.facts.sparkSession.range(1, size + 1)).distinct()
+    offers = measured(lists.join(used, "place").join(star.products, PRODUCT))
+    customers = star.customers.join(model.customers, CUSTOMER, "left").join(detours, CUSTOMER, "left")
+    picks = customers.fillna({"taste": 0}).selectExpr("*", f"posexplode(coalesce(places, {usual})) AS (turn, place)")
+    return attach(picks, Lookup(offers, "taste", "place"), how="inner").selectExpr(
         "customer_id", "turn + 1 AS recommendation_rank", "product_id", "product_title", _predicted("rating")
     )
 
 
-def _list_heads(facts: DataFrame, choices: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """The head of each taste's product list, and per customer the entries they have `reviewed`.
+def _taste_lists(products: DataFrame) -> DataFrame:
+    """Every product's `rating` and `place`, best first, for each taste. No task holds a whole list."""
+    choices = products.selectExpr(PRODUCT, "posexplode(ratings) AS (taste, rating)")
+    numbered = with_dense_key(choices.withColumn("dislike", -F.col("rating")), ["taste", "dislike", PRODUCT], "serial")
+    list_length = numbered.where("taste = 0").count()
+    return numbered.selectExpr("taste", PRODUCT, "rating", f"serial - taste * {list_length}L AS place")
+
+
+def _first_free_places(facts: DataFrame, customers: DataFrame, lists: DataFrame, size: int) -> DataFrame:
+    """The first `size` unreviewed `places` of the customers who reviewed something near their list's top.
 
-    Heads are lengthened until they leave every customer `size` entries, or hold all products.
+    Each such place lies within `size` of the top or of a reviewed place. Only those are tried, so the
+    work is spread over all tasks even for a customer who reviewed nearly everything.
     """
-    length = 16 * size
-    while True:
-        heads = materialize(top_per_group(choices, ["taste"], ["rating DESC", PRODUCT], length, "place"))
-        entries = heads.groupBy(PRODUCT).agg(*named(entries="collect_list(struct(taste, place))"))
-        seen = attach(facts.where(f"{CUSTOMER} IS NOT NULL"), Lookup(entries, PRODUCT), how="inner")
-        reviewed = materialize(seen.groupBy(CUSTOMER).agg(*named(products="collect_set(entries)")))
-        most = reviewed.selectExpr("coalesce(max(size(products)), 0)").first()[0]
-        if most + size <= length or heads.where(f"place = {length}").isEmpty():
-            return heads, reviewed.selectExpr(CUSTOMER, "flatten(products) AS reviewed")
-        length *= 4
+    reviews = attach(facts.select(CUSTOMER, PRODUCT), Lookup(customers, CUSTOMER), how="inner")
+    near_top = lists.where(F.col("place") < customers.selectExpr(f"max(product_count) + {size}").scalar())
+    placed = attach(reviews, Lookup(measured(near_top), "taste", PRODUCT), how="inner")
+    nearby = f"explode(concat(sequence(1L, {size}L), sequence(place, place + {size}))) AS tried"
+    tried = placed.where(f"place < product_count + {size}").selectExpr(CUSTOMER, "place", nearby)
+    free = tried.groupBy(CUSTOMER, "tried").agg(*named(reviewed="bool_or(tried = place)")).where("NOT reviewed")
+    first = top_per_group(free, [CUSTOMER], ["tried"], size, "turn")
+    return first.groupBy(CUSTOMER).agg(*named(places="sort_array(collect_list(tried))"))

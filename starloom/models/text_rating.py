@@ -1,36 +1,39 @@
-"""The rating that a review's words suggest: ridge regression on a hashed bag of words."""
+"""The rating that a review's words suggest: naive Bayes over a hashed bag of words.
+
+The model is nothing but counts, so the training text is read once, and the predictions are the same
+to the last digit however the reviews are split.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
-from starloom.session import cached
-from starloom.sources.workspace import materialize
+from starloom.functions.measures import summed
+from starloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# The column that holds a figure for each rating.
+BY_RATING = {rating: f"stars_{rating}" for rating in range(1, 6)}
+TEXT = "concat_ws(' ', review_headline, review_body)"
 # Kana and the common Han characters: scripts that don't separate their words.
 UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 # A run of other letters and digits, or one character of those scripts.
 WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[{UNSPACED}]"
-HASHED_WORDS = 1 << 17
-# The penalty weighs as much as this many reviews, which keeps rare words from dominating.
-PRIOR_REVIEWS = 2
-
-
-def with_word_vectors(reviews: DataFrame) -> DataFrame:
-    """Add `features`: which words the whole headline and body use, scaled to unit length."""
-    text = "lower(concat_ws(' ', review_headline, review_body))"
-    worded = reviews.withColumn("words", F.expr(f"regexp_extract_all({text}, r'{WORD}', 0)"))
-    used = HashingTF(inputCol="words", outputCol="used", numFeatures=HASHED_WORDS, binary=True).transform(worded)
-    return Normalizer(inputCol="used", outputCol="features").transform(used).drop("words", "used")
+# Words share this many slots, which keeps the model under 10 MB whatever the vocabulary.
+WORD_SLOTS = 1 << 17
+# Every word starts with this many neutral uses, which keeps rare words from dominating.
+PRIOR_USES = 10
+# A review's words repeat each other's point. Past about this many, evidence grows with their square root.
+INDEPENDENT_WORDS = 9
+# Weights are whole multiples of this, so their sums don't depend on the order of addition.
+WEIGHT_UNIT = 1e-6
 
 
 def score_rating_from_text(curated: DataFrame, cutoff: date) -> DataFrame:
@@ -42,31 +45,53 @@ def score_rating_from_text(curated: DataFrame, cutoff: date) -> DataFrame:
     reviews = curated.where("star_rating BETWEEN 1 AND 5")
     is_past = F.col("review_date") < F.lit(cutoff)
     past, recent = reviews.where(is_past), reviews.where(~is_past)
-    seen = past.selectExpr(
-        "count(*) AS rows", "coalesce(avg(star_rating), 3D) AS mean", "min(star_rating) < max(star_rating) AS varied"
-    ).first()
-
-    if seen.varied:
-        learner = LinearRegression(
-            labelCol="star_rating",
-            solver="l-bfgs",
-            regParam=PRIOR_REVIEWS / seen.rows,
-            standardization=False,
-            maxIter=40,
-            tol=1e-4,
-        )
-        # Fitting goes over its input three times, and splitting text costs more than all the rest.
-        with cached(with_word_vectors(past).select("star_rating", "features")) as examples:
-            recent = learner.fit(examples).transform(with_word_vectors(recent))
-        prediction = F.expr("least(greatest(prediction, 1), 5)")
-    else:
-        prediction = F.lit(seen.mean)
-
-    scored = materialize(recent.select("review_id", "etl_processed_at", "star_rating", *named(predicted_rating=prediction)))
-    log.info("rating from text: %s on the scored reviews", prediction_errors(scored, seen.mean).asDict())
+    rating_counts = dict(past.groupBy("star_rating").count().collect()) or dict.fromkeys(BY_RATING, 1)
+    scored = materialize(predict_ratings(recent, word_weights(past), rating_counts))
+
+    mean = sum(rating * count for rating, count in rating_counts.items()) / sum(rating_counts.values())
+    log.info("rating from text: %s on the scored reviews", prediction_errors(scored, mean).asDict())
     return scored
 
 
+def word_weights(reviews: DataFrame) -> DataFrame:
+    """Per word `slot` and rating, the log of how much likelier the rating is given that word."""
+    # Cutting at spaces is cheap, and leaves only the distinct pieces for the word pattern.
+    pieces = reviews.selectExpr("star_rating", f"explode(split({TEXT}, ' ')) AS piece")
+    counts = named(**{column: f"count_if(star_rating = {rating})" for rating, column in BY_RATING.items()})
+    words = _with_word_slots(pieces.groupBy("piece").agg(*counts), "piece").where("slot IS NOT NULL")
+    uses = materialize(words.groupBy("slot").agg(*summed(*BY_RATING.values())))
+
+    totals = uses.selectExpr(*(f"coalesce(sum({column}), 0) + 1 AS {column}" for column in BY_RATING.values())).first()
+
+    def weight(column: str) -> str:
+        usual = totals[column] / sum(totals)
+        given_word = f"({column} + {PRIOR_USES * usual!r}D) / ({' + '.join(BY_RATING.values())} + {PRIOR_USES})"
+        return f"bigint(ln({given_word} / {usual!r}D) / {WEIGHT_UNIT}) AS {column}"
+
+    return uses.selectExpr("slot", *map(weight, BY_RATING.values()))
+
+
+def predict_ratings(reviews: DataFrame, weights: DataFrame, rating_counts: Mapping[int, int]) -> DataFrame:
+    """Each review's expected rating, given its whole headline and body and how common each rating is."""
+    identity = ("review_id", "etl_processed_at", "star_rating")
+    weighed = _with_word_slots(reviews, TEXT).join(F.broadcast(weights), "slot", "left")
+    scale = f"{WEIGHT_UNIT} * sqrt({INDEPENDENT_WORDS} / (count({BY_RATING[1]}) + {INDEPENDENT_WORDS - 1}))"
+    seen = {rating: BY_RATING[rating] for rating in sorted(rating_counts)}
+    evidence = named(**{column: f"coalesce(sum({column}), 0) * {scale}" for column in seen.values()})
+
+    strongest = f"array_max(array({', '.join(seen.values())}))"
+    odds = {rating: f"{rating_counts[rating]}D * exp({column} - {strongest})" for rating, column in seen.items()}
+    expected = f"({' + '.join(f'{rating} * {odd}' for rating, odd in odds.items())}) / ({' + '.join(odds.values())})"
+    prediction = f"least(greatest({expected}, 1), 5) AS predicted_rating"
+    return weighed.groupBy(*identity).agg(*evidence).selectExpr(*identity, prediction)
+
+
+def _with_word_slots(rows: DataFrame, text: str) -> DataFrame:
+    """One row per word of the text with the word's `slot`, or one row with a null slot if it has none."""
+    words = rows.selectExpr("*", f"explode_outer(regexp_extract_all(lower({text}), r'{WORD}', 0)) AS word")
+    return words.selectExpr(*rows.columns, f"if(word IS NULL, NULL, pmod(hash(word), {WORD_SLOTS})) AS slot")
+
+
 def prediction_errors(scored: DataFrame, constant: float) -> Row:
     """Root mean squared errors: `model_rmse`, and `constant_rmse` of always predicting one rating."""
     guesses = {"model_rmse": "predicted_rating", "constant_rmse": f"{constant!r}D"}

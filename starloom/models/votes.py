@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
-from starloom.sources.workspace import materialize
+from starloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 

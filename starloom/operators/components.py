@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.columns import named
 from starloom.operators.lookup import Lookup, attach
-from starloom.sources.workspace import materialize
+from starloom.storage.workspace import materialize
 
 LINKS_PER_TASK = 1_000_000
 

@@ -9,19 +9,19 @@ comes straight from an aggregation.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.storage import Folder
-from starloom.sources.workspace import materialize
+from starloom.operators.skew import SALT, HotKeys, find_hot_keys
+from starloom.session import cached, shuffle_partitions
+from starloom.storage.folders import Folder
+from starloom.storage.workspace import materialize
 
-SALT = "_salt"
-MAX_SPREAD = 1024
 BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -51,47 +51,6 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The frequent values of a join key, by hash, and the number of tasks to spread each over."""
-
-    on: Sequence[str]
-    hashes: Sequence[int]
-    spread: int
-
-    def _is_hot(self) -> str:
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
-        return f"{_key_hash(self.on)} IN ({hashes})" if hashes else "false"
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Salt the rows of hot keys by the partition they come from.
-
-        This separates even identical rows, and a task that is run again deals its rows the same way.
-        """
-        return rows.withColumn(SALT, F.expr(f"if({self._is_hot()}, spark_partition_id() % {self.spread}, 0)"))
-
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat the table rows of hot keys once per salt."""
-        return table.withColumn(SALT, F.expr(f"explode(sequence(0, if({self._is_hot()}, {self.spread - 1}, 0)))"))
-
-
-def _key_hash(on: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(on)})"
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
-    """For each key, at most `MAX_SPREAD` values that include all frequent ones, null too.
-
-    One pass over the key columns with a fixed-size summary per task; no rows are shuffled.
-    """
-    if not keys:
-        return []
-    spread = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SPREAD)
-    hashes = rows.selectExpr(*(f"{_key_hash(on)} AS key_{place}" for place, on in enumerate(keys)))
-    frequent = hashes.freqItems(hashes.columns, support=1 / spread).first()
-    return [HotKeys(on, sorted(found), spread) for on, found in zip(keys, frequent)]
-
-
 class Lookup:
     """A table with at most one row per key, and the key columns that it shares with the rows."""
 
@@ -100,16 +59,14 @@ class Lookup:
         self._equals = "<=>" if null_matches_null else "="
 
     def join(self, rows: DataFrame, hot: HotKeys | None, how: str) -> DataFrame:
-        """Join by salted shuffle if hot keys are given, otherwise by broadcast."""
-        own_names = {column: f"_lookup_{column}" for column in self.on}
-        conditions = [f"{column} {self._equals} {own}" for column, own in own_names.items()]
+        """Join by a shuffle that spreads the hot keys or, if given None, by broadcast."""
         if hot is None:
-            table = F.broadcast(self.table.withColumnsRenamed(own_names))
+            table, on = F.broadcast(self.table), self.on
         else:
-            own_names[SALT] = "_lookup_salt"
-            conditions.append(f"{SALT} = _lookup_salt")
-            rows, table = hot.scatter(rows), hot.replicate(self.table).withColumnsRenamed(own_names)
-        return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(SALT, *own_names.values())
+            rows, table, on = hot.scatter(rows), hot.replicate(self.table), hot.join_columns
+        own_names = {column: f"_lookup_{column}" for column in on}
+        same_key = F.expr(" AND ".join(f"{column} {self._equals} {own}" for column, own in own_names.items()))
+        return rows.join(table.withColumnsRenamed(own_names), same_key, how).drop(SALT, *own_names.values())
 
 
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
@@ -127,6 +84,25 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     return rows
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str, table_bytes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins table after table, none bigger than `table_bytes`, to the same rows.
+
+    If such tables are too big to broadcast, the rows are shuffled and sorted once and kept for the
+    length of the block, so that each join moves only its table.
+    """
+    spark = rows.sparkSession
+    if table_bytes <= broadcast_limit(spark):
+        yield lambda table: rows.join(F.broadcast(table), key)
+        return
+    [hot] = find_hot_keys(rows, [[key]])
+    on = hot.join_columns
+    with cached(hot.scatter(rows).repartition(shuffle_partitions(spark), *on).sortWithinPartitions(*on)) as settled:
+        # The planner learns how cached rows are partitioned only once they have been computed.
+        settled.count()
+        yield lambda table: settled.join(hot.replicate(table).hint("merge"), on).drop(SALT)
+
+
 def matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows, however skewed, whose key is among the distinct `keys`."""
     return attach(rows, Lookup(keys.select(key), key), how="left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import ROW_BITS, ascending
-from starloom.sources.workspace import materialize
+from starloom.storage.workspace import materialize
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int, rank: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from starloom.operators import aggregates
 from starloom.schemas import CURATED
 from starloom.session import run_together
-from starloom.sources.storage import Logbook, child_path
 from starloom.sources.tables import publish, read_parquet, write_parquet
-from starloom.sources.workspace import materialize
+from starloom.storage.folders import Logbook, child_path
+from starloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -15,7 +15,7 @@ from starloom.operators.lookup import Lookup, attach
 from starloom.operators.reshaping import union_all
 from starloom.schemas import CURATED
 from starloom.sources.mutable_table import MutableTable
-from starloom.sources.workspace import materialize
+from starloom.storage.workspace import materialize
 
 
 def merge_delivery(raw: DataFrame, curated_path: str, processed_at: datetime | None = None) -> DataFrame:

@@ -15,10 +15,10 @@ from starloom.operators.lookup import absent_from
 from starloom.operators.tally import Tally
 from starloom.schemas import CURATED, INT, TEXT, schema_of
 from starloom.session import run_together
-from starloom.sources.file_tasks import list_files
 from starloom.sources.mutable_table import MutableTable
 from starloom.sources.raw_files import RawFiles
 from starloom.sources.tables import small_table, write_counted, write_parquet
+from starloom.storage.file_tasks import list_files
 
 log = logging.getLogger(__name__)
 

@@ -17,8 +17,8 @@ from starloom.plans.warehouse import create_star_tables, load_star_schema
 from starloom.quality.validation import validate_curated
 from starloom.reports.standard import STANDARD_REPORTS
 from starloom.session import run_together
-from starloom.sources.storage import Logbook, child_path
 from starloom.sources.tables import Star, publish, read_parquet
+from starloom.storage.folders import Logbook, child_path
 
 log = logging.getLogger(__name__)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import ascending
 from starloom.operators.lookup import Lookup, attach
 from starloom.schemas import DIMENSIONS, SORT_KEYS
+from starloom.session import shuffle_partitions
 from starloom.sources.tables import Star, publish, read_parquet
 
 EXTRACT_COLUMNS = (
@@ -42,7 +43,7 @@ def store_by_product(facts: DataFrame, table: str, path: str, slices: int | None
     aggregation over those splits a big slice too, where one over the table gives it to one task.
     """
     spark = facts.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or shuffle_partitions(spark)
     gathered = facts.selectExpr("*", f"pmod(hash(product_key), {slices}) AS slice").hint("rebalance", "slice")
     writer = gathered.drop("slice").write.bucketBy(slices, "product_key").sortBy(*SORT_KEYS["fact_reviews"])
     writer.saveAsTable(table, format="parquet", mode="overwrite", path=str(path))

@@ -19,9 +19,9 @@ from starloom.operators.reshaping import stack_tables
 from starloom.plans import analytics_zone, curated_upkeep, curated_zone, layouts, star_staging, warehouse
 from starloom.reports import totals
 from starloom.schemas import STAR_TABLES
-from starloom.sources.storage import child_path
 from starloom.sources.tables import Star, read_table, table_path, working_copy
-from starloom.sources.workspace import new_workspace, unique_name
+from starloom.storage.folders import child_path
+from starloom.storage.workspace import new_workspace, unique_name
 
 ANALYTICS_COLUMNS = (
     "product_category",

@@ -21,9 +21,9 @@ from starloom.operators.reshaping import stack_tables
 from starloom.schemas import CURATED, FACT
 from starloom.session import run_together
 from starloom.sources.mutable_table import MutableTable
-from starloom.sources.storage import child_path
 from starloom.sources.tables import Star, read_parquet, write_counted
-from starloom.sources.workspace import materialize
+from starloom.storage.folders import child_path
+from starloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -15,8 +15,8 @@ from starloom.operators.reshaping import stack_tables
 from starloom.schemas import DIMENSIONS, PRIMARY_KEYS, SORT_KEYS, STAR_TABLES, TEXT_WIDTHS, require_columns
 from starloom.session import run_together
 from starloom.sources.catalog import create_schema, sql_text
-from starloom.sources.storage import child_path
 from starloom.sources.tables import Star, read_parquet, small_table, table_path, write_parquet
+from starloom.storage.folders import child_path
 
 log = logging.getLogger(__name__)
 

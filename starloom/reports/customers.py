@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from starloom.functions.columns import named
 from starloom.functions.measures import RATING_TOTALS, mean_rating, rating_totals, summed
 from starloom.operators.lookup import Lookup, attach
+from starloom.operators.reshaping import union_all
 from starloom.reports import totals
 from starloom.sources.tables import Star
 
-# The cube's columns, with what each adds to `rolled_up` when it is summed over.
-CUBE_BITS = {"product_category": 8, "year": 4, "verified_purchase_flag": 2, "vine_flag": 1}
+CUBE_COLUMNS = ("product_category", "year", "verified_purchase_flag", "vine_flag")
 
 
 def reviewer_activity(star: Star) -> DataFrame:
@@ -35,17 +35,41 @@ def reviewer_activity(star: Star) -> DataFrame:
 def rating_cube(star: Star) -> DataFrame:
     """Every subtotal over category, year and both flags; unknown keys count under null.
 
-    A plain cube with a distinct count would shuffle each fact 16 times. Here a customer's facts are
-    summed per cell and brought together first. They fan out to the subtotals within their task, and
-    only the subtotals are shuffled after that. A busy customer is at most one row per cell.
+    `rolled_up` adds 8, 4, 2 and 1 for each of these columns that is summed over.
     """
-    sums = (*RATING_TOTALS, "voted_count")
     lookups = Lookup(totals.category_names(star), "category_key"), Lookup(totals.years(star), "date_key")
-    cells = attach(star.facts, *lookups).groupBy("customer_key", *CUBE_BITS)
-    cells = cells.agg(*rating_totals(), *named(voted_count="count_if(total_votes > 0)"))
-
-    fanned_out = cells.repartition("customer_key").selectExpr("*", "explode(sequence(0, 15)) AS rolled_up")
-    subtotal = named(**{column: f"if(rolled_up & {bit} = 0, {column}, NULL)" for column, bit in CUBE_BITS.items()})
-    per_customer = fanned_out.groupBy("customer_key", "rolled_up", *subtotal).agg(*summed(*sums))
-    cube = per_customer.groupBy("rolled_up", *CUBE_BITS).agg(*summed(*sums), *named(reviewer_count="count(customer_key)"))
+    facts = attach(star.facts, *lookups)
+    sums = (*RATING_TOTALS, "voted_count")
+    cells = facts.groupBy(*CUBE_COLUMNS).agg(*rating_totals(), *named(voted_count="count_if(total_votes > 0)"))
+    subtotals = cells.cube(*CUBE_COLUMNS).agg(*summed(*sums), *named(rolled_up="int(grouping_id())", customers="0L"))
+    both = union_all([subtotals, _customers_per_subtotal(facts)])
+    cube = both.groupBy("rolled_up", *CUBE_COLUMNS).agg(*summed(*sums), *named(reviewer_count="sum(customers)"))
     return cube.withColumn("avg_rating", mean_rating()).drop("star_total")
+
+
+def _customers_per_subtotal(facts: DataFrame) -> DataFrame:
+    """Counts of `customers` that add up to the exact number of distinct ones in each subtotal.
+
+    A distinct count in a plain cube would shuffle each fact 16 times. Here it is 4: the flag pairs that
+    a customer used travel as four bits, and the flags' subtotals are read off the counted bit patterns.
+    """
+    customer, (category, year, verified, vine) = "customer_key", CUBE_COLUMNS
+    grains = [[customer, category, year], [customer, category], [customer, year], [customer]]
+    usage = named(
+        used=f"bit_or(shiftleft(1, 2 * int({verified}) + int({vine})))",
+        level=f"8 * grouping({category}) + 4 * grouping({year})",
+    )
+    habits = facts.where(f"{customer} IS NOT NULL").groupingSets(grains, *grains[0]).agg(*usage)
+    patterns = habits.groupBy("level", category, year, "used").count()
+
+    pairs = patterns.selectExpr("*", "explode(sequence(0, 3)) AS pair").where("bit_get(used, pair) = 1")
+    flagged = pairs.selectExpr("*", "explode(sequence(level, level + 3)) AS rolled_up").selectExpr(
+        "rolled_up",
+        category,
+        year,
+        f"if(rolled_up & 2 = 0, pair & 2 > 0, NULL) AS {verified}",
+        f"if(rolled_up & 1 = 0, pair & 1 > 0, NULL) AS {vine}",
+        "used",
+        "count AS customers",
+    )
+    return flagged.distinct().drop("used")

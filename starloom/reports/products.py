@@ -13,7 +13,7 @@ from starloom.operators.ranking import top_per_group
 from starloom.operators.statistics import weighted_correlation, with_centred_rank
 from starloom.reports import totals
 from starloom.sources.tables import Star
-from starloom.sources.workspace import materialize
+from starloom.storage.workspace import materialize
 
 
 def top_products_per_category(star: Star, size: int = 10) -> DataFrame:

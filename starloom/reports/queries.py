@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.reports import customers, gaps, products, sketches, standard, trends
-from starloom.sources.storage import child_path
 from starloom.sources.tables import Star, read_table, write_parquet
-from starloom.sources.workspace import new_workspace
+from starloom.storage.folders import child_path
+from starloom.storage.workspace import new_workspace
 
 
 def rating_trends(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Settings that must be in place before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,6 +43,11 @@ def build_session(app_name: str = "starloom", settings: Mapping[str, str] | None
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle, which is how the cluster says how big its jobs are."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that small ones don't leave the cluster idle.
 

@@ -1 +1 @@
-"""Reading and writing: delivered files, Parquet tables, bookmarks and shared working folders."""
+"""Reading and writing the zones: delivered files, Parquet tables and their names in the catalog."""

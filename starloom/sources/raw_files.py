@@ -17,9 +17,9 @@ from starloom.functions.columns import name_array, named
 from starloom.functions.lines import fields, header_drift, is_blank
 from starloom.operators.lookup import Lookup, attach
 from starloom.schemas import SOURCE_COLUMNS
-from starloom.sources.file_tasks import list_files, tasks_can_open, with_first_lines
-from starloom.sources.storage import Folder, child_path, literal_path
-from starloom.sources.workspace import materialize
+from starloom.storage.file_tasks import list_files, tasks_can_open, with_first_lines
+from starloom.storage.folders import Folder, child_path, literal_path
+from starloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 

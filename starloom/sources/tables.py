@@ -16,9 +16,9 @@ from starloom.functions.dates import utc_day
 from starloom.operators.reshaping import union_all
 from starloom.schemas import TABLES
 from starloom.session import run_together
-from starloom.sources.file_tasks import copy_files, list_files, tasks_can_open
-from starloom.sources.storage import Folder, child_path, literal_path
-from starloom.sources.workspace import new_workspace
+from starloom.storage.file_tasks import copy_files, list_files, tasks_can_open
+from starloom.storage.folders import Folder, child_path, literal_path
+from starloom.storage.workspace import new_workspace
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

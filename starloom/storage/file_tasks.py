@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.schemas import FLAG, TEXT, schema_of
-from starloom.sources.storage import Folder, literal_path
+from starloom.storage.folders import Folder, literal_path
 
 # Hadoop and Arrow name the same object store differently.
 HADOOP_S3, ARROW_S3 = "s3a://", "s3://"

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.storage import ScratchFolder, child_path, literal_path
+from starloom.storage.folders import ScratchFolder, child_path, literal_path
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -15,9 +15,9 @@ from starloom.operators.lookup import matching, measured
 from starloom.schemas import BIGINT, CURATED, FACT, FLAG, TEXT, TIMESTAMP, schema_of
 from starloom.session import cached, run_together
 from starloom.sources.mutable_table import MutableTable
-from starloom.sources.storage import child_path
 from starloom.sources.tables import Star
-from starloom.sources.workspace import materialized
+from starloom.storage.folders import child_path
+from starloom.storage.workspace import materialized
 from starloom.streaming.runner import StreamRun
 
 KEY_LOG = schema_of(

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.schemas import CURATED, TABLES
-from starloom.sources.storage import child_path
 from starloom.sources.tables import Star, read_parquet, table_path
-from starloom.sources.workspace import new_workspace
+from starloom.storage.folders import child_path
+from starloom.storage.workspace import new_workspace
 from starloom.streaming import loading, monitors, top_products
 from starloom.streaming.runner import StreamRun, read_stream
 

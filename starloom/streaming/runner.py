@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starloom.sources.storage import Folder, literal_path
+from starloom.session import SHUFFLE_PARTITIONS
+from starloom.storage.folders import Folder, literal_path
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Running totals have a row per group, not per review, and every state store costs a commit per batch.
 SUMMARY_STATE_STORES = 4
 

@@ -18,7 +18,7 @@ from starloom.operators.curation import valid_records
 from starloom.operators.ranking import top_per_group
 from starloom.schemas import BIGINT, DATE, INT, TEXT, schema_of
 from starloom.sources.mutable_table import MutableTable
-from starloom.sources.storage import child_path
+from starloom.storage.folders import child_path
 from starloom.streaming.runner import StreamRun
 
 LANDINGS = schema_of(step=BIGINT, product_id=TEXT, review_id=TEXT)

@@ -10,7 +10,7 @@ import pytest
 from starloom.plans import analytics_zone, curated_upkeep, curated_zone
 from starloom.plans.curated_zone import StageCounts
 from starloom.schemas import CURATED
-from starloom.sources.storage import Folder, Logbook
+from starloom.storage.folders import Folder, Logbook
 from tests.samples import HEADER, NOON, curated_row, frame, odd_rows, raw_line, raw_record, write_delivery, write_part
 from tests.support import STOPS, assert_same_rows, stopping_at
 

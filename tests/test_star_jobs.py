@@ -14,10 +14,10 @@ from starloom.plans import full_reload, layouts, star_staging, warehouse
 from starloom.quality.star_integrity import orphan_facts
 from starloom.reports.standard import STANDARD_REPORTS
 from starloom.schemas import DIMENSIONS, STAR_TABLES, SchemaError
-from starloom.sources.storage import Folder
 from starloom.sources.tables import Star, read_table, working_copy
-from starloom.sources.workspace import unique_name
 from starloom.sql_definitions import sql_definition
+from starloom.storage.folders import Folder
+from starloom.storage.workspace import unique_name
 from tests.samples import HEADER, curated_row, fact_row, frame, raw_line, write_delivery, write_tables
 from tests.support import (
     CLUSTER_LIKE,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starloom.schemas import DIM_CUSTOMER
 from starloom.session import run_together
 from starloom.sources.mutable_table import MutableTable
-from starloom.sources.storage import Folder, Logbook
-from starloom.sources.workspace import materialize, shared_folder
+from starloom.storage.folders import Folder, Logbook
+from starloom.storage.workspace import materialize, shared_folder
 from tests.samples import frame, write_part
 from tests.support import STOPS, assert_same_rows, stopping_at
 

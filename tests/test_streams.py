@@ -7,9 +7,9 @@ import os
 import pytest
 
 from starloom.schemas import CURATED, FACT, TABLES
-from starloom.sources.storage import Folder
 from starloom.sources.tables import Star
 from starloom.sql_definitions import sql_definition
+from starloom.storage.folders import Folder
 from starloom.streaming import loading, monitors, top_products
 from starloom.streaming.runner import StreamRun, read_stream
 from tests.samples import frame, odd_rows, raw_record, write_part
