@@ -2,7 +2,7 @@
 
 import sys
 
-from starloom.cli import main
+from starloom.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

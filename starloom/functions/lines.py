@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import name_array
+from starloom.functions.parsing import iso_date
 from starloom.schemas import SOURCE_COLUMNS
 
 
@@ -31,3 +32,28 @@ def header_drift(names: str) -> dict[str, Column]:
         "missing_columns": F.expr(f"array_join(sort_array(array_except({expected}, {names})), ',')"),
         "unknown_columns": F.expr(f"array_join(sort_array(array_except({names}, {expected})), ',')"),
     }
+
+
+def field_named(name: str, names: str, values: str) -> Column:
+    """A line's field at the first place where its header has the name; null if there is none."""
+    return F.expr(f"get({values}, int(array_position({names}, '{name}')) - 1)")
+
+
+def has_tabs_in_body(names: str, values: str) -> Column:
+    """Whether a line has surplus fields that can safely be taken for stray tabs in its body.
+
+    That is so when the body and the date come last, the rating is still in its place and the line
+    ends in a date.
+    """
+    spills = F.expr(f"size({values}) > size({names}) AND slice({names}, -2, 2) = array('review_body', 'review_date')")
+    rated = field_named("star_rating", names, values).isin(*"12345")
+    return F.coalesce(spills & rated & iso_date(f"element_at({values}, -1)").isNotNull(), F.lit(False))
+
+
+def rejoined_tail(names: str, values: str) -> dict[str, Column]:
+    """The texts of `review_body` and `review_date` of such a line, with a space for each stray tab."""
+    start = f"int(array_position({names}, 'review_body'))"
+    return {
+        "review_body": F.expr(f"array_join(slice({values}, {start}, size({values}) - {start}), ' ')"),
+        "review_date": F.expr(f"element_at({values}, -1)"),
+    }

@@ -39,7 +39,8 @@ def score_vote_likelihood(curated: DataFrame, cutoff: date, model_path: str) ->
     The model is fitted on counts per kind of review, so the zone is scanned once for it however many
     iterations it takes, and is saved at `model_path`. How well the scores rank the returned reviews is logged.
     """
-    reviews = curated.select("review_id", "etl_processed_at", "review_date", *named(was_voted="total_votes > 0", **FEATURES))
+    identity = ("review_id", "etl_processed_at")
+    reviews = curated.select(*identity, "review_date", *named(was_voted="total_votes > 0", **FEATURES))
     is_past = F.col("review_date") < F.lit(cutoff)
     kinds = materialize(reviews.where(is_past).groupBy(*FEATURES, *named(label="double(was_voted)")).count())
     seen = kinds.selectExpr("coalesce(sum(count), 0) AS rows", "coalesce(sum(count * label), 0) AS voted").first()
@@ -58,7 +59,7 @@ def score_vote_likelihood(curated: DataFrame, cutoff: date, model_path: str) ->
         # With one outcome or none to learn from, there is only a smoothed base rate.
         probability = F.lit((seen.voted + 1) / (seen.rows + 2))
 
-    scored = materialize(recent.select("review_id", "etl_processed_at", "was_voted", *named(vote_probability=probability)))
+    scored = materialize(recent.select(*identity, "was_voted", *named(vote_probability=probability)))
     log.info("vote likelihood: area under the ROC curve is %s on the scored reviews", area_under_roc(scored))
     return scored
 

@@ -16,6 +16,8 @@ from starloom.schemas import DIMENSIONS, FACT, PRIMARY_KEYS
 
 # Fact columns that go by another name in the curated zone.
 FLAG_SOURCES = {"verified_purchase_flag": "verified_purchase", "vine_flag": "vine"}
+# The fact columns that are copied from the review.
+MEASURES = ("star_rating", "helpful_votes", "total_votes", "helpful_ratio", *FLAG_SOURCES)
 
 
 def review_days(curated: DataFrame) -> DataFrame:
@@ -39,6 +41,32 @@ def current_products(curated: DataFrame) -> DataFrame:
     return latest_row(curated.selectExpr(*described, *recency), "product_id", recency).selectExpr(*described)
 
 
+def product_history(curated: DataFrame) -> DataFrame:
+    """Each product's numbered periods under one parent and title, with the dated reviews in each.
+
+    A day goes by its latest review, so even a best seller's history is ordered from one row per day.
+    A period lasts from `valid_from` until the day before `valid_to`, which is null for the current one.
+    """
+    latest = "max(struct(review_id, etl_processed_at, struct(product_parent, product_title) AS shown)).shown"
+    dated = curated.where("review_date IS NOT NULL")
+    days = dated.groupBy("product_id", "review_date").agg(*named(shown=latest, rows="count(*)"))
+    by_day = "OVER (PARTITION BY product_id ORDER BY review_date)"
+    counted = days.selectExpr(
+        "*",
+        f"NOT shown <=> lag(shown) {by_day} AS is_change",
+        f"sum(rows) {by_day} - rows AS rows_before",
+        "sum(rows) OVER (PARTITION BY product_id) AS all_rows",
+    )
+    return counted.where("is_change").selectExpr(
+        "product_id",
+        f"row_number() {by_day} AS version_no",
+        "shown.*",
+        "review_date AS valid_from",
+        f"lead(review_date) {by_day} AS valid_to",
+        f"coalesce(lead(rows_before) {by_day}, all_rows) - rows_before AS review_count",
+    )
+
+
 def customer_ids(curated: DataFrame) -> DataFrame:
     """Every customer who wrote a review."""
     return curated.select("customer_id").distinct()

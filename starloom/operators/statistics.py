@@ -69,7 +69,8 @@ def least_squares(cells: DataFrame, group: str, terms: Mapping[str, str], count:
 
     xx, xy = matrix("xx"), [f"xy_{i}" for i in places]
     divisor = f"CASE WHEN {_determinant(matrix('shape'))} <> 0 THEN {_determinant(xx)} END AS divisor"
-    slopes = [f"try_divide({_determinant([*xx[:i], xy, *xx[i + 1 :]])}, divisor) AS {name}" for i, name in enumerate(terms)]
+    replaced = {name: [*xx[:i], xy, *xx[i + 1 :]] for i, name in enumerate(terms)}
+    slopes = [f"try_divide({_determinant(replaced[name])}, divisor) AS {name}" for name in terms]
     intercept = "mean_y - " + " - ".join(f"{name} * mean_{i}" for i, name in enumerate(terms))
     solved = cells.groupBy(group).agg(*named(**moments)).selectExpr("*", divisor).selectExpr("*", *slopes)
     return solved.selectExpr(group, count, f"{intercept} AS intercept", *terms)
@@ -83,8 +84,8 @@ def _determinant(matrix: Sequence[Sequence[str]]) -> str:
     """SQL for the determinant of a small matrix of columns, expanded along its first row."""
     if len(matrix) == 1:
         return matrix[0][0]
-    products = (
-        f"{'-' if place % 2 else '+'} {entry} * {_determinant([[*row[:place], *row[place + 1 :]] for row in matrix[1:]])}"
-        for place, entry in enumerate(matrix[0])
-    )
+    products = []
+    for place, entry in enumerate(matrix[0]):
+        minor = [[*row[:place], *row[place + 1 :]] for row in matrix[1:]]
+        products.append(f"{'-' if place % 2 else '+'} {entry} * {_determinant(minor)}")
     return f"({' '.join(products)})"

@@ -37,13 +37,18 @@ class StageCounts:
 
 
 def raw_to_curated(
-    spark: SparkSession, raw_path: str, curated_path: str, processed_at: datetime | None = None
+    spark: SparkSession,
+    raw_path: str,
+    curated_path: str,
+    processed_at: datetime | None = None,
+    repair_tabs: bool = False,
 ) -> StageCounts:
     """Replace the curated zone by the best valid version of every review in the raw zone.
 
-    The files are scanned once and shuffled once; the counts are taken as the rows stream by.
+    The files are scanned once and shuffled once; the counts are taken as the rows stream by. With
+    `repair_tabs`, records shifted by tabs in their body keep their whole body and their date.
     """
-    records = Tally(curation.typed(RawFiles(spark, raw_path).records()), curation.survivor_counts())
+    records = Tally(curation.typed(RawFiles(spark, raw_path).records(repair_tabs)), curation.survivor_counts())
     valid = curation.stamped(records.rows.where(curation.IS_VALID), processed_at)
     written = write_counted(curation.best_versions(valid), curated_path)
     # When no record is valid, Spark discards the empty stage along with what it observed.
@@ -63,15 +68,12 @@ def curate_new_files(spark: SparkSession, raw_path: str, curated_path: str, book
     bookmark = MutableTable(spark, bookmark_path, BOOKMARK)
     taken = bookmark.read()
     run_no = taken.selectExpr("coalesce(max(run_no), 0) + 1").first()[0]
-    landed = RawFiles(spark, raw_path).listing().select("source_file").join(taken, "source_file", "left_anti")
-    names = sorted(file.source_file for file in landed.collect())
-    log.info("run %d takes %d new files from %s", run_no, len(names), raw_path)
+    landed = RawFiles(spark, raw_path).without(taken)
 
     appended = zone.read_files([])
-    if names:
-        delivery = curation.curate(RawFiles(spark, raw_path, names).records())
-        appended = zone.append(absent_from(zone.read(), delivery, "review_id"))
-        bookmark.append(landed.withColumn("run_no", F.lit(run_no)))
+    if landed:
+        appended = zone.append(absent_from(zone.read(), curation.curate(landed.records()), "review_id"))
+        bookmark.append(landed.listing().withColumn("run_no", F.lit(run_no)).hint("rebalance"))
     return appended.withColumn("run_no", F.lit(run_no))
 
 

@@ -36,6 +36,11 @@ ANALYTICS_COLUMNS = (
 )
 
 
+def typed_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw record as curation reads it, typed and defaulted, and whether it `is_valid`."""
+    return curation.typed(read_table(spark, folder, "raw_reviews")).selectExpr("*", f"{curation.IS_VALID} AS is_valid")
+
+
 def curate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The best valid version of every review in the raw table."""
     return curation.curate(read_table(spark, folder, "raw_reviews"))
@@ -112,8 +117,8 @@ def aggregate_refresh(
     spark: SparkSession, folder: str, first_load_before: datetime = datetime(2024, 12, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
     """The product table after a first load of the older curated rows and a refresh with the rest."""
-    workspace = new_workspace(spark, "refresh")
-    paths = table_path(spark, folder, "curated_reviews"), child_path(workspace, "tables"), child_path(workspace, "state")
+    curated_path, workspace = table_path(spark, folder, "curated_reviews"), new_workspace(spark, "refresh")
+    paths = curated_path, child_path(workspace, "tables"), child_path(workspace, "state")
     analytics_zone.refresh_analytics(spark, *paths, before=first_load_before)
     return analytics_zone.refresh_analytics(spark, *paths)
 
@@ -151,6 +156,12 @@ def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     return _staged_dimension(spark, folder, CUSTOMERS)
 
 
+def dim_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each product of the curated zone kept one parent and title."""
+    curated = read_table(spark, folder, "curated_reviews")
+    return star_staging.stage_product_history(curated, new_workspace(spark, "staging"))
+
+
 def dim_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after adding the curated zone's new customers, marked `is_new`."""
     staging = working_copy(spark, folder, "dim_customer")
@@ -164,8 +175,8 @@ def dim_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension after merging the curated zone's products, with each `merge_action`."""
     staging = working_copy(spark, folder, "dim_product")
     written = star_staging.merge_products(read_table(spark, folder, "curated_reviews"), staging)
-    actions = written.select("product_key", "merge_action")
-    return read_table(spark, staging, "dim_product").join(actions, "product_key", "left").fillna({"merge_action": "kept"})
+    products, actions = read_table(spark, staging, "dim_product"), written.select("product_key", "merge_action")
+    return products.join(actions, "product_key", "left").fillna({"merge_action": "kept"})
 
 
 def fact_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,6 +185,12 @@ def fact_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return star_staging.load_new_facts(read_table(spark, folder, "curated_reviews"), staging)
 
 
+def fact_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews whose facts were brought up to date from the curated zone, with their new values."""
+    staging = working_copy(spark, folder, "fact_reviews")
+    return star_staging.restate_facts(read_table(spark, folder, "curated_reviews"), staging)
+
+
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Staged, loaded and rejected rows per table after loading the star into a new warehouse schema."""
     return warehouse.load_star_schema(spark, folder, unique_name("reviews"), new_workspace(spark, "warehouse"))

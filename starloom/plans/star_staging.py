@@ -6,22 +6,27 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.columns import named
 from starloom.operators.dimensions import (
     ALL_DIMENSIONS,
+    FLAG_SOURCES,
+    MEASURES,
     NUMBERED_DIMENSIONS,
     PRODUCTS,
     Dimension,
     as_facts,
+    product_history,
     with_dimension_keys,
 )
-from starloom.operators.lookup import absent_from
+from starloom.operators.lookup import Lookup, absent_from, attach
 from starloom.operators.ranking import latest_row
 from starloom.operators.reshaping import stack_tables
 from starloom.schemas import CURATED, FACT
 from starloom.session import run_together
 from starloom.sources.mutable_table import MutableTable
-from starloom.sources.tables import Star, read_parquet, write_counted
+from starloom.sources.tables import Star, read_parquet, write_counted, write_parquet
 from starloom.storage.folders import child_path
 from starloom.storage.workspace import materialize
 
@@ -51,6 +56,14 @@ def curated_to_star(spark: SparkSession, curated_path: str, staging_path: str) -
     return counts
 
 
+def stage_product_history(curated: DataFrame, staging_path: str) -> DataFrame:
+    """Replace the staged `dim_product_history`, and return it read back.
+
+    The product dimension keeps only the latest parent and title; this one has those of any day.
+    """
+    return write_parquet(product_history(curated), child_path(staging_path, "dim_product_history"))
+
+
 def _open(spark: SparkSession, staging_path: str, dimension: Dimension) -> MutableTable:
     return MutableTable(spark, child_path(staging_path, dimension.name), dimension.schema)
 
@@ -96,3 +109,24 @@ def load_new_facts(curated: DataFrame, staging_path: str) -> DataFrame:
     staged = Star.in_folder(spark, staging_path)
     tables = {each: each.unambiguous(staged.table(each.name)) for each in ALL_DIMENSIONS}
     return facts.append(as_facts(with_dimension_keys(arrivals, tables)))
+
+
+def restate_facts(curated: DataFrame, staging_path: str) -> DataFrame:
+    """Give outdated facts the rating, votes and flags of their review's last written curated row.
+
+    Reviews gather votes long after they are loaded, which `load_new_facts` never sees. Keys stay, and
+    only the files of outdated reviews are rewritten. Returns those reviews with their new values and
+    the number of `restated_rows`.
+    """
+    facts = MutableTable(curated.sparkSession, child_path(staging_path, "fact_reviews"), FACT)
+    values = f"struct({', '.join(f'{FLAG_SOURCES.get(name, name)} AS {name}' for name in MEASURES)}) AS latest"
+    written = curated.selectExpr("review_id", "etl_processed_at", values)
+    current = Lookup(latest_row(written, "review_id", ["etl_processed_at"]), "review_id")
+    outdated = attach(facts.read(), current, how="inner").where(f"NOT latest <=> struct({', '.join(MEASURES)})")
+    changes = materialize(outdated.groupBy("review_id", "latest").agg(*named(restated_rows="count(*)")))
+
+    touched = facts.files_holding(changes, "review_id")
+    if touched:
+        restated = {name: F.expr(f"if(latest IS NULL, {name}, latest.{name})") for name in MEASURES}
+        facts.swap(touched, attach(facts.read_files(touched), Lookup(changes, "review_id")).withColumns(restated))
+    return changes.select("review_id", "latest.*", "restated_rows")

@@ -29,7 +29,8 @@ def freshness(curated: DataFrame, as_of: datetime, window: timedelta = EXPECTED_
     )
     last_runs = union_all([runs, no_run]).groupBy("scope", category).agg(*figures)
     age = F.unix_micros(F.lit(as_of)) - F.unix_micros("last_processed_at")
-    return last_runs.withColumns({"age_hours": age / micros(HOUR), "stale": F.coalesce(age > micros(window), F.lit(True))})
+    stale = F.coalesce(age > micros(window), F.lit(True))
+    return last_runs.withColumns({"age_hours": age / micros(HOUR), "stale": stale})
 
 
 def missed_windows(curated: DataFrame, window: timedelta = EXPECTED_WINDOW) -> DataFrame:

@@ -104,4 +104,5 @@ def star_orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_star_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each review's standing in the curated zone against the star."""
-    return star_integrity.reconcile(read_table(spark, folder, "curated_reviews"), read_table(spark, folder, "fact_reviews"))
+    curated, facts = read_table(spark, folder, "curated_reviews"), read_table(spark, folder, "fact_reviews")
+    return star_integrity.reconcile(curated, facts)

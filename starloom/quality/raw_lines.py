@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
-from starloom.functions.lines import field_count, fields, header_drift, is_blank
-from starloom.functions.parsing import iso_date
+from starloom.functions.lines import (
+    field_count,
+    field_named,
+    fields,
+    has_tabs_in_body,
+    header_drift,
+    is_blank,
+    rejoined_tail,
+)
 from starloom.operators.lookup import Lookup, attach, measured
 
 
@@ -16,7 +23,8 @@ def with_headers(lines: DataFrame) -> DataFrame:
     starts = lines.groupBy("source_file").agg(*named(line_no="min(line_no)"))
     # This bound reaches the scan, which then skips nearly all of the text.
     near_start = lines.where(F.col("line_no") <= starts.selectExpr("max(line_no)").scalar())
-    headers = near_start.groupBy("source_file").agg(*named(header_no="min(line_no)", header="min_by(line_text, line_no)"))
+    first_line = named(header_no="min(line_no)", header="min_by(line_text, line_no)")
+    headers = near_start.groupBy("source_file").agg(*first_line)
     headers = measured(headers.withColumn("header_fields", field_count("header")))
     headed = attach(lines, Lookup(headers, "source_file"))
     return headed.withColumn("surplus_fields", field_count("line_text") - F.col("header_fields"))
@@ -38,29 +46,15 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def repair_misaligned(lines: DataFrame) -> DataFrame:
-    """The lines with more fields than their header, with body and date recovered where that is safe.
-
-    It is safe when the body and the date come last, the rating is still in its place and the line
-    ends in a date: the stray tabs are then taken to be part of the body.
-    """
+    """The lines with more fields than their header, with body and date recovered where that is safe."""
     too_long = with_headers(lines).where("line_no > header_no AND surplus_fields > 0")
     split = too_long.withColumns({"names": fields("header"), "fields": fields("line_text")})
-
-    def field(name: str) -> str:
-        return f"get(fields, int(array_position(names, '{name}')) - 1)"
-
-    body_start = "int(array_position(names, 'review_body'))"
-    dated = split.withColumn("last_field", F.expr("element_at(fields, -1)")).withColumn("date", iso_date("last_field"))
-    repairable = (
-        "slice(names, -2, 2) = array('review_body', 'review_date') "
-        f"AND {field('star_rating')} IN ('1', '2', '3', '4', '5') AND date IS NOT NULL"
-    )
-    return dated.withColumn("repaired", F.expr(f"coalesce({repairable}, false)")).selectExpr(
-        "source_file",
-        "line_no",
-        "surplus_fields",
-        f"nullif({field('review_id')}, '') AS review_id",
-        "repaired",
-        f"if(repaired, array_join(slice(fields, {body_start}, size(fields) - {body_start}), ' '), NULL) AS review_body",
-        "if(repaired, date, NULL) AS review_date",
+    tail = rejoined_tail("names", "fields")
+    findings = named(
+        review_id=F.nullif(field_named("review_id", "names", "fields"), F.lit("")),
+        repaired="repaired",
+        review_body=F.when(F.col("repaired"), tail["review_body"]),
+        review_date=F.when(F.col("repaired"), tail["review_date"].try_cast("date")),
     )
+    judged = split.withColumn("repaired", has_tabs_in_body("names", "fields"))
+    return judged.select("source_file", "line_no", "surplus_fields", *findings)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.operators.reshaping import union_all
-from starloom.session import shuffle_partitions
+from starloom.session import task_slots
 
 # 2^14 registers per distinct-count sketch: a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -62,7 +62,7 @@ def heavy_products(curated: DataFrame, min_share: float = 0.005) -> DataFrame:
     A second pass counts just those, so the counts come out exact.
     """
     # One task merges the summaries, so there must not be one for every split of the input.
-    portions = curated.select("product_id").coalesce(shuffle_partitions(curated.sparkSession))
+    portions = curated.select("product_id").coalesce(task_slots(curated.sparkSession))
     summary = portions.freqItems(["product_id"], support=min_share / 2).toDF("ids")
     suspects = F.broadcast(summary.selectExpr("explode(ids) AS product_id"))
     counts = curated.join(suspects, "product_id").groupBy("product_id").agg(*named(approx_count="count(*)"))

@@ -48,6 +48,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy, even if most of its executors have yet to start."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that small ones don't leave the cluster idle.
 

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import name_array, named
-from starloom.functions.lines import fields, header_drift, is_blank
+from starloom.functions.lines import fields, has_tabs_in_body, header_drift, is_blank, rejoined_tail
 from starloom.operators.lookup import Lookup, attach
-from starloom.schemas import SOURCE_COLUMNS
+from starloom.operators.reshaping import union_all
+from starloom.schemas import RAW_REVIEWS, SOURCE_COLUMNS
+from starloom.session import task_slots
 from starloom.storage.file_tasks import list_files, tasks_can_open, with_first_lines
 from starloom.storage.folders import Folder, child_path, literal_path
 from starloom.storage.workspace import materialize
@@ -46,16 +48,27 @@ class RawFiles:
         return self.spark.read.option("recursiveFileLookup", True)
 
     def listing(self) -> DataFrame:
-        """The relative `source_file`, `file_uri` and `file_bytes` of every file. None is opened."""
+        """The relative `source_file`, `file_uri`, `file_bytes` and `landed_at` of every file. None is opened."""
         start = len(self._root.full_path().rstrip("/")) + 2
-        files = list_files(self.spark, self._paths)
-        return files.selectExpr(f"substr(path, {start}) AS source_file", "file_uri", "file_bytes")
+        return list_files(self.spark, self._paths).selectExpr(
+            f"substr(path, {start}) AS source_file", "file_uri", "file_bytes", "written_at AS landed_at"
+        )
+
+    def without(self, taken: DataFrame) -> RawFiles | None:
+        """The files that aren't among the `source_file` values of a table; None if there are none.
+
+        Their names are fixed now, so a file that lands meanwhile is left for the next run.
+        """
+        new = self.listing().join(taken.select("source_file").distinct(), "source_file", "left_anti")
+        names = sorted(file.source_file for file in new.select("source_file").collect())
+        log.info("%d new files have landed in %s", len(names), self._root.path)
+        return RawFiles(self.spark, self._root.path, names) if names else None
 
     def headers(self) -> DataFrame:
         """The listing with each header's `names`, `missing_columns` and `unknown_columns`."""
         files = self.listing()
         if tasks_can_open(self._root):
-            opened = with_first_lines(files.coalesce(self.spark.sparkContext.defaultParallelism))
+            opened = with_first_lines(files.coalesce(task_slots(self.spark)))
         else:
             opened = files.join(self._scan_first_lines(), "file_uri")
         marked = opened.withColumn("crlf", F.expr(r"endswith(first_line, '\r')"))
@@ -65,12 +78,17 @@ class RawFiles:
         """The files whose header lacks source columns or has unknown ones."""
         return _drifted(self.headers())
 
-    def records(self, straggler_bytes: int = STRAGGLER_BYTES) -> DataFrame:
+    def records(self, repair_tabs: bool = False, straggler_bytes: int = STRAGGLER_BYTES) -> DataFrame:
         """`source_file` and the 15 source columns, as text, of every non-blank line after a header.
 
-        A column is null where its field is empty or absent; surplus fields are ignored. Files with
-        a drifted header are read like any other, and logged.
+        A column is null where its field is empty or absent. Surplus fields are ignored, which usually
+        costs the record its date, unless `repair_tabs` puts stray tabs back into the body they split.
+        Files with a drifted header are read like any other, and logged.
         """
+        return self.landed_records(repair_tabs, straggler_bytes).select("source_file", *SOURCE_COLUMNS)
+
+    def landed_records(self, repair_tabs: bool = False, straggler_bytes: int = STRAGGLER_BYTES) -> DataFrame:
+        """The same records in the columns of the raw table, which include their file's `landed_at`."""
         sizes = Observation()
         figures = named(
             total="coalesce(sum(file_bytes), 0)",
@@ -82,18 +100,30 @@ class RawFiles:
         for file in _drifted(headers).take(DRIFT_LOG_LINES):
             log.warning("header of %s lacks [%s] and has unknown [%s]", *file)
 
-        limit = max(straggler_bytes, found["total"] // self.spark.sparkContext.defaultParallelism)
+        limit = max(straggler_bytes, found["total"] // task_slots(self.spark))
         lines = self._lines(spread_above=limit if found["largest_gzip"] > limit else None)
-        places = f"transform({name_array(SOURCE_COLUMNS)}, name -> int(array_position(names, name)) - 1) AS places"
-        layouts = Lookup(headers.selectExpr("file_uri", "source_file", "crlf", places), "file_uri")
-        split = attach(lines, layouts, how="inner").withColumn("fields", fields(_without_line_end("line")))
-        picked = (f"nullif(get(fields, places[{place}]), '') AS {name}" for place, name in enumerate(SOURCE_COLUMNS))
-        records = split.selectExpr("source_file", *picked)
+        records = _bind_fields(lines, headers, repair_tabs)
         if found["headless"]:
             # Under a blank first line the reader took a record, whose columns have no names, for the header.
-            return records.unionByName(headers.where("headless").select("source_file"), allowMissingColumns=True)
+            return union_all([records, headers.where("headless").select("source_file", "landed_at")])
         return records
 
+    def numbered_lines(self) -> DataFrame:
+        """Every line, headers and blank ones too, with its `line_no` in its file, as the audits take them.
+
+        Each split of a file numbers its own lines, and the sizes of the splits before it are added.
+        """
+        origin = named(
+            file_uri="_metadata.file_path", split="_metadata.file_block_start", place="monotonically_increasing_id()"
+        )
+        lines = materialize(self._reader().text(self._patterns, lineSep="\n").select("value", *origin))
+        splits = lines.groupBy("file_uri", "split").agg(*named(size="count(*)", last_place="max(place)"))
+        shift = "sum(size) OVER (PARTITION BY file_uri ORDER BY split) - last_place AS shift"
+        shifts = materialize(splits.selectExpr("file_uri", "split", shift).join(self.headers(), "file_uri"))
+        return attach(lines, Lookup(shifts, "file_uri", "split"), how="inner").selectExpr(
+            "source_file", "place + shift AS line_no", f"{_without_line_end('value')} AS line_text", "landed_at"
+        )
+
     def _lines(self, spread_above: int | None) -> DataFrame:
         """The record lines. Those of gzipped files above a size are dealt out before they are parsed."""
         scan = self._reader().options(**WHOLE_LINES).schema("line string").csv(self._patterns)
@@ -115,6 +145,17 @@ class RawFiles:
         return starts.select("file_uri", "first_line", *named(headless=is_blank("first_line") & F.col("has_text")))
 
 
+def _bind_fields(lines: DataFrame, headers: DataFrame, repair_tabs: bool) -> DataFrame:
+    places = f"transform({name_array(SOURCE_COLUMNS)}, name -> int(array_position(names, name)) - 1) AS places"
+    headed = attach(lines, Lookup(headers.selectExpr("*", places), "file_uri"), how="inner")
+    picked = (f"nullif(get(fields, places[{place}]), '') AS {name}" for place, name in enumerate(SOURCE_COLUMNS))
+    records = headed.withColumn("fields", fields(_without_line_end("line"))).selectExpr("*", *picked)
+    if repair_tabs:
+        shifted, tail = has_tabs_in_body("names", "fields"), rejoined_tail("names", "fields")
+        records = records.withColumns({name: F.when(shifted, tail[name]).otherwise(F.col(name)) for name in tail})
+    return records.selectExpr(*RAW_REVIEWS.names)
+
+
 def _without_line_end(line: str) -> str:
     return rf"if(crlf, trim(TRAILING '\r' FROM {line}), {line})"
 

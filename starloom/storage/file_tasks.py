@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.functions.columns import named
 from starloom.schemas import FLAG, TEXT, schema_of
 from starloom.storage.folders import Folder, literal_path
 
@@ -24,9 +25,10 @@ HADOOP_S3, ARROW_S3 = "s3a://", "s3://"
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `path`, `file_uri` and `file_bytes` of every data file at or below the paths. None is opened."""
+    """The `path`, `file_uri`, `file_bytes` and `written_at` of the data files below the paths. None is opened."""
     files = spark.read.format("binaryFile").load([literal_path(path) for path in paths], recursiveFileLookup=True)
-    return files.selectExpr("path", "_metadata.file_path AS file_uri", "length AS file_bytes")
+    described = named(file_uri="_metadata.file_path", file_bytes="length", written_at="modificationTime")
+    return files.select("path", *described)
 
 
 def tasks_can_open(folder: Folder) -> bool:

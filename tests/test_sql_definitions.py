@@ -6,11 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starloom.cli import named_queries
+from starloom.named_queries import QUERIES
 from starloom.sql_definitions import SQL_FOLDERS, sql_definition
 from tests.support import CLUSTER_LIKE, assert_matches_sql, data_folder, settings
 
-QUERIES = named_queries()
 DEFINED = {file.stem for folder in SQL_FOLDERS for file in folder.glob("*.sql")}
 DEFINITIONS = {
     **{name: name for name in sorted(DEFINED & set(QUERIES))},
@@ -49,9 +48,10 @@ def outcomes(request, spark, odd_tables, empty_tables):
             result = result.drop("etl_processed_at")
         assert_matches_sql(result, folder, sql_definition(DEFINITIONS[name]))
 
-    chosen = [test.callspec.params for test in request.session.items if "outcomes" in test.fixturenames]
+    selected = [test.callspec.params for test in request.session.items if "outcomes" in test.fixturenames]
+    names = [case["name"] for case in selected if case["outcomes"] == request.param]
     with settings(spark, changes), ThreadPoolExecutor(4) as pool:
-        return {case["name"]: pool.submit(compare, case["name"]) for case in chosen if case["outcomes"] == request.param}
+        return {name: pool.submit(compare, name) for name in names}
 
 
 def test_no_query_is_left_out():
