@@ -36,7 +36,8 @@ def vote_likelihood_model(spark: SparkSession, folder: str, cutoff: date = RECEN
 
 def rating_from_text_model(spark: SparkSession, folder: str, cutoff: date = RECENT_FROM) -> DataFrame:
     """Recent reviews with the rating that their words suggest."""
-    return text_rating.score_rating_from_text(read_table(spark, folder, "curated_reviews"), cutoff)
+    curated = read_table(spark, folder, "curated_reviews")
+    return text_rating.score_rating_from_text(curated, cutoff, new_workspace(spark, "text_model"))
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.functions.measures import summed
+from starloom.sources.tables import write_parquet
+from starloom.storage.folders import Logbook, child_path
 from starloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -36,20 +38,24 @@ INDEPENDENT_WORDS = 9
 WEIGHT_UNIT = 1e-6
 
 
-def score_rating_from_text(curated: DataFrame, cutoff: date) -> DataFrame:
+def score_rating_from_text(curated: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Learn from the reviews written before the cutoff, and give the later ones a `predicted_rating`.
 
-    A prediction far from the review's own stars marks stars that contradict the words. The error on
-    the returned reviews is logged beside that of always predicting the mean.
+    A prediction far from the review's own stars marks stars that contradict the words. The word
+    weights are saved below `model_path`, where `quality` gains a note of the error on the returned
+    reviews, beside that of always predicting the mean.
     """
     reviews = curated.where("star_rating BETWEEN 1 AND 5")
     is_past = F.col("review_date") < F.lit(cutoff)
     past, recent = reviews.where(is_past), reviews.where(~is_past)
     rating_counts = dict(past.groupBy("star_rating").count().collect()) or dict.fromkeys(BY_RATING, 1)
-    scored = materialize(predict_ratings(recent, word_weights(past), rating_counts))
+    weights = write_parquet(word_weights(past), child_path(model_path, "word_weights"))
+    scored = materialize(predict_ratings(recent, weights, rating_counts))
 
     mean = sum(rating * count for rating, count in rating_counts.items()) / sum(rating_counts.values())
-    log.info("rating from text: %s on the scored reviews", prediction_errors(scored, mean).asDict())
+    errors = prediction_errors(scored, mean).asDict()
+    Logbook(curated.sparkSession, child_path(model_path, "quality")).append({**errors, "rating_counts": rating_counts})
+    log.info("rating from text: %s on the scored reviews", errors)
     return scored
 
 

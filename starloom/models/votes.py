@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
+from starloom.storage.folders import Logbook, child_path
 from starloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,8 @@ def score_vote_likelihood(curated: DataFrame, cutoff: date, model_path: str) ->
     """Learn from the reviews written before the cutoff, and give the later ones a `vote_probability`.
 
     The model is fitted on counts per kind of review, so the zone is scanned once for it however many
-    iterations it takes, and is saved at `model_path`. How well the scores rank the returned reviews is logged.
+    iterations it takes. It is saved below `model_path`, where `quality` gains a note of how well the
+    scores rank the returned reviews.
     """
     identity = ("review_id", "etl_processed_at")
     reviews = curated.select(*identity, "review_date", *named(was_voted="total_votes > 0", **FEATURES))
@@ -51,16 +53,19 @@ def score_vote_likelihood(curated: DataFrame, cutoff: date, model_path: str) ->
         learner = LogisticRegression(
             weightCol="count", regParam=PRIOR_REVIEWS / seen.rows, standardization=False, maxIter=50, tol=1e-4
         )
-        learner.fit(hasher.transform(kinds)).write().save(model_path)
+        saved = child_path(model_path, "model")
+        learner.fit(hasher.transform(kinds)).write().overwrite().save(saved)
         # The saved model is free of the training summary, which can't be sent to the executors.
-        recent = LogisticRegressionModel.load(model_path).transform(hasher.transform(recent))
+        recent = LogisticRegressionModel.load(saved).transform(hasher.transform(recent))
         probability = vector_to_array("probability")[1]
     else:
         # With one outcome or none to learn from, there is only a smoothed base rate.
         probability = F.lit((seen.voted + 1) / (seen.rows + 2))
 
     scored = materialize(recent.select(*identity, "was_voted", *named(vote_probability=probability)))
-    log.info("vote likelihood: area under the ROC curve is %s on the scored reviews", area_under_roc(scored))
+    area = area_under_roc(scored)
+    Logbook(curated.sparkSession, child_path(model_path, "quality")).append({"area_under_roc": area})
+    log.info("vote likelihood: area under the ROC curve is %s on the scored reviews", area)
     return scored
 
 

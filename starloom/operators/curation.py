@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions import parsing
 from starloom.functions.columns import named
 from starloom.operators.ranking import first_row
+from starloom.operators.reshaping import with_costly_columns
 from starloom.schemas import CURATED, FREE_TEXT_COLUMNS, SOURCE_COLUMNS
 
 # What stands in for a value that is missing or unreadable.
@@ -26,6 +27,8 @@ DEFAULTS = {
     "vine": False,
 }
 
+NUMBER_COLUMNS = ("star_rating", "helpful_votes", "total_votes")
+
 # Columns without which a record is no review.
 REQUIRED_COLUMNS = ("review_id", "customer_id", "product_id", "star_rating", "review_body")
 
@@ -55,16 +58,25 @@ IS_VALID = _all_of(RULES.values())
 def reading(column: str) -> Column:
     """A source column's text as its curated type, null where it is missing or unreadable."""
     kind = CURATED[column].dataType.simpleString()
-    if kind in ("int", "bigint"):
+    if column in NUMBER_COLUMNS:
         return parsing.whole_number(column, kind)
     return {"string": parsing.present_text, "date": parsing.loose_date, "boolean": parsing.yes_no}[kind](column)
 
 
+def parsed(raw: DataFrame) -> DataFrame:
+    """All records with each source column replaced by its reading. Other columns pass through."""
+    records = with_costly_columns(raw, {column: reading(column) for column in NUMBER_COLUMNS})
+    return records.withColumns({column: reading(column) for column in SOURCE_COLUMNS if column not in NUMBER_COLUMNS})
+
+
+def with_defaults(records: DataFrame) -> DataFrame:
+    """Parsed records with the defaults in place of nulls."""
+    return records.fillna(DEFAULTS)
+
+
 def typed(raw: DataFrame) -> DataFrame:
-    """All records with their source columns typed and defaulted. Other columns pass through."""
-    values = {column: reading(column) for column in SOURCE_COLUMNS}
-    defaulted = {column: F.coalesce(values[column], F.lit(default)) for column, default in DEFAULTS.items()}
-    return raw.withColumns({**values, **defaulted})
+    """All records with their source columns typed and defaulted."""
+    return with_defaults(parsed(raw))
 
 
 def valid_records(raw: DataFrame) -> DataFrame:
@@ -80,16 +92,18 @@ def rejected_records(raw: DataFrame) -> DataFrame:
 
 
 def best_versions(records: DataFrame) -> DataFrame:
-    """One curated row per review_id out of valid, typed records that carry an `etl_processed_at`.
+    """One row per review_id out of valid, typed records, with its `helpful_ratio`, in curated column order.
 
     The latest review_date wins, then the most total and helpful votes, then the least values in the
-    other columns, nulls always losing. Among equal versions the one stamped first stays. Since the
-    order is total, the outcome doesn't depend on how the records are split or when they arrive, and
-    each task can drop its losers before the shuffle.
+    other columns, nulls always losing. Among equal versions that carry a stamp, the first stamped stays.
+    Since the order is total, the outcome doesn't depend on how the records are split or when they
+    arrive, and each task can drop its losers before the shuffle.
     """
-    order = [f"{column} DESC NULLS LAST" for column in PRECEDENCE] + [f"{column} NULLS LAST" for column in TIE_BREAKERS]
-    best = first_row(records, "review_id", order)
-    return best.withColumn("helpful_ratio", F.expr("try_divide(helpful_votes, total_votes)")).selectExpr(*CURATED.names)
+    order = [f"{column} DESC NULLS LAST" for column in PRECEDENCE]
+    order += [f"{column} NULLS LAST" for column in TIE_BREAKERS if column in records.columns]
+    ratio = F.try_divide("helpful_votes", "total_votes")
+    best = first_row(records, "review_id", order).withColumn("helpful_ratio", ratio)
+    return best.selectExpr(*(column for column in CURATED.names if column in best.columns))
 
 
 def stamped(records: DataFrame, processed_at: datetime | None = None) -> DataFrame:
@@ -99,7 +113,7 @@ def stamped(records: DataFrame, processed_at: datetime | None = None) -> DataFra
 
 def curate(raw: DataFrame, processed_at: datetime | None = None) -> DataFrame:
     """The best valid version of every delivered review, in the 17 curated columns. One shuffle."""
-    return best_versions(stamped(valid_records(raw), processed_at))
+    return stamped(best_versions(valid_records(raw)), processed_at)
 
 
 def curate_categories(raw: DataFrame, categories: Sequence[str]) -> DataFrame:
@@ -108,8 +122,8 @@ def curate_categories(raw: DataFrame, categories: Sequence[str]) -> DataFrame:
     Versions in other categories compete without their text, since the category settles a tie first.
     """
     chosen = F.col("product_category").isin(list(categories))
-    records = stamped(valid_records(raw)).withColumns({name: F.when(chosen, F.col(name)) for name in FREE_TEXT_COLUMNS})
-    return best_versions(records).where(chosen)
+    records = valid_records(raw).withColumns({name: F.when(chosen, F.col(name)) for name in FREE_TEXT_COLUMNS})
+    return stamped(best_versions(records).where(chosen))
 
 
 def survivor_counts() -> list[Column]:

@@ -1,11 +1,25 @@
-"""Putting several tables, or several columns, under one another."""
+"""Adding columns, and putting several tables or columns under one another."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starloom.functions.columns import named
+
+
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, but each value is computed once per row however many later filters use it.
+
+    Spark moves a filter below a projection by copying the expression into every condition. It can't
+    move one below a generator, so the values come out of a generator of one row.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    computed = rows.select(*others, F.inline(F.array(F.struct(*named(**columns)))))
+    return computed.select(*dict.fromkeys([*rows.columns, *columns]))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

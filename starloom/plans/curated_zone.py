@@ -19,6 +19,7 @@ from starloom.sources.mutable_table import MutableTable
 from starloom.sources.raw_files import RawFiles
 from starloom.sources.tables import small_table, write_counted, write_parquet
 from starloom.storage.file_tasks import list_files
+from starloom.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +49,11 @@ def raw_to_curated(
     The files are scanned once and shuffled once; the counts are taken as the rows stream by. With
     `repair_tabs`, records shifted by tabs in their body keep their whole body and their date.
     """
+    if Folder(spark, curated_path).overlaps(Folder(spark, raw_path)):
+        raise ValueError(f"the curated zone {curated_path} would replace or mix with the raw files in {raw_path}")
     records = Tally(curation.typed(RawFiles(spark, raw_path).records(repair_tabs)), curation.survivor_counts())
-    valid = curation.stamped(records.rows.where(curation.IS_VALID), processed_at)
-    written = write_counted(curation.best_versions(valid), curated_path)
+    reviews = curation.best_versions(records.rows.where(curation.IS_VALID))
+    written = write_counted(curation.stamped(reviews, processed_at), curated_path)
     # When no record is valid, Spark discards the empty stage along with what it observed.
     early = records.observed() if written else records.recounted()
     counts = StageCounts(**early, after_deduplication=written, final_rows=written)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import ascending
 from starloom.operators.lookup import Lookup, attach
+from starloom.operators.skew import find_hot_keys
 from starloom.schemas import DIMENSIONS, SORT_KEYS
 from starloom.session import shuffle_partitions
 from starloom.sources.tables import Star, publish, read_parquet
 
+PARTITIONS_PER_SLICE = 4
 EXTRACT_COLUMNS = (
     "review_id",
     "customer_id",
@@ -44,8 +46,12 @@ def store_by_product(facts: DataFrame, table: str, path: str, slices: int | None
     """
     spark = facts.sparkSession
     slices = slices or shuffle_partitions(spark)
-    gathered = facts.selectExpr("*", f"pmod(hash(product_key), {slices}) AS slice").hint("rebalance", "slice")
-    writer = gathered.drop("slice").write.bucketBy(slices, "product_key").sortBy(*SORT_KEYS["fact_reviews"])
+    [hot] = find_hot_keys(facts, [["product_key"]])
+    placed = hot.scatter(facts).selectExpr("*", f"pmod(hash(product_key), {slices}) AS slice")
+    piece = [column for column in placed.columns if column not in facts.columns]
+    # Ample partitions keep pieces from colliding; Spark then merges and splits them to even sizes.
+    gathered = placed.hint("rebalance", PARTITIONS_PER_SLICE * slices, *piece).drop(*piece)
+    writer = gathered.write.bucketBy(slices, "product_key").sortBy(*SORT_KEYS["fact_reviews"])
     writer.saveAsTable(table, format="parquet", mode="overwrite", path=str(path))
     return read_parquet(spark, path, facts.schema)
 

@@ -54,13 +54,15 @@ def coerced_values(raw: DataFrame) -> DataFrame:
     def coercion(column: str) -> Column:
         found = named(
             column_name=F.lit(column),
-            raw_value=parsing.present_text(column),
+            raw_value=parsing.present_text(f"raw_{column}"),
             replacement=F.lit(replacements[column]).cast("string"),
         )
-        return F.when(curation.reading(column).isNull(), F.struct(*found))
+        return F.when(F.col(column).isNull(), F.struct(*found))
 
-    noted = raw.withColumn("coercions", F.array(*map(coercion, replacements)))
-    coercions = curation.valid_records(noted).selectExpr("inline(coercions)").where("column_name IS NOT NULL")
+    records = curation.parsed(raw.selectExpr("*", *(f"{column} AS raw_{column}" for column in replacements)))
+    affected = records.where(" OR ".join(f"{column} IS NULL" for column in replacements))
+    noted = curation.with_defaults(affected.withColumn("coercions", F.array(*map(coercion, replacements))))
+    coercions = noted.where(curation.IS_VALID).selectExpr("inline(coercions)").where("column_name IS NOT NULL")
     return coercions.groupBy(*coercions.columns).agg(*named(row_count="count(*)"))
 
 

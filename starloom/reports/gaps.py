@@ -26,6 +26,23 @@ def voted_share(star: Star) -> DataFrame:
     )
 
 
+def helpfulness_by_rating(star: Star) -> DataFrame:
+    """Per category and rating: how often reviews get votes, and what share of all their votes is helpful."""
+    sums = star.facts.groupBy("category_key", "star_rating").agg(
+        *named(
+            rows="count(*)",
+            voted="count_if(total_votes > 0)",
+            helpful="sum(double(helpful_votes)) FILTER (WHERE total_votes > 0)",
+            votes="sum(double(total_votes)) FILTER (WHERE total_votes > 0)",
+        )
+    )
+    figures = named(
+        review_count="sum(rows)", voted_share="sum(voted) / sum(rows)", helpful_share="sum(helpful) / sum(votes)"
+    )
+    described = sums.join(totals.category_names(star), "category_key")
+    return described.groupBy("product_category", "star_rating").agg(*figures)
+
+
 def _rating_gap(star: Star, flag: str, flagged: str, unflagged: str) -> DataFrame:
     sides = {flagged: f"FILTER (WHERE {flag})", unflagged: f"FILTER (WHERE NOT {flag})"}
     counts = {f"{side}_count": f"coalesce(sum(review_count) {only}, 0)" for side, only in sides.items()}

@@ -1,4 +1,4 @@
-"""Reports about products: rankings, launch spikes, families, and volume against rating."""
+"""Reports about products: rankings, launch spikes, concentration, families, and volume against rating."""
 
 from __future__ import annotations
 
@@ -75,6 +75,30 @@ def volume_rating_correlation(star: Star) -> DataFrame:
     return ranked.groupBy(category).agg(*figures)
 
 
+def review_concentration(star: Star) -> DataFrame:
+    """How unevenly each category's reviews fall on its products.
+
+    `gini` is 0 if all have the same number, and `half_volume_products` is how few hold half of them.
+    Products are counted per volume first; n reviews have at most sqrt(2n) distinct volumes to order.
+    """
+    category = "product_category"
+    volumes = totals.by_category_product(star).groupBy(category, "review_count").agg(*named(products="count(*)"))
+    busiest_first = f"OVER (PARTITION BY {category} ORDER BY review_count DESC)"
+    ranked = volumes.selectExpr("*", "products * review_count AS reviews").selectExpr(
+        "*",
+        f"sum(products) {busiest_first} - products / 2 AS mid_place",
+        f"sum(reviews) OVER (PARTITION BY {category}) / 2 - sum(reviews) {busiest_first} + reviews AS short_of_half",
+    )
+    figures = named(
+        product_count="sum(products)",
+        review_count="sum(reviews)",
+        top_product_share="max(review_count) / sum(reviews)",
+        half_volume_products="sum(least(greatest(ceil(short_of_half / review_count), 0), products))",
+        gini="1 - 2 * sum(reviews * mid_place) / sum(products) / sum(reviews)",
+    )
+    return ranked.groupBy(category).agg(*figures)
+
+
 def product_families(curated: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Every product with the totals of its family: all products it shares parents with, by any chain.
 

@@ -40,6 +40,11 @@ def voted_share(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.voted_share(Star.in_folder(spark, folder))
 
 
+def helpfulness_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether harsh or glowing reviews get more votes, and are found more helpful, per category."""
+    return gaps.helpfulness_by_rating(Star.in_folder(spark, folder))
+
+
 def verified_gap(spark: SparkSession, folder: str) -> DataFrame:
     """The rating gap between verified and unverified purchases."""
     return gaps.verified_gap(Star.in_folder(spark, folder))
@@ -65,6 +70,11 @@ def yearly_volume_growth(spark: SparkSession, folder: str) -> DataFrame:
     return trends.yearly_volume_growth(Star.in_folder(spark, folder))
 
 
+def rating_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each year's change in rating comes from the share of verified purchases."""
+    return trends.rating_change_attribution(Star.in_folder(spark, folder))
+
+
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most reviewed products of every category."""
     return products.top_products_per_category(Star.in_folder(spark, folder))
@@ -80,6 +90,11 @@ def volume_rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return products.volume_rating_correlation(Star.in_folder(spark, folder))
 
 
+def review_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How far a few products dominate each category's reviews."""
+    return products.review_concentration(Star.in_folder(spark, folder))
+
+
 def product_families(spark: SparkSession, folder: str) -> DataFrame:
     """Every product with its family of variants and that family's performance."""
     return products.product_families(read_table(spark, folder, "curated_reviews"))

@@ -27,15 +27,13 @@ def rating_trends(star: Star) -> DataFrame:
 def helpfulness_analysis(star: Star) -> DataFrame:
     """Mean helpful ratio of the reviews that got votes, per category, most helpful first.
 
-    Each ratio is rounded to 4 places before the mean is, so the sum is exact.
+    Each ratio is rounded to 4 places before the mean is, so the sum is exact. Equal ratios are counted
+    first, which keeps the slow decimal arithmetic off the facts.
     """
-    ratio = "try_cast(helpful_ratio AS DECIMAL(24, 4))"
-    voted = star.facts.where("total_votes > 0").selectExpr("category_key", f"{ratio} AS ratio")
-    sums = voted.groupBy("category_key").agg(*named(total="sum(ratio)", ratios="count(ratio)", rows="count(*)"))
-    figures = named(
-        avg_helpful_ratio="round(try_divide(double(sum(total) * 10000), sum(ratios))) / 10000",
-        review_count="sum(rows)",
-    )
+    sums = star.facts.where("total_votes > 0").groupBy("category_key", "helpful_ratio").count()
+    steps = "try_cast(helpful_ratio AS DECIMAL(24, 4)) * 10000"
+    total, ratios = f"sum(CAST({steps} AS DECIMAL(38, 0)) * count)", f"sum(count) FILTER (WHERE {steps} IS NOT NULL)"
+    figures = named(avg_helpful_ratio=f"round(double({total}) / {ratios}) / 10000", review_count="sum(count)")
     report = sums.join(totals.category_names(star), "category_key").groupBy("product_category").agg(*figures)
     return report.orderBy(F.desc_nulls_first("avg_helpful_ratio"), "product_category")
 

@@ -47,3 +47,34 @@ def yearly_volume_growth(star: Star) -> DataFrame:
         "running_count",
         "review_count / whole_year AS share_of_year",
     )
+
+
+def rating_change_attribution(star: Star) -> DataFrame:
+    """Each category's change in rating since the year before, split into two effects that add up to it.
+
+    Verified purchases rate higher, so a trend can come from their share alone: the `mix_effect`. The
+    `rating_effect` is the change within verified and unverified reviews. Each effect is weighed by the
+    mean of the two years, and both are null if either year lacks one kind of review.
+    """
+
+    def mean_of(only: str) -> str:
+        return f"sum(star_total) FILTER (WHERE {only}) / sum(review_count) FILTER (WHERE {only})"
+
+    flag = "verified_purchase_flag"
+    figures = named(
+        rating=mean_of("true"),
+        share=f"sum(if({flag}, review_count, 0)) / sum(review_count)",
+        gap=f"{mean_of(flag)} - {mean_of(f'NOT {flag}')}",
+    )
+    yearly = totals.by_category_year(star, flag).groupBy("product_category", "year").agg(*figures)
+    before = "lag(struct(year, rating, share, gap)) OVER (PARTITION BY product_category ORDER BY year) AS before"
+    mix_effect = "(share - before.share) * (gap + before.gap) / 2"
+    consecutive = yearly.selectExpr("*", before).where("before.year = year - 1")
+    return consecutive.selectExpr(
+        "product_category",
+        "year",
+        "share AS verified_share",
+        "rating - before.rating AS rating_change",
+        f"{mix_effect} AS mix_effect",
+        f"rating - before.rating - {mix_effect} AS rating_effect",
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import name_array, named
 from starloom.functions.lines import fields, has_tabs_in_body, header_drift, is_blank, rejoined_tail
 from starloom.operators.lookup import Lookup, attach
-from starloom.operators.reshaping import union_all
+from starloom.operators.reshaping import union_all, with_costly_columns
 from starloom.schemas import RAW_REVIEWS, SOURCE_COLUMNS
 from starloom.session import task_slots
 from starloom.storage.file_tasks import list_files, tasks_can_open, with_first_lines
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "escape": "\n"}
 
 # Gzipped files up to this size are left to the one task that unpacks them.
-STRAGGLER_BYTES = 32 * 1024 * 1024
+STRAGGLER_BYTES = 8 * 1024 * 1024
 DRIFT_LOG_LINES = 20
 
 
@@ -149,7 +149,7 @@ def _bind_fields(lines: DataFrame, headers: DataFrame, repair_tabs: bool) -> Dat
     places = f"transform({name_array(SOURCE_COLUMNS)}, name -> int(array_position(names, name)) - 1) AS places"
     headed = attach(lines, Lookup(headers.selectExpr("*", places), "file_uri"), how="inner")
     picked = (f"nullif(get(fields, places[{place}]), '') AS {name}" for place, name in enumerate(SOURCE_COLUMNS))
-    records = headed.withColumn("fields", fields(_without_line_end("line"))).selectExpr("*", *picked)
+    records = with_costly_columns(headed, {"fields": fields(_without_line_end("line"))}).selectExpr("*", *picked)
     if repair_tabs:
         shifted, tail = has_tabs_in_body("names", "fields"), rejoined_tail("names", "fields")
         records = records.withColumns({name: F.when(shifted, tail[name]).otherwise(F.col(name)) for name in tail})

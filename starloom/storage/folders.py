@@ -44,6 +44,11 @@ class Folder:
         """The full path, percent-encoded."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    def overlaps(self, other: Folder) -> bool:
+        """Whether the two are the same folder, or one lies within the other."""
+        shorter, longer = sorted((child_path(folder.full_path(), "") for folder in (self, other)), key=len)
+        return longer.startswith(shorter)
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

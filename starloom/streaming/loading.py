@@ -13,7 +13,7 @@ from starloom.operators.curation import best_versions, curate
 from starloom.operators.dimensions import NUMBERED_DIMENSIONS, as_facts, with_dimension_keys
 from starloom.operators.lookup import matching, measured
 from starloom.schemas import BIGINT, CURATED, FACT, FLAG, FREE_TEXT_COLUMNS, TEXT, TIMESTAMP, schema_of
-from starloom.session import cached, run_together
+from starloom.session import run_together
 from starloom.sources.mutable_table import MutableTable
 from starloom.sources.tables import Star
 from starloom.storage.folders import child_path
@@ -68,7 +68,7 @@ def key_facts(curated: DataFrame, star: Star, output_path: str, run: StreamRun)
         spark = batch.sparkSession
         judged = with_dimension_keys(batch, tables).selectExpr("*", f"{IS_PENDING} AS pending")
         held_texts = {name: F.when(F.col("pending"), F.col(name)) for name in FREE_TEXT_COLUMNS}
-        with cached(judged.withColumns(held_texts)) as keyed:
+        with materialized(judged.withColumns(held_texts)) as keyed:
             outputs = [
                 ("facts", FACT, as_facts(keyed.where("NOT pending"))),
                 ("pending", CURATED, keyed.where("pending")),

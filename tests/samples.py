@@ -108,7 +108,8 @@ def write_delivery(path: Path, *lines: str, line_end: str = "\n") -> None:
 
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
 TEXTS = ["a", "A", "a ", " ", "é", "é", "～", "\U0001f600", '"open', "back\\slash", "NULL", "", None]
-NUMBERS = ["0", "1", "2", "2", "7", "5.0", " 3 ", "+4", "-0.5", "-1", "1e1", "1,204", "3000000000", "9" * 20, "x", "", None]
+NUMBERS = ["0", "1", "2", "2", "7", "5.0", " 3 ", "+4", "-0.5", "-1", "1e1", "1,204"]
+NUMBERS += ["3000000000", "9" * 20, "x", "", None]
 RATINGS = ["1", "2", "3", "4", "5"] * 6 + ["0", "6", "4.7", " 5 ", "05", "5\n", "٥", "3000000000", "five", "", None]
 FLAGS = ["Y", "N", "Y", "N", "y", "Y ", "Yes", "", None]
 DATES = ["2025-03-01"] * 4 + [
@@ -205,7 +206,8 @@ def odd_rows(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
     lines = []
     for number, (file, columns) in enumerate(zip(FILES, HEADERS)):
         texts = [raw_line(columns, **{**delivered(), "star_rating": pick("123456x")}) for _ in range(size // 8)]
-        texts += [raw_line(columns, review_id=f"S{number}", review_body=body) for body in ("a\tb", "\t\tb", "cut\rshort")]
+        bodies = ("a\tb", "\t\tb", "cut\rshort")
+        texts += [raw_line(columns, review_id=f"S{number}", review_body=body) for body in bodies]
         texts += ["", " \t ", "\t" * 20, "\t".join(columns), texts[0], texts[1][:9], texts[2] + "\t"]
         dice.shuffle(texts)
         for line_no, text in enumerate(["\t".join(columns), *texts], start=1 + 3 * (number % 2)):
@@ -223,7 +225,8 @@ def odd_rows(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
         curated[row["review_id"], row["etl_processed_at"]] = row
 
     dates = [date_row(day) for day in days[1:]]
-    pairs = [("Garden", None), ("Garden", None), ("Home Audio", "US"), ("Home Audio", "US    "), ("x" * 51, "UK"), ("", "")]
+    pairs = [("Garden", None), ("Garden", None), ("Home Audio", "US"), ("Home Audio", "US    ")]
+    pairs += [("x" * 51, "UK"), ("", "")]
     keys = [5_000_000_000, -3, 0, *range(7, 100, 4)]
 
     def keyed(row: Mapping) -> dict:
@@ -249,6 +252,8 @@ def odd_rows(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
             {"category_key": key, "product_category": category, "marketplace": marketplace}
             for key, (category, marketplace) in zip(keys, pairs)
         ],
-        "dim_product": [{**described(), "product_key": key, "product_id": name} for key, name in zip(keys, products[8:])],
+        "dim_product": [
+            {**described(), "product_key": key, "product_id": name} for key, name in zip(keys, products[8:])
+        ],
         "dim_customer": [{"customer_key": key, "customer_id": name} for key, name in zip(keys, customers[12:])],
     }

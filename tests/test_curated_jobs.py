@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from starloom.plans import analytics_zone, curated_upkeep, curated_zone
+from starloom.plans import analytics_zone, curated_upkeep, curated_zone, raw_zone
 from starloom.plans.curated_zone import StageCounts
 from starloom.schemas import CURATED
 from starloom.storage.folders import Folder, Logbook
@@ -54,13 +55,34 @@ def test_stages_are_counted_when_nothing_is_valid(spark, tmp_path):
     assert curated_zone.raw_to_curated(spark, f"{tmp_path}/raw", f"{tmp_path}/curated") == StageCounts(2, 1, 0, 0, 0)
 
 
+@pytest.mark.parametrize("curated", ["", "raw", "raw/curated"])
+def test_curation_refuses_to_write_over_or_into_its_input(spark, tmp_path, curated):
+    write_delivery(tmp_path / "raw" / "a.tsv", HEADER, raw_line())
+    with pytest.raises(ValueError, match="raw files"):
+        curated_zone.raw_to_curated(spark, f"{tmp_path}/raw", f"{tmp_path}/{curated}")
+    assert [file.name for file in (tmp_path / "raw").iterdir()] == ["a.tsv"]
+
+
+def test_a_stopped_ingest_doubles_no_record(spark, tmp_path):
+    paths = f"{tmp_path}/raw", f"{tmp_path}/raw_reviews"
+    write_delivery(tmp_path / "raw" / "a.tsv.gz", HEADER, raw_line(), raw_line())
+    with stopping_at(Folder, "move", STOPS["before new files move in"]):
+        raw_zone.ingest_new_files(spark, *paths)
+    write_delivery(tmp_path / "raw" / "b.tsv", HEADER, raw_line(star_rating="five"))
+    os.utime(tmp_path / "raw" / "b.tsv", (NOON.timestamp(), NOON.timestamp()))
+    assert_same_rows(raw_zone.ingest_new_files(spark, *paths).select("source_file", "landed_at"), [("b.tsv", NOON)])
+    assert_same_rows(spark.read.parquet(paths[1]).select("star_rating"), [("5",), ("5",), ("five",)])
+
+
 def test_new_files_are_taken_once_even_after_a_stop(spark, tmp_path, zone):
     raw = tmp_path / "raw"
 
     def run():
-        return curated_zone.curate_new_files(spark, str(raw), zone, f"{tmp_path}/bookmark").select("review_id", "run_no")
+        appended = curated_zone.curate_new_files(spark, str(raw), zone, f"{tmp_path}/bookmark")
+        return appended.select("review_id", "run_no")
 
-    write_delivery(raw / "a.tsv.gz", HEADER, raw_line(), raw_line(review_id="twice"), raw_line(review_id="R2", star_rating="x"))
+    lines = [raw_line(), raw_line(review_id="twice"), raw_line(review_id="R2", star_rating="x")]
+    write_delivery(raw / "a.tsv.gz", HEADER, *lines)
     assert_same_rows(run(), [("R1", 1)])
 
     # Made-up garbage: reading this file again would fail.
@@ -84,7 +106,8 @@ def test_a_stopped_merge_is_completed_by_a_rerun(spark, zone):
         curated_upkeep.merge_delivery(raw, zone)
     now = NOON + timedelta(days=9)
     curated_upkeep.merge_delivery(raw, zone, now)
-    assert_same_rows(stored(spark, zone), [("twice", 3, now), ("new", 5, now), ("garden", 5, NOON), ("loose", 5, LATER)])
+    expected = [("twice", 3, now), ("new", 5, now), ("garden", 5, NOON), ("loose", 5, LATER)]
+    assert_same_rows(stored(spark, zone), expected)
 
 
 def test_a_stopped_compaction_is_completed_by_a_rerun(spark, zone):

@@ -101,6 +101,8 @@ def test_quantiles_stand_near_their_exact_places(spark, folder):
 
 
 def test_a_heavy_product_is_found_however_thinly_it_is_spread(spark):
-    product = "CASE WHEN id % 200 = 0 THEN 'spread' WHEN id > 99400 THEN 'late' WHEN id < 390 THEN 'light' ELSE string(id) END"
+    product = """
+        CASE WHEN id % 200 = 0 THEN 'spread' WHEN id > 99400 THEN 'late' WHEN id < 390 THEN 'light' ELSE string(id) END
+    """
     curated = spark.range(0, 100_000, numPartitions=7).selectExpr(f"{product} AS product_id")
     assert_same_rows(sketches.heavy_products(curated), [("spread", 500, 100_000), ("late", 597, 100_000)])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.models import queries, recommendations, text_rating, votes
 from starloom.sources.tables import Star, read_table, small_table
+from starloom.storage.folders import Logbook
 from tests.samples import curated_row, fact_row, frame, write_tables
 from tests.support import CLUSTER_LIKE, assert_same_rows, data_folder, rows_of, run_sql, settings
 
@@ -65,7 +66,8 @@ def test_vote_scores_rank_voted_reviews_higher_without_seeing_their_votes(spark,
     caplog.set_level(logging.INFO, "starloom")
     folder = data_folder("sf0.01")
     scored = queries.vote_likelihood_model(spark, folder)
-    recent = "SELECT review_id, etl_processed_at, total_votes > 0 FROM curated_reviews WHERE review_date >= '2023-01-01'"
+    columns = "review_id, etl_processed_at, total_votes > 0"
+    recent = f"SELECT {columns} FROM curated_reviews WHERE review_date >= '2023-01-01'"
     assert_same_rows(scored.drop("vote_probability"), run_sql(folder, recent))
 
     voted, unvoted = ([row[3] for row in rows_of(scored) if row[2] is outcome] for outcome in (True, False))
@@ -92,7 +94,7 @@ def test_text_predicts_ratings_better_than_the_mean(spark, caplog):
     assert 1 <= predicted.min() and predicted.max() <= 5 and "constant_rmse" in caplog.text
 
 
-def test_text_model_reads_whole_texts_and_nothing_else(spark):
+def test_text_model_reads_whole_texts_and_nothing_else(spark, tmp_path):
     # Made-up reviews in which one word decides the rating.
     past = [curated_row(review_body=body, star_rating=stars) for body, stars in [("superb", 5), ("dreadful", 1)] * 20]
     bodies = {"same": "Superb", "twin": "Superb", "long": "so " * 30_000 + "DREADFUL", "unseen": "新しい", "empty": None}
@@ -100,12 +102,24 @@ def test_text_model_reads_whole_texts_and_nothing_else(spark):
         curated_row(review_id=name, review_body=body, star_rating=stars, review_date=date(2024, 1, 1))
         for stars, (name, body) in enumerate(bodies.items(), start=1)
     ]
-    scored = text_rating.score_rating_from_text(frame(spark, "curated_reviews", past + recent), queries.RECENT_FROM)
+    curated = frame(spark, "curated_reviews", past + recent)
+    scored = text_rating.score_rating_from_text(curated, queries.RECENT_FROM, str(tmp_path))
     predicted = {row.review_id: row.predicted_rating for row in scored.collect()}
     assert predicted["same"] == predicted["twin"] > 4 and predicted["long"] < 2
     assert [predicted["unseen"], predicted["empty"]] == pytest.approx([3, 3], abs=0.1)
 
 
+def test_text_predictions_ignore_the_split_and_the_scored_ratings(spark, odd_tables, tmp_path):
+    curated, cutoff = read_table(spark, odd_tables, "curated_reviews"), date(2021, 1, 1)
+    flipped = F.when(F.col("review_date") >= cutoff, 6 - F.col("star_rating")).otherwise(F.col("star_rating"))
+    first, second = (
+        set(rows_of(text_rating.score_rating_from_text(reviews, cutoff, str(tmp_path)).drop("star_rating")))
+        for reviews in (curated, curated.withColumn("star_rating", flipped).repartition(7))
+    )
+    assert first and first == second
+    assert Logbook(spark, f"{tmp_path}/quality").last()["model_rmse"] > 0
+
+
 @pytest.mark.parametrize("query", [queries.vote_likelihood_model, queries.rating_from_text_model])
 @pytest.mark.parametrize("cutoff", [date(1000, 1, 1), date(2021, 1, 1)])
 def test_every_odd_review_is_scored_even_with_nothing_to_learn_from(spark, odd_tables, query, cutoff):
@@ -135,7 +149,11 @@ def two_camps(spark, tmp_path_factory):
     pairs = [(customer, product) for customer in range(500) for product in dice.sample(range(100), 15)]
     pairs += [(500, product) for product in range(97)]
     facts = [
-        fact_row(customer_key=big + customer, product_key=big + product, star_rating=dice.choice([4, 5]) - 3 * ((customer + product) % 2))
+        fact_row(
+            customer_key=big + customer,
+            product_key=big + product,
+            star_rating=dice.choice([4, 5]) - 3 * ((customer + product) % 2),
+        )
         for customer, product in pairs
     ]
     tables = {
@@ -156,7 +174,8 @@ def test_recommendations_follow_shared_tastes(two_camps):
 def test_recommendations_are_the_exact_best_of_all_unreviewed_products(spark, two_camps):
     star, model, reviewed = two_camps
     unreviewed = {(customer, product) for customer in range(502) for product in range(100)} - set(reviewed)
-    keys = small_table(spark, [(2**33 + c, 2**33 + p) for c, p in unreviewed], "customer_key bigint, product_key bigint")
+    pairs = [(2**33 + customer, 2**33 + product) for customer, product in unreviewed]
+    keys = small_table(spark, pairs, "customer_key bigint, product_key bigint")
     scores = defaultdict(list)
     for customer_key, _, rating in rows_of(model.predict(keys)):
         scores[str(customer_key - 2**33)].append(rating)
@@ -168,6 +187,22 @@ def test_recommendations_are_the_exact_best_of_all_unreviewed_products(spark, tw
     assert len(set(picked)) == len(picked) and set(picked) <= unreviewed
 
 
+def test_recommendations_on_odd_tables_need_no_broadcast(spark, odd_tables):
+    unreviewed = """
+        SELECT customer_id, product_id FROM dim_customer, dim_product
+        WHERE product_key IN (SELECT product_key FROM fact_reviews WHERE customer_key IS NOT NULL)
+        EXCEPT
+        SELECT customer_id, product_id
+        FROM fact_reviews JOIN dim_customer USING (customer_key) JOIN dim_product USING (product_key)
+    """
+    allowed = set(rows_of(run_sql(odd_tables, unreviewed)))
+    with settings(spark, CLUSTER_LIKE):
+        picks = rows_of(queries.product_recommendations(spark, odd_tables).select("customer_id", "product_id"))
+    assert len(set(picks)) == len(picks) and set(picks) <= allowed
+    choices = Counter(customer for customer, _ in allowed)
+    assert Counter(customer for customer, _ in picks) == {name: min(count, 5) for name, count in choices.items()}
+
+
 def test_taste_model_beats_the_mean_on_held_out_ratings(spark):
     facts = read_table(spark, data_folder("sf0.01"), "fact_reviews")
     held_out = F.expr("pmod(hash(review_id), 5) = 0")

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
-from starloom.operators.lookup import Lookup, absent_from, attach, matching, not_matching
+from starloom.operators.lookup import Lookup, absent_from, attach, matching, not_matching, repeated_lookup
 from starloom.operators.ranking import latest_row, top_per_group, with_dense_key
+from starloom.operators.skew import find_hot_keys
 from starloom.operators.statistics import least_squares
 from starloom.sources.tables import small_table
 from tests.support import CLUSTER_LIKE, assert_same_rows, plan_of, settings
@@ -33,6 +34,23 @@ def test_a_shuffled_lookup_spreads_identical_rows_of_a_hot_key(spark, hot_key):
         assert_same_rows(joined, rows.join(table, "key", "left"))
 
 
+def test_only_hot_values_are_salted_and_in_proportion_to_their_load(spark):
+    rows = spark.range(200_000).selectExpr("id AS even", "if(id % 2 = 0, 0, if(id % 10 = 1, 1, id)) AS skewed")
+    even, skewed = find_hot_keys(rows, [["even"], ["skewed"]])
+    assert even.join_columns == ["even"]
+    tenth, half = sorted(skewed.salts.values())
+    assert half / tenth == pytest.approx(5, abs=1)
+
+
+def test_repeated_lookups_shuffle_only_their_tables(spark):
+    rows = spark.range(0, 9000, numPartitions=6).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    table = spark.range(5000).selectExpr("id AS key", "id * 2 AS value")
+    with settings(spark, CLUSTER_LIKE), repeated_lookup(rows, "key", table_bytes=80_000) as join:
+        rows_side = plan_of(join(table)).partition("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in rows_side and "Exchange" not in rows_side and "Sort [" not in rows_side
+        assert_same_rows(join(table), rows.join(table, "key"))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     rows = spark.range(100).selectExpr("id AS small_key", "id AS large_key")
     lookups = [Lookup(spark.range(size).toDF(key), key) for key, size in {"small_key": 10, "large_key": 1000}.items()]
@@ -76,7 +94,8 @@ def test_top_per_group_below_and_above_sparks_own_limit(spark, size):
 def test_components_of_chains_stars_and_tangles(spark, links_per_task):
     dice = random.Random(3)
     links = [(f"chain{n}", f"chain{n + 1}") for n in range(200)] + [("hub", f"spoke{n}") for n in range(150)]
-    links += [(str(dice.randrange(150)), str(dice.randrange(150, 300))) for _ in range(130)] + [("a\0b", ""), ("a\0c", "z")]
+    links += [(str(dice.randrange(150)), str(dice.randrange(150, 300))) for _ in range(130)]
+    links += [("a\0b", ""), ("a\0c", "z")]
     groups = []
     for link in links:
         touched = [group for group in groups if group & set(link)]

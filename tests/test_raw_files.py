@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from starloom.schemas import SOURCE_COLUMNS
+from starloom.schemas import RAW_LINES, SOURCE_COLUMNS
 from starloom.sources import raw_files
 from starloom.sources.raw_files import RawFiles
 from tests.samples import HEADER, raw_line, raw_record, write_delivery
@@ -81,3 +81,33 @@ def test_only_the_named_files_are_read(spark, zone):
 
 def test_drifted_headers_are_listed(spark, zone):
     assert_same_rows(RawFiles(spark, zone[0]).drifted(), [(DRIFTED, "vine", "language")])
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    lines = [HEADER, "", *(raw_line(review_id=str(number)) for number in range(200)), HEADER]
+    names = ("plain.tsv", "packed.tsv.gz", "windows.tsv")
+    for name in names:
+        write_delivery(tmp_path / name, *lines, line_end="\r\n" if name == "windows.tsv" else "\n")
+    with settings(spark, {**CLUSTER_LIKE, "spark.sql.files.maxPartitionBytes": "3000"}):
+        numbered = RawFiles(spark, str(tmp_path)).numbered_lines()
+        assert numbered.columns == RAW_LINES.names
+        expected = [(name, *line) for name in names for line in enumerate(lines, start=1)]
+        assert_same_rows(numbered.drop("landed_at"), expected)
+
+
+def test_only_tabs_that_can_be_taken_for_part_of_the_body_are_repaired(spark, tmp_path):
+    lines = {
+        "in body": {"review_body": "a\tb\t\tc"},
+        "in title": {"product_title": "a\tb"},
+        "no date": {"review_body": "a\tb", "review_date": "soon"},
+        "sound": {},
+    }
+    write_delivery(tmp_path / "a.tsv", HEADER, *(raw_line(review_id=name, **fault) for name, fault in lines.items()))
+    records = RawFiles(spark, str(tmp_path)).records(repair_tabs=True)
+    expected = [
+        ("in body", "a b  c", "2015-08-31"),
+        ("in title", "Bright", "Works well."),
+        ("no date", "a", "b"),
+        ("sound", "Works well.", "2015-08-31"),
+    ]
+    assert_same_rows(records.select("review_id", "review_body", "review_date"), expected)

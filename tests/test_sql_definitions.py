@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -58,6 +59,11 @@ def test_no_query_is_left_out():
     assert set(QUERIES) == set(DEFINITIONS) | WITHOUT_DEFINITION
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_definition(outcomes, name):
     outcomes[name].result()

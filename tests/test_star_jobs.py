@@ -9,9 +9,9 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
-from starloom.operators.dimensions import CUSTOMERS
+from starloom.operators.dimensions import CUSTOMERS, MEASURES
 from starloom.plans import full_reload, layouts, star_staging, warehouse
-from starloom.quality.star_integrity import orphan_facts
+from starloom.quality.star_integrity import orphan_facts, reconcile
 from starloom.reports.standard import STANDARD_REPORTS
 from starloom.schemas import DIMENSIONS, STAR_TABLES, SchemaError
 from starloom.sources.tables import Star, read_table, working_copy
@@ -51,7 +51,8 @@ def test_a_restarted_extension_deals_the_same_keys(spark, tmp_path):
 
 def test_merging_the_same_products_again_changes_nothing(spark, odd_tables):
     staging, curated = working_copy(spark, odd_tables, "dim_product"), read_table(spark, odd_tables, "curated_reviews")
-    assert {row.merge_action for row in star_staging.merge_products(curated, staging).collect()} == {"inserted", "updated"}
+    written = star_staging.merge_products(curated, staging).collect()
+    assert {row.merge_action for row in written} == {"inserted", "updated"}
     assert star_staging.merge_products(curated, staging).isEmpty()
 
 
@@ -70,6 +71,20 @@ def test_a_load_stopped_between_dimensions_and_facts_ends_like_an_unbroken_one(s
     assert_same_rows(unresolved, [("dim_date", "null_key"), ("dim_category", "null_key")])
 
 
+def test_a_stopped_restatement_ends_with_current_values_and_the_same_keys(spark, odd_tables):
+    staging, curated = working_copy(spark, odd_tables, "fact_reviews"), read_table(spark, odd_tables, "curated_reviews")
+    before = read_table(spark, odd_tables, "fact_reviews")
+    assert not reconcile(curated, before).where("status = 'different'").isEmpty()
+    with stopping_at(Folder, "move", STOPS["before old files move out"]):
+        star_staging.restate_facts(curated, staging)
+    assert star_staging.restate_facts(curated, staging).isEmpty()
+
+    after = read_table(spark, staging, "fact_reviews")
+    assert reconcile(curated, after).where("status = 'different'").isEmpty()
+    assert_same_rows(after.drop(*MEASURES), before.drop(*MEASURES))
+    assert_same_rows(*(facts.join(curated, "review_id", "left_anti") for facts in (after, before)))
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, odd_tables, tmp_path_factory):
     """The name and folder of a warehouse into which the odd star was loaded twice."""
@@ -81,7 +96,8 @@ def loaded(spark, odd_tables, tmp_path_factory):
 
 
 def test_warehouse_keeps_its_declared_types(spark, loaded):
-    declared = {name: dict(row[:2] for row in spark.sql(f"DESCRIBE {loaded[0]}.{name}").collect()) for name in STAR_TABLES}
+    described = {name: spark.sql(f"DESCRIBE {loaded[0]}.{name}").collect() for name in STAR_TABLES}
+    declared = {name: dict(row[:2] for row in rows) for name, rows in described.items()}
     assert declared["fact_reviews"]["review_id"] == "varchar(20)"
     assert declared["fact_reviews"]["star_rating"] == "smallint"
     assert declared["dim_product"]["product_title"] == "varchar(1000)"
