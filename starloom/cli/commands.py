@@ -23,7 +23,7 @@ from starloom.plans import (
 from starloom.quality import freshness, raw_lines, star_integrity, validation
 from starloom.schemas import CURATED, RAW_REVIEWS
 from starloom.sources.raw_files import RawFiles
-from starloom.sources.tables import Star, publish, read_parquet
+from starloom.sources.tables import Star, publish, read_curated
 from starloom.storage.workspace import materialize
 from starloom.streaming import loading, monitors, top_products
 from starloom.streaming.runner import StreamRun, read_stream
@@ -118,13 +118,13 @@ def stage(spark: SparkSession, curated: str, staging: str) -> None:
 @command
 def stage_new(spark: SparkSession, curated: str, staging: str) -> None:
     """Append the reviews that the staged star lacks, keeping its keys."""
-    print(f"appended {star_staging.load_new_facts(read_parquet(spark, curated, CURATED), staging).count()} facts")
+    print(f"appended {star_staging.load_new_facts(read_curated(spark, curated), staging).count()} facts")
 
 
 @command
 def restate(spark: SparkSession, curated: str, staging: str) -> None:
     """Bring the staged products and facts up to date with the curated zone, keeping their keys."""
-    reviews = read_parquet(spark, curated, CURATED)
+    reviews = read_curated(spark, curated)
     print(f"merged {star_staging.merge_products(reviews, staging).count()} products")
     print(f"restated {star_staging.restate_facts(reviews, staging).count()} reviews")
 
@@ -132,7 +132,7 @@ def restate(spark: SparkSession, curated: str, staging: str) -> None:
 @command
 def stage_history(spark: SparkSession, curated: str, staging: str) -> None:
     """Rebuild the history of each product's parent and title."""
-    star_staging.stage_product_history(read_parquet(spark, curated, CURATED), staging)
+    star_staging.stage_product_history(read_curated(spark, curated), staging)
 
 
 @command
@@ -215,7 +215,7 @@ def validate_curated(spark: SparkSession, curated: str) -> bool:
 @command
 def check_freshness(spark: SparkSession, curated: str, hours: float = 36.0) -> bool:
     """Check that the curated zone and each category were refreshed within some hours."""
-    rows = read_parquet(spark, curated, CURATED)
+    rows = read_curated(spark, curated)
     stale = freshness.freshness(rows, datetime.now(timezone.utc), timedelta(hours=hours)).where("stale")
     _show(stale)
     return stale.isEmpty()
@@ -245,8 +245,9 @@ def query(spark: SparkSession, query_name: str, folder: str, output: str | None
 @command
 def sql(spark: SparkSession, lake: str, schema: str, *scripts: str) -> None:
     """Run SQL, given as text or in .sql files, over a lake's zones and its warehouse schema."""
-    full_reload.Lake(spark, lake, schema).register()
-    for script in scripts:
-        text = Path(script).read_text(encoding="utf-8") if script.endswith(".sql") else script
-        for statement in filter(str.strip, STATEMENT_END.split(text)):
-            _show(spark.sql(statement))
+    texts = (Path(script).read_text(encoding="utf-8") if script.endswith(".sql") else script for script in scripts)
+    statements = [statement for text in texts for statement in STATEMENT_END.split(text) if statement.strip()]
+    mentions_raw = any("raw" in statement.lower() for statement in statements)
+    full_reload.Lake(spark, lake, schema).register(with_raw=mentions_raw)
+    for statement in statements:
+        _show(spark.sql(statement))

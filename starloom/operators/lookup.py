@@ -9,7 +9,7 @@ comes straight from an aggregation.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import accumulate
 from urllib.parse import unquote
@@ -113,6 +113,24 @@ def not_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return attach(rows, Lookup(keys.select(key), key), how="left_anti")
 
 
+def with_presence(rows: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a flag per table of one column of distinct keys: whether it holds the row's value of that column.
+
+    Where a table is too big to broadcast, the values that it lacks are worked out first. They are
+    usually few, so only distinct values are shuffled and the rows stay where they are.
+    """
+    lookups, flags = [], {}
+    for flag, table in keys.items():
+        [key] = table.columns
+        if fits_broadcast(table):
+            flags[flag] = F.col(flag).isNotNull()
+        else:
+            table = materialize(rows.select(key).distinct().join(table, key, "left_anti"))
+            flags[flag] = F.col(flag).isNull() & F.col(key).isNotNull()
+        lookups.append(Lookup(table.withColumn(flag, F.lit(True)), key))
+    return attach(rows, *lookups).withColumns(flags)
+
+
 def absent_from(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     """The arrivals, one per key, that a big table with repeated keys doesn't hold.
 

@@ -13,7 +13,7 @@ from starloom.operators.ranking import top_per_group
 from starloom.session import shuffle_partitions
 
 SALT = "_salt"
-# The share of the rows that is looked at to judge the balance. No result depends on which they are.
+# The share of the rows that is looked at to gauge the balance. No result depends on which they are.
 PROBED_SHARE = 0.01
 # A value beyond this many holds at most a thousandth of the rows.
 MAX_HOT_KEYS = 999

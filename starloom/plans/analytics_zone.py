@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import aggregates
-from starloom.schemas import CURATED
 from starloom.session import run_together
-from starloom.sources.tables import publish, read_parquet, write_parquet
+from starloom.sources.tables import publish, read_curated, read_parquet, write_parquet
 from starloom.storage.folders import Logbook, child_path
 from starloom.storage.workspace import materialize
 
@@ -21,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def curated_to_analytics(spark: SparkSession, curated_path: str, analytics_path: str) -> dict[str, DataFrame]:
     """Rebuild the five analytics tables, and return them read back, by name."""
-    curated = read_parquet(spark, curated_path, CURATED)
+    curated = read_curated(spark, curated_path)
     segments = materialize(aggregates.segment_totals(curated))
     return publish(spark, aggregates.analytics_tables(segments, aggregates.product_totals(curated)), analytics_path)
 
@@ -40,7 +39,7 @@ def refresh_analytics(
     """
     bookmarks = Logbook(spark, child_path(state_path, "bookmarks"))
     last = bookmarks.last() or {"totals": None, "counted_through": None}
-    fresh = read_parquet(spark, curated_path, CURATED)
+    fresh = read_curated(spark, curated_path)
     if last["counted_through"] is not None:
         fresh = fresh.where(f"etl_processed_at > timestamp_micros({last['counted_through']}L)")
     if before is not None:

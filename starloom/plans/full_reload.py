@@ -16,10 +16,9 @@ from starloom.plans.star_staging import curated_to_star
 from starloom.plans.warehouse import create_star_tables, load_star_schema
 from starloom.quality.validation import validate_curated
 from starloom.reports.standard import STANDARD_REPORTS
-from starloom.schemas import CURATED
 from starloom.session import run_together
 from starloom.sources.raw_files import RawFiles
-from starloom.sources.tables import Star, publish, read_parquet
+from starloom.sources.tables import Star, publish, read_curated, read_parquet
 from starloom.storage.folders import Folder, Logbook, child_path
 
 log = logging.getLogger(__name__)
@@ -36,16 +35,17 @@ class Lake:
     def zone(self, name: str) -> str:
         return child_path(self.root, name)
 
-    def register(self) -> None:
+    def register(self, with_raw: bool = True) -> None:
         """Make whatever the lake holds queryable by name in this session.
 
         The names are `raw`, `curated`, those of the analytics tables, and `<schema>.<table>` for the star.
+        Registering `raw` reads the header of every delivered file.
         """
         zones = Folder(self.spark, self.root).names()
-        if "raw" in zones:
+        if with_raw and "raw" in zones:
             RawFiles(self.spark, self.zone("raw")).landed_records().createOrReplaceTempView("raw")
         if "curated" in zones:
-            read_parquet(self.spark, self.zone("curated"), CURATED).createOrReplaceTempView("curated")
+            read_curated(self.spark, self.zone("curated")).createOrReplaceTempView("curated")
         for name in Folder(self.spark, self.zone("analytics")).names():
             read_parquet(self.spark, child_path(self.zone("analytics"), name)).createOrReplaceTempView(name)
         if "warehouse" in zones:

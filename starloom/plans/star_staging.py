@@ -23,10 +23,10 @@ from starloom.operators.dimensions import (
 from starloom.operators.lookup import Lookup, absent_from, attach
 from starloom.operators.ranking import latest_row
 from starloom.operators.reshaping import stack_tables
-from starloom.schemas import CURATED, FACT
+from starloom.schemas import FACT
 from starloom.session import run_together
 from starloom.sources.mutable_table import MutableTable
-from starloom.sources.tables import Star, read_parquet, write_counted, write_parquet
+from starloom.sources.tables import Star, read_curated, write_counted, write_parquet
 from starloom.storage.folders import child_path
 from starloom.storage.workspace import materialize
 
@@ -44,7 +44,7 @@ def curated_to_star(spark: SparkSession, curated_path: str, staging_path: str) -
     Facts take their keys from the dimensions as written, so the five always agree. Keys are dealt
     anew on every run; `load_new_facts` is the job that keeps them.
     """
-    curated = read_parquet(spark, curated_path, CURATED)
+    curated = read_curated(spark, curated_path)
     steps = {"rows_read": curated.count}
     steps.update({each.name: partial(stage_dimension, curated, staging_path, each) for each in ALL_DIMENSIONS})
     counts = dict(zip(steps, run_together(spark, steps.values())))

@@ -99,8 +99,8 @@ def _load_table(staged: DataFrame, schema: str, name: str, rejected_path: str) -
     rows = rows.withColumns({column: value for column, value in retyped.items() if column in staged.columns})
     rows.sortWithinPartitions(*ascending(SORT_KEYS[name])).write.insertInto(f"{schema}.{name}", overwrite=True)
 
-    found = tally.get
-    write_parquet(staged.where(misfit if found["rejected"] else "false"), rejected_path)
-    loaded = staged.sparkSession.table(f"{schema}.{name}").count()
+    spark, found = staged.sparkSession, tally.get
+    set_aside = partial(write_parquet, staged.where(misfit if found["rejected"] else "false"), rejected_path)
+    loaded, _ = run_together(spark, [spark.table(f"{schema}.{name}").count, set_aside])
     log.info("loaded %d of %d staged rows into %s.%s", loaded, found["staged"], schema, name)
     return found["staged"], loaded, found["rejected"]

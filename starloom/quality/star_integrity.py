@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.columns import named
 from starloom.operators.dimensions import FLAG_SOURCES
-from starloom.operators.lookup import Lookup, attach
+from starloom.operators.lookup import with_presence
 from starloom.operators.reshaping import union_all
 from starloom.schemas import DIMENSIONS, PRIMARY_KEYS
 from starloom.sources.tables import Star
@@ -34,12 +34,13 @@ def _check_key(table: DataFrame, name: str, key: str) -> DataFrame:
 def orphan_facts(star: Star) -> DataFrame:
     """One row per fact and dimension key that is null or unknown; inner joins lose these facts."""
     keys = {name: PRIMARY_KEYS[name] for name in DIMENSIONS}
-    lookups = (Lookup(star.table(name).selectExpr(key, f"true AS in_{name}"), key) for name, key in keys.items())
-    orphans = attach(star.facts, *lookups).where(" OR ".join(f"in_{name} IS NULL" for name in keys))
+    facts = star.facts.select("review_id", *keys.values())
+    flagged = with_presence(facts, {f"in_{name}": star.table(name).select(key) for name, key in keys.items()})
+    orphans = flagged.where(" OR ".join(f"NOT in_{name}" for name in keys))
     checks = ", ".join(f"'{name}', {key}, in_{name}" for name, key in keys.items())
     checked = orphans.selectExpr("review_id", f"stack({len(keys)}, {checks}) AS (dimension, key_value, found)")
     problem = "if(key_value IS NULL, 'null_key', 'unknown_key') AS problem"
-    return checked.where("found IS NULL").selectExpr("review_id", "dimension", "key_value", problem)
+    return checked.where("NOT found").selectExpr("review_id", "dimension", "key_value", problem)
 
 
 def reconcile(curated: DataFrame, facts: DataFrame) -> DataFrame:

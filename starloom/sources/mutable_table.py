@@ -21,12 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.operators.lookup import matching, not_matching
-from starloom.sources.tables import read_parquet, write_parquet
+from starloom.sources.tables import CHANGES, PENDING, read_parquet, write_parquet
 from starloom.storage.folders import Folder, child_path, literal_path
 from starloom.storage.workspace import unique_name
 
-CHANGES = "_changes"
-PENDING = f"{CHANGES}/pending.json"
 MOVES_AT_ONCE = 16
 
 

@@ -97,7 +97,7 @@ class RawFiles:
         )
         headers = materialize(self.headers().observe(sizes, *figures))
         found = sizes.get
-        for file in _drifted(headers).take(DRIFT_LOG_LINES):
+        for file in _drifted(headers).orderBy("source_file").take(DRIFT_LOG_LINES):
             log.warning("header of %s lacks [%s] and has unknown [%s]", *file)
 
         limit = max(straggler_bytes, found["total"] // task_slots(self.spark))

@@ -14,12 +14,20 @@ from pyspark.sql.types import StructType
 from starloom.functions.columns import named
 from starloom.functions.dates import utc_day
 from starloom.operators.reshaping import union_all
-from starloom.schemas import TABLES
+from starloom.schemas import CURATED, TABLES
 from starloom.session import run_together
 from starloom.storage.file_tasks import copy_files, list_files, tasks_can_open
 from starloom.storage.folders import Folder, child_path, literal_path
 from starloom.storage.workspace import new_workspace
 
+# Where a table that is changed in place keeps its changes, and the note of one that is under way.
+CHANGES = "_changes"
+PENDING = f"{CHANGES}/pending.json"
+
+
+class UnfinishedTableError(RuntimeError):
+    """The job that writes a table is still running, or was stopped."""
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet file or folder. Giving the schema saves the job that would infer it."""
@@ -27,6 +35,21 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(literal_path(path))
 
 
+def read_finished(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that another job writes. Raises `UnfinishedTableError` rather than pass on part of it."""
+    folder = Folder(spark, path)
+    if not folder.is_file():
+        uncommitted = not folder.has("_SUCCESS") and (folder.has("_temporary") or folder.is_empty())
+        if uncommitted or folder.has(PENDING):
+            raise UnfinishedTableError(f"{path} is half written; let the job that writes it end, or run it again")
+    return read_parquet(spark, path, schema)
+
+
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """The curated zone."""
+    return read_finished(spark, path, CURATED)
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace a flat Parquet folder by the rows, and return it read back."""
     rows.write.mode("overwrite").parquet(str(path))
@@ -61,7 +84,7 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the declared tables out of a folder of tables."""
-    return read_parquet(spark, table_path(spark, folder, name), TABLES[name])
+    return read_finished(spark, table_path(spark, folder, name), TABLES[name])
 
 
 def working_copy(spark: SparkSession, folder: str, *names: str) -> str:

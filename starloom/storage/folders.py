@@ -56,6 +56,10 @@ class Folder:
         """Whether the path names a single file after all."""
         return self._files.isFile(self._location)
 
+    def is_empty(self) -> bool:
+        """Whether the folder exists and holds nothing at all."""
+        return self.exists() and len(self._files.listStatus(self._location)) == 0
+
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()

@@ -78,7 +78,11 @@ def test_stray_tabs_are_found_and_repaired_on_request(spark, run, raw, tmp_path)
 
 @pytest.mark.parametrize(
     "check, target",
-    [("validate-curated", "curated_reviews.parquet"), ("check-freshness", "curated_reviews.parquet"), ("check-star", "")],
+    [
+        ("validate-curated", "curated_reviews.parquet"),
+        ("check-freshness", "curated_reviews.parquet"),
+        ("check-star", ""),
+    ],
 )
 def test_a_failed_check_ends_with_status_one(spark, odd_tables, check, target):
     assert main([check, f"{odd_tables}/{target}"]) == 1

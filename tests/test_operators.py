@@ -14,6 +14,7 @@ from starloom.operators.lookup import Lookup, absent_from, attach, matching, not
 from starloom.operators.ranking import latest_row, top_per_group, with_dense_key
 from starloom.operators.skew import find_hot_keys
 from starloom.operators.statistics import least_squares
+from starloom.operators.tally import Tally
 from starloom.sources.tables import small_table
 from tests.support import CLUSTER_LIKE, assert_same_rows, plan_of, settings
 
@@ -69,6 +70,13 @@ def test_membership_filters(spark, changes):
         assert_same_rows(absent_from(stored, keys, "key"), [("c",)])
 
 
+def test_a_tally_is_exact_even_if_its_tasks_run_twice(spark):
+    tally = Tally(spark.range(1000, numPartitions=4), [F.count("*").alias("rows")])
+    # A global sort runs its input once more, to sample it.
+    tally.rows.orderBy(F.desc("id")).write.format("noop").mode("append").save()
+    assert tally.observed() == {"rows": 1000}
+
+
 def test_dense_keys_follow_code_point_order_across_partitions(spark):
     names = [str(number) for number in range(3000)] + ["", " ", "～", "\U0001f600", "é"]
     rows = small_table(spark, [(name,) for name in [None, *names]], "name string")

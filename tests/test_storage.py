@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.schemas import DIM_CUSTOMER
 from starloom.session import run_together
 from starloom.sources.mutable_table import MutableTable
+from starloom.sources.tables import UnfinishedTableError, read_finished, write_parquet
 from starloom.storage.folders import Folder, Logbook
 from starloom.storage.workspace import materialize, shared_folder
 from tests.samples import frame, write_part
@@ -46,6 +47,26 @@ def test_a_stopped_change_loses_no_row_and_ends_whole_or_undone(spark, table, mo
     assert_same_rows(reopened, before if moment == "before the change is noted" else after)
 
 
+def test_a_half_changed_table_is_refused_until_its_change_is_finished(spark, table):
+    with stopping_at(Folder, "move", STOPS["before old files move out"]):
+        rows = frame(spark, "dim_customer", customers(x=3))
+        MutableTable(spark, str(table), DIM_CUSTOMER).upsert(rows, "customer_key")
+    with pytest.raises(UnfinishedTableError):
+        read_finished(spark, str(table), DIM_CUSTOMER)
+    MutableTable(spark, str(table), DIM_CUSTOMER)
+    assert read_finished(spark, str(table), DIM_CUSTOMER).count() == 4
+
+
+def test_a_table_whose_rebuild_failed_is_not_taken_for_an_empty_one(spark, table):
+    failing = spark.range(1, numPartitions=1).selectExpr("string(raise_error('stopped by the test')) AS customer_id")
+    with pytest.raises(Exception, match="stopped by the test"):
+        write_parquet(failing, str(table))
+    with pytest.raises(UnfinishedTableError):
+        read_finished(spark, str(table), DIM_CUSTOMER)
+    write_parquet(frame(spark, "dim_customer", []), str(table))
+    assert read_finished(spark, str(table), DIM_CUSTOMER).isEmpty()
+
+
 def test_a_named_change_happens_once(spark, tmp_path):
     stored = MutableTable(spark, str(tmp_path / "new"), DIM_CUSTOMER)
     assert stored.read().count() == 0
