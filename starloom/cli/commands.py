@@ -76,7 +76,7 @@ def curate_new(spark: SparkSession, raw: str, curated: str, bookmark: str) -> No
 @command
 def merge(spark: SparkSession, raw: str, curated: str) -> None:
     """Merge a folder of raw files into the curated zone, replacing resent reviews."""
-    curated_upkeep.merge_delivery(RawFiles(spark, raw).records(), curated)
+    curated_upkeep.merge_delivery(RawFiles(spark, raw).records_and_headers(), curated)
 
 
 @command
@@ -88,7 +88,7 @@ def compact(spark: SparkSession, curated: str) -> None:
 @command
 def reload_categories(spark: SparkSession, raw: str, curated: str, *categories: str) -> None:
     """Add or reload some categories of the curated zone."""
-    _show(curated_upkeep.reload_categories(RawFiles(spark, raw).records(), curated, categories))
+    _show(curated_upkeep.reload_categories(RawFiles(spark, raw).records_and_headers(), curated, categories))
 
 
 @command

@@ -22,7 +22,8 @@ def field_count(line: str) -> Column:
 
 def is_blank(line: str) -> Column:
     """Whether the line holds nothing but spaces and tabs."""
-    return F.expr(rf"trim(LEADING ' \t' FROM {line}) = ''")
+    # The comparison settles nearly every line at its first byte, without the copy that trimming makes.
+    return F.expr(rf"{line} < '!' AND trim(LEADING ' \t' FROM {line}) = ''")
 
 
 def header_drift(names: str) -> dict[str, Column]:

@@ -51,11 +51,13 @@ def raw_to_curated(
     """
     if Folder(spark, curated_path).overlaps(Folder(spark, raw_path)):
         raise ValueError(f"the curated zone {curated_path} would replace or mix with the raw files in {raw_path}")
-    records = Tally(curation.typed(RawFiles(spark, raw_path).records(repair_tabs)), curation.survivor_counts())
+    files = RawFiles(spark, raw_path)
+    records = Tally(curation.typed(files.records_and_headers(repair_tabs)), curation.survivor_counts())
     reviews = curation.best_versions(records.rows.where(curation.IS_VALID))
     written = write_counted(curation.stamped(reviews, processed_at), curated_path)
     # When no record is valid, Spark discards the empty stage along with what it observed.
     early = records.observed() if written else records.recounted()
+    early["raw_rows"] -= files.header_count
     counts = StageCounts(**early, after_deduplication=written, final_rows=written)
     log.info("curated %s into %s: %s", raw_path, curated_path, counts)
     return counts
@@ -75,7 +77,8 @@ def curate_new_files(spark: SparkSession, raw_path: str, curated_path: str, book
 
     appended = zone.read_files([])
     if landed:
-        appended = zone.append(absent_from(zone.read(), curation.curate(landed.records()), "review_id"))
+        delivery = curation.curate(landed.records_and_headers())
+        appended = zone.append(absent_from(zone.read(), delivery, "review_id"))
         bookmark.append(landed.listing().withColumn("run_no", F.lit(run_no)).hint("rebalance"))
     return appended.withColumn("run_no", F.lit(run_no))
 

@@ -1,14 +1,16 @@
-WITH RECURSIVE listings AS (
-    SELECT DISTINCT product_id, product_parent FROM curated_reviews WHERE product_parent <> ''
-), related (product_id, relative_id) AS (
-    SELECT product_id, product_id FROM curated_reviews
+-- A family's least product has no lesser neighbour, and reaches all the others through greater ones.
+WITH RECURSIVE links AS (
+    SELECT product_id AS one, min(product_id) OVER (PARTITION BY product_parent) AS other
+    FROM curated_reviews
+    WHERE product_parent <> ''
+), neighbours AS (
+    SELECT one, other FROM links UNION SELECT other, one FROM links
+), reached (start_id, product_id) AS (
+    SELECT product_id, product_id FROM curated_reviews WHERE product_id NOT IN (SELECT one FROM links WHERE other < one)
     UNION
-    SELECT related.product_id, sibling.product_id
-    FROM related
-    JOIN listings AS own ON own.product_id = related.relative_id
-    JOIN listings AS sibling ON sibling.product_parent = own.product_parent
+    SELECT start_id, other FROM reached JOIN neighbours ON one = product_id WHERE other > start_id
 ), members AS (
-    SELECT product_id, min(relative_id) AS family_id FROM related GROUP BY product_id
+    SELECT product_id, min(start_id) AS family_id FROM reached GROUP BY product_id
 ), families AS (
     SELECT family_id, count(DISTINCT product_id) AS family_products, count(*) AS family_reviews,
            round(100 * sum(star_rating) / count(*)) / 100 AS family_rating

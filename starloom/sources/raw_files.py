@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,12 @@ log = logging.getLogger(__name__)
 # No line contains a line end, so with these options the CSV reader yields whole lines, untouched.
 # Unlike the text reader, it drops each file's header and the blank lines while scanning.
 WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "escape": "\n"}
+SCANNED = ("_metadata.file_path AS file_uri", "value")
 
-# Gzipped files up to this size are left to the one task that unpacks them.
+# Shuffling lines costs about as much as parsing them. So a gzipped file is left to the task that unpacks
+# it unless it exceeds both this size and this many times an average task's share of the bytes.
 STRAGGLER_BYTES = 8 * 1024 * 1024
+STRAGGLER_LOAD = 2
 DRIFT_LOG_LINES = 20
 
 
@@ -89,25 +93,27 @@ class RawFiles:
 
     def landed_records(self, repair_tabs: bool = False, straggler_bytes: int = STRAGGLER_BYTES) -> DataFrame:
         """The same records in the columns of the raw table, which include their file's `landed_at`."""
-        sizes = Observation()
-        figures = named(
-            total="coalesce(sum(file_bytes), 0)",
-            largest_gzip="coalesce(max(if(endswith(source_file, '.gz'), file_bytes, 0)), 0)",
-            headless="count_if(headless)",
-        )
-        headers = materialize(self.headers().observe(sizes, *figures))
-        found = sizes.get
-        for file in _drifted(headers).orderBy("source_file").take(DRIFT_LOG_LINES):
-            log.warning("header of %s lacks [%s] and has unknown [%s]", *file)
-
-        limit = max(straggler_bytes, found["total"] // task_slots(self.spark))
-        lines = self._lines(spread_above=limit if found["largest_gzip"] > limit else None)
-        records = _bind_fields(lines, headers, repair_tabs)
-        if found["headless"]:
+        headers, totals = self._stored_headers
+        scan = self._reader().options(**WHOLE_LINES).schema("value string").csv(self._patterns)
+        records = _bind_fields(self._headed_lines(scan, straggler_bytes), repair_tabs)
+        if totals["headless"]:
             # Under a blank first line the reader took a record, whose columns have no names, for the header.
             return union_all([records, headers.where("headless").select("source_file", "landed_at")])
         return records
 
+    def records_and_headers(self, repair_tabs: bool = False) -> DataFrame:
+        """The landed records together with the files' own `header_count` header lines, split like records.
+
+        Reading takes half the time this way. It suits curation, which finds a header line invalid.
+        """
+        lines = self._headed_lines(self._all_lines(), STRAGGLER_BYTES)
+        return _bind_fields(lines.where(~is_blank("line")), repair_tabs)
+
+    @property
+    def header_count(self) -> int:
+        """How many files start with a line that isn't blank."""
+        return self._stored_headers[1]["headed"]
+
     def numbered_lines(self) -> DataFrame:
         """Every line, headers and blank ones too, with its `line_no` in its file, as the audits take them.
 
@@ -116,7 +122,7 @@ class RawFiles:
         origin = named(
             file_uri="_metadata.file_path", split="_metadata.file_block_start", place="monotonically_increasing_id()"
         )
-        lines = materialize(self._reader().text(self._patterns, lineSep="\n").select("value", *origin))
+        lines = materialize(self._all_lines().select("value", *origin))
         splits = lines.groupBy("file_uri", "split").agg(*named(size="count(*)", last_place="max(place)"))
         shift = "sum(size) OVER (PARTITION BY file_uri ORDER BY split) - last_place AS shift"
         shifts = materialize(splits.selectExpr("file_uri", "split", shift).join(self.headers(), "file_uri"))
@@ -124,20 +130,36 @@ class RawFiles:
             "source_file", "place + shift AS line_no", f"{_without_line_end('value')} AS line_text", "landed_at"
         )
 
-    def _lines(self, spread_above: int | None) -> DataFrame:
-        """The record lines. Those of gzipped files above a size are dealt out before they are parsed."""
-        scan = self._reader().options(**WHOLE_LINES).schema("line string").csv(self._patterns)
-        columns = ("_metadata.file_path AS file_uri", "line")
-        if spread_above is None:
-            return scan.selectExpr(*columns)
-        # A condition on file metadata prunes whole files, so each is still read only once.
-        straggles = f"endswith(_metadata.file_name, '.gz') AND _metadata.file_size > {spread_above}"
-        blocks = scan.where(straggles).selectExpr(*columns, "monotonically_increasing_id() div 1024 AS block")
-        return scan.where(f"NOT ({straggles})").selectExpr(*columns).union(blocks.repartition("block").drop("block"))
+    @cached_property
+    def _stored_headers(self) -> tuple[DataFrame, dict[str, int]]:
+        """The headers, fetched once, and totals over their files."""
+        totals = Observation()
+        figures = named(
+            size="coalesce(sum(file_bytes), 0)",
+            largest_gzip="coalesce(max(if(endswith(source_file, '.gz'), file_bytes, 0)), 0)",
+            headless="count_if(headless)",
+            headed=F.count_if(~is_blank(_without_line_end("first_line"))),
+        )
+        headers = materialize(self.headers().observe(totals, *figures))
+        for file in _drifted(headers).orderBy("source_file").take(DRIFT_LOG_LINES):
+            log.warning("header of %s lacks [%s] and has unknown [%s]", *file)
+        return headers, totals.get
+
+    def _all_lines(self) -> DataFrame:
+        return self._reader().text(self._patterns, lineSep="\n")
+
+    def _headed_lines(self, scan: DataFrame, straggler_bytes: int) -> DataFrame:
+        """Each scanned `line` beside its file's header, with the `places` of the source columns in it."""
+        headers, totals = self._stored_headers
+        limit = max(straggler_bytes, STRAGGLER_LOAD * totals["size"] // task_slots(self.spark))
+        lines = _dealt_out(scan, limit) if totals["largest_gzip"] > limit else scan.selectExpr(*SCANNED)
+        places = f"transform({name_array(SOURCE_COLUMNS)}, name -> int(array_position(names, name)) - 1) AS places"
+        headed = attach(lines, Lookup(headers.selectExpr("*", places), "file_uri"), how="inner")
+        return headed.withColumn("line", F.expr(_without_line_end("value")))
 
     def _scan_first_lines(self) -> DataFrame:
         """What `with_first_lines` finds, on any file system, at the price of reading each file's first split."""
-        lines = self._reader().text(self._patterns, lineSep="\n").where("_metadata.file_block_start = 0")
+        lines = self._all_lines().where("_metadata.file_block_start = 0")
         numbered = lines.select("value", *named(file_uri="_metadata.file_path", place="monotonically_increasing_id()"))
         starts = numbered.groupBy("file_uri").agg(
             *named(first_line="min_by(value, place)", has_text=F.bool_or(~is_blank("value")))
@@ -145,11 +167,17 @@ class RawFiles:
         return starts.select("file_uri", "first_line", *named(headless=is_blank("first_line") & F.col("has_text")))
 
 
-def _bind_fields(lines: DataFrame, headers: DataFrame, repair_tabs: bool) -> DataFrame:
-    places = f"transform({name_array(SOURCE_COLUMNS)}, name -> int(array_position(names, name)) - 1) AS places"
-    headed = attach(lines, Lookup(headers.selectExpr("*", places), "file_uri"), how="inner")
+def _dealt_out(scan: DataFrame, above_bytes: int) -> DataFrame:
+    """The scanned lines, with those of gzipped files above a size spread over all tasks."""
+    # A condition on file metadata prunes whole files, so each is still read only once.
+    straggles = f"endswith(_metadata.file_name, '.gz') AND _metadata.file_size > {above_bytes}"
+    blocks = scan.where(straggles).selectExpr(*SCANNED, "monotonically_increasing_id() div 1024 AS block")
+    return scan.where(f"NOT ({straggles})").selectExpr(*SCANNED).union(blocks.repartition("block").drop("block"))
+
+
+def _bind_fields(lines: DataFrame, repair_tabs: bool) -> DataFrame:
     picked = (f"nullif(get(fields, places[{place}]), '') AS {name}" for place, name in enumerate(SOURCE_COLUMNS))
-    records = with_costly_columns(headed, {"fields": fields(_without_line_end("line"))}).selectExpr("*", *picked)
+    records = with_costly_columns(lines, {"fields": fields("line")}).selectExpr("*", *picked)
     if repair_tabs:
         shifted, tail = has_tabs_in_body("names", "fields"), rejoined_tail("names", "fields")
         records = records.withColumns({name: F.when(shifted, tail[name]).otherwise(F.col(name)) for name in tail})

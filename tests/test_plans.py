@@ -38,7 +38,7 @@ def test_filters_reach_the_scan(spark, odd_tables, name, condition):
 
 def test_curation_splits_each_line_once_and_thins_out_repeats_before_its_one_shuffle(spark, tmp_path):
     write_delivery(tmp_path / "a.tsv", HEADER, raw_line())
-    plan = plan_of(curation.curate(RawFiles(spark, str(tmp_path)).records()))
+    plan = plan_of(curation.curate(RawFiles(spark, str(tmp_path)).records_and_headers()))
     _, before_shuffle = plan.split("Exchange hashpartitioning")
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
     assert plan.count("split(") == 1

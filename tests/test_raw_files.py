@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from unittest import mock
 
 import pytest
@@ -10,7 +11,7 @@ from starloom.schemas import RAW_LINES, SOURCE_COLUMNS
 from starloom.sources import raw_files
 from starloom.sources.raw_files import RawFiles
 from tests.samples import HEADER, raw_line, raw_record, write_delivery
-from tests.support import CLUSTER_LIKE, assert_same_rows, settings
+from tests.support import CLUSTER_LIKE, assert_same_rows, plan_of, rows_of, settings
 
 USUAL = "product_category=Video_Games/usual.tsv.gz"
 REORDERED = "product_category=Kids' [A+B] 100%41/resent/reordered.tsv"
@@ -74,6 +75,22 @@ def test_a_dominant_gzipped_file_is_parsed_by_several_tasks(spark, tmp_path):
     assert sum(sizes) == 20_001 and max(sizes) < 10_000
 
 
+def test_gzipped_files_of_similar_size_are_not_shuffled(spark, tmp_path):
+    for number in range(4):
+        lines = (raw_line(review_id=str(place)) for place in range(1000 + 100 * number))
+        write_delivery(tmp_path / f"{number}.tsv.gz", HEADER, *lines)
+    assert "Exchange hashpartitioning" not in plan_of(RawFiles(spark, str(tmp_path)).records(straggler_bytes=0))
+
+
+def test_the_quicker_reading_adds_nothing_but_each_files_header(spark, zone):
+    root, expected = zone
+    files = RawFiles(spark, root)
+    found = Counter(rows_of(files.records_and_headers().select("source_file", *SOURCE_COLUMNS)))
+    added = found - Counter(expected)
+    assert found >= Counter(expected) and added.total() == len(added) == files.header_count == 5
+    assert {row[1 + SOURCE_COLUMNS.index("star_rating")] for row in added} == {"star_rating"}
+
+
 def test_only_the_named_files_are_read(spark, zone):
     root, expected = zone
     assert_same_rows(RawFiles(spark, root, [REORDERED]).records(), [row for row in expected if row[0] == REORDERED])
