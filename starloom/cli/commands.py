@@ -26,7 +26,7 @@ from starloom.sources.raw_files import RawFiles
 from starloom.sources.tables import Star, publish, read_curated
 from starloom.storage.workspace import materialize
 from starloom.streaming import loading, monitors, top_products
-from starloom.streaming.runner import StreamRun, read_stream
+from starloom.streaming.runner import FILES_PER_BATCH, StreamRun, read_stream
 
 SHOWN_ROWS = 50
 # A semicolon that ends a line ends a statement.
@@ -169,19 +169,32 @@ def reload(spark: SparkSession, lake: str, schema: str) -> None:
 
 @command
 def stream(
-    spark: SparkSession, stream_name: str, source: str, output: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    stream_name: str,
+    source: str,
+    output: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Keep a table current from the raw table or the curated zone: once, or at an interval."""
     schema, start = STREAMS[stream_name]
-    start(read_stream(spark, source, schema), output, StreamRun(checkpoint, interval)).awaitTermination()
+    rows = read_stream(spark, source, schema, files_per_batch)
+    start(rows, output, StreamRun(checkpoint, interval)).awaitTermination()
 
 
 @command
 def stream_facts(
-    spark: SparkSession, curated: str, staging: str, output: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    curated: str,
+    staging: str,
+    output: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Key arriving curated reviews as facts, and hold back those whose dimension rows are missing."""
-    reviews, star = read_stream(spark, curated, CURATED), Star.in_folder(spark, staging)
+    reviews, star = read_stream(spark, curated, CURATED, files_per_batch), Star.in_folder(spark, staging)
     loading.key_facts(reviews, star, output, StreamRun(checkpoint, interval)).awaitTermination()
 
 

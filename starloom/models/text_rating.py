@@ -17,7 +17,7 @@ from starloom.functions.columns import named
 from starloom.functions.measures import summed
 from starloom.sources.tables import write_parquet
 from starloom.storage.folders import Logbook, child_path
-from starloom.storage.workspace import materialize
+from starloom.storage.workspace import materialize, materialize_summary
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def word_weights(reviews: DataFrame) -> DataFrame:
     pieces = reviews.selectExpr("star_rating", f"explode(split({TEXT}, ' ')) AS piece")
     counts = named(**{column: f"count_if(star_rating = {rating})" for rating, column in BY_RATING.items()})
     words = _with_word_slots(pieces.groupBy("piece").agg(*counts), "piece").where("slot IS NOT NULL")
-    uses = materialize(words.groupBy("slot").agg(*summed(*BY_RATING.values())))
+    uses = materialize_summary(words.groupBy("slot").agg(*summed(*BY_RATING.values())))
 
     totals = uses.selectExpr(*(f"coalesce(sum({column}), 0) + 1 AS {column}" for column in BY_RATING.values())).first()
 

@@ -111,7 +111,8 @@ class DateDimension(Dimension):
     """The dimension whose key follows from the member itself."""
 
     def with_keys(self, members: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        return members.select(*named(date_key=date_key("review_date")), "*")
+        # The few days come out of many tasks; gathering them keeps the table to a file or so.
+        return members.select(*named(date_key=date_key("review_date")), "*").hint("rebalance")
 
 
 DATES = DateDimension("dim_date", ("review_date",), review_days)

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from starloom.operators.skew import SALT, HotKeys, find_hot_keys
 from starloom.session import cached, shuffle_partitions
 from starloom.storage.folders import Folder
-from starloom.storage.workspace import materialize
+from starloom.storage.workspace import materialize_summary
 
+# Times the default threshold, this covers the headers of about a million files.
+WHOLE_TEXT_ALLOWANCE = 5
 BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -32,13 +34,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** BYTE_UNITS.index(unit)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files that the table is read from are together within the broadcast limit.
+def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
+    """Whether the files that the table is read from are together within `allowance` broadcast limits.
 
     A table that comes from no files has no known size, and doesn't fit.
     """
     spark, files = table.sparkSession, table.inputFiles()
-    limit = broadcast_limit(spark)
+    limit = allowance * broadcast_limit(spark)
     running_totals = accumulate(Folder(spark, unquote(file)).size() for file in files)
     return bool(files) and all(total <= limit for total in running_totals)
 
@@ -48,14 +50,18 @@ def measured(table: DataFrame) -> DataFrame:
 
     Writing an aggregate once to learn how small it is may save shuffling the other side of a join.
     """
-    return table if fits_broadcast(table) else materialize(table)
+    return table if fits_broadcast(table) else materialize_summary(table)
 
 
 class Lookup:
-    """A table with at most one row per key, and the key columns that it shares with the rows."""
+    """A table with at most one row per key, and the key columns that it shares with the rows.
 
-    def __init__(self, table: DataFrame, *on: str, null_matches_null: bool = False):
+    `for_whole_texts` says that the rows are so wide that a bigger broadcast beats shuffling them.
+    """
+
+    def __init__(self, table: DataFrame, *on: str, null_matches_null: bool = False, for_whole_texts: bool = False):
         self.table, self.on = table, on
+        self.allowance = WHOLE_TEXT_ALLOWANCE if for_whole_texts else 1
         self._equals = "<=>" if null_matches_null else "="
 
     def join(self, rows: DataFrame, hot: HotKeys | None, how: str) -> DataFrame:
@@ -75,7 +81,7 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     If a table is too big to broadcast, the rows' key columns are read twice, so `rows` should be a
     scan or otherwise cheap. Such tables are joined first, while the rows are still narrow.
     """
-    small = [lookup for lookup in lookups if fits_broadcast(lookup.table)]
+    small = [lookup for lookup in lookups if fits_broadcast(lookup.table, lookup.allowance)]
     large = [lookup for lookup in lookups if lookup not in small]
     for lookup, hot in zip(large, find_hot_keys(rows, [lookup.on for lookup in large])):
         rows = lookup.join(rows, hot, how)
@@ -125,7 +131,7 @@ def with_presence(rows: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
         if fits_broadcast(table):
             flags[flag] = F.col(flag).isNotNull()
         else:
-            table = materialize(rows.select(key).distinct().join(table, key, "left_anti"))
+            table = materialize_summary(rows.select(key).distinct().join(table, key, "left_anti"))
             flags[flag] = F.col(flag).isNull() & F.col(key).isNotNull()
         lookups.append(Lookup(table.withColumn(flag, F.lit(True)), key))
     return attach(rows, *lookups).withColumns(flags)

@@ -13,7 +13,7 @@ from starloom.operators import aggregates
 from starloom.session import run_together
 from starloom.sources.tables import publish, read_curated, read_parquet, write_parquet
 from starloom.storage.folders import Logbook, child_path
-from starloom.storage.workspace import materialize
+from starloom.storage.workspace import materialize_summary
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 def curated_to_analytics(spark: SparkSession, curated_path: str, analytics_path: str) -> dict[str, DataFrame]:
     """Rebuild the five analytics tables, and return them read back, by name."""
     curated = read_curated(spark, curated_path)
-    segments = materialize(aggregates.segment_totals(curated))
+    segments = materialize_summary(aggregates.segment_totals(curated))
     return publish(spark, aggregates.analytics_tables(segments, aggregates.product_totals(curated)), analytics_path)
 
 

@@ -15,7 +15,7 @@ from starloom.operators.lookup import Lookup, attach
 from starloom.operators.reshaping import union_all
 from starloom.schemas import CURATED
 from starloom.sources.mutable_table import MutableTable
-from starloom.storage.workspace import materialize
+from starloom.storage.workspace import materialize, materialize_summary
 
 
 def merge_delivery(raw: DataFrame, curated_path: str, processed_at: datetime | None = None) -> DataFrame:
@@ -41,10 +41,10 @@ def compact(spark: SparkSession, curated_path: str) -> DataFrame:
     """
     zone = MutableTable(spark, curated_path, CURATED)
     history = named(removed_rows="count(*) - 1", last_written_at="max(etl_processed_at)")
-    repeated = materialize(zone.read().groupBy("review_id").agg(*history).where("removed_rows > 0"))
+    repeated = materialize_summary(zone.read().groupBy("review_id").agg(*history).where("removed_rows > 0"))
     touched = zone.files_holding(repeated, "review_id")
     if touched:
-        compared = attach(zone.read_files(touched), Lookup(repeated, "review_id"))
+        compared = attach(zone.read_files(touched), Lookup(repeated, "review_id", for_whole_texts=True))
         zone.swap(touched, compared.where("last_written_at IS NULL OR etl_processed_at = last_written_at"))
     return repeated.drop("last_written_at")
 

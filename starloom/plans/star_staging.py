@@ -28,7 +28,7 @@ from starloom.session import run_together
 from starloom.sources.mutable_table import MutableTable
 from starloom.sources.tables import Star, read_curated, write_counted, write_parquet
 from starloom.storage.folders import child_path
-from starloom.storage.workspace import materialize
+from starloom.storage.workspace import materialize, materialize_summary
 
 log = logging.getLogger(__name__)
 
@@ -123,7 +123,7 @@ def restate_facts(curated: DataFrame, staging_path: str) -> DataFrame:
     written = curated.selectExpr("review_id", "etl_processed_at", values)
     current = Lookup(latest_row(written, "review_id", ["etl_processed_at"]), "review_id")
     outdated = attach(facts.read(), current, how="inner").where(f"NOT latest <=> struct({', '.join(MEASURES)})")
-    changes = materialize(outdated.groupBy("review_id", "latest").agg(*named(restated_rows="count(*)")))
+    changes = materialize_summary(outdated.groupBy("review_id", "latest").agg(*named(restated_rows="count(*)")))
 
     touched = facts.files_holding(changes, "review_id")
     if touched:

@@ -26,7 +26,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
     first_line = named(header_no="min(line_no)", header="min_by(line_text, line_no)")
     headers = near_start.groupBy("source_file").agg(*first_line)
     headers = measured(headers.withColumn("header_fields", field_count("header")))
-    headed = attach(lines, Lookup(headers, "source_file"))
+    headed = attach(lines, Lookup(headers, "source_file", for_whole_texts=True))
     return headed.withColumn("surplus_fields", field_count("line_text") - F.col("header_fields"))
 
 

@@ -79,7 +79,7 @@ class MutableTable:
         """
         change = unique_name("change")
         added = self._stage(rows, f"{CHANGES}/{change}/added")
-        shared = self._places(self.read_files(added), key).distinct()
+        shared = self._places(self.read_files(added), key).distinct().hint("rebalance")
         places = write_parquet(shared, child_path(self.path, CHANGES, change, "replaced"))
         touched, replaced = _file_names(places), places.select(key).distinct()
         kept = []

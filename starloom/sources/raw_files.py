@@ -8,7 +8,7 @@ as lines, and each line picks its fields by the places that its own header gives
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -22,7 +22,7 @@ from starloom.schemas import RAW_REVIEWS, SOURCE_COLUMNS
 from starloom.session import task_slots
 from starloom.storage.file_tasks import list_files, tasks_can_open, with_first_lines
 from starloom.storage.folders import Folder, child_path, literal_path
-from starloom.storage.workspace import materialize
+from starloom.storage.workspace import materialize, materialize_summary
 
 log = logging.getLogger(__name__)
 
@@ -94,8 +94,7 @@ class RawFiles:
     def landed_records(self, repair_tabs: bool = False, straggler_bytes: int = STRAGGLER_BYTES) -> DataFrame:
         """The same records in the columns of the raw table, which include their file's `landed_at`."""
         headers, totals = self._stored_headers
-        scan = self._reader().options(**WHOLE_LINES).schema("value string").csv(self._patterns)
-        records = _bind_fields(self._headed_lines(scan, straggler_bytes), repair_tabs)
+        records = _bind_fields(self._headed_lines(self._record_lines, straggler_bytes), repair_tabs)
         if totals["headless"]:
             # Under a blank first line the reader took a record, whose columns have no names, for the header.
             return union_all([records, headers.where("headless").select("source_file", "landed_at")])
@@ -106,7 +105,7 @@ class RawFiles:
 
         Reading takes half the time this way. It suits curation, which finds a header line invalid.
         """
-        lines = self._headed_lines(self._all_lines(), STRAGGLER_BYTES)
+        lines = self._headed_lines(self._all_lines, STRAGGLER_BYTES)
         return _bind_fields(lines.where(~is_blank("line")), repair_tabs)
 
     @property
@@ -125,8 +124,8 @@ class RawFiles:
         lines = materialize(self._all_lines().select("value", *origin))
         splits = lines.groupBy("file_uri", "split").agg(*named(size="count(*)", last_place="max(place)"))
         shift = "sum(size) OVER (PARTITION BY file_uri ORDER BY split) - last_place AS shift"
-        shifts = materialize(splits.selectExpr("file_uri", "split", shift).join(self.headers(), "file_uri"))
-        return attach(lines, Lookup(shifts, "file_uri", "split"), how="inner").selectExpr(
+        shifts = materialize_summary(splits.selectExpr("file_uri", "split", shift).join(self.headers(), "file_uri"))
+        return attach(lines, Lookup(shifts, "file_uri", "split", for_whole_texts=True), how="inner").selectExpr(
             "source_file", "place + shift AS line_no", f"{_without_line_end('value')} AS line_text", "landed_at"
         )
 
@@ -140,7 +139,7 @@ class RawFiles:
             headless="count_if(headless)",
             headed=F.count_if(~is_blank(_without_line_end("first_line"))),
         )
-        headers = materialize(self.headers().observe(totals, *figures))
+        headers = materialize(self.headers().hint("rebalance").observe(totals, *figures))
         for file in _drifted(headers).orderBy("source_file").take(DRIFT_LOG_LINES):
             log.warning("header of %s lacks [%s] and has unknown [%s]", *file)
         return headers, totals.get
@@ -148,14 +147,21 @@ class RawFiles:
     def _all_lines(self) -> DataFrame:
         return self._reader().text(self._patterns, lineSep="\n")
 
-    def _headed_lines(self, scan: DataFrame, straggler_bytes: int) -> DataFrame:
-        """Each scanned `line` beside its file's header, with the `places` of the source columns in it."""
+    def _record_lines(self) -> DataFrame:
+        return self._reader().options(**WHOLE_LINES).schema("value string").csv(self._patterns)
+
+    def _headed_lines(self, open_lines: Callable[[], DataFrame], straggler_bytes: int) -> DataFrame:
+        """Each `line` beside its file's header, with the `places` of the source columns in it.
+
+        A file that lands after the headers were fetched is left out.
+        """
         headers, totals = self._stored_headers
+        scan = open_lines()
         limit = max(straggler_bytes, STRAGGLER_LOAD * totals["size"] // task_slots(self.spark))
         lines = _dealt_out(scan, limit) if totals["largest_gzip"] > limit else scan.selectExpr(*SCANNED)
         places = f"transform({name_array(SOURCE_COLUMNS)}, name -> int(array_position(names, name)) - 1) AS places"
-        headed = attach(lines, Lookup(headers.selectExpr("*", places), "file_uri"), how="inner")
-        return headed.withColumn("line", F.expr(_without_line_end("value")))
+        layouts = Lookup(headers.selectExpr("*", places), "file_uri", for_whole_texts=True)
+        return attach(lines, layouts, how="inner").withColumn("line", F.expr(_without_line_end("value")))
 
     def _scan_first_lines(self) -> DataFrame:
         """What `with_first_lines` finds, on any file system, at the price of reading each file's first split."""

@@ -44,6 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _scratch_folder(rows.sparkSession))
 
 
+def materialize_summary(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows that are usually far fewer than their input: they go into few files.
+
+    Otherwise each of thousands of tasks would write a tiny file, and the files' overhead alone could
+    make the table look too big to broadcast.
+    """
+    return materialize(rows.hint("rebalance"))
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the table goes when the block ends, so a long-lived stream piles none up."""

@@ -14,14 +14,16 @@ from starloom.storage.folders import Folder, literal_path
 
 # Running totals have a row per group, not per review, and every state store costs a commit per batch.
 SUMMARY_STATE_STORES = 4
+# Enough to keep a large cluster busy, while a stop during a long catch-up loses only one batch's work.
+FILES_PER_BATCH = 20_000
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A Parquet folder that is only ever appended to, or a single file, as a stream."""
     # By default Spark overlooks a file that is dated more than a week before the newest.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
     pattern = literal_path(path)
     if Folder(spark, path).is_file():
         # A stream takes folders and patterns only, so the file is named by a pattern of one choice.

@@ -49,3 +49,11 @@ def test_no_dimension_is_broadcast_beyond_the_sessions_limit(spark, odd_tables,
     assert "BroadcastHashJoin" in plan_of(QUERIES[name](spark, odd_tables))
     with settings(spark, CLUSTER_LIKE):
         assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(QUERIES[name](spark, odd_tables)))
+
+
+def test_the_headers_of_many_files_are_still_broadcast(spark, tmp_path):
+    for number in range(30):
+        write_delivery(tmp_path / f"{number}.tsv", HEADER, raw_line())
+    many_tasks = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.shuffle.partitions": "30"}
+    with settings(spark, {**many_tasks, "spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        assert "BroadcastHashJoin" in plan_of(RawFiles(spark, str(tmp_path)).records())

@@ -12,7 +12,7 @@ from starloom.session import run_together
 from starloom.sources.mutable_table import MutableTable
 from starloom.sources.tables import UnfinishedTableError, read_finished, write_parquet
 from starloom.storage.folders import Folder, Logbook
-from starloom.storage.workspace import materialize, shared_folder
+from starloom.storage.workspace import materialize, materialize_summary, shared_folder
 from tests.samples import frame, write_part
 from tests.support import STOPS, assert_same_rows, stopping_at
 
@@ -87,6 +87,11 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_summary_from_many_tasks_is_stored_in_one_file(spark):
+    summary = materialize_summary(spark.range(40, numPartitions=20))
+    assert len(summary.inputFiles()) == 1 and summary.count() == 40
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
