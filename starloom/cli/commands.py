@@ -24,6 +24,7 @@ from starloom.quality import freshness, raw_lines, star_integrity, validation
 from starloom.schemas import CURATED, RAW_REVIEWS
 from starloom.sources.raw_files import RawFiles
 from starloom.sources.tables import Star, publish, read_curated
+from starloom.storage.folders import require_apart
 from starloom.storage.workspace import materialize
 from starloom.streaming import loading, monitors, top_products
 from starloom.streaming.runner import FILES_PER_BATCH, StreamRun, read_stream
@@ -94,6 +95,7 @@ def reload_categories(spark: SparkSession, raw: str, curated: str, *categories:
 @command
 def quarantine(spark: SparkSession, raw: str, output: str) -> None:
     """Write the raw records that curation drops, with their reasons."""
+    require_apart(spark, raw, output)
     _show(curated_zone.quarantine_rejects(RawFiles(spark, raw).records(), output).groupBy("reason").count())
 
 
@@ -144,18 +146,21 @@ def load(spark: SparkSession, staging: str, schema: str, location: str | None =
 @command
 def sort_star(spark: SparkSession, staging: str, output: str) -> None:
     """Store the staged star sorted, so that reports on a range of dates skip most files."""
+    require_apart(spark, staging, output)
     layouts.store_sorted(Star.in_folder(spark, staging), output)
 
 
 @command
 def bucket_facts(spark: SparkSession, staging: str, table: str, output: str, slices: int = 0) -> None:
     """Store the staged facts as a catalog table bucketed by product."""
+    require_apart(spark, staging, output)
     layouts.store_by_product(Star.in_folder(spark, staging).facts, table, output, slices)
 
 
 @command
 def extract(spark: SparkSession, staging: str, table: str, output: str) -> None:
     """Publish the staged star as one wide catalog table."""
+    require_apart(spark, staging, output)
     layouts.publish_flat_extract(Star.in_folder(spark, staging), table, output)
 
 
@@ -201,6 +206,7 @@ def stream_facts(
 @command
 def audit_raw(spark: SparkSession, raw: str, output: str) -> None:
     """Write each raw file's line counts and header drift, and the lines that stray tabs have shifted."""
+    require_apart(spark, raw, output)
     lines = RawFiles(spark, raw).numbered_lines()
     findings = {"files": raw_lines.audit_files(lines), "misaligned_lines": raw_lines.repair_misaligned(lines)}
     _show(publish(spark, findings, output)["files"])

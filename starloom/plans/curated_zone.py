@@ -19,7 +19,7 @@ from starloom.sources.mutable_table import MutableTable
 from starloom.sources.raw_files import RawFiles
 from starloom.sources.tables import small_table, write_counted, write_parquet
 from starloom.storage.file_tasks import list_files
-from starloom.storage.folders import Folder
+from starloom.storage.folders import require_apart
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +49,7 @@ def raw_to_curated(
     The files are scanned once and shuffled once; the counts are taken as the rows stream by. With
     `repair_tabs`, records shifted by tabs in their body keep their whole body and their date.
     """
-    if Folder(spark, curated_path).overlaps(Folder(spark, raw_path)):
-        raise ValueError(f"the curated zone {curated_path} would replace or mix with the raw files in {raw_path}")
+    require_apart(spark, raw_path, curated_path)
     files = RawFiles(spark, raw_path)
     records = Tally(curation.typed(files.records_and_headers(repair_tabs)), curation.survivor_counts())
     reviews = curation.best_versions(records.rows.where(curation.IS_VALID))
@@ -75,11 +74,14 @@ def curate_new_files(spark: SparkSession, raw_path: str, curated_path: str, book
     run_no = taken.selectExpr("coalesce(max(run_no), 0) + 1").first()[0]
     landed = RawFiles(spark, raw_path).without(taken)
 
-    appended = zone.read_files([])
     if landed:
         delivery = curation.curate(landed.records_and_headers())
         appended = zone.append(absent_from(zone.read(), delivery, "review_id"))
-        bookmark.append(landed.listing().withColumn("run_no", F.lit(run_no)).hint("rebalance"))
+        entries = landed.listing().hint("rebalance")
+    else:
+        # A run without files leaves an empty entry, so that it counts too.
+        appended, entries = zone.read_files([]), spark.sql("SELECT string(NULL) AS source_file")
+    bookmark.append(entries.withColumn("run_no", F.lit(run_no)))
     return appended.withColumn("run_no", F.lit(run_no))
 
 

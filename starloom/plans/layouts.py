@@ -12,6 +12,7 @@ from starloom.operators.lookup import Lookup, attach
 from starloom.operators.skew import find_hot_keys
 from starloom.schemas import DIMENSIONS, SORT_KEYS
 from starloom.session import shuffle_partitions
+from starloom.sources.catalog import replace_table
 from starloom.sources.tables import Star, publish, read_parquet
 
 PARTITIONS_PER_SLICE = 4
@@ -52,7 +53,7 @@ def store_by_product(facts: DataFrame, table: str, path: str, slices: int | None
     # Ample partitions keep pieces from colliding; Spark then merges and splits them to even sizes.
     gathered = placed.hint("rebalance", PARTITIONS_PER_SLICE * slices, *piece).drop(*piece)
     writer = gathered.write.bucketBy(slices, "product_key").sortBy(*SORT_KEYS["fact_reviews"])
-    writer.saveAsTable(table, format="parquet", mode="overwrite", path=str(path))
+    replace_table(spark, writer, table, path)
     return read_parquet(spark, path, facts.schema)
 
 
@@ -84,5 +85,6 @@ def flatten(star: Star) -> DataFrame:
 
 def publish_flat_extract(star: Star, table: str, path: str) -> DataFrame:
     """Replace a catalog table by the flattened star, for tools that can't join, and return it."""
-    flatten(star).write.saveAsTable(table, format="parquet", mode="overwrite", path=str(path))
-    return star.facts.sparkSession.table(table)
+    spark = star.facts.sparkSession
+    replace_table(spark, flatten(star).write, table, path)
+    return spark.table(table)

@@ -1,10 +1,15 @@
-"""Schemas in the session's catalog."""
+"""Schemas and tables in the session's catalog.
+
+The catalog would take a relative path for one below its own folder, so it is always given full ones.
+"""
 
 from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from starloom.storage.folders import Folder
 
 
 def sql_text(value: str) -> str:
@@ -17,6 +22,11 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
 
     Returns the folder that the catalog has for it.
     """
-    place = f" LOCATION {sql_text(location)}" if location else ""
+    place = f" LOCATION {sql_text(Folder(spark, location).full_path())}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{place}")
     return unquote(dict(spark.sql(f"DESCRIBE SCHEMA {schema}").collect())["Location"])
+
+
+def replace_table(spark: SparkSession, writer: DataFrameWriter, table: str, path: str) -> None:
+    """Replace a catalog table by what the writer holds, stored as Parquet at the path."""
+    writer.saveAsTable(table, format="parquet", mode="overwrite", path=Folder(spark, path).full_path())

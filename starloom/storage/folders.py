@@ -44,11 +44,6 @@ class Folder:
         """The full path, percent-encoded."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
-    def overlaps(self, other: Folder) -> bool:
-        """Whether the two are the same folder, or one lies within the other."""
-        shorter, longer = sorted((child_path(folder.full_path(), "") for folder in (self, other)), key=len)
-        return longer.startswith(shorter)
-
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -103,6 +98,13 @@ class Folder:
         self.move(draft, name)
 
 
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Raise `ValueError` if replacing the output would destroy the source, or put files into it."""
+    outer, inner = sorted((child_path(Folder(spark, path).full_path(), "") for path in (source, output)), key=len)
+    if inner.startswith(outer):
+        raise ValueError(f"the output {output} overlaps the input {source}")
+
+
 class ScratchFolder(Folder):
     """A folder made here and now under a new name, which lasts at most as long as the Spark application.
 

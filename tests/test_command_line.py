@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from starloom.cli.main import main
@@ -76,6 +78,30 @@ def test_stray_tabs_are_found_and_repaired_on_request(spark, run, raw, tmp_path)
     assert_same_rows(curated, [("Works well.", 2015), ("two parts", 2015)])
 
 
+def test_held_back_reviews_enter_the_star_later(spark, run, raw, tmp_path):
+    curated, staging, keyed = tmp_path / "curated", tmp_path / "staging", tmp_path / "keyed"
+    run("curate-new", raw, curated, tmp_path / "bookmark")
+    run("stage-new", curated, staging)
+    write_delivery(raw / "second.tsv", HEADER, raw_line(review_id="R3", customer_id="43"))
+    run("curate-new", raw, curated, tmp_path / "bookmark")
+    run("stream-facts", curated, staging, keyed, tmp_path / "checkpoint")
+    assert "appended 1 facts" in run("stage-new", keyed / "pending", staging)
+    assert_same_rows(spark.read.parquet(f"{staging}/dim_customer"), [(1, "42"), (2, "43")])
+
+
+def test_relative_paths_start_at_the_working_folder_even_for_catalog_tables(run, odd_tables, tmp_path):
+    relative = os.path.relpath(tmp_path)
+    run("bucket-facts", odd_tables, unique_name("facts"), f"{relative}/bucketed", "--slices", 3)
+    run("load", odd_tables, unique_name("reviews"), "--location", f"{relative}/warehouse")
+    assert any(tmp_path.glob("bucketed/*.parquet")) and any(tmp_path.glob("warehouse/fact_reviews/*.parquet"))
+
+
+@pytest.mark.parametrize("name", ["sort-star", "quarantine", "audit-raw"])
+def test_a_command_refuses_to_write_over_its_input(run, raw, name):
+    with pytest.raises(ValueError, match="overlaps the input"):
+        run(name, raw, raw)
+
+
 @pytest.mark.parametrize(
     "check, target",
     [

@@ -58,7 +58,7 @@ def test_stages_are_counted_when_nothing_is_valid(spark, tmp_path):
 @pytest.mark.parametrize("curated", ["", "raw", "raw/curated"])
 def test_curation_refuses_to_write_over_or_into_its_input(spark, tmp_path, curated):
     write_delivery(tmp_path / "raw" / "a.tsv", HEADER, raw_line())
-    with pytest.raises(ValueError, match="raw files"):
+    with pytest.raises(ValueError, match="overlaps the input"):
         curated_zone.raw_to_curated(spark, f"{tmp_path}/raw", f"{tmp_path}/{curated}")
     assert [file.name for file in (tmp_path / "raw").iterdir()] == ["a.tsv"]
 
@@ -99,6 +99,14 @@ def test_new_files_are_taken_once_even_after_a_stop(spark, tmp_path, zone):
     assert_same_rows(arrived, [("R1", 5), ("R2", 5), ("R3", 5)])
 
 
+def test_a_run_without_new_files_is_counted(spark, tmp_path, zone):
+    paths = f"{tmp_path}/raw", zone, f"{tmp_path}/bookmark"
+    (tmp_path / "raw").mkdir()
+    assert curated_zone.curate_new_files(spark, *paths).isEmpty()
+    write_delivery(tmp_path / "raw" / "a.tsv", HEADER, raw_line())
+    assert_same_rows(curated_zone.curate_new_files(spark, *paths).select("review_id", "run_no"), [("R1", 2)])
+
+
 def test_a_stopped_merge_is_completed_by_a_rerun(spark, zone):
     records = [raw_record(review_id="twice", star_rating="3"), raw_record(review_id="new")]
     raw = frame(spark, "raw_reviews", [*records, raw_record(review_id="garden", star_rating="0")])
