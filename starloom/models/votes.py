@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.storage.folders import Logbook, child_path
-from starloom.storage.workspace import materialize, materialize_summary
+from starloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,9 @@ def score_vote_likelihood(curated: DataFrame, cutoff: date, model_path: str) ->
     identity = ("review_id", "etl_processed_at")
     reviews = curated.select(*identity, "review_date", *named(was_voted="total_votes > 0", **FEATURES))
     is_past = F.col("review_date") < F.lit(cutoff)
-    kinds = materialize_summary(reviews.where(is_past).groupBy(*FEATURES, *named(label="double(was_voted)")).count())
+    counted = reviews.where(is_past).groupBy(*FEATURES, *named(label="double(was_voted)")).count()
+    # A fixed order keeps the fit from depending on how the reviews were split.
+    kinds = materialize(counted.orderBy(*FEATURES, "label"))
     seen = kinds.selectExpr("coalesce(sum(count), 0) AS rows", "coalesce(sum(count * label), 0) AS voted").first()
 
     recent = reviews.where(~is_past)

@@ -124,17 +124,21 @@ NUMBERED_DIMENSIONS = (CATEGORIES, PRODUCTS, CUSTOMERS)
 ALL_DIMENSIONS = (DATES, *NUMBERED_DIMENSIONS)
 
 
-def with_dimension_keys(curated: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataFrame:
+def with_dimension_keys(
+    curated: DataFrame, tables: Mapping[Dimension, DataFrame], for_whole_texts: bool = False
+) -> DataFrame:
     """Add each dimension's key to the reviews, null where it has no such member.
 
     Every table must list a member at most once. Categories are found together with their
     marketplace, so a category sold in several multiplies no rows. Dates need no table.
+    Set `for_whole_texts` if the reviews' text will be used afterwards.
     """
     lookups = [
         Lookup(
             table.select(dimension.key, *dimension.identity),
             *dimension.identity,
             null_matches_null=dimension is CATEGORIES,
+            for_whole_texts=for_whole_texts,
         )
         for dimension, table in tables.items()
     ]

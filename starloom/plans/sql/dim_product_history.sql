@@ -5,7 +5,8 @@ WITH days AS (
     WHERE review_date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY product_id, review_date ORDER BY review_id DESC, etl_processed_at DESC) = 1
 ), changes AS (
-    SELECT *, [product_parent, product_title] IS DISTINCT FROM lag([product_parent, product_title]) OVER by_day AS is_change
+    SELECT *,
+           [product_parent, product_title] IS DISTINCT FROM lag([product_parent, product_title]) OVER by_day AS is_change
     FROM days
     WINDOW by_day AS (PARTITION BY product_id ORDER BY review_date)
 ), versions AS (

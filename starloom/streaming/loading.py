@@ -66,7 +66,7 @@ def key_facts(curated: DataFrame, star: Star, output_path: str, run: StreamRun)
 
     def route(batch: DataFrame, batch_name: str) -> None:
         spark = batch.sparkSession
-        judged = with_dimension_keys(batch, tables).selectExpr("*", f"{IS_PENDING} AS pending")
+        judged = with_dimension_keys(batch, tables, for_whole_texts=True).selectExpr("*", f"{IS_PENDING} AS pending")
         held_texts = {name: F.when(F.col("pending"), F.col(name)) for name in FREE_TEXT_COLUMNS}
         with materialized(judged.withColumns(held_texts)) as keyed:
             outputs = [
