@@ -6,9 +6,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 ROW_BITS = 33
+# What every field takes in one of Spark's rows, besides any text or elements.
+FIELD_BYTES = 8
 
 
 def named(**expressions: str | Column) -> list[Column]:
@@ -27,3 +30,14 @@ def name_array(names: Iterable[str]) -> str:
 def ascending(columns: Iterable[str]) -> list[Column]:
     """The library's sort order: ascending, text by code point, nulls last."""
     return [F.asc_nulls_last(column) for column in columns]
+
+
+def row_bytes(schema: StructType) -> Column:
+    """About how much memory a decoded row takes."""
+    sizes = [f"{FIELD_BYTES * (len(schema) + 1)}L"]
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            sizes.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
+        if isinstance(field.dataType, (ArrayType, MapType)):
+            sizes.append(f"{FIELD_BYTES}L * greatest(size(`{field.name}`), 0)")
+    return F.expr(" + ".join(sizes))

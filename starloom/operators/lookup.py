@@ -1,7 +1,7 @@
 """Joins against a table of distinct keys that stay balanced however skewed the other side is.
 
-A table that is within the session's broadcast threshold is broadcast. Beyond it, the keys that hold
-a large share of the rows are spread over many tasks, and only their table rows are replicated.
+A table whose decoded rows are within the session's broadcast threshold is broadcast. Beyond it, the keys
+that hold a large share of the rows are spread over many tasks, and only their table rows are replicated.
 Spark's own skew handling can't be relied on for this: it doesn't apply when one side of the join
 comes straight from an aggregation.
 """
@@ -11,20 +11,24 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from itertools import accumulate
+from itertools import accumulate, takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import row_bytes
 from starloom.operators.skew import SALT, HotKeys, find_hot_keys
 from starloom.session import cached, shuffle_partitions
 from starloom.storage.folders import Folder
 from starloom.storage.workspace import materialize_summary
 
-# Times the default threshold, this covers the headers of about a million files.
+# Times the default threshold, this covers the headers of about a hundred thousand files.
 WHOLE_TEXT_ALLOWANCE = 5
 BYTE_UNITS = ("", "k", "m", "g", "t", "p")
+REMEMBERED_SIZES = 256
+
+_decoded_sizes: dict[int, int] = {}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -35,14 +39,24 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
-    """Whether the files that the table is read from are together within `allowance` broadcast limits.
+    """Whether the table's rows, decoded, are within `allowance` broadcast limits.
 
-    A table that comes from no files has no known size, and doesn't fit.
+    Compression can hide any size, so the rows are measured, though only once for the same query over the
+    same files. If the files alone are too big, or there are none, the table doesn't fit and isn't read.
     """
-    spark, files = table.sparkSession, table.inputFiles()
+    spark, files = table.sparkSession, sorted(table.inputFiles())
     limit = allowance * broadcast_limit(spark)
     running_totals = accumulate(Folder(spark, unquote(file)).size() for file in files)
-    return bool(files) and all(total <= limit for total in running_totals)
+    totals = list(takewhile(lambda total: total <= limit, running_totals))
+    if not files or len(totals) < len(files):
+        return False
+    identity = hash((table.semanticHash(), *files, *totals))
+    size = _decoded_sizes.get(identity)
+    if size is None:
+        if len(_decoded_sizes) >= REMEMBERED_SIZES:
+            _decoded_sizes.clear()
+        size = _decoded_sizes[identity] = table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0
+    return size <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -65,11 +79,14 @@ class Lookup:
         self._equals = "<=>" if null_matches_null else "="
 
     def join(self, rows: DataFrame, hot: HotKeys | None, how: str) -> DataFrame:
-        """Join by a shuffle that spreads the hot keys or, if given None, by broadcast."""
+        """Join by a shuffle that spreads the hot keys or, if given None, by broadcast.
+
+        The shuffle is asked for by a hint, since Spark's planner would go by the compressed size.
+        """
         if hot is None:
             table, on = F.broadcast(self.table), self.on
         else:
-            rows, table, on = hot.scatter(rows), hot.replicate(self.table), hot.join_columns
+            rows, table, on = hot.scatter(rows), hot.replicate(self.table).hint("merge"), hot.join_columns
         own_names = {column: f"_lookup_{column}" for column in on}
         same_key = F.expr(" AND ".join(f"{column} {self._equals} {own}" for column, own in own_names.items()))
         return rows.join(table.withColumnsRenamed(own_names), same_key, how).drop(SALT, *own_names.values())

@@ -10,12 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
-from starloom.operators.lookup import Lookup, absent_from, attach, matching, not_matching, repeated_lookup
+from starloom.operators.lookup import (
+    Lookup,
+    absent_from,
+    attach,
+    fits_broadcast,
+    matching,
+    not_matching,
+    repeated_lookup,
+)
 from starloom.operators.ranking import latest_row, top_per_group, with_dense_key
 from starloom.operators.skew import find_hot_keys
 from starloom.operators.statistics import least_squares
 from starloom.operators.tally import Tally
-from starloom.sources.tables import small_table
+from starloom.sources.tables import small_table, write_parquet
+from starloom.storage.folders import Folder
+from starloom.storage.workspace import materialize
 from tests.support import CLUSTER_LIKE, assert_same_rows, plan_of, settings
 
 
@@ -54,12 +64,22 @@ def test_repeated_lookups_shuffle_only_their_tables(spark):
 
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     rows = spark.range(100).selectExpr("id AS small_key", "id AS large_key")
-    lookups = [Lookup(spark.range(size).toDF(key), key) for key, size in {"small_key": 10, "large_key": 1000}.items()]
+    sizes = {"small_key": 10, "large_key": 1000}
+    lookups = [Lookup(materialize(spark.range(0, size, 1, 1).toDF(key)), key) for key, size in sizes.items()]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         plan = plan_of(attach(rows, *lookups, how="inner"))
     assert "BroadcastHashJoin [small_key" in plan and "BroadcastHashJoin [large_key" not in plan
 
 
+def test_a_table_that_is_small_on_disk_and_large_in_memory_does_not_fit(spark, tmp_path):
+    titles = spark.range(0, 2000, numPartitions=1).selectExpr("id AS key", "repeat('title ', 500) AS title")
+    table = write_parquet(titles, tmp_path / "titles")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert Folder(spark, tmp_path / "titles").size() < 100_000
+        assert fits_broadcast(table.select("key")) and not fits_broadcast(table)
+        assert "Broadcast" not in plan_of(attach(spark.range(10**5).toDF("key"), Lookup(table, "key")))
+
+
 @pytest.mark.parametrize("changes", [{}, CLUSTER_LIKE])
 def test_membership_filters(spark, changes):
     stored = small_table(spark, [("a",), ("a",), ("b",), (None,)], "key string")
