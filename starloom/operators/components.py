@@ -26,7 +26,7 @@ LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Give every node of the text links (`one`, `other`) a `component`, named after one of its nodes."""
+    """Give every node of the links (`one`, `other`) a `component`, named after one of its nodes."""
     renamings = []
     for seed in itertools.count():
         ordered = links.where("one <> other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
@@ -70,10 +70,12 @@ def _merge_within_portions(links: DataFrame, portions: int, seed: int) -> DataFr
                 root = root[root]
 
         nodes = ends.dictionary.take(by_hash)
-        yield pa.record_batch([nodes, nodes.take(root), hashes[by_hash][root]], names=["node", "root", "root_hash"])
+        yield pa.record_batch({"node": nodes, "component": nodes.take(root), "root_hash": hashes[by_hash][root]})
 
-    hashed = links.repartition(portions, "one", "other").selectExpr(
-        "*", f"xxhash64({seed}, one) AS one_hash", f"xxhash64({seed}, other) AS other_hash"
-    )
-    roots = hashed.mapInArrow(merge, "node string, root string, root_hash bigint")
-    return roots.groupBy("node").agg(*named(component="min_by(root, root_hash)"))
+    dealt = links.repartition(portions, "one", "other") if portions > 1 else links.coalesce(1)
+    hashed = dealt.selectExpr("*", f"xxhash64({seed}, one) AS one_hash", f"xxhash64({seed}, other) AS other_hash")
+    node_type = dict(links.dtypes)["one"]
+    roots = hashed.mapInArrow(merge, f"node {node_type}, component {node_type}, root_hash bigint")
+    if portions == 1:
+        return roots.drop("root_hash")
+    return roots.groupBy("node").agg(*named(component="min_by(component, root_hash)"))
