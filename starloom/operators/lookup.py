@@ -21,12 +21,13 @@ from starloom.functions.columns import row_bytes
 from starloom.operators.skew import SALT, HotKeys, find_hot_keys
 from starloom.session import cached, shuffle_partitions
 from starloom.storage.folders import Folder
-from starloom.storage.workspace import materialize_summary
+from starloom.storage.workspace import materialize_summary, unique_name
 
-# Times the default threshold, this covers the headers of about a hundred thousand files.
-WHOLE_TEXT_ALLOWANCE = 5
+# Decoded bytes that are worth broadcasting, whatever the threshold, to spare whole texts a shuffle.
+WHOLE_TEXT_LIMIT = 32 << 20
 BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 REMEMBERED_SIZES = 256
+TABLE_SIDE = unique_name("_lookup")
 
 _decoded_sizes: dict[int, int] = {}
 
@@ -38,14 +39,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** BYTE_UNITS.index(unit)
 
 
-def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
-    """Whether the table's rows, decoded, are within `allowance` broadcast limits.
+def fits_broadcast(table: DataFrame, for_whole_texts: bool = False) -> bool:
+    """Whether the table's rows, decoded, are within the broadcast limit, or that for whole texts.
 
     Compression can hide any size, so the rows are measured, though only once for the same query over the
     same files. If the files alone are too big, or there are none, the table doesn't fit and isn't read.
     """
     spark, files = table.sparkSession, sorted(table.inputFiles())
-    limit = allowance * broadcast_limit(spark)
+    limit = broadcast_limit(spark)
+    if for_whole_texts and limit >= 0:
+        limit = max(limit, WHOLE_TEXT_LIMIT)
     running_totals = accumulate(Folder(spark, unquote(file)).size() for file in files)
     totals = list(takewhile(lambda total: total <= limit, running_totals))
     if not files or len(totals) < len(files):
@@ -74,8 +77,7 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *on: str, null_matches_null: bool = False, for_whole_texts: bool = False):
-        self.table, self.on = table, on
-        self.allowance = WHOLE_TEXT_ALLOWANCE if for_whole_texts else 1
+        self.table, self.on, self.for_whole_texts = table, on, for_whole_texts
         self._equals = "<=>" if null_matches_null else "="
 
     def join(self, rows: DataFrame, hot: HotKeys | None, how: str) -> DataFrame:
@@ -87,7 +89,7 @@ class Lookup:
             table, on = F.broadcast(self.table), self.on
         else:
             rows, table, on = hot.scatter(rows), hot.replicate(self.table).hint("merge"), hot.join_columns
-        own_names = {column: f"_lookup_{column}" for column in on}
+        own_names = {column: f"{TABLE_SIDE}_{column}" for column in on}
         same_key = F.expr(" AND ".join(f"{column} {self._equals} {own}" for column, own in own_names.items()))
         return rows.join(table.withColumnsRenamed(own_names), same_key, how).drop(SALT, *own_names.values())
 
@@ -98,7 +100,7 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     If a table is too big to broadcast, the rows' key columns are read twice, so `rows` should be a
     scan or otherwise cheap. Such tables are joined first, while the rows are still narrow.
     """
-    small = [lookup for lookup in lookups if fits_broadcast(lookup.table, lookup.allowance)]
+    small = [lookup for lookup in lookups if fits_broadcast(lookup.table, lookup.for_whole_texts)]
     large = [lookup for lookup in lookups if lookup not in small]
     for lookup, hot in zip(large, find_hot_keys(rows, [lookup.on for lookup in large])):
         rows = lookup.join(rows, hot, how)
@@ -126,14 +128,14 @@ def repeated_lookup(rows: DataFrame, key: str, table_bytes: int) -> Iterator[Cal
         yield lambda table: settled.join(hot.replicate(table).hint("merge"), on).drop(SALT)
 
 
-def matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def matching(rows: DataFrame, keys: DataFrame, key: str, for_whole_texts: bool = False) -> DataFrame:
     """The rows, however skewed, whose key is among the distinct `keys`."""
-    return attach(rows, Lookup(keys.select(key), key), how="left_semi")
+    return attach(rows, Lookup(keys.select(key), key, for_whole_texts=for_whole_texts), how="left_semi")
 
 
-def not_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def not_matching(rows: DataFrame, keys: DataFrame, key: str, for_whole_texts: bool = False) -> DataFrame:
     """The rows, however skewed, whose key isn't among the distinct `keys`."""
-    return attach(rows, Lookup(keys.select(key), key), how="left_anti")
+    return attach(rows, Lookup(keys.select(key), key, for_whole_texts=for_whole_texts), how="left_anti")
 
 
 def with_presence(rows: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
@@ -155,11 +157,9 @@ def with_presence(rows: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def absent_from(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
-    """The arrivals, one per key, that a big table with repeated keys doesn't hold.
+    """The arrivals, one per key, that a big table with repeated keys doesn't hold. They are read twice.
 
-    When only the arrivals are few, the big table is filtered as it is scanned and isn't shuffled.
+    While their keys alone are few, the big table is filtered as it is scanned, and neither side is shuffled.
     """
-    held = stored.select(key)
-    if fits_broadcast(arrivals) and not fits_broadcast(held):
-        held = matching(held, arrivals, key)
-    return arrivals.join(held.distinct(), key, "left_anti")
+    held = matching(stored.select(key), materialize_summary(arrivals.select(key)), key)
+    return not_matching(arrivals, materialize_summary(held.distinct()), key)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators.ranking import top_per_group
 from starloom.session import shuffle_partitions
+from starloom.storage.workspace import unique_name
 
-SALT = "_salt"
+SALT = unique_name("_salt")
 # The share of the rows that is looked at to gauge the balance. No result depends on which they are.
 PROBED_SHARE = 0.01
 # A value beyond this many holds at most a thousandth of the rows.
