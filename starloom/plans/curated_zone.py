@@ -20,6 +20,7 @@ from starloom.sources.raw_files import RawFiles
 from starloom.sources.tables import small_table, write_counted, write_parquet
 from starloom.storage.file_tasks import list_files
 from starloom.storage.folders import require_apart
+from starloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +44,16 @@ def raw_to_curated(
     curated_path: str,
     processed_at: datetime | None = None,
     repair_tabs: bool = False,
+    lenient: bool = False,
 ) -> StageCounts:
     """Replace the curated zone by the best valid version of every review in the raw zone.
 
     The files are scanned once and shuffled once; the counts are taken as the rows stream by. With
-    `repair_tabs`, records shifted by tabs in their body keep their whole body and their date.
+    `repair_tabs`, records shifted by tabs in their body keep their whole body and their date. With
+    `lenient`, byte order marks and Windows line ends are dropped.
     """
     require_apart(spark, raw_path, curated_path)
-    files = RawFiles(spark, raw_path)
+    files = RawFiles(spark, raw_path, lenient=lenient)
     records = Tally(curation.typed(files.records_and_headers(repair_tabs)), curation.survivor_counts())
     reviews = curation.best_versions(records.rows.where(curation.IS_VALID))
     written = write_counted(curation.stamped(reviews, processed_at), curated_path)
@@ -62,7 +65,9 @@ def raw_to_curated(
     return counts
 
 
-def curate_new_files(spark: SparkSession, raw_path: str, curated_path: str, bookmark_path: str) -> DataFrame:
+def curate_new_files(
+    spark: SparkSession, raw_path: str, curated_path: str, bookmark_path: str, lenient: bool = False
+) -> DataFrame:
     """Curate the files that no earlier run took, and append the reviews that the zone lacks.
 
     Returns the appended rows, read back, with the number of the run in `run_no`. The bookmark is
@@ -72,10 +77,10 @@ def curate_new_files(spark: SparkSession, raw_path: str, curated_path: str, book
     bookmark = MutableTable(spark, bookmark_path, BOOKMARK)
     taken = bookmark.read()
     run_no = taken.selectExpr("coalesce(max(run_no), 0) + 1").first()[0]
-    landed = RawFiles(spark, raw_path).without(taken)
+    landed = RawFiles(spark, raw_path, lenient=lenient).without(taken)
 
     if landed:
-        delivery = curation.curate(landed.records_and_headers())
+        delivery = materialize(curation.curate(landed.records_and_headers()))
         appended = zone.append(absent_from(zone.read(), delivery, "review_id"))
         entries = landed.listing().hint("rebalance")
     else:
@@ -93,8 +98,8 @@ def quarantine_rejects(raw: DataFrame, quarantine_path: str) -> DataFrame:
 def storage_footprint(spark: SparkSession, raw_path: str, curated_path: str, counts: StageCounts) -> DataFrame:
     """Rows, data files and bytes of both zones after a run, and the share of the raw bytes saved."""
     totals = named(files="count(*)", size="coalesce(sum(file_bytes), 0)")
-    measurements = (list_files(spark, [path]).agg(*totals).first for path in (raw_path, curated_path))
-    raw, curated = run_together(spark, measurements)
+    listings = RawFiles(spark, raw_path).listing(), list_files(spark, [curated_path])
+    raw, curated = run_together(spark, (files.agg(*totals).first for files in listings))
     rows = [
         ("raw", counts.raw_rows, raw.files, raw.size, 0.0),
         ("curated", counts.final_rows, curated.files, curated.size, 1 - curated.size / raw.size if raw.size else None),

@@ -9,12 +9,12 @@ from starloom.sources.mutable_table import MutableTable
 from starloom.sources.raw_files import RawFiles
 
 
-def ingest_new_files(spark: SparkSession, raw_path: str, table_path: str) -> DataFrame:
+def ingest_new_files(spark: SparkSession, raw_path: str, table_path: str, lenient: bool = False) -> DataFrame:
     """Append the records of the files that the raw table doesn't hold yet, and return them read back.
 
     Nothing is typed or dropped. A gzipped file is thus unpacked and split once, and later readers get
     Parquet that they can split and prune. The table is its own bookmark, so a stop doubles nothing.
     """
     table = MutableTable(spark, table_path, RAW_REVIEWS)
-    landed = RawFiles(spark, raw_path).without(table.read())
+    landed = RawFiles(spark, raw_path, lenient=lenient).without(table.read())
     return table.append(landed.landed_records()) if landed else table.read_files([])

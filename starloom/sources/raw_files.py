@@ -3,15 +3,20 @@
 Spark's CSV reader binds all files to one header, so a delivery with reordered columns would load
 scrambled. Here the first line of every file is fetched by a short job, the files are scanned once
 as lines, and each line picks its fields by the places that its own header gives.
+
+Every file is a delivery except the markers, checksums and drafts that writers leave. Spark's readers
+overlook names that start with `_` or `.`, so those files are found and read by tasks of their own.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import name_array, named
@@ -20,63 +25,76 @@ from starloom.operators.lookup import Lookup, attach
 from starloom.operators.reshaping import union_all, with_costly_columns
 from starloom.schemas import RAW_REVIEWS, SOURCE_COLUMNS
 from starloom.session import task_slots
-from starloom.storage.file_tasks import list_files, tasks_can_open, with_first_lines
+from starloom.sources.tables import small_table, write_parquet
+from starloom.storage.file_tasks import (
+    HIDDEN,
+    LISTING,
+    list_files,
+    overlooked_files,
+    read_lines,
+    tasks_can_open,
+    with_first_lines,
+)
 from starloom.storage.folders import Folder, child_path, literal_path
-from starloom.storage.workspace import materialize, materialize_summary
+from starloom.storage.workspace import materialize, materialize_summary, new_workspace
 
 log = logging.getLogger(__name__)
 
-# No line contains a line end, so with these options the CSV reader yields whole lines, untouched.
-# Unlike the text reader, it drops each file's header and the blank lines while scanning.
-WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "escape": "\n"}
-SCANNED = ("_metadata.file_path AS file_uri", "value")
+# A file goes by its address and by which of the two readers has it.
+FILE = ("file_uri", "overlooked")
+SCANNED = ("_metadata.file_path AS file_uri", "false AS overlooked", "_metadata.file_block_start AS split", "value")
 
 # Shuffling lines costs about as much as parsing them. So a gzipped file is left to the task that unpacks
 # it unless it exceeds both this size and this many times an average task's share of the bytes.
 STRAGGLER_BYTES = 8 * 1024 * 1024
 STRAGGLER_LOAD = 2
-DRIFT_LOG_LINES = 20
 
 
 class RawFiles:
-    """The data files below a folder, or those of them named by their paths relative to it."""
+    """The data files below a folder, or those of them named by their paths relative to it.
+
+    Nothing is trimmed from a line unless `lenient` is set. Then a byte order mark goes, and so do the
+    carriage returns that end the lines of a file whose header ends in one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, source_files: Sequence[str] | None = None):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, root: str, source_files: Sequence[str] | None = None, lenient: bool = False
+    ):
+        self.spark, self._lenient, self._chosen = spark, lenient, source_files
         self._root = Folder(spark, root)
         self._paths = [root] if source_files is None else [child_path(root, name) for name in source_files]
-        self._patterns = [literal_path(path) for path in self._paths]
-
-    def _reader(self) -> DataFrameReader:
-        # A recursive lookup also keeps `product_category=...` folders from being taken for partitions.
-        return self.spark.read.option("recursiveFileLookup", True)
 
     def listing(self) -> DataFrame:
         """The relative `source_file`, `file_uri`, `file_bytes` and `landed_at` of every file. None is opened."""
         start = len(self._root.full_path().rstrip("/")) + 2
-        return list_files(self.spark, self._paths).selectExpr(
+        seen = list_files(self.spark, self._paths).selectExpr(
             f"substr(path, {start}) AS source_file", "file_uri", "file_bytes", "written_at AS landed_at"
         )
+        seen = seen.where(~F.col("source_file").rlike(HIDDEN)).withColumn("overlooked", F.lit(False))
+        return seen if self._overlooked is None else seen.unionByName(self._overlooked)
 
     def without(self, taken: DataFrame) -> RawFiles | None:
         """The files that aren't among the `source_file` values of a table; None if there are none.
 
-        Their names are fixed now, so a file that lands meanwhile is left for the next run.
+        Their names are fixed now, so a file that lands meanwhile is left for the next run. So is an empty one.
         """
-        new = self.listing().join(taken.select("source_file").distinct(), "source_file", "left_anti")
+        filled = self.listing().where("file_bytes > 0")
+        new = filled.join(taken.select("source_file").distinct(), "source_file", "left_anti")
         names = sorted(file.source_file for file in new.select("source_file").collect())
         log.info("%d new files have landed in %s", len(names), self._root.path)
-        return RawFiles(self.spark, self._root.path, names) if names else None
+        return RawFiles(self.spark, self._root.path, names, self._lenient) if names else None
 
     def headers(self) -> DataFrame:
-        """The listing with each header's `names`, `missing_columns` and `unknown_columns`."""
+        """The listing with each file's `header`, its `names`, `missing_columns` and `unknown_columns`."""
         files = self.listing()
         if tasks_can_open(self._root):
             opened = with_first_lines(files.coalesce(task_slots(self.spark)))
         else:
             opened = files.join(self._scan_first_lines(), "file_uri")
-        marked = opened.withColumn("crlf", F.expr(r"endswith(first_line, '\r')"))
-        return marked.withColumn("names", fields(_without_line_end("first_line"))).withColumns(header_drift("names"))
+        marked = opened.withColumn("crlf", F.col("first_line").endswith("\r") & self._lenient)
+        header = _without_line_end(r"trim(LEADING '\uFEFF' FROM first_line)" if self._lenient else "first_line")
+        split = marked.withColumn("header", F.expr(header)).withColumn("names", fields("header"))
+        return split.withColumns(header_drift("names")).drop("first_line")
 
     def drifted(self) -> DataFrame:
         """The files whose header lacks source columns or has unknown ones."""
@@ -87,26 +105,20 @@ class RawFiles:
 
         A column is null where its field is empty or absent. Surplus fields are ignored, which usually
         costs the record its date, unless `repair_tabs` puts stray tabs back into the body they split.
-        Files with a drifted header are read like any other, and logged.
+        Files with a drifted header are read like any other, and listed in a table whose place is logged.
         """
         return self.landed_records(repair_tabs, straggler_bytes).select("source_file", *SOURCE_COLUMNS)
 
     def landed_records(self, repair_tabs: bool = False, straggler_bytes: int = STRAGGLER_BYTES) -> DataFrame:
         """The same records in the columns of the raw table, which include their file's `landed_at`."""
-        headers, totals = self._stored_headers
-        records = _bind_fields(self._headed_lines(self._record_lines, straggler_bytes), repair_tabs)
-        if totals["headless"]:
-            # Under a blank first line the reader took a record, whose columns have no names, for the header.
-            return union_all([records, headers.where("headless").select("source_file", "landed_at")])
-        return records
+        return _bind_fields(self._headed_lines(straggler_bytes, keep_headers=False), repair_tabs)
 
     def records_and_headers(self, repair_tabs: bool = False) -> DataFrame:
         """The landed records together with the files' own `header_count` header lines, split like records.
 
-        Reading takes half the time this way. It suits curation, which finds a header line invalid.
+        No line passes through Python this way. It suits curation, which finds a header line invalid.
         """
-        lines = self._headed_lines(self._all_lines, STRAGGLER_BYTES)
-        return _bind_fields(lines.where(~is_blank("line")), repair_tabs)
+        return _bind_fields(self._headed_lines(STRAGGLER_BYTES, keep_headers=True), repair_tabs)
 
     @property
     def header_count(self) -> int:
@@ -118,67 +130,97 @@ class RawFiles:
 
         Each split of a file numbers its own lines, and the sizes of the splits before it are added.
         """
-        origin = named(
-            file_uri="_metadata.file_path", split="_metadata.file_block_start", place="monotonically_increasing_id()"
-        )
-        lines = materialize(self._all_lines().select("value", *origin))
-        splits = lines.groupBy("file_uri", "split").agg(*named(size="count(*)", last_place="max(place)"))
-        shift = "sum(size) OVER (PARTITION BY file_uri ORDER BY split) - last_place AS shift"
-        shifts = materialize_summary(splits.selectExpr("file_uri", "split", shift).join(self.headers(), "file_uri"))
-        return attach(lines, Lookup(shifts, "file_uri", "split", for_whole_texts=True), how="inner").selectExpr(
-            "source_file", "place + shift AS line_no", f"{_without_line_end('value')} AS line_text", "landed_at"
-        )
+        scans = [self._text().selectExpr(*SCANNED), *self._overlooked_lines()]
+        lines = materialize(union_all(scans).withColumn("place", F.monotonically_increasing_id()))
+        splits = lines.groupBy(*FILE, "split").agg(*named(size="count(*)", last_place="max(place)"))
+        shift = f"sum(size) OVER (PARTITION BY {', '.join(FILE)} ORDER BY split) - last_place AS shift"
+        headers = self.headers().select(*FILE, "source_file", "landed_at", "header", "crlf")
+        shifts = materialize_summary(splits.selectExpr(*FILE, "split", shift).join(headers, list(FILE)))
+        # Spark's reader drops a byte order mark, which the fetched header still has.
+        text = f"if(place + shift = 1, header, {_without_line_end('value')}) AS line_text"
+        numbered = attach(lines, Lookup(shifts, *FILE, "split", for_whole_texts=True), how="inner")
+        return numbered.selectExpr("source_file", "place + shift AS line_no", text, "landed_at")
+
+    @cached_property
+    def _overlooked(self) -> DataFrame | None:
+        found = overlooked_files(self._root, self._chosen)
+        if not found:
+            return None
+        files = small_table(self.spark, found, LISTING).withColumn("overlooked", F.lit(True))
+        return files.repartition(min(len(found), task_slots(self.spark)))
 
     @cached_property
     def _stored_headers(self) -> tuple[DataFrame, dict[str, int]]:
         """The headers, fetched once, and totals over their files."""
-        totals = Observation()
+        totals, scanned_header = Observation(), r"regexp_replace(header, '^\uFEFF', '')"
         figures = named(
             size="coalesce(sum(file_bytes), 0)",
             largest_gzip="coalesce(max(if(endswith(source_file, '.gz'), file_bytes, 0)), 0)",
-            headless="count_if(headless)",
-            headed=F.count_if(~is_blank(_without_line_end("first_line"))),
+            headed=F.count_if(~is_blank(scanned_header)),
+            drifted="count_if(missing_columns <> '' OR unknown_columns <> '')",
         )
         headers = materialize(self.headers().hint("rebalance").observe(totals, *figures))
-        for file in _drifted(headers).orderBy("source_file").take(DRIFT_LOG_LINES):
-            log.warning("header of %s lacks [%s] and has unknown [%s]", *file)
+        if totals.get["drifted"]:
+            report = new_workspace(self.spark, "header_drift")
+            write_parquet(_drifted(headers), report)
+            log.warning("%d files have a drifted header; they are listed in %s", totals.get["drifted"], report)
         return headers, totals.get
 
-    def _all_lines(self) -> DataFrame:
-        return self._reader().text(self._patterns, lineSep="\n")
+    def _text(self) -> DataFrame:
+        # A recursive lookup also keeps `product_category=...` folders from being taken for partitions.
+        return self.spark.read.text(list(map(literal_path, self._paths)), lineSep="\n", recursiveFileLookup=True)
 
-    def _record_lines(self) -> DataFrame:
-        return self._reader().options(**WHOLE_LINES).schema("value string").csv(self._patterns)
+    def _overlooked_lines(self) -> list[DataFrame]:
+        if self._overlooked is None:
+            return []
+        return [read_lines(self._overlooked).selectExpr("file_uri", "true AS overlooked", "0L AS split", "value")]
 
-    def _headed_lines(self, open_lines: Callable[[], DataFrame], straggler_bytes: int) -> DataFrame:
-        """Each `line` beside its file's header, with the `places` of the source columns in it.
+    def _headed_lines(self, straggler_bytes: int, keep_headers: bool) -> DataFrame:
+        """Each `line` that isn't blank beside its file's header, with the `places` of the source columns in it.
 
         A file that lands after the headers were fetched is left out.
         """
         headers, totals = self._stored_headers
-        scan = open_lines()
+        text, uneven = self._text(), self._overlooked_lines()
         limit = max(straggler_bytes, STRAGGLER_LOAD * totals["size"] // task_slots(self.spark))
-        lines = _dealt_out(scan, limit) if totals["largest_gzip"] > limit else scan.selectExpr(*SCANNED)
+        if totals["largest_gzip"] > limit:
+            # A condition on file metadata prunes whole files, so each is still read only once.
+            straggles = F.expr(f"endswith(_metadata.file_name, '.gz') AND _metadata.file_size > {limit}")
+            uneven.append(text.where(straggles).selectExpr(*SCANNED))
+            text = text.where(~straggles)
+        scans = [text.selectExpr(*SCANNED), *uneven]
+        even, *uneven = scans if keep_headers else map(_without_first_lines, scans)
+
         places = f"transform({name_array(SOURCE_COLUMNS)}, name -> int(array_position(names, name)) - 1) AS places"
-        layouts = Lookup(headers.selectExpr("*", places), "file_uri", for_whole_texts=True)
-        return attach(lines, layouts, how="inner").withColumn("line", F.expr(_without_line_end("value")))
+        layouts = headers.selectExpr(*FILE, "source_file", "landed_at", "crlf", "names", places)
+        lines = union_all([even, *map(_dealt_out, uneven)])
+        headed = attach(lines, Lookup(layouts, *FILE, for_whole_texts=True), how="inner")
+        return headed.withColumn("line", F.expr(_without_line_end("value"))).where(~is_blank("line"))
 
     def _scan_first_lines(self) -> DataFrame:
         """What `with_first_lines` finds, on any file system, at the price of reading each file's first split."""
-        lines = self._all_lines().where("_metadata.file_block_start = 0")
-        numbered = lines.select("value", *named(file_uri="_metadata.file_path", place="monotonically_increasing_id()"))
-        starts = numbered.groupBy("file_uri").agg(
-            *named(first_line="min_by(value, place)", has_text=F.bool_or(~is_blank("value")))
-        )
-        return starts.select("file_uri", "first_line", *named(headless=is_blank("first_line") & F.col("has_text")))
+        lines = self._text().selectExpr(*SCANNED).where("split = 0")
+        numbered = lines.withColumn("place", F.monotonically_increasing_id())
+        return numbered.groupBy("file_uri").agg(*named(first_line="min_by(value, place)"))
+
+
+def _without_first_lines(scan: DataFrame) -> DataFrame:
+    """Drop the line that starts each file. Only its place tells it from a copy, and no expression can see that."""
+
+    def skip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = ""
+        for batch in batches:
+            opening = pc.if_else(pc.equal(batch["split"], 0), batch["file_uri"], "")
+            before = pa.concat_arrays([pa.array([last], opening.type), opening[:-1]])
+            last = opening[-1].as_py()
+            yield batch.filter(pc.or_(pc.equal(opening, before), pc.equal(opening, "")))
+
+    return scan.mapInArrow(skip, scan.schema)
 
 
-def _dealt_out(scan: DataFrame, above_bytes: int) -> DataFrame:
-    """The scanned lines, with those of gzipped files above a size spread over all tasks."""
-    # A condition on file metadata prunes whole files, so each is still read only once.
-    straggles = f"endswith(_metadata.file_name, '.gz') AND _metadata.file_size > {above_bytes}"
-    blocks = scan.where(straggles).selectExpr(*SCANNED, "monotonically_increasing_id() div 1024 AS block")
-    return scan.where(f"NOT ({straggles})").selectExpr(*SCANNED).union(blocks.repartition("block").drop("block"))
+def _dealt_out(scan: DataFrame) -> DataFrame:
+    """The lines of files that can't be split, spread over all tasks."""
+    return scan.withColumn("block", F.expr("monotonically_increasing_id() div 1024")).repartition("block").drop("block")
 
 
 def _bind_fields(lines: DataFrame, repair_tabs: bool) -> DataFrame:

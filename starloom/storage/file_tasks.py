@@ -1,15 +1,17 @@
-"""Listing, peeking into and copying whole files, spread over Spark tasks.
+"""Listing, peeking into, reading and copying whole files, spread over Spark tasks.
 
-Spark's readers can neither stop after a file's first line nor pass a file on undecoded, so these tasks
-open files through Arrow. Check `tasks_can_open` first: Arrow knows fewer file systems than Spark.
+Spark's readers can't stop after a file's first line, pass a file on undecoded or see hidden names, so these
+tasks open files through Arrow. Check `tasks_can_open` first: Arrow knows fewer file systems than Spark.
 Task code is defined inside the functions, so that executors needn't import the library.
 """
 
 from __future__ import annotations
 
 import io
+import re
 import uuid
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,11 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.functions.columns import named
-from starloom.schemas import FLAG, TEXT, schema_of
-from starloom.storage.folders import Folder, literal_path
+from starloom.schemas import TEXT, schema_of
+from starloom.storage.folders import Folder, child_path, literal_path
 
 # Hadoop and Arrow name the same object store differently.
 HADOOP_S3, ARROW_S3 = "s3a://", "s3://"
+# Relative paths that Spark's readers may skip, and the markers, checksums and drafts among them.
+HIDDEN = r"(^|/)[_.]"
+NOT_DATA = r"(^|/)(_SUCCESS|_temporary/.*|\.DS_Store|\.[^/]*\.crc|\.draft-[^/]*|[^/]*\._COPYING_)$"
+LISTING = "source_file string, file_uri string, file_bytes bigint, landed_at timestamp"
+CHARS_PER_BATCH = 1 << 22
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -41,25 +48,56 @@ def tasks_can_open(folder: Folder) -> bool:
     return True
 
 
-def with_first_lines(files: DataFrame) -> DataFrame:
-    """Add the `first_line` of each `file_uri`, reading only its start, and whether it is `headless`.
+def overlooked_files(root: Folder, names: Sequence[str] | None = None) -> list[tuple]:
+    """Rows of `LISTING` for the data files that `list_files` misses, being hidden or empty.
 
-    A headless file has text, but a blank first line.
+    All files below the root are considered, or just the named ones. Where tasks couldn't read a hidden
+    file either, this raises `OSError` rather than let it go unnoticed.
     """
+    if not tasks_can_open(root):
+        unreadable = [name for name in names or root.hidden_files() if re.search(HIDDEN, name) and _is_data(name)]
+        if unreadable:
+            raise OSError(f"Spark can't read these hidden files in {root.path}; rename them: {', '.join(unreadable)}")
+        return []
+    uri = root.uri().rstrip("/")
+    system, base = fs.FileSystem.from_uri(uri.replace(HADOOP_S3, ARROW_S3, 1))
+    wanted = fs.FileSelector(base, recursive=True) if names is None else [child_path(base, name) for name in names]
+    files = ((file.path[len(base) + 1 :], file) for file in system.get_file_info(wanted) if file.is_file)
+    missed = ((name, file) for name, file in files if (re.search(HIDDEN, name) or not file.size) and _is_data(name))
+    return [(name, f"{uri}/{quote(name)}", file.size, file.mtime) for name, file in missed]
+
+
+def _is_data(name: str) -> bool:
+    return not re.search(NOT_DATA, name)
+
+
+def with_first_lines(files: DataFrame) -> DataFrame:
+    """Add the `first_line` of each `file_uri`, just as it is, reading only the file's start."""
 
-    def start_of(uri: str) -> tuple[str, bool]:
+    def start_of(uri: str) -> str:
         system, path = fs.FileSystem.from_uri(uri.replace(HADOOP_S3, ARROW_S3, 1))
         with system.open_input_stream(path, compression="detect") as stream:
-            lines = io.TextIOWrapper(io.BufferedReader(stream), "utf-8-sig", errors="replace", newline="\n")
-            first_line = lines.readline().removesuffix("\n")
-            return first_line, not first_line.strip(" \t\r") and any(line.strip(" \t\r\n") for line in lines)
+            return io.BufferedReader(stream).readline().removesuffix(b"\n").decode(errors="replace")
 
     def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first_lines, headless = zip(*map(start_of, batch["file_uri"].to_pylist()))
-            yield batch.append_column("first_line", pa.array(first_lines)).append_column("headless", pa.array(headless))
+            yield batch.append_column("first_line", pa.array(map(start_of, batch["file_uri"].to_pylist())))
+
+    return files.mapInArrow(peek, StructType([*files.schema, *schema_of(first_line=TEXT)]))
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """The `file_uri` and `value` of every line of the files, in order, as Spark's text reader would give them."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["file_uri"].to_pylist()):
+            system, path = fs.FileSystem.from_uri(uri.replace(HADOOP_S3, ARROW_S3, 1))
+            with system.open_input_stream(path, compression="detect") as stream:
+                text = io.TextIOWrapper(io.BufferedReader(stream), "utf-8-sig", errors="replace", newline="\n")
+                while lines := [line.removesuffix("\n") for line in text.readlines(CHARS_PER_BATCH)]:
+                    yield pa.record_batch({"file_uri": [uri] * len(lines), "value": lines})
 
-    return files.mapInArrow(peek, StructType([*files.schema, *schema_of(first_line=TEXT, headless=FLAG)]))
+    return files.select("file_uri").mapInArrow(read, "file_uri string, value string")
 
 
 def copy_files(files: DataFrame) -> None:

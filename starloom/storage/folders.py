@@ -8,10 +8,15 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+MOVES_AT_ONCE = 16
+
 
 def child_path(parent: str, *names: str) -> str:
     """A path below another, for local paths and URIs alike."""
@@ -29,7 +34,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
         # PySpark has no wrapper for Hadoop's file system API. This is the library's only use of the gateway.
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = spark._jvm
+        self._new_path = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._location = self._new_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -66,9 +72,24 @@ class Folder:
         """The entries that Spark's readers would see, sorted: no markers, checksums or drafts."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._location))
+        names = map(basename, self._paths_of(self._files.listStatus(self._location)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def hidden_files(self) -> list[str]:
+        """The relative paths of the files, at any depth, with a name on their way that starts with `_` or `.`."""
+        root, hidden = self.full_path().rstrip("/"), []
+        pattern = f"{literal_path(root)}/*"
+        while paths := self._paths_of(self._files.globStatus(self._new_path(pattern))):
+            hidden += [path[len(root) + 1 :] for path in paths if re.search("/[_.]", path[len(root) :])]
+            pattern += "/*"
+        return [name for name in hidden if self._files.isFile(self._entry(name))]
+
+    def _paths_of(self, listing) -> list[str]:
+        """A whole listing crosses the gateway as one string, not entry by entry."""
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        joined = getattr(self._java, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return joined.split("\0") if joined else []
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file within this folder's tree. Repeating a finished move does nothing."""
         source, target = self._entry(name), self._entry(new_name)
@@ -78,6 +99,15 @@ class Folder:
         if not self._files.rename(source, target):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
+    def move_all(self, new_names: Mapping[str, str]) -> None:
+        """Make many moves, several at a time."""
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            list(pool.map(self.move, new_names, new_names.values()))
+
+    def remove_own_file(self, name: str) -> None:
+        """Remove a single file. It must be one that the caller itself wrote in this run."""
+        self._files.delete(self._entry(name), False)
+
     def read_note(self, name: str) -> Any:
         stream = self._files.open(self._entry(name))
         try:

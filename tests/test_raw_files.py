@@ -7,9 +7,12 @@ from unittest import mock
 
 import pytest
 
+from starloom.plans import curated_zone
+from starloom.quality.raw_lines import audit_files
 from starloom.schemas import RAW_LINES, SOURCE_COLUMNS
 from starloom.sources import raw_files
 from starloom.sources.raw_files import RawFiles
+from starloom.storage import file_tasks
 from tests.samples import HEADER, raw_line, raw_record, write_delivery
 from tests.support import CLUSTER_LIKE, assert_same_rows, plan_of, rows_of, settings
 
@@ -39,18 +42,66 @@ def zone(tmp_path_factory):
 
     drifted = ["language", *(column for column in SOURCE_COLUMNS if column != "vine")]
     write_delivery(root / DRIFTED, "\t".join(drifted), raw_line(drifted, language="en"))
-    write_delivery(root / "windows.tsv", "﻿" + HEADER, raw_line(), line_end="\r\n")
     write_delivery(root / "only_header.tsv", HEADER)
-    write_delivery(root / "_manifest.txt", "not", "data")
-    return str(root), [*expected, record(DRIFTED, vine=None), record("windows.tsv")]
+    for leftover in ("_SUCCESS", ".usual.crc", ".draft-1", "_temporary/0/part.tsv"):
+        write_delivery(root / leftover, "not", "data")
+    return str(root), [*expected, record(DRIFTED, vine=None)]
 
 
-def test_fields_are_bound_by_each_files_own_header(spark, zone, caplog):
+@pytest.fixture(scope="module")
+def awkward_zone(tmp_path_factory):
+    """Hidden names, lines of control characters, a Windows file and an empty one, and the records in them."""
+    root = tmp_path_factory.mktemp("awkward")
+    hidden = ("_resent/b.tsv", "_c [1] 5%.tsv.gz", ".d.tsv", "_batch=1/e.tsv")
+    for name in (*hidden, "plain.tsv"):
+        write_delivery(root / name, HEADER, raw_line(), "\f", "\r")
+    write_delivery(root / "windows.tsv", "\ufeff" + HEADER, raw_line(), line_end="\r\n")
+    write_delivery(root / "empty.tsv")
+    expected = [record(name, **{**NOTHING, "marketplace": line}) for name in (*hidden, "plain.tsv") for line in "\f\r"]
+    expected += [record(name) for name in (*hidden, "plain.tsv")]
+    return root, [*expected, record("windows.tsv", marketplace=None, review_date=None)]
+
+
+def test_fields_are_bound_by_each_files_own_header(spark, zone):
     root, expected = zone
     assert_same_rows(RawFiles(spark, root).records(), expected)
-    assert [entry.getMessage() for entry in caplog.records if entry.name == raw_files.__name__] == [
-        f"header of {DRIFTED} lacks [vine] and has unknown [language]"
-    ]
+
+
+def test_reader_audit_and_footprint_agree_on_awkward_files(spark, awkward_zone, tmp_path):
+    root, expected = awkward_zone
+    files = RawFiles(spark, str(root))
+    assert_same_rows(files.records(), expected)
+
+    audit = audit_files(files.numbered_lines())
+    assert dict(rows_of(audit.select("source_file", "record_count"))) == Counter(row[0] for row in expected)
+    drift = [("windows.tsv", "marketplace,review_date", "review_date\r,\ufeffmarketplace")]
+    assert_same_rows(files.drifted().where("source_file <> 'empty.tsv'"), drift)
+    assert_same_rows(audit.where("missing_columns <> ''").select(files.drifted().columns), drift)
+
+    counts = curated_zone.raw_to_curated(spark, str(root), str(tmp_path))
+    sizes = [file.stat().st_size for file in root.rglob("*") if file.is_file()]
+    footprint = curated_zone.storage_footprint(spark, str(root), str(tmp_path), counts).first()
+    assert footprint[:4] == ("raw", len(expected), len(sizes), sum(sizes))
+
+
+def test_hidden_files_can_be_read_by_name(spark, awkward_zone):
+    root, expected = awkward_zone
+    names = ["_resent/b.tsv", ".d.tsv"]
+    assert_same_rows(RawFiles(spark, str(root), names).records(), [row for row in expected if row[0] in names])
+
+
+def test_lenient_reading_drops_a_byte_order_mark_and_windows_line_ends(spark, awkward_zone):
+    files = RawFiles(spark, str(awkward_zone[0]), ["windows.tsv"], lenient=True)
+    assert_same_rows(files.records(), [record("windows.tsv")])
+
+
+def test_every_drifted_file_is_reported(spark, tmp_path, caplog):
+    for number in range(25):
+        write_delivery(tmp_path / f"{number}.tsv", f"{HEADER}\textra")
+    RawFiles(spark, str(tmp_path)).records()
+    [(count, report)] = [entry.args for entry in caplog.records if entry.name == raw_files.__name__]
+    assert count == 25
+    assert_same_rows(spark.read.parquet(report), [(f"{number}.tsv", "", "extra") for number in range(25)])
 
 
 def test_plain_files_may_be_split_between_tasks(spark, zone):
@@ -59,10 +110,13 @@ def test_plain_files_may_be_split_between_tasks(spark, zone):
         assert_same_rows(RawFiles(spark, root).records(), expected)
 
 
-def test_headers_are_found_on_storage_that_only_spark_can_read(spark, zone):
+def test_headers_are_found_on_storage_that_only_spark_can_read(spark, zone, awkward_zone):
     root, expected = zone
-    with mock.patch.object(raw_files, "tasks_can_open", return_value=False):
+    with mock.patch.object(file_tasks, "fs") as unknown_to_arrow:
+        unknown_to_arrow.FileSystem.from_uri.side_effect = OSError
         assert_same_rows(RawFiles(spark, root).records(), expected)
+        with pytest.raises(OSError, match="rename them: .*_resent/b.tsv"):
+            RawFiles(spark, str(awkward_zone[0])).records()
 
 
 def test_a_dominant_gzipped_file_is_parsed_by_several_tasks(spark, tmp_path):
@@ -87,7 +141,7 @@ def test_the_quicker_reading_adds_nothing_but_each_files_header(spark, zone):
     files = RawFiles(spark, root)
     found = Counter(rows_of(files.records_and_headers().select("source_file", *SOURCE_COLUMNS)))
     added = found - Counter(expected)
-    assert found >= Counter(expected) and added.total() == len(added) == files.header_count == 5
+    assert found >= Counter(expected) and added.total() == len(added) == files.header_count == 4
     assert {row[1 + SOURCE_COLUMNS.index("star_rating")] for row in added} == {"star_rating"}
 
 
@@ -102,11 +156,11 @@ def test_drifted_headers_are_listed(spark, zone):
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [HEADER, "", *(raw_line(review_id=str(number)) for number in range(200)), HEADER]
-    names = ("plain.tsv", "packed.tsv.gz", "windows.tsv")
+    names = ("plain.tsv", "packed.tsv.gz", "windows.tsv", "_hidden.tsv")
     for name in names:
         write_delivery(tmp_path / name, *lines, line_end="\r\n" if name == "windows.tsv" else "\n")
     with settings(spark, {**CLUSTER_LIKE, "spark.sql.files.maxPartitionBytes": "3000"}):
-        numbered = RawFiles(spark, str(tmp_path)).numbered_lines()
+        numbered = RawFiles(spark, str(tmp_path), lenient=True).numbered_lines()
         assert numbered.columns == RAW_LINES.names
         expected = [(name, *line) for name in names for line in enumerate(lines, start=1)]
         assert_same_rows(numbered.drop("landed_at"), expected)
