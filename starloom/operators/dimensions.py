@@ -38,7 +38,8 @@ def current_products(curated: DataFrame) -> DataFrame:
     """Every product with the parent and title shown on its latest review."""
     described = ("product_id", "product_parent", "product_title")
     recency = ("review_date", "review_id", "etl_processed_at")
-    return latest_row(curated.selectExpr(*described, *recency), "product_id", recency).selectExpr(*described)
+    identified = curated.selectExpr(*described, *recency).where("product_id IS NOT NULL")
+    return latest_row(identified, "product_id", recency).selectExpr(*described)
 
 
 def product_history(curated: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def product_history(curated: DataFrame) -> DataFrame:
 
 def customer_ids(curated: DataFrame) -> DataFrame:
     """Every customer who wrote a review."""
-    return curated.select("customer_id").distinct()
+    return curated.select("customer_id").where("customer_id IS NOT NULL").distinct()
 
 
 @dataclass(frozen=True)
@@ -88,19 +89,23 @@ class Dimension:
     def schema(self) -> StructType:
         return DIMENSIONS[self.name]
 
-    def with_keys(self, members: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """Give members consecutive keys, in order of identity, above all keys of the stored rows."""
-        after = 0 if stored is None else stored.selectExpr(f"coalesce(max({self.key}), 0)").first()[0]
+    def with_keys(self, members: DataFrame, used: DataFrame | None = None) -> DataFrame:
+        """Give members consecutive keys, in order of identity, above all keys that are `used`."""
+        after = 0 if used is None else used.selectExpr(f"coalesce(max({self.key}), 0)").first()[0]
         return with_dense_key(members, self.identity, self.key, after)
 
     def build(self, curated: DataFrame) -> DataFrame:
         """The whole dimension, keyed afresh."""
         return self.with_keys(self.members(curated))
 
-    def additions(self, members: DataFrame, stored: DataFrame) -> DataFrame:
-        """Keyed rows for those members that the stored dimension lacks."""
+    def additions(self, members: DataFrame, stored: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+        """Keyed rows for those members that the stored dimension lacks.
+
+        If `facts` are given, new keys also lie above theirs, so that no orphan fact gains a false owner.
+        """
         same = [members[column].eqNullSafe(stored[column]) for column in self.identity]
-        return self.with_keys(members.join(stored, same, "left_anti"), stored)
+        used = stored if facts is None else stored.select(self.key).union(facts.select(self.key))
+        return self.with_keys(members.join(stored, same, "left_anti"), used)
 
     def unambiguous(self, stored: DataFrame) -> DataFrame:
         """One key per member of a dimension built elsewhere: the least, should it list one twice."""
@@ -110,7 +115,7 @@ class Dimension:
 class DateDimension(Dimension):
     """The dimension whose key follows from the member itself."""
 
-    def with_keys(self, members: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    def with_keys(self, members: DataFrame, used: DataFrame | None = None) -> DataFrame:
         # The few days come out of many tasks; gathering them keeps the table to a file or so.
         return members.select(*named(date_key=date_key("review_date")), "*").hint("rebalance")
 
@@ -124,21 +129,17 @@ NUMBERED_DIMENSIONS = (CATEGORIES, PRODUCTS, CUSTOMERS)
 ALL_DIMENSIONS = (DATES, *NUMBERED_DIMENSIONS)
 
 
-def with_dimension_keys(
-    curated: DataFrame, tables: Mapping[Dimension, DataFrame], for_whole_texts: bool = False
-) -> DataFrame:
+def with_dimension_keys(curated: DataFrame, tables: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add each dimension's key to the reviews, null where it has no such member.
 
     Every table must list a member at most once. Categories are found together with their
     marketplace, so a category sold in several multiplies no rows. Dates need no table.
-    Set `for_whole_texts` if the reviews' text will be used afterwards.
     """
     lookups = [
         Lookup(
             table.select(dimension.key, *dimension.identity),
             *dimension.identity,
             null_matches_null=dimension is CATEGORIES,
-            for_whole_texts=for_whole_texts,
         )
         for dimension, table in tables.items()
     ]
@@ -147,5 +148,6 @@ def with_dimension_keys(
 
 
 def as_facts(keyed: DataFrame) -> DataFrame:
-    """Reviews that carry their dimension keys, in the 11 fact columns."""
-    return keyed.selectExpr(*(f"{FLAG_SOURCES.get(column, column)} AS {column}" for column in FACT.names))
+    """Reviews that carry their dimension keys, in the 11 fact columns. A row without an id is no fact."""
+    columns = (f"{FLAG_SOURCES.get(column, column)} AS {column}" for column in FACT.names)
+    return keyed.where("review_id IS NOT NULL").selectExpr(*columns)

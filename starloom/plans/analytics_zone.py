@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import aggregates
+from starloom.schemas import CURATED
 from starloom.session import run_together
-from starloom.sources.tables import publish, read_curated, read_parquet, write_parquet
+from starloom.sources.ledger import only_appended, open_ledger, rows_between, write_ledger
+from starloom.sources.tables import publish, read_curated, read_parquet, require_finished, write_parquet
 from starloom.storage.folders import Logbook, child_path
 from starloom.storage.workspace import materialize_summary
 
@@ -28,40 +30,40 @@ def curated_to_analytics(spark: SparkSession, curated_path: str, analytics_path:
 def refresh_analytics(
     spark: SparkSession, curated_path: str, analytics_path: str, state_path: str, before: datetime | None = None
 ) -> DataFrame:
-    """Fold the curated rows stamped since the last refresh, and earlier than `before`, into the tables.
+    """Fold the curated rows that no refresh has counted, if stamped earlier than `before`, into the tables.
 
-    The state folder keeps unrounded totals and a bookmark of the latest stamp they include, so older
-    rows are neither needed nor read. Totals alternate between two folders and the bookmark names
-    the valid one; a refresh that stops before moving it changes nothing for the next. The zone must
-    only have been appended to in between.
+    The state folder keeps unrounded totals and a ledger of the files they include, so those files aren't
+    read again. If one of them is gone, as after a merge, the totals are rebuilt instead. The state
+    alternates between two folders and a bookmark names the valid one; a refresh that stops before moving
+    it changes nothing for the next.
 
     Returns the product table with each row's `added_count` from this refresh.
     """
+    require_finished(spark, curated_path)
     bookmarks = Logbook(spark, child_path(state_path, "bookmarks"))
-    last = bookmarks.last() or {"totals": None, "counted_through": None}
-    fresh = read_curated(spark, curated_path)
-    if last["counted_through"] is not None:
-        fresh = fresh.where(f"etl_processed_at > timestamp_micros({last['counted_through']}L)")
-    if before is not None:
-        fresh = fresh.where(F.col("etl_processed_at") < F.lit(before))
-    target = "totals_b" if last["totals"] == "totals_a" else "totals_a"
+    last = bookmarks.last()
+    target = "totals_b" if last == "totals_a" else "totals_a"
+    files = write_ledger(spark, curated_path, child_path(state_path, target, "files"), before)
+    counted = open_ledger(spark, child_path(state_path, last, "files")) if last else None
+    if last and not only_appended(counted, files):
+        log.warning("counted files of %s have changed, so the analytics tables are rebuilt", curated_path)
+        last = counted = None
+    fresh = rows_between(counted, files, CURATED)
 
     def extend(name: str, totals: DataFrame, grain: tuple[str, ...]) -> DataFrame:
-        if last["totals"]:
-            earlier = read_parquet(spark, child_path(state_path, last["totals"], name), totals.schema)
+        if last:
+            earlier = read_parquet(spark, child_path(state_path, last, name), totals.schema)
             totals = aggregates.add_totals(earlier.withColumn("added_count", F.lit(0)), totals, grain)
         return write_parquet(totals, child_path(state_path, target, name))
 
     added = ("*", "review_count AS added_count")
-    segments, products, latest = run_together(
+    segments, products = run_together(
         spark,
         [
             partial(extend, "segments", aggregates.segment_totals(fresh).selectExpr(*added), aggregates.SEGMENT),
             partial(extend, "products", aggregates.product_totals(fresh).selectExpr(*added), aggregates.PRODUCT),
-            fresh.selectExpr("unix_micros(max(etl_processed_at)) AS stamp", "count(*) AS rows").first,
         ],
     )
     publish(spark, aggregates.analytics_tables(segments, products), analytics_path)
-    bookmarks.append({"totals": target, "counted_through": latest.stamp if latest.rows else last["counted_through"]})
-    log.info("folded %d curated rows into %s", latest.rows, analytics_path)
+    bookmarks.append(target)
     return aggregates.product_ratings(products, "added_count")

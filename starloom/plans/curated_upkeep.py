@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +24,11 @@ def merge_delivery(raw: DataFrame, curated_path: str, processed_at: datetime | N
     The delivered version wins even if it is older, since it brings the current votes and text.
     Returns the zone afterwards, with a `merge_action` of 'inserted', 'replaced' or 'kept' for each row.
     """
-    processed_at = processed_at or datetime.now(timezone.utc)
     zone = MutableTable(raw.sparkSession, curated_path, CURATED)
-    delivered, replaced_ids = zone.upsert(curate(raw, processed_at), "review_id")
+    delivered, kept, replaced_ids = zone.upsert(curate(raw, processed_at), "review_id")
 
     replaced = replaced_ids.withColumn("merge_action", F.lit("replaced"))
     written = delivered.join(replaced, "review_id", "left").fillna({"merge_action": "inserted"})
-    kept = zone.read().where(F.col("etl_processed_at") != F.lit(processed_at))
     return written.unionByName(kept.withColumn("merge_action", F.lit("kept")))
 
 

@@ -20,13 +20,21 @@ from starloom.operators.dimensions import (
     product_history,
     with_dimension_keys,
 )
-from starloom.operators.lookup import Lookup, absent_from, attach
+from starloom.operators.lookup import Lookup, attach, matching
 from starloom.operators.ranking import latest_row
 from starloom.operators.reshaping import stack_tables
-from starloom.schemas import FACT
+from starloom.schemas import STAR_TABLES
 from starloom.session import run_together
-from starloom.sources.mutable_table import MutableTable
-from starloom.sources.tables import Star, read_curated, write_counted, write_parquet
+from starloom.sources.mutable_table import MutableTable, file_names
+from starloom.sources.tables import (
+    Star,
+    read_curated,
+    read_parquet,
+    require_whole_star,
+    rewriting_star,
+    write_counted,
+    write_parquet,
+)
 from starloom.storage.folders import child_path
 from starloom.storage.workspace import materialize, materialize_summary
 
@@ -41,17 +49,17 @@ def stage_dimension(curated: DataFrame, staging_path: str, dimension: Dimension)
 def curated_to_star(spark: SparkSession, curated_path: str, staging_path: str) -> dict[str, int]:
     """Replace the five staged tables, and return the `rows_read` and the rows written per table.
 
-    Facts take their keys from the dimensions as written, so the five always agree. Keys are dealt
-    anew on every run; `load_new_facts` is the job that keeps them.
+    Facts take their keys from the dimensions as written, and readers refuse the star until all five are
+    there. Keys are dealt anew on every run; `load_new_facts` is the job that keeps them.
     """
     curated = read_curated(spark, curated_path)
     steps = {"rows_read": curated.count}
     steps.update({each.name: partial(stage_dimension, curated, staging_path, each) for each in ALL_DIMENSIONS})
-    counts = dict(zip(steps, run_together(spark, steps.values())))
-
-    staged = Star.in_folder(spark, staging_path)
-    keyed = with_dimension_keys(curated, {each: staged.table(each.name) for each in NUMBERED_DIMENSIONS})
-    counts["fact_reviews"] = write_counted(as_facts(keyed), child_path(staging_path, "fact_reviews"))
+    with rewriting_star(spark, staging_path):
+        counts = dict(zip(steps, run_together(spark, steps.values())))
+        paths = {each: child_path(staging_path, each.name) for each in NUMBERED_DIMENSIONS}
+        keyed = with_dimension_keys(curated, {each: read_parquet(spark, paths[each], each.schema) for each in paths})
+        counts["fact_reviews"] = write_counted(as_facts(keyed), child_path(staging_path, "fact_reviews"))
     log.info("staged the star in %s: %s", staging_path, counts)
     return counts
 
@@ -64,53 +72,77 @@ def stage_product_history(curated: DataFrame, staging_path: str) -> DataFrame:
     return write_parquet(product_history(curated), child_path(staging_path, "dim_product_history"))
 
 
-def _open(spark: SparkSession, staging_path: str, dimension: Dimension) -> MutableTable:
-    return MutableTable(spark, child_path(staging_path, dimension.name), dimension.schema)
+def _open(spark: SparkSession, staging_path: str, name: str) -> MutableTable:
+    require_whole_star(spark, staging_path)
+    return MutableTable(spark, child_path(staging_path, name), STAR_TABLES[name])
 
 
-def extend_dimension(curated: DataFrame, staging_path: str, dimension: Dimension) -> DataFrame:
+def extend_dimension(
+    curated: DataFrame, staging_path: str, dimension: Dimension, facts: DataFrame | None = None
+) -> DataFrame:
     """Append the members of the reviews that a staged dimension lacks, and return the new rows.
 
-    They are added all at once and keyed in order, so a restart deals the same keys.
+    They are added all at once and keyed in order, so a restart deals the same keys. Keys that the
+    given `facts` hold are passed over.
     """
-    table = _open(curated.sparkSession, staging_path, dimension)
-    return table.append(dimension.additions(dimension.members(curated), table.read()))
+    table = _open(curated.sparkSession, staging_path, dimension.name)
+    return table.append(dimension.additions(dimension.members(curated), table.read(), facts))
 
 
-def merge_products(curated: DataFrame, staging_path: str) -> DataFrame:
+def merge_products(curated: DataFrame, staging_path: str, facts: DataFrame | None = None) -> DataFrame:
     """Add new products to the staged dimension and give known ones their latest parent and title.
 
     Returns the rows that were written, with a `merge_action` of 'inserted' or 'updated'.
     """
-    table = _open(curated.sparkSession, staging_path, PRODUCTS)
+    table = _open(curated.sparkSession, staging_path, PRODUCTS.name)
     stored = table.read()
     current = materialize(PRODUCTS.members(curated))
     known = current.join(stored.toDF("product_key", "product_id", "old_parent", "old_title"), "product_id")
     changes = {
         "updated": known.where("NOT (product_parent <=> old_parent AND product_title <=> old_title)"),
-        "inserted": PRODUCTS.additions(current, stored),
+        "inserted": PRODUCTS.additions(current, stored, facts),
     }
     written = materialize(stack_tables(changes, "merge_action", PRODUCTS.schema.names))
     table.upsert(written, "product_key")
     return written
 
 
-def load_new_facts(curated: DataFrame, staging_path: str) -> DataFrame:
+def unloaded_reviews(curated: DataFrame, facts: DataFrame) -> DataFrame:
+    """The last written row, without its headline and body, of each review that has no fact.
+
+    Only ids are compared. The earliest stamp among the new reviews then lets the scan skip older files.
+    """
+    written = curated.where("review_id IS NOT NULL").groupBy("review_id").agg(*named(last="max(etl_processed_at)"))
+    new = materialize_summary(written.join(facts.select("review_id").distinct(), "review_id", "left_anti"))
+    earliest = new.selectExpr("coalesce(unix_micros(min(last)), 0)").first()[0]
+    recent = curated.where(f"etl_processed_at >= timestamp_micros({earliest}L) OR etl_processed_at IS NULL")
+    rows = matching(recent.drop("review_headline", "review_body"), new, "review_id")
+    return latest_row(rows, "review_id", ["etl_processed_at"])
+
+
+def load_new_facts(curated: DataFrame, staging_path: str, spare_orphans: bool = False) -> DataFrame:
     """Append a fact for each review that the staged star lacks, and return those facts read back.
 
-    The dimensions are extended first, so no stored fact ever points to a row that isn't there yet.
+    The dimensions are extended first, so no stored fact ever points to a row that isn't there yet. New
+    keys follow a dimension's greatest or, with `spare_orphans`, the greatest in the facts too.
     """
     spark = curated.sparkSession
-    facts = MutableTable(spark, child_path(staging_path, "fact_reviews"), FACT)
-    last_written = latest_row(curated.drop("review_headline", "review_body"), "review_id", ["etl_processed_at"])
-    arrivals = materialize(absent_from(facts.read(), last_written, "review_id"))
-    run_together(spark, (partial(extend_dimension, arrivals, staging_path, each) for each in ALL_DIMENSIONS))
+    facts = _open(spark, staging_path, "fact_reviews")
+    arrivals = materialize(unloaded_reviews(curated, facts.read()))
+    extend = partial(extend_dimension, arrivals, staging_path, facts=facts.read() if spare_orphans else None)
+    run_together(spark, (partial(extend, each) for each in ALL_DIMENSIONS))
 
     staged = Star.in_folder(spark, staging_path)
     tables = {each: each.unambiguous(staged.table(each.name)) for each in ALL_DIMENSIONS}
     return facts.append(as_facts(with_dimension_keys(arrivals, tables)))
 
 
+def catch_up_star(curated: DataFrame, staging_path: str) -> None:
+    """Give the staged star all reviews and the current products of the curated zone. No key changes."""
+    load_new_facts(curated, staging_path, spare_orphans=True)
+    merge_products(curated, staging_path, Star.in_folder(curated.sparkSession, staging_path).facts)
+
+
 def restate_facts(curated: DataFrame, staging_path: str) -> DataFrame:
     """Give outdated facts the rating, votes and flags of their review's last written curated row.
 
@@ -118,14 +150,16 @@ def restate_facts(curated: DataFrame, staging_path: str) -> DataFrame:
     only the files of outdated reviews are rewritten. Returns those reviews with their new values and
     the number of `restated_rows`.
     """
-    facts = MutableTable(curated.sparkSession, child_path(staging_path, "fact_reviews"), FACT)
+    facts = _open(curated.sparkSession, staging_path, "fact_reviews")
     values = f"struct({', '.join(f'{FLAG_SOURCES.get(name, name)} AS {name}' for name in MEASURES)}) AS latest"
     written = curated.selectExpr("review_id", "etl_processed_at", values)
     current = Lookup(latest_row(written, "review_id", ["etl_processed_at"]), "review_id")
-    outdated = attach(facts.read(), current, how="inner").where(f"NOT latest <=> struct({', '.join(MEASURES)})")
-    changes = materialize_summary(outdated.groupBy("review_id", "latest").agg(*named(restated_rows="count(*)")))
+    compared = attach(facts.read().select("*", "_metadata.file_name"), current, how="inner")
+    outdated = compared.where(f"NOT latest <=> struct({', '.join(MEASURES)})")
+    places = materialize_summary(outdated.groupBy("review_id", "latest", "file_name").count())
+    changes = places.groupBy("review_id", "latest").agg(*named(restated_rows="sum(count)"))
 
-    touched = facts.files_holding(changes, "review_id")
+    touched = file_names(places)
     if touched:
         restated = {name: F.expr(f"if(latest IS NULL, {name}, latest.{name})") for name in MEASURES}
         facts.swap(touched, attach(facts.read_files(touched), Lookup(changes, "review_id")).withColumns(restated))

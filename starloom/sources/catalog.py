@@ -5,11 +5,14 @@ The catalog would take a relative path for one below its own folder, so it is al
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from posixpath import basename
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.storage.folders import Folder
+from starloom.storage.folders import Folder, ScratchFolder, child_path
 
 
 def sql_text(value: str) -> str:
@@ -24,9 +27,36 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     """
     place = f" LOCATION {sql_text(Folder(spark, location).full_path())}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{place}")
+    return schema_folder(spark, schema)
+
+
+def schema_folder(spark: SparkSession, schema: str) -> str:
     return unquote(dict(spark.sql(f"DESCRIBE SCHEMA {schema}").collect())["Location"])
 
 
 def replace_table(spark: SparkSession, writer: DataFrameWriter, table: str, path: str) -> None:
     """Replace a catalog table by what the writer holds, stored as Parquet at the path."""
     writer.saveAsTable(table, format="parquet", mode="overwrite", path=Folder(spark, path).full_path())
+
+
+def insert_into_buckets(
+    rows: DataFrame, schema: str, name: str, key: str, buckets: int, order: Sequence[Column], replace: bool
+) -> None:
+    """Insert rows into a bucketed table that lies under its name in the schema's folder, each file in the order.
+
+    Spark's own writer of buckets can only sort with nulls first. So the rows are written to a folder per
+    bucket, and the files are then moved in under the names by which Spark knows their bucket.
+    """
+    spark, table = rows.sparkSession, f"{schema}.{name}"
+    home = Folder(spark, schema_folder(spark, schema))
+    draft = ScratchFolder(spark, home.path)
+    placed = rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets))).sortWithinPartitions("bucket", *order)
+    placed.write.partitionBy("bucket").parquet(draft.path, mode="append")
+    rows.limit(0).write.insertInto(table, overwrite=replace)
+    for part in draft.names():
+        suffix = f"_{int(part.removeprefix('bucket=')):05d}."
+        files = Folder(spark, child_path(draft.path, part)).names()
+        source = child_path(basename(draft.path), part)
+        home.move_all({f"{source}/{file}": f"{name}/{file.replace('.', suffix, 1)}" for file in files})
+    draft.remove()
+    spark.catalog.refreshTable(table)

@@ -5,33 +5,33 @@ of its rows behind. So a change is written to a hidden folder first, then noted
 then are its files moved in and the files it supersedes moved out. Whoever opens the table next
 finishes a pending change. Only files that hold affected rows are rewritten.
 
-Nothing is deleted. Superseded files stay under `_changes/<change>/retired`, where readers don't see
-them, so any change can be inspected or undone. A table has one writer at a time.
+A writer removes the superseded files that it wrote itself, so a stream piles none up however long it runs.
+Those that it found in the table stay under `_changes/<change>/retired`, where readers don't see them. A
+table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from posixpath import basename
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.lookup import matching, not_matching
-from starloom.sources.tables import CHANGES, PENDING, read_parquet, write_parquet
+from starloom.sources.tables import CHANGES, PENDING, read_parquet
 from starloom.storage.folders import Folder, child_path, literal_path
-from starloom.storage.workspace import unique_name
-
-MOVES_AT_ONCE = 16
+from starloom.storage.workspace import materialize_summary, unique_name
 
 
 class Upserted(NamedTuple):
-    """The rows that an upsert put in, read back, and the distinct keys whose stored rows they replaced."""
+    """The table after an upsert, as the `rows` put in and those `kept`, and the distinct keys that were replaced."""
 
     rows: DataFrame
+    kept: DataFrame
     replaced_keys: DataFrame
 
 
@@ -40,13 +40,16 @@ class MutableTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, str(path), schema
-        self._folder = Folder(spark, path)
+        self._folder, self._own_files = Folder(spark, path), set()
         if self._folder.has(PENDING):
             self._finish(**self._folder.read_note(PENDING))
 
+    def exists(self) -> bool:
+        return self._folder.exists()
+
     def read(self) -> DataFrame:
         """The rows stored now; none if the folder doesn't exist yet."""
-        if not self._folder.exists():
+        if not self.exists():
             return self.read_files([])
         return read_parquet(self.spark, self.path, self.schema)
 
@@ -61,11 +64,15 @@ class MutableTable:
 
     def files_where(self, condition: Column) -> list[str]:
         """The files that hold a row meeting the condition."""
-        return _file_names(self.read().where(condition).select("_metadata.file_name"))
+        return file_names(self.read().where(condition).select("_metadata.file_name"))
 
     def files_holding(self, keys: DataFrame, key: str) -> list[str]:
         """The files that hold any of the distinct keys. Only the key column is scanned."""
-        return _file_names(self._places(keys, key))
+        return file_names(self.places(keys, key))
+
+    def places(self, keys: DataFrame, key: str) -> DataFrame:
+        """Each of the distinct keys that the table holds, with every `file_name` that holds it."""
+        return matching(self.read().select(key, "_metadata.file_name"), keys, key).distinct()
 
     def append(self, rows: DataFrame, change: str | None = None) -> DataFrame:
         """Add all of the rows or, after a stop, none. See `swap`."""
@@ -74,19 +81,19 @@ class MutableTable:
     def upsert(self, rows: DataFrame, key: str) -> Upserted:
         """Let each row, whose key must be distinct, replace all stored rows with its key.
 
-        The rows are computed and written once. Stored rows are then sifted by just the keys that both
-        sides share, which are usually few enough to spare them a shuffle.
+        The rows are computed and written once, and the stored keys scanned once.
         """
         change = unique_name("change")
         added = self._stage(rows, f"{CHANGES}/{change}/added")
-        shared = self._places(self.read_files(added), key).distinct().hint("rebalance")
-        places = write_parquet(shared, child_path(self.path, CHANGES, change, "replaced"))
-        touched, replaced = _file_names(places), places.select(key).distinct()
-        kept = []
-        if touched:
-            kept = self._stage(not_matching(self.read_files(touched), replaced, key), f"{CHANGES}/{change}/kept")
-        self._apply(change, added + kept, touched)
-        return Upserted(self._moved_in(added), replaced)
+        places = materialize_summary(self.places(self.read_files(added), key))
+        self._apply_replacing(change, added, places, key)
+        kept = self.read().where(~F.col("_metadata.file_name").isin(list(map(basename, added))))
+        return Upserted(self._moved_in(added), kept, places.select(key).distinct())
+
+    def replace_at(self, places: DataFrame, rows: DataFrame, key: str) -> None:
+        """Put the rows in place of the stored ones at known `places`, without scanning the table."""
+        change = unique_name("change")
+        self._apply_replacing(change, self._stage(rows, f"{CHANGES}/{change}/added"), places, key)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Put the rows in place of the stored rows that meet the condition."""
@@ -94,8 +101,8 @@ class MutableTable:
         kept = self.read_files(touched).where(~condition.eqNullSafe(True))
         self.swap(touched, kept.unionByName(rows.select(self.schema.names)))
 
-    def swap(self, retired: Sequence[str], rows: DataFrame, change: str | None = None) -> DataFrame:
-        """Put the rows in place of the named files, and return them read back.
+    def swap(self, retired: Sequence[str], rows: DataFrame | None, change: str | None = None) -> DataFrame:
+        """Put the rows, if any, in place of the named files, and return them read back.
 
         A change that is given a name happens only once, however often it is asked for.
         """
@@ -103,13 +110,10 @@ class MutableTable:
         record = f"{CHANGES}/{change}/applied.json"
         if self._folder.has(record):
             return self._moved_in(self._folder.read_note(record)["added"])
-        added = self._stage(rows, f"{CHANGES}/{change}/added")
+        added = [] if rows is None else self._stage(rows, f"{CHANGES}/{change}/added")
         self._apply(change, added, list(retired))
         return self._moved_in(added)
 
-    def _places(self, keys: DataFrame, key: str) -> DataFrame:
-        return matching(self.read().select(key, "_metadata.file_name"), keys, key)
-
     def _stage(self, rows: DataFrame, place: str) -> list[str]:
         """Write rows to a hidden place within the table's folder, and return the files' relative paths."""
         path = child_path(self.path, place)
@@ -119,17 +123,28 @@ class MutableTable:
     def _moved_in(self, staged: Sequence[str]) -> DataFrame:
         return self.read_files([basename(file) for file in staged])
 
+    def _apply_replacing(self, change: str, added: list[str], places: DataFrame, key: str) -> None:
+        """Stored rows are sifted by just the replaced keys, which are usually few enough to spare them a shuffle."""
+        touched = file_names(places)
+        if touched:
+            kept = not_matching(self.read_files(touched), places.select(key).distinct(), key)
+            added = added + self._stage(kept, f"{CHANGES}/{change}/kept")
+        self._apply(change, added, touched)
+
     def _apply(self, change: str, added: list[str], retired: list[str]) -> None:
         self._folder.write_note(PENDING, {"change": change, "added": added, "retired": retired})
         self._finish(change, added, retired)
+        for name in self._own_files.intersection(retired):
+            self._folder.remove_own_file(f"{CHANGES}/{change}/retired/{name}")
+        self._own_files = self._own_files.difference(retired).union(map(basename, added))
 
     def _finish(self, change: str, added: list[str], retired: list[str]) -> None:
         home = f"{CHANGES}/{change}"
-        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
-            list(pool.map(self._folder.move, added, map(basename, added)))
-            list(pool.map(self._folder.move, retired, [f"{home}/retired/{name}" for name in retired]))
+        self._folder.move_all({file: basename(file) for file in added})
+        self._folder.move_all({name: f"{home}/retired/{name}" for name in retired})
         self._folder.move(PENDING, f"{home}/applied.json")
 
 
-def _file_names(rows: DataFrame) -> list[str]:
+def file_names(rows: DataFrame) -> list[str]:
+    """The distinct names in the column `file_name`."""
     return sorted(unquote(row.file_name) for row in rows.select("file_name").distinct().collect())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cache, partial
 
 import pyarrow as pa
@@ -14,15 +15,17 @@ from pyspark.sql.types import StructType
 from starloom.functions.columns import named
 from starloom.functions.dates import utc_day
 from starloom.operators.reshaping import union_all
-from starloom.schemas import CURATED, TABLES
+from starloom.schemas import CURATED, STAR_TABLES, TABLES
 from starloom.session import run_together
+from starloom.sources.catalog import schema_folder
 from starloom.storage.file_tasks import copy_files, list_files, tasks_can_open
-from starloom.storage.folders import Folder, child_path, literal_path
+from starloom.storage.folders import Folder, Logbook, child_path, literal_path
 from starloom.storage.workspace import new_workspace
 
 # Where a table that is changed in place keeps its changes, and the note of one that is under way.
 CHANGES = "_changes"
 PENDING = f"{CHANGES}/pending.json"
+STAR_STATE = "_star_state"
 
 
 class UnfinishedTableError(RuntimeError):
@@ -35,16 +38,44 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(literal_path(path))
 
 
-def read_finished(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table that another job writes. Raises `UnfinishedTableError` rather than pass on part of it."""
+def require_finished(spark: SparkSession, path: str) -> None:
+    """Raise `UnfinishedTableError` if a table that another job writes is only partly there."""
     folder = Folder(spark, path)
     if not folder.is_file():
         uncommitted = not folder.has("_SUCCESS") and (folder.has("_temporary") or folder.is_empty())
         if uncommitted or folder.has(PENDING):
             raise UnfinishedTableError(f"{path} is half written; let the job that writes it end, or run it again")
+
+
+def read_finished(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that another job writes. Raises `UnfinishedTableError` rather than pass on part of it."""
+    require_finished(spark, path)
     return read_parquet(spark, path, schema)
 
 
+def star_state(spark: SparkSession, folder: str) -> dict:
+    """What the last job that rewrote the star in a folder noted: whether it is `whole`, and any details."""
+    return Logbook(spark, child_path(folder, STAR_STATE)).last() or {"whole": True}
+
+
+def require_whole_star(spark: SparkSession, folder: str) -> None:
+    """Raise `UnfinishedTableError` if the folder may hold tables of two different stars."""
+    if not star_state(spark, folder)["whole"]:
+        raise UnfinishedTableError(f"the star in {folder} is half rewritten; let that job end, or run it again")
+
+
+@contextmanager
+def rewriting_star(spark: SparkSession, folder: str, **details) -> Iterator[None]:
+    """Have readers refuse the star in a folder until the block has ended well.
+
+    Each table may look finished while facts of the old star lie beside dimensions with new keys.
+    """
+    states = Logbook(spark, child_path(folder, STAR_STATE))
+    states.append({"whole": False, **details})
+    yield
+    states.append({"whole": True, **details})
+
+
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """The curated zone."""
     return read_finished(spark, path, CURATED)
@@ -84,22 +115,30 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the declared tables out of a folder of tables."""
+    if name in STAR_TABLES:
+        require_whole_star(spark, folder)
     return read_finished(spark, table_path(spark, folder, name), TABLES[name])
 
 
 def working_copy(spark: SparkSession, folder: str, *names: str) -> str:
-    """A new folder of tables that holds copies of the named flat tables, undecoded where the storage allows."""
+    """A new folder of tables that holds copies of the named flat tables."""
     workspace = new_workspace(spark, "working_copy")
-    if not all(tasks_can_open(Folder(spark, path)) for path in (folder, workspace)):
-        publish(spark, {name: read_table(spark, folder, name) for name in names}, workspace)
-        return workspace
+    copy_tables(spark, folder, workspace, dict(zip(names, names)))
+    return workspace
+
+
+def copy_tables(spark: SparkSession, folder: str, root: str, places: Mapping[str, str]) -> None:
+    """Copy flat tables to new places below a root, undecoded where the storage allows."""
+    tables = {place: read_table(spark, folder, name) for name, place in places.items()}
+    if not all(tasks_can_open(Folder(spark, path)) for path in (folder, root)):
+        publish(spark, tables, root)
+        return
 
     def files_of(name: str) -> DataFrame:
-        target = Folder(spark, child_path(workspace, name)).uri()
+        target = Folder(spark, child_path(root, places[name])).uri()
         return list_files(spark, [table_path(spark, folder, name)]).withColumn("folder_uri", F.lit(target))
 
-    copy_files(union_all(map(files_of, names)))
-    return workspace
+    copy_files(union_all(map(files_of, places)))
 
 
 class Star:
@@ -116,6 +155,7 @@ class Star:
     @classmethod
     def in_catalog(cls, spark: SparkSession, schema: str) -> Star:
         """The star of a loaded warehouse schema."""
+        require_whole_star(spark, schema_folder(spark, schema))
         return cls(lambda name: spark.table(f"{schema}.{name}"))
 
     @property

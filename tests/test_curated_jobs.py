@@ -151,17 +151,43 @@ def test_analytics_tables_have_their_own_columns_and_are_replaced(spark, tmp_pat
     assert {table.selectExpr("sum(review_count)").first()[0] for table in tables.values()} == {4}
 
 
-def test_refreshes_equal_a_rebuild_without_needing_old_rows(spark, tmp_path, odd_tables):
-    rows = sorted(odd_rows()["curated_reviews"], key=lambda row: row["etl_processed_at"])
-    cut = rows[len(rows) // 2]["etl_processed_at"]
-    new_rows = write_part(tmp_path / "new", "a", "curated_reviews", [r for r in rows if r["etl_processed_at"] >= cut])
-    all_rows, outputs = f"{odd_tables}/curated_reviews.parquet", (f"{tmp_path}/refreshed", f"{tmp_path}/state")
+def assert_equals_a_rebuild(spark, zone: str, folder: Path) -> None:
+    for name, rebuilt in analytics_zone.curated_to_analytics(spark, zone, f"{folder}/rebuilt").items():
+        assert_same_rows(spark.read.parquet(f"{folder}/refreshed/{name}"), rebuilt)
 
-    analytics_zone.refresh_analytics(spark, all_rows, *outputs, before=cut)
-    with stopping_at(Logbook, "append"):
-        analytics_zone.refresh_analytics(spark, new_rows, *outputs)
-    analytics_zone.refresh_analytics(spark, new_rows, *outputs)
-    assert analytics_zone.refresh_analytics(spark, all_rows, *outputs).where("added_count > 0").isEmpty()
 
-    for name, rebuilt in analytics_zone.curated_to_analytics(spark, all_rows, f"{tmp_path}/rebuilt").items():
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/refreshed/{name}"), rebuilt)
+def test_stopped_and_repeated_refreshes_equal_a_rebuild(spark, tmp_path, odd_tables):
+    stamps = sorted(row["etl_processed_at"] for row in odd_rows()["curated_reviews"])
+    zone, outputs = f"{odd_tables}/curated_reviews.parquet", (f"{tmp_path}/refreshed", f"{tmp_path}/state")
+    analytics_zone.refresh_analytics(spark, zone, *outputs, before=stamps[len(stamps) // 2])
+    with stopping_at(Logbook, "append"):
+        analytics_zone.refresh_analytics(spark, zone, *outputs)
+    analytics_zone.refresh_analytics(spark, zone, *outputs)
+    assert analytics_zone.refresh_analytics(spark, zone, *outputs).where("added_count > 0").isEmpty()
+    assert_equals_a_rebuild(spark, zone, tmp_path)
+
+
+def test_a_refresh_reads_only_new_files_however_their_rows_are_stamped(spark, tmp_path, zone):
+    outputs, counted = (f"{tmp_path}/refreshed", f"{tmp_path}/state"), Path(zone, "first.parquet")
+    analytics_zone.refresh_analytics(spark, zone, *outputs)
+    write_part(Path(zone), "third", "curated_reviews", [curated_row(review_id="same stamp")])
+    # Deliberately corrupted for a while: reading this file again would fail.
+    content = counted.read_bytes()
+    counted.write_bytes(bytes(len(content)))
+    analytics_zone.refresh_analytics(spark, zone, *outputs)
+    counted.write_bytes(content)
+    assert_equals_a_rebuild(spark, zone, tmp_path)
+
+
+def test_a_refresh_after_a_merge_counts_no_review_twice(spark, tmp_path, zone):
+    outputs = f"{tmp_path}/refreshed", f"{tmp_path}/state"
+    analytics_zone.refresh_analytics(spark, zone, *outputs)
+    curated_upkeep.merge_delivery(frame(spark, "raw_reviews", [raw_record(review_id="twice")]), zone)
+    analytics_zone.refresh_analytics(spark, zone, *outputs)
+    assert_equals_a_rebuild(spark, zone, tmp_path)
+
+
+def test_a_merge_returns_kept_rows_that_carry_its_own_stamp(spark, zone):
+    merged = curated_upkeep.merge_delivery(frame(spark, "raw_reviews", [raw_record(review_id="twice")]), zone, NOON)
+    expected = [("twice", "replaced"), ("garden", "kept"), ("loose", "kept")]
+    assert_same_rows(merged.select("review_id", "merge_action"), expected)
