@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from itertools import cycle
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.curation import best_versions, curate
 from starloom.operators.dimensions import NUMBERED_DIMENSIONS, as_facts, with_dimension_keys
-from starloom.operators.lookup import matching, measured
+from starloom.operators.lookup import Lookup, attach, matching, measured, not_matching
 from starloom.schemas import BIGINT, CURATED, FACT, FLAG, FREE_TEXT_COLUMNS, TEXT, TIMESTAMP, schema_of
 from starloom.session import run_together
-from starloom.sources.mutable_table import MutableTable
+from starloom.sources.mutable_table import MutableTable, file_names
 from starloom.sources.tables import Star
 from starloom.storage.folders import child_path
 from starloom.storage.workspace import materialized
@@ -30,48 +31,92 @@ KEY_LOG = schema_of(
     pending=FLAG,
 )
 IS_PENDING = "customer_key IS NULL OR product_key IS NULL OR (category_key IS NULL AND product_category IS NOT NULL)"
+MEMBER_COLUMNS = tuple(column for dimension in NUMBERED_DIMENSIONS for column in dimension.identity)
+CATCH_UP_BATCHES = 8
 
 
-def merge_best_versions(raw: DataFrame, curated_path: str) -> None:
-    """Merge raw records into the curated zone; each replaces a stored review only if it is the better.
+class BestVersions:
+    """Merges raw records into the curated zone, where each replaces a stored review only if it is the better.
 
-    A stored row wins against its own copy, so merging the same records again rewrites nothing.
+    Replacing even one row rewrites its whole file. So new reviews enter at once, while resent ones may wait in
+    a small side table, to be folded in together. Either step scans the stored ids once, and a stored row wins
+    against its own copy, so merging the same records again changes nothing.
     """
-    zone = MutableTable(raw.sparkSession, curated_path, CURATED)
-    now = datetime.now(timezone.utc)
-    if not zone.files():
-        zone.append(curate(raw, now))
-        return
-    with materialized(curate(raw, now)) as arrivals:
-        rivals = matching(zone.read_files(zone.files_holding(arrivals, "review_id")), arrivals, "review_id")
-        winners = best_versions(rivals.unionByName(arrivals))
-        zone.upsert(winners.where(F.col("etl_processed_at") == F.lit(now)), "review_id")
-
-
-def keep_curated(raw: DataFrame, curated_path: str, run: StreamRun) -> StreamingQuery:
+
+    def __init__(self, spark: SparkSession, curated_path: str, waiting_path: str):
+        self._zone, self._waiting = (MutableTable(spark, path, CURATED) for path in (curated_path, waiting_path))
+
+    def merge(self, raw: DataFrame, fold: bool = True) -> None:
+        if not self._zone.exists():
+            self._zone.append(curate(raw))
+        elif fold:
+            self._waiting.append(curate(raw))
+            self.fold()
+        else:
+            with materialized(curate(raw)) as arrivals, self._places_of(arrivals) as places:
+                known = places.select("review_id").distinct()
+                self._waiting.append(matching(arrivals, known, "review_id"))
+                self._zone.append(not_matching(arrivals, known, "review_id"))
+
+    def fold(self) -> None:
+        """Let all waiting reviews compete with the stored ones, and rewrite the files in which any win."""
+        files = self._waiting.files()
+        candidates = self._waiting.read_files(files)
+        if not candidates.isEmpty():
+            with self._places_of(candidates) as places:
+                stored = self._zone.read_files(file_names(places))
+                rivals = matching(stored, places.select("review_id").distinct(), "review_id")
+                stamps = candidates.select("review_id", "etl_processed_at")
+                best = best_versions(rivals.unionByName(candidates)).join(stamps, stamps.columns, "left_semi")
+                with materialized(best) as winners, materialized(places.join(winners, "review_id", "semi")) as beaten:
+                    self._zone.replace_at(beaten, winners, "review_id")
+            self._waiting.swap(files, None)
+
+    @contextmanager
+    def _places_of(self, reviews: DataFrame) -> Iterator[DataFrame]:
+        with (
+            materialized(reviews.select("review_id").distinct()) as ids,
+            materialized(self._zone.places(ids, "review_id")) as places,
+        ):
+            yield places
+
+
+def keep_curated(raw: DataFrame, curated_path: str, run: StreamRun, fold_every: int | None = None) -> StreamingQuery:
     """Keep the best valid version of every review of a raw stream in the curated zone.
 
-    The zone itself is the state, so review texts never enter a state store.
+    The zone itself is the state, so review texts never enter a state store. Resent reviews are folded in
+    every `fold_every` batches. By default that is each batch of a stream that runs at an interval, and every
+    eighth of one that catches up; the latter is awaited here, and ends with a last fold.
     """
-    return run.for_new_rows(raw, lambda batch, _: merge_best_versions(batch, curated_path))
+    versions = BestVersions(raw.sparkSession, curated_path, child_path(run.checkpoint_path, "waiting"))
+    folds = cycle([False] * ((fold_every or (1 if run.interval else CATCH_UP_BATCHES)) - 1) + [True])
+    query = run.for_new_rows(raw, lambda batch, _: versions.merge(batch, next(folds)))
+    if not run.interval:
+        query.awaitTermination()
+        versions.fold()
+    return query
 
 
 def key_facts(curated: DataFrame, star: Star, output_path: str, run: StreamRun) -> StreamingQuery:
     """Look up the dimension keys of a stream of curated reviews, appending to three output folders.
 
     `facts` gets the reviews whose members all exist, `pending` the others, whole, to be loaded once
-    the dimensions have caught up, and `key_log` the outcome for every review.
+    the dimensions have caught up, and `key_log` the outcome for every review. Keys are looked up
+    without the reviews' text, which is fetched afterwards for the pending ones alone.
     """
     tables = {each: measured(each.unambiguous(star.table(each.name))) for each in NUMBERED_DIMENSIONS}
 
     def route(batch: DataFrame, batch_name: str) -> None:
         spark = batch.sparkSession
-        judged = with_dimension_keys(batch, tables, for_whole_texts=True).selectExpr("*", f"{IS_PENDING} AS pending")
-        held_texts = {name: F.when(F.col("pending"), F.col(name)) for name in FREE_TEXT_COLUMNS}
-        with materialized(judged.withColumns(held_texts)) as keyed:
+        judged = with_dimension_keys(batch.drop(*FREE_TEXT_COLUMNS), tables).selectExpr("*", f"{IS_PENDING} AS pending")
+        with (
+            materialized(judged) as keyed,
+            materialized(keyed.where("pending").select(*MEMBER_COLUMNS).distinct()) as lacking,
+        ):
+            held_back = attach(batch, Lookup(lacking, *MEMBER_COLUMNS, null_matches_null=True), how="left_semi")
             outputs = [
                 ("facts", FACT, as_facts(keyed.where("NOT pending"))),
-                ("pending", CURATED, keyed.where("pending")),
+                ("pending", CURATED, held_back),
                 ("key_log", KEY_LOG, keyed),
             ]
             appends = (

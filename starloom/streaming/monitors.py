@@ -13,16 +13,26 @@ from starloom.functions.dates import micros, period_number, utc_day
 from starloom.functions.measures import mean_rating, rating_totals
 from starloom.functions.parsing import folder_category
 from starloom.operators.curation import IS_VALID, typed
-from starloom.session import cached
-from starloom.sources.tables import write_parquet
+from starloom.operators.lookup import Lookup, attach
+from starloom.schemas import BIGINT, TEXT, TIMESTAMP, schema_of
+from starloom.sources.mutable_table import MutableTable
+from starloom.storage.folders import child_path
+from starloom.storage.workspace import materialized
 from starloom.streaming.runner import StreamRun
 
+ARRIVALS = schema_of(
+    folder_category=TEXT, source_file=TEXT, period=BIGINT, earliest=TIMESTAMP, latest=TIMESTAMP, rows=BIGINT
+)
+SPELLS = schema_of(
+    folder_category=TEXT, first_landed_at=TIMESTAMP, last_landed_at=TIMESTAMP, row_count=BIGINT, file_count=BIGINT
+)
+
 
 def keep_rating_trends(curated: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
     """Keep the mean rating and volume per category and year of a stream of curated reviews."""
     totals = curated.groupBy("product_category", *named(year="year(review_date)")).agg(*rating_totals())
     trends = totals.select("product_category", "year", *named(avg_star_rating=mean_rating()), "review_count")
-    return run.for_summary(trends, lambda table: write_parquet(table, table_path))
+    return run.for_summary(trends, table_path)
 
 
 def monitor_quality(raw: DataFrame, table_path: str, run: StreamRun, late_after_days: int = 30) -> StreamingQuery:
@@ -36,7 +46,7 @@ def monitor_quality(raw: DataFrame, table_path: str, run: StreamRun, late_after_
     )
     days = typed(raw).withColumn("landing_day", utc_day("landed_at")).groupBy("landing_day").agg(*figures)
     report = days.selectExpr("*", "rejected_count / row_count AS rejected_share")
-    return run.for_summary(report, lambda table: write_parquet(table, table_path))
+    return run.for_summary(report, table_path)
 
 
 def track_delivery_spells(
@@ -44,18 +54,33 @@ def track_delivery_spells(
 ) -> StreamingQuery:
     """Keep each category folder's spells: runs of deliveries with no pause longer than `silence`.
 
-    The state has a row per file and period of that length, since no spell can end inside a period.
-    Spells are put together from it after each batch, so a late file can still join two of them.
+    Each batch appends a row per file and period of that length, since no spell can end inside a period, to
+    a Parquet table beside the checkpoint. Spells are then redone only in the batch's categories, from the
+    first spell that its rows can reach, so a late file still joins two spells and a timely one costs little.
     """
-    arrivals = raw.groupBy("source_file", *named(period=period_number("landed_at", silence))).agg(
-        *named(earliest="min(landed_at)", latest="max(landed_at)", rows="count(*)")
-    )
+    arrivals = MutableTable(raw.sparkSession, child_path(run.checkpoint_path, "arrivals"), ARRIVALS)
+    spells = MutableTable(raw.sparkSession, table_path, SPELLS)
+
+    def with_start(rows: DataFrame, starts: DataFrame) -> DataFrame:
+        return attach(rows, Lookup(starts, "folder_category", null_matches_null=True))
+
+    def update(batch: DataFrame, batch_name: str) -> None:
+        files = batch.groupBy("source_file", *named(period=period_number("landed_at", silence))).agg(
+            *named(earliest="min(landed_at)", latest="max(landed_at)", rows="count(*)")
+        )
+        added = arrivals.append(files.withColumn("folder_category", folder_category("source_file")), batch_name)
+        news = added.groupBy("folder_category").agg(*named(since="min(earliest)"))
+        within_reach = f"unix_micros(last_landed_at) + {micros(silence)}L >= unix_micros(since)"
+        reopened = with_start(spells.read(), news).where(within_reach).select("folder_category", "first_landed_at")
 
-    def store(state: DataFrame) -> None:
-        with cached(state.withColumn("folder_category", folder_category("source_file"))) as filed:
-            write_parquet(_spells(filed, silence), table_path)
+        with materialized(news.union(reopened).groupBy("folder_category").agg(*named(since="min(since)"))) as starts:
+            earliest = starts.selectExpr("coalesce(unix_micros(min(since)), 0)").first()[0]
+            recent = arrivals.read().where(f"latest >= timestamp_micros({earliest}L)")
+            redone = _spells(with_start(recent, starts).where("latest >= since"), silence)
+            closed = with_start(spells.read(), starts).where("since IS NULL OR last_landed_at < since")
+            spells.swap(spells.files(), redone.unionByName(closed.drop("since")).hint("rebalance"))
 
-    return run.for_summary(arrivals, store)
+    return run.for_new_rows(raw.select("source_file", "landed_at"), update)
 
 
 def _spells(arrivals: DataFrame, silence: timedelta) -> DataFrame:

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starloom.session import SHUFFLE_PARTITIONS
+from starloom.sources.mutable_table import MutableTable
 from starloom.storage.folders import Folder, literal_path
 
-# Running totals have a row per group, not per review, and every state store costs a commit per batch.
-SUMMARY_STATE_STORES = 4
 # Enough to keep a large cluster busy, while a stop during a long catch-up loses only one batch's work.
 FILES_PER_BATCH = 20_000
 
@@ -51,16 +49,13 @@ class StreamRun:
 
         return self._start(rows, "append", named_batch)
 
-    def for_summary(self, summary: DataFrame, handle: Callable[[DataFrame], object]) -> StreamingQuery:
-        """Keep a running aggregation in Spark's state, and call `handle` with all of it after each batch."""
-        settings = summary.sparkSession.conf
-        usual = settings.get(SHUFFLE_PARTITIONS)
-        # A stream copies the session's settings as it starts.
-        settings.set(SHUFFLE_PARTITIONS, min(int(usual), SUMMARY_STATE_STORES))
-        try:
-            return self._start(summary, "complete", lambda batch, _: handle(batch))
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, usual)
+    def for_summary(self, summary: DataFrame, table_path: str) -> StreamingQuery:
+        """Keep a running aggregation in Spark's state, and swap it into a stored table after each batch.
+
+        The state has as many stores as the session had shuffle partitions when the stream first started.
+        """
+        table = MutableTable(summary.sparkSession, table_path, summary.schema)
+        return self._start(summary, "complete", lambda batch, _: table.swap(table.files(), batch))
 
     def _start(self, rows: DataFrame, mode: str, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}

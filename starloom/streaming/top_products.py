@@ -15,13 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.columns import named
 from starloom.functions.dates import period_number
 from starloom.operators.curation import valid_records
+from starloom.operators.lookup import Lookup, attach
 from starloom.operators.ranking import top_per_group
 from starloom.schemas import BIGINT, DATE, INT, TEXT, schema_of
 from starloom.sources.mutable_table import MutableTable
 from starloom.storage.folders import child_path
+from starloom.storage.workspace import materialized
+from starloom.streaming.batch_log import BatchLog
 from starloom.streaming.runner import StreamRun
 
 LANDINGS = schema_of(step=BIGINT, product_id=TEXT, review_id=TEXT)
+COUNTS = schema_of(window=BIGINT, product_id=TEXT, review_count=BIGINT)
 RANKING = schema_of(window_start=DATE, product_rank=INT, product_id=TEXT, review_count=BIGINT)
 
 
@@ -43,24 +47,36 @@ def keep_top_products(
     """Keep each sliding window's leading products, by distinct valid reviews, in the folder `ranking`.
 
     A resend may come at any time, so no landing can ever be forgotten. They are kept in the Parquet
-    folder `landings` rather than in a state store that would grow without end. A batch adds its own,
-    and ranks again only the windows that it touches.
+    folder `landings`, by step, rather than in a state store that would grow without end. A batch looks up
+    the nearby landings of just its own reviews, adds what is new to the `counts` of its windows, and ranks
+    those windows again.
     """
-    step = period_number("landed_at", timedelta(days=step_days))
+    step, spark = period_number("landed_at", timedelta(days=step_days)), raw.sparkSession
+    landings = BatchLog(spark, child_path(output_path, "landings"), LANDINGS)
+    counts = BatchLog(spark, child_path(output_path, "counts"), COUNTS)
+    ranking = MutableTable(spark, child_path(output_path, "ranking"), RANKING)
 
     def update(batch: DataFrame, batch_name: str) -> None:
-        landings = MutableTable(batch.sparkSession, child_path(output_path, "landings"), LANDINGS)
-        added = landings.append(batch.distinct(), batch_name)
-        new_steps = [row.step for row in added.select("step").distinct().collect()]
-        windows = {new_step - back for new_step in new_steps for back in range(window_steps)}
-        covered = {window + ahead for window in windows for ahead in range(window_steps)}
-
-        counts = reviews_per_window(landings.read().where(F.col("step").isin(covered)), window_steps)
-        touched = counts.where(F.col("window").isin(windows))
-        leaders = top_per_group(touched, ["window"], ["review_count DESC", "product_id"], size, "product_rank")
-        MutableTable(batch.sparkSession, child_path(output_path, "ranking"), RANKING).replace_where(
+        with materialized(batch.distinct()) as added:
+            new_steps = [row.step for row in added.select("step").distinct().collect()]
+            windows = {new_step - back for new_step in new_steps for back in range(window_steps)}
+            nearby = landings.read({window + ahead for window in windows for ahead in range(window_steps)})
+            own_reviews = Lookup(added.drop("step").distinct(), "product_id", "review_id")
+            earlier = attach(nearby.where(F.col("batch") != batch_name).drop("batch"), own_reviews, how="left_semi")
+            now, before = (reviews_per_window(rows, window_steps) for rows in (added.unionByName(earlier), earlier))
+            gains = _summed(now.union(before.withColumn("review_count", -F.col("review_count"))))
+            counts.write(gains.where("review_count > 0"), batch_name)
+            landings.write(added, batch_name)
+
+        order = ["review_count DESC", "product_id"]
+        leaders = top_per_group(_summed(counts.read(windows)), ["window"], order, size, "product_rank")
+        ranking.replace_where(
             F.expr(f"unix_date(window_start) div {step_days}").isin(windows),
             leaders.selectExpr("*", f"date_from_unix_date(int(window * {step_days})) AS window_start"),
         )
 
     return run.for_new_rows(valid_records(raw).select(*named(step=step), "product_id", "review_id"), update)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window", "product_id").agg(*named(review_count="sum(review_count)"))

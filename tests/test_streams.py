@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 import os
+import random
+from functools import partial
 
 import pytest
 
 from starloom.schemas import CURATED, FACT, TABLES
+from starloom.session import run_together
 from starloom.sources.tables import Star
 from starloom.sql_definitions import sql_definition
 from starloom.storage.folders import Folder
-from starloom.streaming import loading, monitors, top_products
+from starloom.streaming import loading, monitors, queries, top_products
 from starloom.streaming.runner import StreamRun, read_stream
 from tests.samples import frame, odd_rows, raw_record, write_part
-from tests.support import STOPS, assert_matches_sql, assert_same_rows, rows_of, stopping_at
+from tests.support import STOPS, assert_matches_sql, assert_same_rows, rows_of, settings, stopping_at
 
 
 def stopping_mid_change():
     return stopping_at(Folder, "move", STOPS["before the change is closed"])
 
 
-def stopping_before_write():
-    return stopping_at(monitors, "write_parquet")
-
-
 @pytest.fixture
 def feed(spark, tmp_path):
     """Feeds an odd table to a stream in three batches, of which the second is stopped and replayed."""
@@ -57,7 +56,7 @@ def feed(spark, tmp_path):
     ],
 )
 def test_summaries(spark, odd_tables, feed, table, start, definition):
-    output = feed(table, start, stopping_before_write)
+    output = feed(table, start, stopping_mid_change)
     assert_matches_sql(spark.read.parquet(output), odd_tables, sql_definition(definition))
 
 
@@ -84,7 +83,35 @@ def test_key_lookup_routes_every_review_once(spark, odd_tables, feed):
 
 def test_a_repeated_or_worse_version_leaves_the_stored_row_and_its_time(spark, tmp_path):
     zone = str(tmp_path / "curated")
-    loading.merge_best_versions(frame(spark, "raw_reviews", [raw_record()]), zone)
+    versions = loading.BestVersions(spark, zone, f"{tmp_path}/waiting")
+    versions.merge(frame(spark, "raw_reviews", [raw_record()]))
     before = rows_of(spark.read.parquet(zone))
-    loading.merge_best_versions(frame(spark, "raw_reviews", [raw_record(), raw_record(total_votes="1")]), zone)
+    versions.merge(frame(spark, "raw_reviews", [raw_record(), raw_record(total_votes="1")]))
     assert rows_of(spark.read.parquet(zone)) == before
+
+
+def test_ten_batches_of_resends_leave_the_folder_near_the_size_of_the_zone(spark, tmp_path):
+    dice, zone = random.Random(1), tmp_path / "curated"
+    versions = loading.BestVersions(spark, str(zone), f"{tmp_path}/waiting")
+    reviews = [raw_record(review_id=f"R{number}", review_body=dice.randbytes(300).hex()) for number in range(3000)]
+    versions.merge(frame(spark, "raw_reviews", reviews))
+    for batch in range(1, 11):
+        resent = [raw_record(review_id=f"R{batch}", total_votes="9"), raw_record(review_id=f"new {batch}")]
+        versions.merge(frame(spark, "raw_reviews", resent), fold=batch % 5 == 0)
+        assert spark.read.parquet(str(zone)).count() == 3000 + batch
+    assert spark.read.parquet(str(zone)).where("total_votes = 9").count() == 10
+    assert Folder(spark, str(zone)).size() < 1.5 * sum(file.stat().st_size for file in zone.glob("*.parquet"))
+
+
+def test_streams_started_together_leave_the_sessions_settings_alone(spark, odd_tables):
+    streams = [queries.stream_quality_monitor, queries.stream_rating_by_category_year, queries.stream_delivery_spells]
+    with settings(spark, {"spark.sql.shuffle.partitions": "6"}):
+        run_together(spark, (partial(stream, spark, odd_tables) for stream in streams))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "6"
+
+
+def test_delivery_spells_keep_no_stream_state(spark, odd_tables, tmp_path):
+    raw = read_stream(spark, f"{odd_tables}/raw_reviews.parquet", TABLES["raw_reviews"])
+    query = monitors.track_delivery_spells(raw, f"{tmp_path}/spells", StreamRun(f"{tmp_path}/checkpoint"))
+    query.awaitTermination()
+    assert query.recentProgress and not any(progress.stateOperators for progress in query.recentProgress)
