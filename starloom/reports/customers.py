@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.functions.measures import RATING_TOTALS, mean_rating, rating_totals, summed
@@ -10,14 +11,23 @@ from starloom.operators.lookup import Lookup, attach
 from starloom.operators.reshaping import union_all
 from starloom.reports import totals
 from starloom.sources.tables import Star
+from starloom.storage.workspace import materialize_summary
 
 CUBE_COLUMNS = ("product_category", "year", "verified_purchase_flag", "vine_flag")
 
 
 def reviewer_activity(star: Star) -> DataFrame:
-    """Volume, ratings, votes, program use and active period of every known customer."""
-    identified = attach(star.facts, Lookup(star.customers, "customer_key"), how="inner")
-    dated = attach(identified, Lookup(star.dates.select("date_key", "review_date"), "date_key"))
+    """Volume, ratings, votes, program use and active period of every known customer.
+
+    Facts are summed by key, and ids fetched last. Only the keys of an id that has several are merged first.
+    """
+    shared = star.customers.groupBy("customer_id").agg(*named(first_key="min(customer_key)", keys="count(*)"))
+    aliases = attach(star.customers, Lookup(materialize_summary(shared.where("keys > 1")), "customer_id"), how="inner")
+    lookups = (
+        Lookup(materialize_summary(aliases.select("customer_key", "first_key")), "customer_key"),
+        Lookup(star.dates.select("date_key", "review_date"), "date_key"),
+    )
+    dated = attach(star.facts, *lookups).withColumn("customer_key", F.coalesce("first_key", "customer_key"))
     figures = named(
         review_count="count(*)",
         product_count="count(DISTINCT product_key)",
@@ -29,7 +39,7 @@ def reviewer_activity(star: Star) -> DataFrame:
         first_date="min(review_date)",
         last_date="max(review_date)",
     )
-    return dated.groupBy("customer_id").agg(*figures)
+    return star.customers.join(dated.groupBy("customer_key").agg(*figures), "customer_key").drop("customer_key")
 
 
 def rating_cube(star: Star) -> DataFrame:

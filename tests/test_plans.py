@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom.named_queries import QUERIES
 from starloom.operators import curation
+from starloom.plans.star_staging import unloaded_reviews
 from starloom.sources.raw_files import RawFiles
+from starloom.sources.tables import read_table
 from tests.samples import HEADER, raw_line, write_delivery
 from tests.support import CLUSTER_LIKE, plan_of, settings
 
@@ -57,3 +61,41 @@ def test_the_headers_of_many_files_are_still_broadcast(spark, tmp_path):
     many_tasks = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.shuffle.partitions": "30"}
     with settings(spark, {**many_tasks, "spark.sql.autoBroadcastJoinThreshold": "5k"}):
         assert "BroadcastHashJoin" in plan_of(RawFiles(spark, str(tmp_path)).records())
+
+
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """For each shuffle of a formatted plan, the columns that it moves."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def written_plans(spark, name: str, folder: str) -> str:
+    """The plans of all that a query writes when nothing may be broadcast."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df)
+        return write(writer, *arguments, **options)
+
+    with settings(spark, CLUSTER_LIKE), mock.patch.object(DataFrameWriter, "parquet", recording):
+        QUERIES[name](spark, folder)
+        return "".join(plan_of(rows, "formatted") for rows in plans)
+
+
+def test_keys_are_looked_up_without_the_text_which_moves_at_most_once(spark, odd_tables):
+    shuffles = shuffled_columns(written_plans(spark, "stream_fact_key_lookup", odd_tables))
+    assert sum("review_id" in columns for columns in shuffles) == 4
+    assert sum("review_body" in columns for columns in shuffles) == 1
+
+
+def test_new_reviews_are_found_by_their_ids_and_fetched_from_recent_files(spark, odd_tables):
+    curated, facts = (read_table(spark, odd_tables, name) for name in ("curated_reviews", "fact_reviews"))
+    plan = plan_of(unloaded_reviews(curated, facts), "formatted")
+    assert "GreaterThanOrEqual(etl_processed_at" in plan and "BroadcastHashJoin LeftSemi" in plan
+    assert len(shuffled_columns(plan)) == 1
+
+
+def test_reviewers_are_summed_before_their_ids_are_fetched(spark, odd_tables):
+    with settings(spark, CLUSTER_LIKE):
+        shuffles = shuffled_columns(plan_of(QUERIES["reviewer_activity"](spark, odd_tables), "formatted"))
+    assert [columns for columns in shuffles if "customer_id" in columns] == [{"customer_key", "customer_id"}]
