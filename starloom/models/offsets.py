@@ -47,10 +47,10 @@ class RatingPairs:
         """SQL for the aggregate that fits one side's offset, given the other side's."""
         return f"(sum({self.excess(other_offset)}) / (sum(review_count) + {damping}D))"
 
-    def alternate(self, start: Sequence[Column], products: Refit, customers: Refit, sweeps: int) -> DataFrame:
+    def alternate(self, started: DataFrame, products: Refit, customers: Refit, sweeps: int) -> DataFrame:
         """Refit products and customers in turn, and return the products after their last refit.
 
-        `start` gives the customers' first values. The lineage is cut every few sweeps.
+        `started` is the pairs with their customers' first values. The lineage is cut every few sweeps.
         """
         if sweeps < 1:
             raise ValueError("fitting takes at least one sweep")
@@ -58,7 +58,7 @@ class RatingPairs:
             repeated_lookup(self.rows, PRODUCT, self._products * products.bytes_per_key) as with_products,
             repeated_lookup(self.rows, CUSTOMER, self._customers * customers.bytes_per_key) as with_customers,
         ):
-            fitted = self.rows.select("*", *start).groupBy(PRODUCT).agg(*products.aggregates)
+            fitted = started.groupBy(PRODUCT).agg(*products.aggregates)
             for sweep in range(1, sweeps):
                 if sweep % SWEEPS_BETWEEN_CUTS == 0:
                     fitted = materialize(fitted)
@@ -76,7 +76,8 @@ def adjusted_ratings(facts: DataFrame, sweeps: int = 10, damping: float = 5) ->
         stars="sum(star_total)",
     )
     leniency = named(customer_offset=pairs.damped_offset("product_offset", damping))
-    return pairs.alternate(named(customer_offset="0D"), Refit(quality), Refit(leniency), sweeps).selectExpr(
+    started = pairs.rows.selectExpr("*", "0D AS customer_offset")
+    return pairs.alternate(started, Refit(quality), Refit(leniency), sweeps).selectExpr(
         PRODUCT,
         "reviews AS review_count",
         "stars / reviews AS avg_rating",

@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.models import offsets, recommendations, regressions, text_rating, votes
-from starloom.sources.tables import Star, read_table
+from starloom.schemas import QUICK_RATINGS
+from starloom.sources.tables import Star, read_table, table_path
+from starloom.storage.folders import Folder
 from starloom.storage.workspace import new_workspace
 
 RECENT_FROM = date(2023, 1, 1)
@@ -41,6 +44,14 @@ def rating_from_text_model(spark: SparkSession, folder: str, cutoff: date = RECE
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """For every customer, five products they haven't reviewed and would rate highly."""
+    """For every customer, five products they haven't rated and would rate highly, with the model's held-out error.
+
+    If the folder has `quick_ratings`, the stars given without a review count too.
+    """
     star = Star.in_folder(spark, folder)
-    return recommendations.recommend(star, recommendations.fit_tastes(star.facts))
+    ratings = star.facts.select(QUICK_RATINGS.names)
+    if Folder(spark, table_path(spark, folder, "quick_ratings")).exists():
+        ratings = ratings.union(read_table(spark, folder, "quick_ratings"))
+    model = recommendations.fit_tastes(ratings)
+    quality = {name: F.lit(value).cast("double") for name, value in model.quality._asdict().items()}
+    return recommendations.recommend(star, model, ratings=ratings).withColumns(quality)

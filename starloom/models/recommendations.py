@@ -13,6 +13,7 @@ with the whole catalogue.
 from __future__ import annotations
 
 import logging
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,15 @@ from starloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# One pair in ten tests the groups instead of shaping them.
-IS_SHAPING = f"(pmod(xxhash64({CUSTOMER}, {PRODUCT}), 10) > 0)"
+FINAL_SWEEPS = 2
+
+
+class HeldOutQuality(NamedTuple):
+    """Root mean squared errors on pairs that a trial fit didn't see, and the weight that the groups earned there."""
+
+    taste_weight: float
+    held_out_rmse: float | None
+    offsets_only_rmse: float | None
 
 
 class TasteModel(NamedTuple):
@@ -39,6 +47,7 @@ class TasteModel(NamedTuple):
 
     customers: DataFrame
     products: DataFrame
+    quality: HeldOutQuality
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a `predicted_rating` to rows with both keys; it is null for a product never rated."""
@@ -51,26 +60,56 @@ def _predicted(rating: str) -> str:
     return f"if({rating} IS NULL, NULL, {clipped}) AS predicted_rating"
 
 
-def fit_tastes(facts: DataFrame, groups: int = 8, sweeps: int = 4, damping: float = 5) -> TasteModel:
-    """Learn offsets and taste groups from the facts' ratings, starting from groups dealt at random.
+def fit_tastes(
+    ratings: DataFrame, groups: int = 8, sweeps: int = 8, damping: float = 5, held_out_share: float = 0.1
+) -> TasteModel:
+    """Learn offsets and taste groups from all ratings, starting from groups dealt at random.
 
-    Groups fitted to sparse ratings partly fit noise. Their likings are therefore scaled by how well
-    they predict the pairs that didn't shape them: where customers share no tastes, they drop out.
+    Groups fitted to sparse ratings partly fit noise. So a trial fit leaves out a share of the pairs, and the
+    likings are scaled by how well they predict those. The fit then goes on with every pair. Where
+    customers share no tastes, the groups drop out and only the neutral taste is left.
     """
-    pairs, tastes = RatingPairs(facts), range(1, groups + 1)
-    start = named(customer_offset="0D", taste=f"int(pmod(xxhash64({CUSTOMER}), {groups})) + 1")
+    tastes = range(1, groups + 1)
+    is_held_out = F.expr(f"pmod(xxhash64({CUSTOMER}, {PRODUCT}), 1000) < {1000 * held_out_share}")
+    trial, pairs = RatingPairs(ratings.where(~is_held_out)), RatingPairs(ratings)
+    dealt = named(customer_offset="0D", taste=f"int(pmod(xxhash64({CUSTOMER}), {groups})) + 1")
+    customers, products = _fit(trial, trial.rows.select("*", *dealt), tastes, sweeps, damping)
+    tested = attach(pairs.rows.where(is_held_out), Lookup(customers, CUSTOMER), Lookup(products, PRODUCT))
+    quality = _held_out_quality(tested, trial)
+    log.info("recommendations: %s", quality)
+
+    started = attach(pairs.rows, Lookup(customers, CUSTOMER)).fillna({"customer_offset": 0.0})
+    customers, products = _fit(pairs, started, tastes if quality.taste_weight else range(0), FINAL_SWEEPS, damping)
+    rating = f"{pairs.mean!r}D + product_offset + {quality.taste_weight!r}D * liking"
+    by_taste = products.select(PRODUCT, *named(ratings=f"transform(likings, liking -> {rating})"))
+    return TasteModel(customers, by_taste, quality)
+
+
+def _fit(
+    pairs: RatingPairs, started: DataFrame, tastes: range, sweeps: int, damping: float
+) -> tuple[DataFrame, DataFrame]:
+    """The customers and the products after refitting them in turn."""
     best_fit = _best_fitting_taste(pairs, tastes, damping)
-    products = pairs.alternate(start, _likings(pairs, tastes, damping), best_fit, sweeps)
+    products = pairs.alternate(started, _likings(pairs, tastes, damping), best_fit, sweeps)
     liked = attach(pairs.rows, Lookup(products, PRODUCT), how="inner")
-    customers = materialize(liked.groupBy(CUSTOMER).agg(*best_fit.aggregates, *named(product_count="count(*)")))
-
-    tested = attach(pairs.rows.where(f"NOT {IS_SHAPING}"), Lookup(customers, CUSTOMER), Lookup(products, PRODUCT))
-    residual = pairs.excess("customer_offset + product_offset")
-    slope = f"try_divide(sum(likings[taste] * {residual}), sum(likings[taste] * likings[taste] * review_count))"
-    trust = min(max(tested.selectExpr(slope).first()[0] or 0.0, 0.0), 1.0)
-    log.info("taste groups carry a weight of %.3f", trust)
-    ratings = f"transform(likings, liking -> {pairs.mean!r}D + product_offset + {trust!r}D * liking) AS ratings"
-    return TasteModel(customers, products.selectExpr(PRODUCT, ratings))
+    return materialize(liked.groupBy(CUSTOMER).agg(*best_fit.aggregates, *named(product_count="count(*)"))), products
+
+
+def _held_out_quality(tested: DataFrame, trial: RatingPairs) -> HeldOutQuality:
+    """The weight is the least-squares slope, within 0 and 1, of what the offsets leave on the likings."""
+    residual = trial.excess("coalesce(customer_offset, 0) + coalesce(product_offset, 0)")
+    liking = "coalesce(likings[taste], 0)"
+    ratings, errors, agreement, likings = tested.selectExpr(
+        "sum(review_count)",
+        f"sum(pow({residual}, 2) / review_count)",
+        f"sum({liking} * {residual})",
+        f"sum(pow({liking}, 2) * review_count)",
+    ).first()
+    if not ratings:
+        return HeldOutQuality(0.0, None, None)
+    weight = min(max(agreement / likings, 0.0), 1.0) if likings else 0.0
+    remaining = max(errors - 2 * weight * agreement + weight**2 * likings, 0.0)
+    return HeldOutQuality(weight, math.sqrt(remaining / ratings), math.sqrt(errors / ratings))
 
 
 def _likings(pairs: RatingPairs, tastes: range, damping: float) -> Refit:
@@ -79,12 +118,12 @@ def _likings(pairs: RatingPairs, tastes: range, damping: float) -> Refit:
 
     def liking(taste: int) -> str:
         stars, reviews = (
-            f"sum(if(taste = {taste} AND {IS_SHAPING}, {value}, 0))"
+            f"sum(if(taste = {taste}, {value}, 0))"
             for value in (pairs.excess("customer_offset"), "review_count")
         )
         return f"({stars} - {offset} * {reviews}) / ({reviews} + {damping}D)"
 
-    likings = f"array(0D, {', '.join(map(liking, tastes))})"
+    likings = f"array({', '.join(['0D', *map(liking, tastes)])})"
     return Refit(named(product_offset=offset, likings=likings), bytes_per_key=40 + 8 * len(tastes))
 
 
@@ -93,17 +132,20 @@ def _best_fitting_taste(pairs: RatingPairs, tastes: range, damping: float) -> Re
     offset = pairs.damped_offset("product_offset", damping)
 
     def fit(taste: int) -> str:
-        liking = f"(int({IS_SHAPING}) * likings[{taste}])"
+        liking = f"likings[{taste}]"
         change = f"sum({liking} * (review_count * {liking} - 2 * {pairs.excess('product_offset')}))"
         return f"struct({change} + 2 * {offset} * sum(review_count * {liking}) AS error, {taste} AS taste)"
 
-    return Refit(named(customer_offset=offset, taste=f"array_min(array({', '.join(map(fit, tastes))})).taste"))
+    return Refit(named(customer_offset=offset, taste=f"array_min(array({', '.join(map(fit, tastes or [0]))})).taste"))
+
 
+def recommend(star: Star, model: TasteModel, size: int = 5, ratings: DataFrame | None = None) -> DataFrame:
+    """For every customer, the `size` products that they would rate highest and haven't rated.
 
-def recommend(star: Star, model: TasteModel, size: int = 5) -> DataFrame:
-    """For every customer, the `size` rated products they haven't reviewed that they would rate highest."""
+    What they have rated is told by `ratings`, or else by the star's facts.
+    """
     lists = _taste_lists(matching(model.products, star.products, PRODUCT))
-    detours = materialize(_first_free_places(star.facts, model.customers, lists, size))
+    detours = materialize(_first_free_places(star.facts if ratings is None else ratings, model.customers, lists, size))
 
     usual = f"sequence(1L, {size}L)"
     used = detours.selectExpr("explode(places) AS place").union(star.facts.sparkSession.range(1, size + 1)).distinct()

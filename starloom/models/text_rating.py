@@ -28,7 +28,7 @@ TEXT = "concat_ws(' ', review_headline, review_body)"
 UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 # A run of other letters and digits, or one character of those scripts.
 WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[{UNSPACED}]"
-# Words share this many slots, which keeps the model under 10 MB whatever the vocabulary.
+# By default words share this many slots, which keeps the model under 10 MB whatever the vocabulary.
 WORD_SLOTS = 1 << 17
 # Every word starts with this many neutral uses, which keeps rare words from dominating.
 PRIOR_USES = 10
@@ -38,19 +38,20 @@ INDEPENDENT_WORDS = 9
 WEIGHT_UNIT = 1e-6
 
 
-def score_rating_from_text(curated: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def score_rating_from_text(curated: DataFrame, cutoff: date, model_path: str, slots: int = WORD_SLOTS) -> DataFrame:
     """Learn from the reviews written before the cutoff, and give the later ones a `predicted_rating`.
 
     A prediction far from the review's own stars marks stars that contradict the words. The word
     weights are saved below `model_path`, where `quality` gains a note of the error on the returned
-    reviews, beside that of always predicting the mean.
+    reviews, beside that of always predicting the mean. Words are hashed into `slots`, which bound the
+    model's size; raise them for a vocabulary beyond that, so that fewer words share a weight.
     """
     reviews = curated.where("star_rating BETWEEN 1 AND 5")
     is_past = F.col("review_date") < F.lit(cutoff)
     past, recent = reviews.where(is_past), reviews.where(~is_past)
     rating_counts = dict(past.groupBy("star_rating").count().collect()) or dict.fromkeys(BY_RATING, 1)
-    weights = write_parquet(word_weights(past), child_path(model_path, "word_weights"))
-    scored = materialize(predict_ratings(recent, weights, rating_counts))
+    weights = write_parquet(word_weights(past, slots), child_path(model_path, "word_weights"))
+    scored = materialize(predict_ratings(recent, weights, rating_counts, slots))
 
     mean = sum(rating * count for rating, count in rating_counts.items()) / sum(rating_counts.values())
     errors = prediction_errors(scored, mean).asDict()
@@ -59,12 +60,12 @@ def score_rating_from_text(curated: DataFrame, cutoff: date, model_path: str) ->
     return scored
 
 
-def word_weights(reviews: DataFrame) -> DataFrame:
+def word_weights(reviews: DataFrame, slots: int) -> DataFrame:
     """Per word `slot` and rating, the log of how much likelier the rating is given that word."""
     # Cutting at spaces is cheap, and leaves only the distinct pieces for the word pattern.
     pieces = reviews.selectExpr("star_rating", f"explode(split({TEXT}, ' ')) AS piece")
     counts = named(**{column: f"count_if(star_rating = {rating})" for rating, column in BY_RATING.items()})
-    words = _with_word_slots(pieces.groupBy("piece").agg(*counts), "piece").where("slot IS NOT NULL")
+    words = _with_word_slots(pieces.groupBy("piece").agg(*counts), "piece", slots).where("slot IS NOT NULL")
     uses = materialize_summary(words.groupBy("slot").agg(*summed(*BY_RATING.values())))
 
     totals = uses.selectExpr(*(f"coalesce(sum({column}), 0) + 1 AS {column}" for column in BY_RATING.values())).first()
@@ -77,10 +78,10 @@ def word_weights(reviews: DataFrame) -> DataFrame:
     return uses.selectExpr("slot", *map(weight, BY_RATING.values()))
 
 
-def predict_ratings(reviews: DataFrame, weights: DataFrame, rating_counts: Mapping[int, int]) -> DataFrame:
+def predict_ratings(reviews: DataFrame, weights: DataFrame, rating_counts: Mapping[int, int], slots: int) -> DataFrame:
     """Each review's expected rating, given its whole headline and body and how common each rating is."""
     identity = ("review_id", "etl_processed_at", "star_rating")
-    weighed = _with_word_slots(reviews, TEXT).join(F.broadcast(weights), "slot", "left")
+    weighed = _with_word_slots(reviews, TEXT, slots).join(F.broadcast(weights), "slot", "left")
     scale = f"{WEIGHT_UNIT} * sqrt({INDEPENDENT_WORDS} / (count({BY_RATING[1]}) + {INDEPENDENT_WORDS - 1}))"
     seen = {rating: BY_RATING[rating] for rating in sorted(rating_counts)}
     evidence = named(**{column: f"coalesce(sum({column}), 0) * {scale}" for column in seen.values()})
@@ -92,10 +93,10 @@ def predict_ratings(reviews: DataFrame, weights: DataFrame, rating_counts: Mappi
     return weighed.groupBy(*identity).agg(*evidence).selectExpr(*identity, prediction)
 
 
-def _with_word_slots(rows: DataFrame, text: str) -> DataFrame:
+def _with_word_slots(rows: DataFrame, text: str, slots: int) -> DataFrame:
     """One row per word of the text with the word's `slot`, or one row with a null slot if it has none."""
     words = rows.selectExpr("*", f"explode_outer(regexp_extract_all(lower({text}), r'{WORD}', 0)) AS word")
-    return words.selectExpr(*rows.columns, f"if(word IS NULL, NULL, pmod(hash(word), {WORD_SLOTS})) AS slot")
+    return words.selectExpr(*rows.columns, f"if(word IS NULL, NULL, pmod(hash(word), {slots})) AS slot")
 
 
 def prediction_errors(scored: DataFrame, constant: float) -> Row:

@@ -31,15 +31,19 @@ FEATURES = {
 HASHED_FEATURES = 4096
 # The penalty weighs as much as this many reviews, which keeps rare categories near the rest.
 PRIOR_REVIEWS = 10
+# Scores are ranked within this many ranges at once. The measure doesn't depend on it.
 SCORE_STEPS = 10_000
 
 
-def score_vote_likelihood(curated: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def score_vote_likelihood(
+    curated: DataFrame, cutoff: date, model_path: str, hashed_features: int = HASHED_FEATURES
+) -> DataFrame:
     """Learn from the reviews written before the cutoff, and give the later ones a `vote_probability`.
 
     The model is fitted on counts per kind of review, so the zone is scanned once for it however many
     iterations it takes. It is saved below `model_path`, where `quality` gains a note of how well the
-    scores rank the returned reviews.
+    scores rank the returned reviews. Categories and marketplaces share `hashed_features` weights, so keep
+    that well above their number.
     """
     identity = ("review_id", "etl_processed_at")
     reviews = curated.select(*identity, "review_date", *named(was_voted="total_votes > 0", **FEATURES))
@@ -51,7 +55,7 @@ def score_vote_likelihood(curated: DataFrame, cutoff: date, model_path: str) ->
 
     recent = reviews.where(~is_past)
     if 0 < seen.voted < seen.rows:
-        hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+        hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=hashed_features)
         learner = LogisticRegression(
             weightCol="count", regParam=PRIOR_REVIEWS / seen.rows, standardization=False, maxIter=50, tol=1e-4
         )
@@ -74,10 +78,12 @@ def score_vote_likelihood(curated: DataFrame, cutoff: date, model_path: str) ->
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a voted review outscores an unvoted one; None unless there are both.
 
-    Scores are counted in `SCORE_STEPS` equal steps, and two in the same step count as half.
+    Equal scores count as half. Each range of scores is ranked apart, and the ranges below it are added.
     """
-    steps = scored.groupBy(*named(step=f"floor(vote_probability * {SCORE_STEPS})")).agg(
-        *named(voted="double(count_if(was_voted))", unvoted="double(count_if(NOT was_voted))")
-    )
-    compared = steps.selectExpr("*", "sum(unvoted) OVER (ORDER BY step) - unvoted / 2 AS outscored")
-    return compared.selectExpr("try_divide(sum(voted * outscored), sum(voted) * sum(unvoted))").first()[0]
+    outcomes = named(voted="double(count_if(was_voted))", unvoted="double(count_if(NOT was_voted))")
+    scores = scored.groupBy("vote_probability", *named(step=f"floor(vote_probability * {SCORE_STEPS})")).agg(*outcomes)
+    within = "sum(unvoted) OVER (PARTITION BY step ORDER BY vote_probability) - unvoted / 2 AS outscored"
+    totals = named(wins="sum(voted * outscored)", voted="sum(voted)", unvoted="sum(unvoted)")
+    steps = scores.selectExpr("*", within).groupBy("step").agg(*totals)
+    compared = steps.selectExpr("*", "sum(unvoted) OVER (ORDER BY step) - unvoted AS below")
+    return compared.selectExpr("try_divide(sum(wins + voted * below), sum(voted) * sum(unvoted))").first()[0]

@@ -90,6 +90,8 @@ FACT = schema_of(
     verified_purchase_flag=FLAG,
     vine_flag=FLAG,
 )
+# Stars that customers gave without writing a review.
+QUICK_RATINGS = schema_of(customer_key=BIGINT, product_key=BIGINT, date_key=BIGINT, star_rating=INT)
 
 DIMENSIONS = {
     "dim_date": DIM_DATE,
@@ -98,7 +100,13 @@ DIMENSIONS = {
     "dim_customer": DIM_CUSTOMER,
 }
 STAR_TABLES = {**DIMENSIONS, "fact_reviews": FACT}
-TABLES = {"raw_reviews": RAW_REVIEWS, "raw_lines": RAW_LINES, "curated_reviews": CURATED, **STAR_TABLES}
+TABLES = {
+    "raw_reviews": RAW_REVIEWS,
+    "raw_lines": RAW_LINES,
+    "curated_reviews": CURATED,
+    "quick_ratings": QUICK_RATINGS,
+    **STAR_TABLES,
+}
 
 # The column that is meant to identify a row of each star table.
 PRIMARY_KEYS = {name: schema.names[0] for name, schema in STAR_TABLES.items()}

@@ -72,7 +72,7 @@ def test_vote_scores_rank_voted_reviews_higher_without_seeing_their_votes(spark,
 
     voted, unvoted = ([row[3] for row in rows_of(scored) if row[2] is outcome] for outcome in (True, False))
     area = (np.sign(np.subtract.outer(voted, unvoted)).mean() + 1) / 2
-    assert area > 0.66 and votes.area_under_roc(scored) == pytest.approx(area, abs=1e-3)
+    assert area > 0.66 and votes.area_under_roc(scored) == pytest.approx(area, abs=1e-12)
     assert "area under the ROC curve" in caplog.text
 
     altered = F.expr("if(review_date >= '2023-01-01', 7, total_votes)")
@@ -209,3 +209,16 @@ def test_taste_model_beats_the_mean_on_held_out_ratings(spark):
     predicted = recommendations.fit_tastes(facts.where(~held_out)).predict(facts.where(held_out))
     stars, guesses = np.array(rows_of(predicted.select("star_rating", "predicted_rating").dropna())).T
     assert np.linalg.norm(stars - guesses) < 0.97 * np.linalg.norm(stars - stars.mean())
+
+
+def test_taste_groups_beat_offsets_alone_and_give_customers_different_lists(spark):
+    picks = queries.product_recommendations(spark, data_folder("sf0.01")).collect()
+    assert picks[0].held_out_rmse < 0.99 * picks[0].offsets_only_rmse and picks[0].taste_weight > 0.2
+    assert len({pick.product_id for pick in picks}) > 20
+
+
+def test_without_proven_tastes_there_is_one_list_and_every_pair_still_counts(spark):
+    facts = [fact_row(customer_key=key, product_key=key, star_rating=1 + 4 * (key % 2)) for key in range(60)]
+    model = recommendations.fit_tastes(frame(spark, "fact_reviews", facts), sweeps=1)
+    assert model.quality.taste_weight == 0
+    assert all((rating > 3) == key % 2 for key, [rating] in rows_of(model.products)) and model.products.count() == 60
