@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta, timezone
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +15,7 @@ from starloom.plans import (
     full_reload,
     layouts,
     raw_zone,
+    saved_sql,
     star_staging,
     warehouse,
 )
@@ -29,9 +28,8 @@ from starloom.storage.workspace import materialize
 from starloom.streaming import loading, monitors, top_products
 from starloom.streaming.runner import FILES_PER_BATCH, StreamRun, read_stream
 
+# A preview says when there are more rows. Commands with `--output` write them all.
 SHOWN_ROWS = 50
-# A semicolon that ends a line ends a statement.
-STATEMENT_END = re.compile(r";[ \t]*$", re.MULTILINE)
 
 # The table that each stream reads, and the function that starts it.
 STREAMS = {
@@ -51,33 +49,39 @@ def command(function: Callable[..., bool | None]) -> Callable[..., bool | None]:
     return function
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=40)
+def _show(rows: DataFrame, size: int = SHOWN_ROWS) -> None:
+    rows.show(size, truncate=False)
+
+
+def _show_all(tables: Mapping[str, DataFrame]) -> None:
+    for name, rows in tables.items():
+        print(name)
+        _show(rows)
 
 
 @command
-def ingest(spark: SparkSession, raw: str, table: str) -> None:
+def ingest(spark: SparkSession, raw: str, table: str, lenient: bool = False) -> None:
     """Append the records of new raw files, untyped, to the raw table."""
-    print(f"appended {raw_zone.ingest_new_files(spark, raw, table).count()} records")
+    print(f"appended {raw_zone.ingest_new_files(spark, raw, table, lenient).count()} records")
 
 
 @command
-def curate(spark: SparkSession, raw: str, curated: str, repair_tabs: bool = False) -> None:
+def curate(spark: SparkSession, raw: str, curated: str, repair_tabs: bool = False, lenient: bool = False) -> None:
     """Rebuild the curated zone from all raw files."""
-    counts = curated_zone.raw_to_curated(spark, raw, curated, repair_tabs=repair_tabs)
+    counts = curated_zone.raw_to_curated(spark, raw, curated, repair_tabs=repair_tabs, lenient=lenient)
     _show(curated_zone.storage_footprint(spark, raw, curated, counts))
 
 
 @command
-def curate_new(spark: SparkSession, raw: str, curated: str, bookmark: str) -> None:
+def curate_new(spark: SparkSession, raw: str, curated: str, bookmark: str, lenient: bool = False) -> None:
     """Append the reviews of raw files that no earlier run took."""
-    print(f"appended {curated_zone.curate_new_files(spark, raw, curated, bookmark).count()} reviews")
+    print(f"appended {curated_zone.curate_new_files(spark, raw, curated, bookmark, lenient).count()} reviews")
 
 
 @command
-def merge(spark: SparkSession, raw: str, curated: str) -> None:
+def merge(spark: SparkSession, raw: str, curated: str, lenient: bool = False) -> None:
     """Merge a folder of raw files into the curated zone, replacing resent reviews."""
-    curated_upkeep.merge_delivery(RawFiles(spark, raw).records_and_headers(), curated)
+    curated_upkeep.merge_delivery(RawFiles(spark, raw, lenient=lenient).records_and_headers(), curated)
 
 
 @command
@@ -138,9 +142,9 @@ def stage_history(spark: SparkSession, curated: str, staging: str) -> None:
 
 
 @command
-def load(spark: SparkSession, staging: str, schema: str, location: str | None = None) -> None:
+def load(spark: SparkSession, staging: str, schema: str, location: str | None = None, slices: int = 1) -> None:
     """Load the staged star into the typed tables of a warehouse schema."""
-    _show(warehouse.load_star_schema(spark, staging, schema, location))
+    _show(warehouse.load_star_schema(spark, staging, schema, location, slices))
 
 
 @command
@@ -165,11 +169,19 @@ def extract(spark: SparkSession, staging: str, table: str, output: str) -> None:
 
 
 @command
-def reload(spark: SparkSession, lake: str, schema: str) -> None:
+def reload(
+    spark: SparkSession, lake: str, schema: str, slices: int = full_reload.SLICES, lenient: bool = False
+) -> None:
     """Run every stage from a lake's raw folder to the reports, resuming after a stop."""
-    for name, report in full_reload.raw_to_reports(spark, lake, schema).items():
-        print(name)
-        _show(report)
+    _show_all(full_reload.raw_to_reports(spark, lake, schema, slices, lenient))
+
+
+@command
+def refresh(
+    spark: SparkSession, lake: str, schema: str, slices: int = full_reload.SLICES, lenient: bool = False
+) -> None:
+    """Carry a lake's newly landed files through every zone to the reports, resuming after a stop."""
+    _show_all(full_reload.nightly_refresh(spark, lake, schema, slices, lenient))
 
 
 @command
@@ -262,11 +274,15 @@ def query(spark: SparkSession, query_name: str, folder: str, output: str | None
 
 
 @command
-def sql(spark: SparkSession, lake: str, schema: str, *scripts: str) -> None:
-    """Run SQL, given as text or in .sql files, over a lake's zones and its warehouse schema."""
-    texts = (Path(script).read_text(encoding="utf-8") if script.endswith(".sql") else script for script in scripts)
-    statements = [statement for text in texts for statement in STATEMENT_END.split(text) if statement.strip()]
-    mentions_raw = any("raw" in statement.lower() for statement in statements)
+def sql(
+    spark: SparkSession, lake: str, schema: str, *scripts: str, output: str | None = None, rows: int = SHOWN_ROWS
+) -> None:
+    """Run SQL from text, .sql files or folders over a lake, and preview each result or save it whole."""
+    statements = saved_sql.read_statements(scripts)
+    mentions_raw = any("raw" in statement.lower() for statement in statements.values())
     full_reload.Lake(spark, lake, schema).register(with_raw=mentions_raw)
-    for statement in statements:
-        _show(spark.sql(statement))
+    if output:
+        print("saved", *saved_sql.save_results(spark, statements, output))
+    else:
+        for statement in statements.values():
+            _show(spark.sql(statement), rows)

@@ -50,8 +50,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     function = COMMANDS[given["command"]]
-    values = []
+    values, options = [], {}
     for parameter in _parameters(function):
-        values += given[parameter.name] if parameter.kind is parameter.VAR_POSITIONAL else [given[parameter.name]]
-    passed = function(build_session(f"starloom {given['command']}"), *values)
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            options[parameter.name] = given[parameter.name]
+        else:
+            values += given[parameter.name] if parameter.kind is parameter.VAR_POSITIONAL else [given[parameter.name]]
+    passed = function(build_session(f"starloom {given['command']}"), *values, **options)
     return 1 if passed is False else 0

@@ -1,36 +1,41 @@
-"""The whole reload, from delivered files to the five reports, resumable stage by stage."""
+"""From delivered files to the five reports, as a whole reload or a nightly refresh, resumable stage by stage."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.analytics_zone import curated_to_analytics
-from starloom.plans.curated_zone import raw_to_curated
-from starloom.plans.star_staging import curated_to_star
+from starloom.plans.analytics_zone import refresh_analytics
+from starloom.plans.curated_zone import curate_new_files, raw_to_curated
+from starloom.plans.star_staging import catch_up_star, curated_to_star
 from starloom.plans.warehouse import create_star_tables, load_star_schema
 from starloom.quality.validation import validate_curated
 from starloom.reports.standard import STANDARD_REPORTS
+from starloom.schemas import STAR_TABLES
 from starloom.session import run_together
 from starloom.sources.raw_files import RawFiles
-from starloom.sources.tables import Star, publish, read_curated, read_parquet
+from starloom.sources.tables import Star, publish, read_curated, read_parquet, require_whole_star
 from starloom.storage.folders import Folder, Logbook, child_path
 
 log = logging.getLogger(__name__)
 
+SLICES = 8
+
 
 @dataclass(frozen=True)
 class Lake:
-    """The zones below one root folder, and the stages of a reload over them."""
+    """The zones below one root folder, and the stages of the runs over them."""
 
     spark: SparkSession
     root: str
     schema: str
+    slices: int = SLICES
+    lenient: bool = False
 
     def zone(self, name: str) -> str:
         return child_path(self.root, name)
@@ -38,7 +43,7 @@ class Lake:
     def register(self, with_raw: bool = True) -> None:
         """Make whatever the lake holds queryable by name in this session.
 
-        The names are `raw`, `curated`, those of the analytics tables, and `<schema>.<table>` for the star.
+        The names are `raw`, `curated`, those of the analytics tables, and the star's, with or without the schema.
         Registering `raw` reads the header of every delivered file.
         """
         zones = Folder(self.spark, self.root).names()
@@ -49,10 +54,16 @@ class Lake:
         for name in Folder(self.spark, self.zone("analytics")).names():
             read_parquet(self.spark, child_path(self.zone("analytics"), name)).createOrReplaceTempView(name)
         if "warehouse" in zones:
+            require_whole_star(self.spark, self.zone("warehouse"))
             create_star_tables(self.spark, self.schema, self.zone("warehouse"))
+            for name in STAR_TABLES:
+                self.spark.table(f"{self.schema}.{name}").createOrReplaceTempView(name)
 
     def curate(self) -> None:
-        raw_to_curated(self.spark, self.zone("raw"), self.zone("curated"))
+        raw_to_curated(self.spark, self.zone("raw"), self.zone("curated"), lenient=self.lenient)
+
+    def curate_new(self) -> None:
+        curate_new_files(self.spark, self.zone("raw"), self.zone("curated"), self.zone("bookmark"), self.lenient)
 
     def validate(self) -> None:
         findings = validate_curated(self.spark, self.zone("curated"))
@@ -60,13 +71,17 @@ class Lake:
         log.log(logging.INFO if summary.passed else logging.WARNING, "curated zone: %s", summary.asDict())
 
     def aggregate(self) -> None:
-        curated_to_analytics(self.spark, self.zone("curated"), self.zone("analytics"))
+        refresh_analytics(self.spark, self.zone("curated"), self.zone("analytics"), self.zone("analytics_state"))
 
     def stage(self) -> None:
         curated_to_star(self.spark, self.zone("curated"), self.zone("staging"))
 
+    def stage_new(self) -> None:
+        catch_up_star(read_curated(self.spark, self.zone("curated")), self.zone("staging"))
+
     def load(self) -> None:
-        load_star_schema(self.spark, self.zone("staging"), self.schema, self.zone("warehouse"))
+        staging, warehouse = self.zone("staging"), self.zone("warehouse")
+        load_star_schema(self.spark, staging, self.schema, warehouse, self.slices, only_new_facts=True)
 
     def report(self) -> None:
         # After a restart, a catalog that lives in the session has to be told of the tables again.
@@ -75,17 +90,37 @@ class Lake:
         publish(self.spark, {name: build(star) for name, build in STANDARD_REPORTS.items()}, self.zone("reports"))
 
 
-def raw_to_reports(spark: SparkSession, lake_root: str, schema: str) -> dict[str, DataFrame]:
+def raw_to_reports(
+    spark: SparkSession, lake_root: str, schema: str, slices: int = SLICES, lenient: bool = False
+) -> dict[str, DataFrame]:
     """Rebuild every zone of the lake from its `raw` folder, and return the reports read back.
 
     A stage is noted in the lake's `runs` folder once its output is complete. If the last reload
     stopped, this one keeps the noted stages and redoes the rest, so no stage reads half-written
     input; otherwise it starts from the beginning. Failed validation is logged and stops nothing.
     """
-    lake = Lake(spark, lake_root, schema)
-    # The stages of one step need only the steps before it, and run side by side.
-    steps = [[lake.curate], [lake.validate, lake.aggregate, lake.stage], [lake.load], [lake.report]]
-    progress = _Progress(Logbook(spark, lake.zone("runs")), final_stage=lake.report.__name__)
+    lake = Lake(spark, lake_root, schema, slices, lenient)
+    return _run(lake, "runs", [[lake.curate], [lake.validate, lake.aggregate, lake.stage], [lake.load], [lake.report]])
+
+
+def nightly_refresh(
+    spark: SparkSession, lake_root: str, schema: str, slices: int = SLICES, lenient: bool = False
+) -> dict[str, DataFrame]:
+    """Carry the raw files that no earlier refresh took through every zone, and return the reports read back.
+
+    Stored curated rows, facts and keys stay as they are. New reviews are appended to the curated zone, the
+    star and the warehouse and folded into the analytics tables, and products get their current titles. A
+    stopped refresh is resumed like a reload, from the lake's `nightly_runs` folder.
+    """
+    lake = Lake(spark, lake_root, schema, slices, lenient)
+    steps = [[lake.curate_new], [lake.validate, lake.aggregate, lake.stage_new], [lake.load], [lake.report]]
+    return _run(lake, "nightly_runs", steps)
+
+
+def _run(lake: Lake, logbook: str, steps: Sequence[Sequence[Callable[[], None]]]) -> dict[str, DataFrame]:
+    """The stages of one step need only the steps before it, and run side by side."""
+    spark = lake.spark
+    progress = _Progress(Logbook(spark, lake.zone(logbook)), final_stage=lake.report.__name__)
     for step in steps:
         run_together(spark, (partial(progress.run, stage) for stage in step))
 
@@ -94,7 +129,7 @@ def raw_to_reports(spark: SparkSession, lake_root: str, schema: str) -> dict[str
 
 
 class _Progress:
-    """Which stages of the current reload are finished."""
+    """Which stages of the current run are finished."""
 
     def __init__(self, logbook: Logbook, final_stage: str):
         finished = logbook.last() or []

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from starloom.functions.columns import named
 from starloom.operators import aggregates, curation
 from starloom.operators.dimensions import CATEGORIES, CUSTOMERS, DATES, PRODUCTS, Dimension
 from starloom.operators.reshaping import stack_tables
-from starloom.plans import analytics_zone, curated_upkeep, curated_zone, layouts, star_staging, warehouse
+from starloom.plans import analytics_zone, curated_upkeep, curated_zone, layouts, saved_sql, star_staging, warehouse
 from starloom.reports import totals
 from starloom.schemas import STAR_TABLES
 from starloom.sources.tables import Star, read_table, table_path, working_copy
@@ -196,6 +197,22 @@ def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.load_star_schema(spark, folder, unique_name("reviews"), new_workspace(spark, "warehouse"))
 
 
+def warehouse_declared_layout(spark: SparkSession, folder: str, slices: int = 8) -> DataFrame:
+    """The facts of a warehouse that is distributed by product and sorted by date, with where each is stored."""
+    schema = unique_name("reviews")
+    warehouse.load_star_schema(spark, folder, schema, new_workspace(spark, "warehouse"), slices)
+    return warehouse.stored_places(spark, schema)
+
+
+def saved_sql_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved `suspect_reviews`, after saving the results of all SQL statements that come with the reports."""
+    views = {"curated": "curated_reviews", **{name: name for name in STAR_TABLES if name != "dim_customer"}}
+    for view, name in views.items():
+        read_table(spark, folder, name).createOrReplaceTempView(view)
+    statements = saved_sql.read_statements([files("starloom.reports") / "statements"])
+    return saved_sql.save_results(spark, statements, new_workspace(spark, "sql_results"))["suspect_reviews"]
+
+
 def fact_by_product_layout(spark: SparkSession, folder: str, slices: int | None = None) -> DataFrame:
     """Totals per product, from a copy of the facts that is distributed by product."""
     star = Star.in_folder(spark, folder)

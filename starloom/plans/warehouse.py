@@ -5,23 +5,25 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from starloom.functions.columns import ascending, named
 from starloom.functions.dates import utc_midnight
 from starloom.operators.reshaping import stack_tables
-from starloom.schemas import DIMENSIONS, PRIMARY_KEYS, SORT_KEYS, STAR_TABLES, TEXT_WIDTHS, require_columns
+from starloom.schemas import DIMENSIONS, FACT, PRIMARY_KEYS, SORT_KEYS, STAR_TABLES, TEXT_WIDTHS, require_columns
 from starloom.session import run_together
-from starloom.sources.catalog import create_schema, sql_text
-from starloom.sources.tables import Star, read_parquet, small_table, table_path, write_parquet
+from starloom.sources.catalog import create_schema, insert_into_buckets, sql_text
+from starloom.sources.ledger import only_appended, open_ledger, rows_between, write_ledger
+from starloom.sources.tables import Star, read_parquet, rewriting_star, small_table, star_state, table_path
 from starloom.storage.folders import child_path
 
 log = logging.getLogger(__name__)
 
 # Columns whose warehouse type differs from the staged one, apart from text getting a width.
 RETYPED_COLUMNS = {"review_date": "timestamp", "star_rating": "smallint"}
+FACTS, DISTRIBUTION_KEY = "fact_reviews", "product_key"
 
 
 class PrimaryKeyError(ValueError):
@@ -38,15 +40,23 @@ def column_type(field: StructField) -> str:
 def create_star_tables(spark: SparkSession, schema: str, location: str | None = None) -> str:
     """Create the schema and its five tables where they don't exist, and return the schema's folder.
 
-    The tables are external, so a catalog that has forgotten them finds their rows again.
+    The tables are external, and the folder has a note of the facts' slices, so a catalog that has
+    forgotten the tables finds their rows and their layout again.
     """
     folder = create_schema(spark, schema, location)
+    slices = star_state(spark, folder).get("slices", 1)
+    if spark.catalog.tableExists(f"{schema}.{FACTS}"):
+        recorded = dict(spark.sql(f"SHOW TBLPROPERTIES {schema}.{FACTS}").collect())
+        if recorded.get("slices") != str(slices):
+            spark.sql(f"DROP TABLE {schema}.{FACTS}")
     for name, staged in STAR_TABLES.items():
         columns = ", ".join(f"`{field.name}` {column_type(field)}" for field in staged)
+        own_slices = slices if name == FACTS else 1
+        distribution = f"CLUSTERED BY ({DISTRIBUTION_KEY}) INTO {own_slices} BUCKETS" if own_slices > 1 else ""
+        keys = f"'key' = '{PRIMARY_KEYS[name]}', 'sorted_by' = '{','.join(SORT_KEYS[name])}'"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({columns}) USING parquet "
-            f"LOCATION {sql_text(child_path(folder, name))} "
-            f"TBLPROPERTIES ('key' = '{PRIMARY_KEYS[name]}', 'sorted_by' = '{','.join(SORT_KEYS[name])}')"
+            f"CREATE TABLE IF NOT EXISTS {schema}.{name} ({columns}) USING parquet {distribution} "
+            f"LOCATION {sql_text(child_path(folder, name))} TBLPROPERTIES ({keys}, 'slices' = '{own_slices}')"
         )
     return folder
 
@@ -60,12 +70,25 @@ def require_primary_keys(star: Star) -> None:
         raise PrimaryKeyError("null or repeated primary keys in " + ", ".join(sorted(row[0] for row in broken)))
 
 
-def load_star_schema(spark: SparkSession, staging_path: str, schema: str, location: str | None = None) -> DataFrame:
-    """Replace the contents of the five warehouse tables by the staged star.
+def load_star_schema(
+    spark: SparkSession,
+    staging_path: str,
+    schema: str,
+    location: str | None = None,
+    slices: int = 1,
+    only_new_facts: bool = False,
+) -> DataFrame:
+    """Replace the contents of the five warehouse tables by the staged star, each sorted across its files.
 
-    Nothing is written unless the staged columns and primary keys are sound. A row that doesn't fit
-    the declared types goes, uncut, to `rejected/<table>` in the schema's folder. Returns the staged,
-    loaded and rejected rows per table.
+    Nothing is written unless the staged columns and primary keys are sound, and readers refuse the
+    warehouse until all five tables are loaded. A row that doesn't fit the declared types goes, uncut, to
+    `rejected/<table>` in the schema's folder. With several `slices`, each range of dates is also divided
+    by product, so that joins on it need no shuffle.
+
+    With `only_new_facts`, the staged fact files that the last such load didn't have are appended, sorted
+    among themselves. If that load stopped, or files have been rewritten since, all facts are loaded.
+
+    Returns, per table, the staged rows that were read, the rows now loaded, and those just rejected.
     """
     staged = Star.in_folder(spark, staging_path)
 
@@ -74,13 +97,28 @@ def load_star_schema(spark: SparkSession, staging_path: str, schema: str, locati
 
     run_together(spark, (partial(check_columns, name) for name in STAR_TABLES))
     require_primary_keys(staged)
-    folder = create_star_tables(spark, schema, location)
+    folder = create_schema(spark, schema, location)
+    last, ledger, new_facts = star_state(spark, folder), None, None
+    if only_new_facts:
+        ledger = "loaded_files_b" if last.get("ledger") == "loaded_files_a" else "loaded_files_a"
+        files = write_ledger(spark, table_path(spark, staging_path, FACTS), child_path(folder, ledger))
+        if last["whole"] and last.get("ledger") and last["slices"] == slices:
+            loaded = open_ledger(spark, child_path(folder, last["ledger"]))
+            new_facts = rows_between(loaded, files, FACT) if only_appended(loaded, files) else None
+
+    with rewriting_star(spark, folder, slices=slices, ledger=ledger):
+        create_star_tables(spark, schema, location)
+        load = partial(_load_table, schema, folder)
+        counts = run_together(spark, (partial(load, name, staged.table(name)) for name in DIMENSIONS))
+        counts.append(load(FACTS, staged.facts if new_facts is None else new_facts, slices, replace=new_facts is None))
+    return small_table(spark, counts, "table_name string, staged_rows bigint, loaded_rows bigint, rejected_rows bigint")
 
-    def load(name: str) -> tuple[str, int, int, int]:
-        return name, *_load_table(staged.table(name), schema, name, child_path(folder, "rejected", name))
 
-    counts = [*run_together(spark, (partial(load, name) for name in DIMENSIONS)), load("fact_reviews")]
-    return small_table(spark, counts, "table_name string, staged_rows bigint, loaded_rows bigint, rejected_rows bigint")
+def stored_places(spark: SparkSession, schema: str) -> DataFrame:
+    """The warehouse's facts with the `slice_no`, `file_name` and `row_no`, from 1, at which each is stored."""
+    slice_no = r"coalesce(try_cast(regexp_extract(_metadata.file_name, r'_(\d+)\.c\d+\.') AS INT), 0)"
+    places = named(slice_no=slice_no, file_name="_metadata.file_name", row_no="_metadata.row_index + 1")
+    return Star.in_catalog(spark, schema).facts.select("*", *places)
 
 
 def _misfit(columns: list[str]) -> str:
@@ -91,16 +129,31 @@ def _misfit(columns: list[str]) -> str:
     return f"coalesce({' OR '.join(tests)}, false)" if tests else "false"
 
 
-def _load_table(staged: DataFrame, schema: str, name: str, rejected_path: str) -> tuple[int, int, int]:
-    misfit = _misfit(staged.columns)
-    tally = Observation()
-    rows = staged.observe(tally, *named(staged="count(*)", rejected=f"count_if({misfit})")).where(f"NOT {misfit}")
+def _store_in_layout(rows: DataFrame, schema: str, name: str, slices: int, replace: bool) -> None:
+    """Give each task a range of the sort keys. Ties go by origin, so a very frequent key can fill several files."""
+    order = ascending(SORT_KEYS[name])
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    if slices > 1:
+        insert_into_buckets(ranged, schema, name, DISTRIBUTION_KEY, slices, order, replace)
+    else:
+        ranged.sortWithinPartitions(*order).write.insertInto(f"{schema}.{name}", overwrite=replace)
+
+
+def _load_table(
+    schema: str, folder: str, name: str, staged: DataFrame, slices: int = 1, replace: bool = True
+) -> tuple[str, int, int, int]:
+    spark, misfit = staged.sparkSession, _misfit(staged.columns)
     retyped = {"review_date": utc_midnight("review_date"), "star_rating": F.expr("smallint(star_rating)")}
-    rows = rows.withColumns({column: value for column, value in retyped.items() if column in staged.columns})
-    rows.sortWithinPartitions(*ascending(SORT_KEYS[name])).write.insertInto(f"{schema}.{name}", overwrite=True)
-
-    spark, found = staged.sparkSession, tally.get
-    set_aside = partial(write_parquet, staged.where(misfit if found["rejected"] else "false"), rejected_path)
-    loaded, _ = run_together(spark, [spark.table(f"{schema}.{name}").count, set_aside])
-    log.info("loaded %d of %d staged rows into %s.%s", loaded, found["staged"], schema, name)
-    return found["staged"], loaded, found["rejected"]
+    rows = staged.where(f"NOT {misfit}").withColumns({key: retyped[key] for key in retyped if key in staged.columns})
+    rejects = staged.where(misfit).write.mode("overwrite" if replace else "append")
+    # Finding the ranges samples the rows, which would count them twice, so they are counted apart.
+    *_, (staged_rows, rejected) = run_together(
+        spark,
+        [
+            partial(_store_in_layout, rows, schema, name, slices, replace),
+            partial(rejects.parquet, child_path(folder, "rejected", name)),
+            staged.selectExpr("count(*)", f"count_if({misfit})").first,
+        ],
+    )
+    log.info("loaded %d of %d staged rows into %s.%s", staged_rows - rejected, staged_rows, schema, name)
+    return name, staged_rows, spark.table(f"{schema}.{name}").count(), rejected

@@ -18,8 +18,9 @@ DEFINITIONS = {
     "stream_curate_reviews": "curate_reviews",
     "stream_rating_by_category_year": "agg_rating_by_category_year",
 }
-# Previews, samples, estimates and models, which have tests of their own.
+# Layouts, previews, samples, estimates and models, which have tests of their own.
 WITHOUT_DEFINITION = {
+    "warehouse_declared_layout",
     "validate_raw",
     "preview_curated",
     "stratified_review_sample",

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from itertools import pairwise
+from importlib.resources import files
+from itertools import groupby, pairwise
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from starloom.operators.dimensions import CUSTOMERS, MEASURES
-from starloom.plans import full_reload, layouts, star_staging, warehouse
+from starloom.plans import full_reload, layouts, queries, saved_sql, star_staging, warehouse
 from starloom.quality.star_integrity import orphan_facts, reconcile
 from starloom.reports.standard import STANDARD_REPORTS
-from starloom.schemas import DIMENSIONS, STAR_TABLES, SchemaError
-from starloom.sources.tables import Star, read_table, working_copy
+from starloom.schemas import DIMENSIONS, SORT_KEYS, STAR_TABLES, SchemaError
+from starloom.sources.tables import Star, UnfinishedTableError, read_table, working_copy
 from starloom.sql_definitions import sql_definition
 from starloom.storage.folders import Folder
 from starloom.storage.workspace import unique_name
-from tests.samples import HEADER, curated_row, fact_row, frame, raw_line, write_delivery, write_tables
+from tests.samples import HEADER, curated_row, fact_row, frame, raw_line, write_delivery, write_part, write_tables
 from tests.support import (
     CLUSTER_LIKE,
     STOPS,
@@ -151,10 +152,87 @@ def test_each_product_lies_in_one_recorded_slice(spark, odd_tables, tmp_path):
 def test_sorted_fact_files_overlap_at_most_at_their_ends(spark, odd_tables, tmp_path):
     with settings(spark, CLUSTER_LIKE):
         layouts.store_sorted(Star.in_folder(spark, odd_tables), str(tmp_path))
-    files = sorted((tmp_path / "fact_reviews").glob("*.parquet"))
-    keys = [row for file in files for row in rows_of(pq.read_table(file, columns=["date_key", "category_key"]))]
+    assert_sorted_across_three_files(tmp_path / "fact_reviews")
+
+
+def assert_ascending(keys: list[tuple]) -> None:
     nulls_last = [[(value is None, value or 0) for value in key] for key in keys]
-    assert len(files) == 3 and all(earlier <= later for earlier, later in pairwise(nulls_last))
+    assert all(earlier <= later for earlier, later in pairwise(nulls_last))
+
+
+def assert_sorted_across_three_files(folder) -> None:
+    parts, columns = sorted(folder.glob("*.parquet")), list(SORT_KEYS[folder.name])
+    assert len(parts) == 3
+    assert_ascending([row for part in parts for row in rows_of(pq.read_table(part, columns=columns))])
+
+
+@pytest.mark.parametrize("name", ["fact_reviews", "dim_customer"])
+def test_the_warehouses_own_files_are_sorted(loaded, name):
+    assert_sorted_across_three_files(loaded[1] / name)
+
+
+def test_a_sliced_warehouse_keeps_products_together_and_each_slice_in_date_order(spark, odd_tables):
+    with settings(spark, CLUSTER_LIKE):
+        stored = queries.warehouse_declared_layout(spark, odd_tables)
+    assert_matches_sql(stored.drop("slice_no", "file_name", "row_no"), odd_tables, sql_definition("loaded_facts"))
+    assert stored.where("slice_no <> pmod(hash(product_key), 8)").isEmpty()
+    rows = stored.orderBy("slice_no", "file_name", "row_no").collect()
+    for _, own in groupby(rows, key=lambda row: row.slice_no):
+        assert_ascending([(row.date_key, row.category_key) for row in own])
+    for _, own in groupby(rows, key=lambda row: row.file_name):
+        assert all(row.row_no == number for number, row in enumerate(own, start=1))
+
+
+def test_the_recorded_slices_follow_each_load_and_outlive_the_catalog(spark, odd_tables, tmp_path):
+    first, second = unique_name("reviews"), unique_name("reviews")
+    for slices in (1, 3):
+        warehouse.load_star_schema(spark, odd_tables, first, str(tmp_path), slices)
+    warehouse.create_star_tables(spark, second, str(tmp_path))
+    for schema in (first, second):
+        assert "Exchange" not in plan_of(spark.table(f"{schema}.fact_reviews").groupBy("product_key").count())
+
+
+def test_a_stopped_restage_is_refused_by_reports_updates_and_the_load(spark, tmp_path):
+    curated, staging = write_part(tmp_path / "curated", "a", "curated_reviews", [curated_row()]), f"{tmp_path}/staging"
+    star_staging.curated_to_star(spark, curated, staging)
+    write_part(tmp_path / "curated", "b", "curated_reviews", [curated_row(review_id="R2", product_id="A")])
+    with stopping_at(star_staging, "as_facts"):
+        star_staging.curated_to_star(spark, curated, staging)
+    for reader in (
+        lambda: STANDARD_REPORTS["product_performance"](Star.in_folder(spark, staging)),
+        lambda: star_staging.load_new_facts(spark.read.parquet(curated), staging),
+        lambda: warehouse.load_star_schema(spark, staging, "never_created"),
+    ):
+        with pytest.raises(UnfinishedTableError):
+            reader()
+    star_staging.curated_to_star(spark, curated, staging)
+    assert Star.in_folder(spark, staging).facts.count() == 2
+
+
+def test_a_stopped_load_is_refused_by_reports(spark, odd_tables, tmp_path):
+    schema = unique_name("reviews")
+    with stopping_at(warehouse, "_load_table", lambda _schema, _folder, name, *_: name == "fact_reviews"):
+        warehouse.load_star_schema(spark, odd_tables, schema, str(tmp_path))
+    with pytest.raises(UnfinishedTableError):
+        Star.in_catalog(spark, schema)
+
+
+def test_null_ids_give_no_fact_and_no_dimension_row(spark, tmp_path):
+    rows = [curated_row(**{column: None}) for column in ("review_id", "customer_id", "product_id")]
+    curated = write_part(tmp_path / "curated", "a", "curated_reviews", rows)
+    counts = star_staging.curated_to_star(spark, curated, f"{tmp_path}/staging")
+    assert (counts["fact_reviews"], counts["dim_customer"], counts["dim_product"]) == (2, 1, 1)
+
+
+def test_saved_reports_keep_their_rows_and_order_and_are_replaced(spark, odd_tables, tmp_path):
+    queries.saved_sql_results(spark, odd_tables)
+    statements = saved_sql.read_statements([files("starloom.reports") / "statements"])
+    saved_sql.save_results(spark, {"rating_trends": "SELECT NULL AS nothing"}, str(tmp_path))
+    with settings(spark, CLUSTER_LIKE):
+        saved_sql.save_results(spark, statements, str(tmp_path))
+    for name, report in STANDARD_REPORTS.items():
+        saved = [row for part in sorted(tmp_path.glob(f"{name}/*.parquet")) for row in pq.read_table(part).to_pylist()]
+        assert saved == report(Star.in_folder(spark, odd_tables)).toArrow().to_pylist()
 
 
 def test_a_dominant_key_is_written_by_several_tasks(spark, odd_tables, tmp_path):
@@ -188,3 +266,20 @@ def test_a_stopped_reload_keeps_finished_stages_even_with_a_new_catalog(spark, t
     write_delivery(tmp_path / "raw" / "b.tsv", HEADER, raw_line(review_id="R3"))
     reports = full_reload.raw_to_reports(spark, str(tmp_path), schema)
     assert_same_rows(reports["rating_trends"], [("Home Audio", 2015, 4.0, 3)])
+
+
+def test_nightly_refreshes_append_once_even_after_a_stop(spark, tmp_path):
+    def refresh():
+        return full_reload.nightly_refresh(spark, str(tmp_path), unique_name("reviews"))["product_performance"]
+
+    write_delivery(tmp_path / "raw" / "a.tsv", HEADER, raw_line())
+    assert_same_rows(refresh(), [("Home Audio", "P1", "Lamp", 1, 5.0)])
+    first_night = set(tmp_path.glob("warehouse/fact_reviews/*.parquet"))
+
+    write_delivery(tmp_path / "raw" / "b.tsv", HEADER, raw_line(), raw_line(review_id="R2", product_title="Light"))
+    with stopping_at(star_staging, "merge_products"):
+        refresh()
+    for _ in range(2):
+        assert_same_rows(refresh(), [("Home Audio", "P1", "Light", 2, 5.0)])
+    assert first_night < set(tmp_path.glob("warehouse/fact_reviews/*.parquet"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/analytics/agg_vine_vs_non_vine"), [("Home Audio", False, 5.0, 2)])
