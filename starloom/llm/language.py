@@ -22,7 +22,7 @@ from starloom.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE, DICTIONARY_WORDS, LONGEST_WORD_BYTES, MAX_LANGUAGES = 900, 8000, 32, 250
-MIN_MARGIN = 0.01
+MIN_MARGIN, SECTION_BYTES = 0.01, 4096
 # Words are short, so matches of four bytes must count, and a few candidates must be tried for each.
 MATCHING = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "search_log": 2, "hash_log": 17, "chain_log": 16}
 VERDICT = "struct<language: string, closest: string, margin: double, confidence: double>"
@@ -87,7 +87,7 @@ class CompressionJudge:
         worded = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False))
         if self._compressors and len(worded):
             plain = _plain(texts.take(worded))
-            sizes = np.array([[len(compressor.compress(text)) for text in plain] for compressor in self._compressors])
+            sizes = np.array([[_compressed_size(text, each) for text in plain] for each in self._compressors])
             ranked = np.sort(sizes, axis=0)
             closest[worded] = sizes.argmin(axis=0)
             margins[worded] = 1 - ranked[0] / ranked[1] if len(ranked) > 1 else 1
@@ -103,6 +103,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
+def _compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    """A long text would soon be its own best dictionary, so each section of it is compressed apart."""
+    return sum(len(compressor.compress(text[at : at + SECTION_BYTES])) for at in range(0, len(text), SECTION_BYTES))
+
+
 def _plain(texts: pa.Array) -> list[bytes]:
     """The texts in lower case with single spaces and no punctuation, none of which tells a language."""
     return pc.binary_join(bare_word_lists(texts.cast(pa.string())), " ").cast(pa.binary()).to_pylist()
