@@ -20,6 +20,7 @@ from starloom.functions.columns import named
 from starloom.llm.byte_pairs import SPLIT_PATTERN, BytePairs
 from starloom.llm.ragged import Ragged
 from starloom.llm.tasks import SLICE_BYTES, PerWorker, document_texts, map_batches, map_texts, slices
+from starloom.operators.lookup import Lookup, attach
 from starloom.storage.workspace import materialize
 
 CHUNK_CHARS, OVERLAP_CHARS = 1 << 15, 256
@@ -126,7 +127,7 @@ class ChunkedEncoder:
         seams = seams.selectExpr(
             "*", f"bool_and(entry IS NOT NULL) {along} AS entered", f"bool_and(leave IS NOT NULL) {along} AS in_step"
         )
-        seamed = chunks.drop("head", "tail").join(materialize(seams), ["serial", "start"])
+        seamed = attach(chunks, Lookup(materialize(seams), "serial", "start", for_whole_texts=True), how="inner")
 
         own_bounds = "filter(bounds, at -> at BETWEEN entry AND leave) AS bounds"
         spans = seamed.where("in_step").selectExpr("serial", "doc_id", "start", "text", own_bounds)

@@ -156,7 +156,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, whose `doc_id` has no `benchmark_matches`. Rows without an id stay."""
     contaminated = benchmark_matches(docs, benchmark, rules).select("doc_id").distinct()
-    return not_matching(docs, materialize_summary(contaminated), "doc_id")
+    return not_matching(docs, materialize_summary(contaminated), "doc_id", for_whole_texts=True)
 
 
 def _shingles_of(texts: pa.Array, rules: ContaminationRules) -> Ragged:
