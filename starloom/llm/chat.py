@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.operators.lookup import Lookup, attach
+from starloom.operators.ranking import with_dense_key
 from starloom.operators.reshaping import with_costly_columns
 from starloom.storage.workspace import materialize_summary
 
@@ -62,8 +63,8 @@ def format_conversations(
     """From rows (`conv_id`, `turn`, `role`, `text`), one of (`conv_id`, `piece`, `pieces`, `formatted`, `loss_spans`).
 
     The spans give the `start`, from 0, and `length`, in code points, of each text of the trained role. A
-    conversation is one piece unless it exceeds `max_turns` or `max_bytes`. Then it is cut, at equal steps of
-    `turn`, into up to `pieces` rows, so that no task has to gather it whole; no turn is ever cut or lost.
+    conversation is one piece unless it exceeds `max_turns` or `max_bytes`. Then it is cut into `pieces` rows
+    of fewer turns, so that no task has to gather it whole; no turn is ever cut or lost.
 
     Rows are ordered by `turn`, null last, and ties by role and text. Repeated rows all stay. A null role or
     text is empty, and rows without `conv_id` form one conversation. Other columns are ignored, and an empty
@@ -137,11 +138,20 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
 
 def _with_pieces(rows: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
-    load = f"int(ceil(greatest(count(*) / {max_turns}, sum(octet_length(text)) / {max_bytes})))"
-    sizes = rows.groupBy("conv_id").agg(*named(pieces=load, first="double(min(turn))", last="double(max(turn)) + 1"))
-    oversized = Lookup(materialize_summary(sizes.where("pieces > 1")), "conv_id", null_matches_null=True)
-    piece = "int(least(width_bucket(turn, first, last, pieces), pieces) - 1)"
-    return attach(rows, oversized).fillna({"pieces": 1}).withColumn("piece", F.expr(piece))
+    """Only oversized conversations are sorted here, across all tasks, to find where to cut them."""
+
+    def per_conversation(table: DataFrame) -> Lookup:
+        return Lookup(materialize_summary(table), "conv_id", null_matches_null=True, for_whole_texts=True)
+
+    load = f"ceil(greatest(count(*) / {max_turns}, sum(octet_length(text)) / {max_bytes}))"
+    sizes = rows.groupBy("conv_id").agg(*named(size="count(*)", per_piece=f"ceil(count(*) / {load})"))
+    oversized = per_conversation(sizes.where("per_piece < size"))
+    uncut = attach(rows, oversized, how="left_anti").selectExpr("*", "0L AS piece", "1L AS pieces")
+    if oversized.table.isEmpty():
+        return uncut
+    numbered = with_dense_key(attach(rows, oversized, how="inner"), rows.columns, "serial")
+    placed = attach(numbered, per_conversation(numbered.groupBy("conv_id").agg(*named(first="min(serial)"))))
+    return uncut.union(placed.selectExpr(*rows.columns, "(serial - first) div per_piece", "ceil(size / per_piece)"))
 
 
 def _merge_adjacent(turns: Column) -> Column:
