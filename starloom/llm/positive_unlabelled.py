@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-STEPS, STEP_SIZE, DECAY = 600, 0.05, 1e-4
+STEPS, STEP_SIZE, DECAY = 600, 0.05, 3e-3
 # How fast Adam (Kingma and Ba, 2015) forgets gradients and their squares.
 MOMENTUM, SQUARE_MOMENTUM = 0.9, 0.999
-# The chance that the bound behind the estimate of the prior fails.
-PRIOR_DOUBT = 0.1
+# The chance that the bound behind the estimate of the prior fails, and how far that bound is widened because
+# the scorer has seen some of the examples.
+PRIOR_DOUBT, WIDENING = 0.1, 3
 
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -40,7 +41,7 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     """
     histograms = positive_counts, unlabelled_counts
     positive_share, unlabelled_share = (np.cumsum(counts[::-1]) / counts.sum() for counts in histograms)
-    slack = sum(math.sqrt(math.log(4 / PRIOR_DOUBT) / (2 * counts.sum())) for counts in histograms)
+    slack = WIDENING * sum(math.sqrt(math.log(4 / PRIOR_DOUBT) / (2 * counts.sum())) for counts in histograms)
     cuts = np.flatnonzero(positive_share)
     best = cuts[np.argmin((unlabelled_share[cuts] + slack) / positive_share[cuts])]
     return min(float(unlabelled_share[best] / positive_share[best]), 1.0)
