@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds the side
 tables `labels` and `benchmark`. All but the last return the columns of `documents`.
+
+    spark-submit corpus_pipeline.py FOLDER OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from starloom.llm.quality import drop_low_quality, fit_quality_model
 from starloom.llm.queries import BYTE_RANKS, corpus_table
 from starloom.llm.repeated_lines import without_repeated_lines
 from starloom.llm.vocabulary_files import read_vocabulary
+from starloom.session import build_session
 from starloom.storage.workspace import materialize
 
 
@@ -60,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("folder", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
