@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from itertools import chain
+import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +12,18 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starloom.llm.ragged import Ragged
+from starloom.llm.words import utf8_bytes
 
 REMEMBERED_WORDS = 2_000_000
-# The library's results take some hundred bytes per token, so it is given this many texts at a time.
-TEXTS_PER_CALL = 256
-PROBE = " It's a  probe,\tof\nWords: 12 34 , . été\x0b\x0c中 文\r\n"
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+PROBE = " It's a  probe,\tof\nWords: 12 34 , . (dogs') été!\x0b\x0c中 文\r\n"
 
 
 class WordTokenizer:
-    """Encodes as the library does without special tokens, but many times faster if spacing doesn't matter to it.
+    """Encodes as the library does without adding special tokens, but several times faster for word-level vocabularies.
 
-    Whether it does is found from a probe. If so, as for byte-level vocabularies, whole texts are passed on.
+    The shortcut suits a tokenizer that ignores spacing and case and parts letters from punctuation. A probe shows
+    whether this is one. If not, as with byte-level vocabularies, whole texts are passed on to the library.
     """
 
     def __init__(self, definition: bytes):
@@ -31,15 +32,35 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._ask([PROBE]).values, self._ask(PROBE.split()).values)
+        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._marks = "".join(mark for mark in string.punctuation if mark not in added)
+        self._spellings = dict(self._letter_spellings())
         self._forget()
+        probe = " ".join([PROBE, added, added.upper(), "".join(self._spellings), *(f"a{mark}" for mark in self._marks)])
+        self._by_word = self._encode_by_word(pa.array([probe])).values.tolist() == self._encode_whole(probe)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if not self._by_word:
-            return self._ask(texts.to_pylist())
+        return self._encode_by_word(texts) if self._by_word else _gathered(map(self._encode_whole, texts.to_pylist()))
+
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_by_word(self, texts: pa.Array) -> Ragged:
         word_lists = pc.ascii_split_whitespace(texts)
         words = word_lists.flatten().dictionary_encode()
-        return self._ids_of(words.dictionary).take(words.indices.to_numpy()).joined(word_lists.offsets.to_numpy())
+        halves = self._stems_and_marks(words.dictionary).dictionary_encode()
+        of_halves = self._ids_of(halves.dictionary).take(halves.indices.to_numpy())
+        of_words = of_halves.joined(np.arange(0, len(halves) + 1, 2))
+        return of_words.take(words.indices.to_numpy()).joined(word_lists.offsets.to_numpy())
+
+    def _stems_and_marks(self, words: pa.Array) -> pa.Array:
+        """Two strings per word, cut where an ASCII letter meets closing punctuation. Far fewer of those differ."""
+        text, stems = utf8_bytes(words), pc.binary_length(pc.ascii_rtrim(words, self._marks)).to_numpy()
+        cuts = text.offsets[:-1] + stems
+        after_letter = np.isin(np.append(text.values, np.uint8(0))[cuts - 1], list(string.ascii_letters.encode()))
+        offsets = np.append(0, np.column_stack([np.where(after_letter, cuts, text.offsets[1:]), text.offsets[1:]]))
+        halves = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), pa.py_buffer(text.values))
+        return pc.if_else(pc.utf8_is_alpha(halves), pc.ascii_lower(halves), halves)
 
     def _ids_of(self, words: pa.Array) -> Ragged:
         """The ids of distinct words, remembered from earlier calls where possible."""
@@ -52,19 +73,36 @@ class WordTokenizer:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
 
-        new_words = words.take(new).cast(pa.string())
-        new_ids = self._ask(new_words.to_pylist())
-        self._words = pa.concat_arrays([self._words, new_words])
+        new_ids = _gathered(self._ask(words.take(new).to_numpy(zero_copy_only=False)))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
         offsets = np.concatenate([self._ids.offsets, new_ids.offsets[1:] + self._ids.offsets[-1]])
         self._ids = Ragged(np.concatenate([self._ids.values, new_ids.values]), offsets)
         return self._ids.take(places)
 
+    def _ask(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """A word of nothing but Latin letters is spelt out and goes straight to the library's model."""
+        letters, spelling, model = set(self._spellings), str.maketrans(self._spellings), self._tokenizer.model
+        for word in words:
+            if word and letters.issuperset(word):
+                yield [token.id for token in model.tokenize(word.translate(spelling))]
+            else:
+                yield self._encode_whole(word)
+
+    def _letter_spellings(self) -> Iterator[tuple[str, str]]:
+        """What the library's steps before the model make of each Latin letter that they leave in one piece."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        for letter in LATIN_LETTERS if normalizer is not None and splitter is not None else "":
+            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(letter))
+            if len(pieces) == 1:
+                yield letter, pieces[0][0]
+
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), self._ask([])
-
-    def _ask(self, texts: Sequence[str]) -> Ragged:
-        id_lists = []
-        for first in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[first : first + TEXTS_PER_CALL]
-            id_lists += [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return Ragged.of_sizes(np.fromiter(chain.from_iterable(id_lists), np.int32), list(map(len, id_lists)))
+        self._words, self._ids = pa.array([], pa.large_string()), _gathered([])
+
+
+def _gathered(id_lists: Iterable[list[int]]) -> Ragged:
+    ids, offsets = [], [0]
+    for own in id_lists:
+        ids += own
+        offsets.append(len(ids))
+    return Ragged(np.array(ids, np.int32), np.array(offsets))
