@@ -49,8 +49,8 @@ def command(function: Callable[..., bool | None]) -> Callable[..., bool | None]:
     return function
 
 
-def _show(rows: DataFrame, size: int = SHOWN_ROWS) -> None:
-    rows.show(size, truncate=False)
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=40)
 
 
 def _show_all(tables: Mapping[str, DataFrame]) -> None:
@@ -285,4 +285,4 @@ def sql(
         print("saved", *saved_sql.save_results(spark, statements, output))
     else:
         for statement in statements.values():
-            _show(spark.sql(statement), rows)
+            spark.sql(statement).show(rows, truncate=False)

@@ -32,34 +32,36 @@ TABLE_SIDE = unique_name("_lookup")
 _decoded_sizes: dict[int, int] = {}
 
 
-def broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession, for_whole_texts: bool = False) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** BYTE_UNITS.index(unit)
+    limit = int(number) * 1024 ** BYTE_UNITS.index(unit)
+    return max(limit, WHOLE_TEXT_LIMIT) if for_whole_texts and limit >= 0 else limit
 
 
-def fits_broadcast(table: DataFrame, for_whole_texts: bool = False) -> bool:
-    """Whether the table's rows, decoded, are within the broadcast limit, or that for whole texts.
+def decoded_size(table: DataFrame, limit: int) -> int | None:
+    """The bytes of a table's rows in memory; None, without reading it, if it has no files or they exceed the limit.
 
-    Compression can hide any size, so the rows are measured, though only once for the same query over the
-    same files. If the files alone are too big, or there are none, the table doesn't fit and isn't read.
+    Compression can hide any size, so the rows are measured, though only once for the same query over the same files.
     """
     spark, files = table.sparkSession, sorted(table.inputFiles())
-    limit = broadcast_limit(spark)
-    if for_whole_texts and limit >= 0:
-        limit = max(limit, WHOLE_TEXT_LIMIT)
     running_totals = accumulate(Folder(spark, unquote(file)).size() for file in files)
     totals = list(takewhile(lambda total: total <= limit, running_totals))
     if not files or len(totals) < len(files):
-        return False
+        return None
     identity = hash((table.semanticHash(), *files, *totals))
     size = _decoded_sizes.get(identity)
     if size is None:
         if len(_decoded_sizes) >= REMEMBERED_SIZES:
             _decoded_sizes.clear()
         size = _decoded_sizes[identity] = table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0
-    return size <= limit
+    return size
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's decoded rows are known to be within the broadcast limit."""
+    return Lookup(table).fits()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -77,18 +79,23 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *on: str, null_matches_null: bool = False, for_whole_texts: bool = False):
-        self.table, self.on, self.for_whole_texts = table, on, for_whole_texts
+        self.table, self.on = table, on
+        self._limit = broadcast_limit(table.sparkSession, for_whole_texts)
         self._equals = "<=>" if null_matches_null else "="
 
-    def join(self, rows: DataFrame, hot: HotKeys | None, how: str) -> DataFrame:
-        """Join by a shuffle that spreads the hot keys or, if given None, by broadcast.
+    def fits(self) -> bool:
+        size = decoded_size(self.table, self._limit)
+        return size is not None and size <= self._limit
 
-        The shuffle is asked for by a hint, since Spark's planner would go by the compressed size.
-        """
+    def join(self, rows: DataFrame, hot: HotKeys | None, how: str) -> DataFrame:
+        """Join by a shuffle that spreads the hot keys or, if given None, by broadcast."""
         if hot is None:
             table, on = F.broadcast(self.table), self.on
         else:
-            rows, table, on = hot.scatter(rows), hot.replicate(self.table).hint("merge"), hot.join_columns
+            rows, table, on = hot.scatter(rows), hot.replicate(self.table), hot.join_columns
+            if self.table.inputFiles():
+                # Spark's planner would go by the compressed files, and might broadcast the table after all.
+                table = table.hint("merge")
         own_names = {column: f"{TABLE_SIDE}_{column}" for column in on}
         same_key = F.expr(" AND ".join(f"{column} {self._equals} {own}" for column, own in own_names.items()))
         return rows.join(table.withColumnsRenamed(own_names), same_key, how).drop(SALT, *own_names.values())
@@ -100,7 +107,7 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     If a table is too big to broadcast, the rows' key columns are read twice, so `rows` should be a
     scan or otherwise cheap. Such tables are joined first, while the rows are still narrow.
     """
-    small = [lookup for lookup in lookups if fits_broadcast(lookup.table, lookup.for_whole_texts)]
+    small = [lookup for lookup in lookups if lookup.fits()]
     large = [lookup for lookup in lookups if lookup not in small]
     for lookup, hot in zip(large, find_hot_keys(rows, [lookup.on for lookup in large])):
         rows = lookup.join(rows, hot, how)

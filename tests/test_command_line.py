@@ -30,7 +30,7 @@ def raw(tmp_path):
     return tmp_path / "raw"
 
 
-def test_a_reloaded_lake_answers_sql_by_name(run, raw, tmp_path):
+def test_a_reloaded_lake_answers_sql_by_name(spark, run, raw, tmp_path):
     schema = unique_name("reviews")
     assert "product_performance" in run("reload", tmp_path, schema)
     script = tmp_path / "checks.sql"
@@ -41,7 +41,12 @@ def test_a_reloaded_lake_answers_sql_by_name(run, raw, tmp_path):
     )
     counts = ("SELECT 'b' || count(*) FROM raw", "SELECT 'c' || review_count FROM agg_top_products")
     printed = run("sql", tmp_path, schema, script, *counts)
-    assert all(f"{value}|" in printed for value in ("a;1", "3.50", "b3", "c2"))
+    assert {"a;1", "3.50", "b3", "c2"} <= {cell.strip() for cell in printed.split("|")}
+
+    long_result = "SELECT repeat('x', 99), explode(sequence(1, 40)) FROM fact_reviews"
+    run("sql", tmp_path, schema, script, long_result, "--output", tmp_path / "saved")
+    assert sorted(folder.name for folder in (tmp_path / "saved").iterdir()) == ["checks", "checks_2", "query"]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/saved/query"), [("x" * 99, number) for number in range(1, 41)] * 2)
 
 
 def test_nightly_commands_carry_new_and_changed_reviews_into_the_star(spark, run, raw, tmp_path):

@@ -214,7 +214,10 @@ def test_taste_model_beats_the_mean_on_held_out_ratings(spark):
 def test_taste_groups_beat_offsets_alone_and_give_customers_different_lists(spark):
     picks = queries.product_recommendations(spark, data_folder("sf0.01")).collect()
     assert picks[0].held_out_rmse < 0.99 * picks[0].offsets_only_rmse and picks[0].taste_weight > 0.2
-    assert len({pick.product_id for pick in picks}) > 20
+    lists = defaultdict(frozenset)
+    for pick in picks:
+        lists[pick.customer_id] |= {pick.product_id}
+    assert max(Counter(lists.values()).values()) < 0.3 * len(lists)
 
 
 def test_without_proven_tastes_there_is_one_list_and_every_pair_still_counts(spark):
