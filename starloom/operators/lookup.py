@@ -79,13 +79,13 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *on: str, null_matches_null: bool = False, for_whole_texts: bool = False):
-        self.table, self.on = table, on
-        self._limit = broadcast_limit(table.sparkSession, for_whole_texts)
+        self.table, self.on, self._for_whole_texts = table, on, for_whole_texts
         self._equals = "<=>" if null_matches_null else "="
 
     def fits(self) -> bool:
-        size = decoded_size(self.table, self._limit)
-        return size is not None and size <= self._limit
+        limit = broadcast_limit(self.table.sparkSession, self._for_whole_texts)
+        size = decoded_size(self.table, limit)
+        return size is not None and size <= limit
 
     def join(self, rows: DataFrame, hot: HotKeys | None, how: str) -> DataFrame:
         """Join by a shuffle that spreads the hot keys or, if given None, by broadcast."""
