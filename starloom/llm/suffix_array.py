@@ -10,16 +10,16 @@ The sequences lie one after the other in a table with a row per symbol:
 
 from __future__ import annotations
 
-import itertools
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
-from starloom.operators.lookup import Lookup, attach
 from starloom.operators.ranking import with_dense_key
 from starloom.operators.reshaping import union_all
+from starloom.session import shuffle_partitions
 from starloom.storage.workspace import materialize
 
 SUFFIXES_PER_TASK = 1 << 16
@@ -30,7 +30,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     """For each `place`, the `rank` of its suffix, from 1, and the length `lcp` that it shares with the one before."""
     ordered = with_dense_key(_names_by_doubling(symbols), ["names", "place"], "rank")
     before = ordered.selectExpr("rank + 1 AS rank", "place AS other", "names AS other_names", "remaining AS other_size")
-    # Names that first differ in round k stand for prefixes that differ within 2^k symbols.
+    # Names that first differ in pass k stand for prefixes that differ within 2^k symbols.
     differing = "nullif(array_position(zip_with(names, other_names, (a, b) -> a = b), false), 0)"
     at_most = f"if(other IS NULL, 0, least(remaining, other_size, shiftleft(1L, int({differing} - 1)) - 1))"
     neighbours = ordered.join(before, "rank", "left").selectExpr(
@@ -47,7 +47,8 @@ def longest_previous_factors(suffixes: DataFrame, suffixes_per_task: int = SUFFI
     leave open only the earliest suffixes of the intervals that reach a block's edge, and those few are swept
     again in wider blocks.
     """
-    settled, width, total = [], suffixes_per_task, suffixes.count()
+    settled, total = [], suffixes.count()
+    width = min(suffixes_per_task, total // shuffle_partitions(suffixes.sparkSession) + 1)
     while True:
         blocks = suffixes.select("rank", "place", "lcp").groupBy(F.expr(f"(rank - 1) div {width}"))
         swept = materialize(blocks.applyInArrow(_sweep, "rank bigint, place bigint, lcp bigint, length bigint"))
@@ -63,20 +64,22 @@ def _names_by_doubling(symbols: DataFrame) -> DataFrame:
     """Give each suffix the `names` of its first 1, 2, 4, ... symbols. Sorting by them sorts the suffixes.
 
     A name for 2n symbols comes from sorting the distinct pairs of names for n (Manber and Myers, 1993), so a
-    frequent run is one row there. A sequence leaves the rounds once the names cover it.
+    frequent run is one row there. The names come back by a plain join, whose skewed parts adaptive execution
+    splits. Each pass is stored once, and a sequence takes part until the names cover it.
     """
     rows, finished = symbols.selectExpr("place", "size", "remaining", "array(bigint(symbol)) AS names"), []
-    longest = symbols.agg(F.max("size")).first()[0] or 0
-    for covered in itertools.takewhile(lambda length: length < longest, (1 << step for step in itertools.count())):
-        finished.append(rows.where(f"size <= {covered}"))
-        ahead = f"lead(element_at(names, -1), {covered}) OVER (PARTITION BY place + remaining ORDER BY place)"
-        pairs = materialize(
-            rows.where(f"size > {covered}").selectExpr("*", "element_at(names, -1) AS front", f"{ahead} AS back")
-        )
-        distinct = pairs.select("front", "back").distinct().orderBy("front", "back")
-        named_pairs = materialize(distinct.withColumn("name", F.monotonically_increasing_id()))
-        renamed = attach(pairs, Lookup(named_pairs, "front", "back", null_matches_null=True))
-        rows = materialize(renamed.selectExpr("place", "size", "remaining", "array_append(names, name) AS names"))
+    longest = symbols.agg(F.max("size")).first()[0] or 1
+    for covered in (1 << step for step in range((longest - 1).bit_length())):
+        ahead = f"lead(element_at(names, -1), {covered}, 0) OVER (PARTITION BY place + remaining ORDER BY place)"
+        halves = {"front": "element_at(names, -1)", "goes_on": f"remaining > {covered}", "back": ahead}
+        paired = materialize(rows.select("*", *named(**halves)))
+        finished.append(paired.where(f"size <= {covered}").select(rows.columns))
+
+        unfinished = paired.where(f"size > {covered}")
+        in_order = unfinished.select(*halves).distinct().orderBy(*halves)
+        names = in_order.withColumn("name", F.monotonically_increasing_id())
+        renamed = unfinished.join(names.hint("merge"), list(halves))
+        rows = renamed.withColumn("names", F.array_append("names", F.col("name"))).select(rows.columns)
     return union_all([*finished, rows])
 
 
@@ -131,4 +134,4 @@ def _nearest_earlier(places: list[int], lcps: list[int]) -> tuple[list[int], lis
             shared = min(shared, stack.pop()[1])
         matches.append(shared if stack else 0)
         stack.append((place, shared))
-    return matches, list(itertools.accumulate(lcps, min))
+    return matches, list(accumulate(lcps, min))
