@@ -55,7 +55,7 @@ def without_repeated_lines(
     runs = repeated_runs(docs, min_chars, min_lines).groupBy("doc_id", "text_hash")
     per_document = materialize_summary(runs.agg(*named(runs="collect_list(array(first_line, n_lines))")))
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "struct(*) AS whole")
-    marked = attach(rows, Lookup(per_document, "doc_id", "text_hash"))
+    marked = attach(rows, Lookup(per_document, "doc_id", "text_hash", for_whole_texts=True))
     edited = marked.select("whole", cut(F.expr("if(runs IS NULL, NULL, whole.text)"), "runs").alias("cut"))
     whole = F.col("whole").withField("text", F.coalesce("cut.text", "whole.text"))
     if count_column:
@@ -80,7 +80,8 @@ def _candidate_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFra
     line_ids = materialize(repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol")))
     shared = attach(lines, Lookup(line_ids, "high", "low"), how="inner").drop("high", "low")
     along = "OVER (PARTITION BY doc_id, text_hash ORDER BY line_no)"
-    counted = (shared.repartition("doc_id", "text_hash").distinct()).selectExpr(
+    once_each = shared.repartition("doc_id", "text_hash").distinct()
+    counted = once_each.selectExpr(
         "*", f"line_no - row_number() {along} AS stretch", f"sum(chars) {along} AS chars_through"
     )
     whole = "OVER (PARTITION BY doc_id, text_hash, stretch)"
@@ -93,7 +94,7 @@ def _candidate_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFra
     )
     long_enough = stretches.where(f"size >= {min_lines} AND stretch_chars >= {min_chars}")
     in_order = ["doc_id", "text_hash", "line_no"]
-    return with_dense_key(materialize(long_enough.drop("chars", "stretch", "stretch_chars")), in_order, "place")
+    return with_dense_key(long_enough.drop("chars", "stretch", "stretch_chars"), in_order, "place")
 
 
 def _cut_runs(text: str | None, runs: list[list[int]] | None) -> tuple[str | None, int]:
