@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import named
 from starloom.operators.components import connected_components
 from starloom.operators.lookup import Lookup, attach
-from starloom.storage.workspace import materialize_summary
+from starloom.storage.workspace import materialize, materialize_summary
 
 
 def with_parts(members: DataFrame, group: str, member: str, load: str) -> DataFrame:
@@ -24,5 +24,5 @@ def with_parts(members: DataFrame, group: str, member: str, load: str) -> DataFr
 def smallest_linked(links: DataFrame) -> DataFrame:
     """For each `node` of the links (`one`, `other`), the `smallest` node that it reaches, itself included."""
     components = connected_components(links)
-    smallest = materialize_summary(components.groupBy("component").agg(*named(smallest="min(node)")))
-    return materialize_summary(attach(components, Lookup(smallest, "component")).drop("component"))
+    smallest = materialize(components.groupBy("component").agg(*named(smallest="min(node)")))
+    return materialize(attach(components, Lookup(smallest, "component")).drop("component"))

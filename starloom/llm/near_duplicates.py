@@ -4,8 +4,8 @@ No list of candidate pairs is ever made. Documents that share a bucket meet in t
 which verify them and pass on only the links that join something new:
 
 1. Exact copies are linked to their first, which alone goes on.
-2. Each document meets the first document of its buckets, and a block of the others that chose the same
-   one. That settles small groups, and ties even a huge group of near copies together at linear cost.
+2. Each document meets the first document of its buckets, and the others that chose the same one. That settles
+   small groups. A huge one is dealt into blocks in two different ways, which ties it together at linear cost.
 3. Where a bucket still spans several classes and blocks, the documents with too much text of their own
    to resemble any other are ruled out, and the rest meet block against block.
 
@@ -30,6 +30,7 @@ from starloom.llm.tasks import document_texts, map_texts
 from starloom.llm.words import SHINGLE_WORDS
 from starloom.operators.lookup import Lookup, attach, matching, not_matching
 from starloom.operators.ranking import first_row
+from starloom.operators.skew import find_hot_keys
 from starloom.storage.workspace import materialize, materialize_summary
 
 # A similarity of exactly the threshold counts, however it is rounded. Bounds are summed in single precision.
@@ -73,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, rules: NearDuplicateRules = NearDuplic
     """
     texts = document_texts(docs).where("doc_id IS NOT NULL")
     later = _linked_documents(texts, rules).where("doc_id <> class_id")
-    kept = not_matching(docs, later, "doc_id")
+    kept = not_matching(docs, later, "doc_id", for_whole_texts=True)
     repeated = materialize_summary(texts.groupBy("doc_id").count().where("count > 1"))
     if repeated.isEmpty():
         return kept
@@ -91,18 +92,17 @@ def _linked_documents(texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
     copy_links = paired.selectExpr("doc_id AS one", "first AS other")
 
     members = _in_shared_buckets(materialize(first_row(sketches, "fingerprint", ["doc_id"])))
-    homes = materialize_summary(members.groupBy("doc_id").agg(*named(lot="min(first)", n_bytes="max(n_bytes)")))
-    candidates = materialize(matching(texts, homes, "doc_id"))
+    homes = materialize(members.groupBy("doc_id").agg(*named(lot="min(first)", n_bytes="max(n_bytes)")))
+    candidates = materialize(matching(texts, homes, "doc_id", for_whole_texts=True))
     blocks = _blocks(homes, rules)
-    seats = blocks.select("doc_id", "block").union(blocks.select("lot", "block")).distinct()
-    seats = seats.selectExpr("doc_id", "doc_id AS class_id", "block AS meeting")
-    classes = smallest_linked(_verified_links(seats, candidates, rules).union(copy_links)).toDF("doc_id", "class_id")
+    links = _verified_links(_within_blocks(blocks), candidates, rules)
+    classes = smallest_linked(links.union(copy_links)).toDF("doc_id", "class_id")
 
     unsettled = _in_unsettled_buckets(members, _with_classes(blocks, classes))
     if unsettled.isEmpty():
         return classes
     hopeful = materialize(_without_loners(materialize(matching(candidates, _ids_of(unsettled), "doc_id")), rules))
-    seats = _block_against_block(materialize_summary(matching(unsettled, _ids_of(hopeful), "doc_id")), rules)
+    seats = _block_against_block(materialize(matching(unsettled, _ids_of(hopeful), "doc_id")), rules)
     return smallest_linked(_verified_links(seats, hopeful, rules).union(classes)).toDF("doc_id", "class_id")
 
 
@@ -124,10 +124,16 @@ def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _blocks(documents: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    """Add the `block` of bounded size that each document gets within its `lot`."""
+    """Add the `block` of bounded size that each document gets among the `parts` of its `lot`."""
     load = f"greatest(count(*) / {rules.block_docs}, sum(n_bytes) / {rules.block_bytes})"
-    dealt = with_parts(documents, "lot", "doc_id", load).withColumn("block", F.xxhash64("lot", "part"))
-    return materialize_summary(dealt.drop("part", "parts"))
+    return materialize(with_parts(documents, "lot", "doc_id", load).withColumn("block", F.xxhash64("lot", "part")))
+
+
+def _within_blocks(blocks: DataFrame) -> DataFrame:
+    """Seat each block in a meeting with its lot's own document, and the blocks of one lot once more, crosswise."""
+    crosswise = blocks.where("parts > 1").selectExpr("doc_id", "xxhash64(lot, pmod(xxhash64(1, doc_id), parts), parts)")
+    seats = blocks.select("doc_id", "block").union(blocks.select("lot", "block")).union(crosswise)
+    return seats.distinct().selectExpr("doc_id", "doc_id AS class_id", "block AS meeting")
 
 
 def _with_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
@@ -135,15 +141,15 @@ def _with_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _ids_of(rows: DataFrame) -> DataFrame:
-    return materialize_summary(rows.select("doc_id").distinct())
+    return materialize(rows.select("doc_id").distinct())
 
 
 def _in_unsettled_buckets(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """The members of buckets that lie neither in one class nor in one block, with the bucket's `first` class."""
-    placed = materialize(members.select("doc_id", "bucket").join(blocks.drop("lot"), "doc_id"))
+    placed = materialize(members.select("doc_id", "bucket").join(blocks.drop("lot", "part", "parts"), "doc_id"))
     spread = named(first="min(class_id)", is_open="min(class_id) < max(class_id) AND min(block) < max(block)")
     buckets = materialize_summary(placed.groupBy("bucket").agg(*spread).where("is_open").drop("is_open"))
-    return materialize_summary(attach(placed.drop("block"), Lookup(buckets, "bucket"), how="inner"))
+    return materialize(attach(placed.drop("block"), Lookup(buckets, "bucket"), how="inner"))
 
 
 def _without_loners(texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
@@ -170,18 +176,19 @@ def _block_against_block(members: DataFrame, rules: NearDuplicateRules) -> DataF
     A large class, or clan, gets blocks of its own, since those needn't meet each other.
     """
     choices = named(first="min(first)", n_bytes="max(n_bytes)")
-    documents = materialize_summary(members.groupBy("doc_id", "class_id").agg(*choices))
+    documents = materialize(members.groupBy("doc_id", "class_id").agg(*choices))
     large = documents.groupBy("class_id").count().where(f"count > {rules.block_docs // 4}")
     clans = materialize_summary(large.selectExpr("class_id", "class_id AS clan"))
     marked = attach(documents, Lookup(clans, "class_id"))
-    lots = materialize_summary(marked.withColumn("lot", F.expr("xxhash64(clan IS NULL, coalesce(clan, first))")))
+    lots = materialize(marked.withColumn("lot", F.expr("xxhash64(clan IS NULL, coalesce(clan, first))")))
     blocks = _blocks(lots, rules).select("doc_id", "class_id", "clan", "block")
 
-    placed = materialize_summary(members.select("doc_id", "bucket").join(blocks, "doc_id"))
-    present = materialize_summary(placed.selectExpr("bucket", "clan AS other_clan", "block AS other").distinct())
-    facing = attach(placed, Lookup(present, "bucket"), how="inner").where("clan IS NULL OR NOT clan <=> other_clan")
+    placed = materialize(members.select("doc_id", "bucket").join(blocks, "doc_id"))
+    present = materialize(placed.selectExpr("bucket", "clan AS other_clan", "block AS other").distinct())
+    [hot] = find_hot_keys(placed, [["bucket"]])
+    facing = hot.scatter(placed).join(hot.replicate(present), hot.join_columns)
     meeting = "xxhash64(least(block, other), greatest(block, other)) AS meeting"
-    return facing.selectExpr("doc_id", "class_id", meeting).distinct()
+    return facing.where("clan IS NULL OR NOT clan <=> other_clan").selectExpr("doc_id", "class_id", meeting).distinct()
 
 
 def _verified_links(seats: DataFrame, texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:

@@ -6,11 +6,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from starloom.llm import near_duplicates
 from starloom.llm.near_duplicates import NearDuplicateRules, drop_near_duplicates, near_duplicate_classes
 from starloom.llm.prob_minhash import ShingleBags
 from tests.llm.corpus import documents, edited, prose, smallest_reachable
@@ -100,3 +102,13 @@ def test_exactly_the_threshold_links_and_odd_rows_have_their_stated_result(spark
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
+
+
+def test_a_large_group_is_settled_at_linear_cost_even_if_its_first_document_is_an_outsider(spark):
+    dice = random.Random(5)
+    base = prose(dice, 300)
+    texts = [edited(dice, base, 9), *(edited(dice, base, 1) for _ in range(600))]
+    with mock.patch.object(near_duplicates, "_verified_links", wraps=near_duplicates._verified_links) as verify:
+        classes = near_duplicate_classes(documents(spark, enumerate(texts)), NearDuplicateRules(block_docs=20))
+    assert_same_rows(classes.groupBy("class_id").count(), [(0, 1), (1, 600)])
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 6 * len(texts)
