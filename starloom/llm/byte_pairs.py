@@ -13,7 +13,7 @@ import pyarrow as pa
 import regex
 
 from starloom.llm.ragged import Ragged
-from starloom.llm.words import utf8_bytes
+from starloom.llm.words import bytes_of
 
 # The usual split pattern of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,7 +47,7 @@ class BytePairs:
     def encode(self, piece_lists: Sequence[Sequence[str]]) -> Ragged:
         """The ids of each list of pieces. Every distinct piece is merged once."""
         pieces = pa.array(list(chain.from_iterable(piece_lists)), pa.string()).dictionary_encode()
-        ids = self._merge(utf8_bytes(pieces.dictionary)).take(pieces.indices.to_numpy())
+        ids = self._merge(bytes_of(pieces.dictionary)).take(pieces.indices.to_numpy())
         return ids.joined(np.cumsum([0, *map(len, piece_lists)]))
 
     def decode(self, ids: Ragged) -> pa.Array:
@@ -55,7 +55,7 @@ class BytePairs:
         tokens = self._tokens.take(ids.values)
         if tokens.null_count:
             raise IndexError("an id isn't in the vocabulary")
-        decoded = utf8_bytes(tokens).joined(ids.offsets)
+        decoded = bytes_of(tokens).joined(ids.offsets)
         return pa.array([row.tobytes() for row in decoded.rows()], pa.binary())
 
     def _merge(self, pieces: Ragged) -> Ragged:

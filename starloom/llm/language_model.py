@@ -18,7 +18,7 @@ from starloom.llm.bloom_counts import CountTable, Quantiser, join_shards, shard_
 from starloom.llm.ngram_counts import NO_NGRAM, count_into_shards, ngram_keys, packed, tokens_of, unpacked
 from starloom.llm.ragged import Ragged
 from starloom.llm.tasks import PerWorker, document_texts, map_batches, map_texts
-from starloom.llm.words import utf8_bytes
+from starloom.llm.words import bytes_of
 from starloom.storage.workspace import materialize
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -136,7 +136,7 @@ def _score_by_routed_probes(texts: DataFrame, model: LanguageModel) -> DataFrame
             yield [np.full(len(shards), parcel["parcel"]), shards, packed(keys, starts)]
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        keys = utf8_bytes(questions["keys"].combine_chunks())
+        keys = bytes_of(questions["keys"].combine_chunks())
         counts = scorer.table(join_shards(shard.to_pylist())).counts(keys.values.view(np.uint64))
         return questions.select(["parcel", "shard"]).append_column("counts", packed(counts, keys.offsets[:-1] // 8))
 

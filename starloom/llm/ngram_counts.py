@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from starloom.llm.bloom_counts import PARTS, SHARD, Quantiser, build_filter, shard_of
 from starloom.llm.ragged import Ragged, ranges
 from starloom.llm.tasks import map_texts, text_slices
-from starloom.llm.words import GOLDEN, hash_words, mix, utf8_bytes
+from starloom.llm.words import GOLDEN, bytes_of, hash_words, mix
 
 # The hash of the token that ends every text, and the key of an n-gram that would reach back beyond a text's start.
 END, NO_NGRAM = GOLDEN, 1
@@ -90,4 +90,4 @@ def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 def unpacked(blobs: pa.Array, number_type: type) -> np.ndarray:
     """The numbers of all the binary values, one after the other."""
-    return utf8_bytes(blobs).values.view(number_type)
+    return bytes_of(blobs).values.view(number_type)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from starloom.llm.ragged import Ragged
-from starloom.llm.words import lower_words, shingles, utf8_bytes
+from starloom.llm.words import lower_words, shingles, bytes_of
 
 # Kinds of characters whose share of a text is measured.
 CHARACTER_KINDS = {
@@ -35,7 +35,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
     They are roots of shares, since the first few percent of something odd say the most.
     """
-    text, kinds = utf8_bytes(texts), len(CHARACTER_KINDS)
+    text, kinds = bytes_of(texts), len(CHARACTER_KINDS)
     kind_of_byte = np.full(256, kinds)
     for kind, characters in enumerate(CHARACTER_KINDS.values()):
         kind_of_byte[list(characters.encode())] = kind

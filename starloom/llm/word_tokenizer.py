@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starloom.llm.ragged import Ragged
-from starloom.llm.words import utf8_bytes
+from starloom.llm.words import bytes_of
 
 REMEMBERED_WORDS = 2_000_000
 LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
@@ -55,7 +55,7 @@ class WordTokenizer:
 
     def _stems_and_marks(self, words: pa.Array) -> pa.Array:
         """Two strings per word, cut where an ASCII letter meets closing punctuation. Far fewer of those differ."""
-        text, stems = utf8_bytes(words), pc.binary_length(pc.ascii_rtrim(words, self._marks)).to_numpy()
+        text, stems = bytes_of(words), pc.binary_length(pc.ascii_rtrim(words, self._marks)).to_numpy()
         cuts = text.offsets[:-1] + stems
         after_letter = np.isin(np.append(text.values, np.uint8(0))[cuts - 1], list(string.ascii_letters.encode()))
         offsets = np.append(0, np.column_stack([np.where(after_letter, cuts, text.offsets[1:]), text.offsets[1:]]))

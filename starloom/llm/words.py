@@ -24,8 +24,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def utf8_bytes(strings: pa.Array) -> Ragged:
-    """The bytes of each string, not copied."""
+def bytes_of(strings: pa.Array) -> Ragged:
+    """The bytes of each string or binary value, not copied."""
     wide = strings.cast(pa.large_binary())
     _, offset_buffer, data = wide.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(wide) + 1, 8 * wide.offset)
@@ -34,7 +34,7 @@ def utf8_bytes(strings: pa.Array) -> Ragged:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A hash of each whole string: the sum of its scrambled eight-byte pieces, each keyed by its place."""
-    text = utf8_bytes(strings)
+    text = bytes_of(strings)
     padded = np.concatenate([text.values, np.zeros(8, np.uint8)])
     piece_at = np.ndarray(len(text.values) + 1, "<u8", padded, strides=1)
     starts, sizes = text.offsets[:-1], text.sizes()
