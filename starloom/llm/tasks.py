@@ -74,12 +74,23 @@ def of_text(work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     return compute(F.expr("coalesce(string(text), '')"))
 
 
+def hash_draw(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random but depends on nothing except the columns' values."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / (1 << 52)
+
+
+def thinning(size: int, rows: int) -> float:
+    """The draw below which `size` of so many rows are all but sure to lie.
+
+    Dropping the others first keeps each of very many tasks from sending `size` rows of its own.
+    """
+    return (2 * size + 100) / max(rows, 1)
+
+
 def bounded_sample(rows: DataFrame, size: int) -> pa.Table:
     """At most `size` rows, chosen by their hash, so that neither order nor partitioning matters."""
-    hashed = rows.withColumn("_draw", F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 40)) / (1 << 40))
-    # Thinning first keeps each of very many tasks from sending `size` rows of its own.
-    likely = hashed.where(F.col("_draw") < (2 * size + 100) / max(rows.count(), 1))
-    return likely.orderBy("_draw").limit(size).toArrow().drop_columns("_draw")
+    likely = rows.where(hash_draw(*rows.columns) < thinning(size, rows.count()))
+    return likely.orderBy(hash_draw(*rows.columns)).limit(size).toArrow()
 
 
 class PerWorker(Generic[Value]):
