@@ -96,4 +96,6 @@ class ShingleBags:
             dense[owners[part], columns[part] - first] = weights[part]
             shared += dense @ np.sign(dense).T
         with np.errstate(divide="ignore"):
-            return 1 / (1 / shared + 1 / shared.T - 1)
+            np.reciprocal(shared, out=shared)
+        shared += shared.T - 1
+        return np.reciprocal(shared, out=shared)

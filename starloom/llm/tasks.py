@@ -19,6 +19,7 @@ Value = TypeVar("Value")
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 ROW_BYTES = 256
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 
 
 def document_texts(docs: DataFrame) -> DataFrame:
@@ -37,6 +38,15 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Give the session a default for the size of Arrow batches, unless it has chosen one. No result depends on it.
+
+    Spark's own default lets a batch of documents take 64 MB, several times over and all outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], columns: str
 ) -> DataFrame:
@@ -47,7 +57,11 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for arrays in work(batches):
             yield pa.record_batch(list(arrays), schema=arrow_schema)
+        # A worker waits for its next task, and would otherwise hold on to all that this one has freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
+    keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
