@@ -29,6 +29,7 @@ STAR = {
         {"category_key": key, "product_category": name, "marketplace": market}
         for key, name, market in [(1, "A", "US"), (2, "A", "UK"), (3, "B", "US")]
     ],
+    "dim_customer": [{"customer_key": key, "customer_id": "two keys"} for key in (1, 2)],
     "dim_date": [date_row(date(year, 1, 1)) for year in range(2001, 2006)],
     "dim_product": [{"product_key": key, "product_id": name} for key, name in [(1, "a"), (2, "Z"), (3, "c")]],
     "fact_reviews": [
@@ -95,6 +96,7 @@ EXPECTED = {
     ],
     # The points of A are (3, 4), (3, 2) and (1, 5), with the ranks (2.5, 2), (2.5, 1) and (1, 3).
     "volume_rating_correlation": [("A", 3, -2 / math.sqrt(7), -math.sqrt(3) / 2), ("B", 1, None, None)],
+    "reviewer_activity": [("two keys", 10, 3, 3, 1, 3.6, 8, 13, date(2001, 1, 1), date(2005, 1, 1))],
     "review_concentration": [("A", 3, 7, 3 / 7, 2, 4 / 21), ("B", 1, 1, 1.0, 1, 0.0)],
     # Day 89 belongs to the launch and day 90 doesn't. Both spans of P2 tie.
     "product_launch_spikes": [("P1", 4, DAY, 2, 0.5, DAY + timedelta(89), 3), ("P2", 2, DAY, 1, 0.5, DAY, 1)],
