@@ -15,8 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import named
-from starloom.llm.tasks import PerWorker, map_texts, of_text
+from starloom.llm.tasks import PerWorker, hash_draw, keep_batches_small, map_texts, of_text, thinning
 from starloom.llm.words import bare_word_lists
 from starloom.operators.ranking import top_per_group
 
@@ -33,9 +32,9 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each `lang`: the words that most of its texts hold, the commonest last and so nearest.
 
-    At most `per_language` whole texts of each language are used, chosen by their hash. Rows without a
-    language or without a letter teach nothing. Scripts without spaces enter in pieces of bounded length.
-    The language with the most rows comes first.
+    At most `per_language` distinct whole texts of each language are used, chosen by their hash. Rows
+    without a language or without a letter teach nothing. Scripts without spaces enter in pieces of
+    bounded length. The language with the most texts comes first.
     """
 
     def distinct_words(batch: pa.RecordBatch) -> list:
@@ -47,14 +46,18 @@ def fit_dictionaries(
         ]
         return [[language for language, _ in found], [piece for _, piece in found]]
 
-    labelled = examples.selectExpr("string(lang) AS lang", "string(text) AS text", "xxhash64(text) AS draw")
-    sizes = labelled.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row["lang"] for row in sizes.limit(MAX_LANGUAGES + 1).collect()]
+    labelled = examples.selectExpr("string(lang) AS lang", "string(text) AS text").withColumn("draw", hash_draw("text"))
+    usable = labelled.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
+    sizes = usable.select("lang", "draw").distinct().groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    languages = dict(sizes.limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the examples name more than {MAX_LANGUAGES} languages")
+    if not languages:
+        return {}
 
-    usable = labelled.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-    chosen = top_per_group(usable, ["lang"], ["draw"], per_language, "place").repartition("draw")
+    shares = (thinning(per_language, size) for size in languages.values())
+    likely = usable.where(F.col("draw") < F.map_from_arrays(F.lit(list(languages)), F.lit(list(shares)))[F.col("lang")])
+    chosen = top_per_group(likely.distinct(), ["lang"], ["draw"], per_language, "place").repartition("draw")
     counts = map_texts(chosen, distinct_words, "lang string, word binary").groupBy("lang", "word").count()
     common = top_per_group(counts, ["lang"], ["count DESC", "word"], words, "place").groupBy("lang")
     word_lists = dict(common.agg(F.expr("sort_array(collect_list((place, word)), false).word")).collect())
@@ -71,6 +74,7 @@ def with_language(
     below `min_margin`. `confidence`, from 0 to 1, weighs the languages by halving for each further byte.
     A text that is null or has no letter, and any text if there are no dictionaries, gets `und` and zeros.
     """
+    keep_batches_small(docs.sparkSession)
     judge = PerWorker(docs.sparkSession, CompressionJudge, dict(dictionaries))
     return docs.withColumn(column, of_text(lambda texts: judge.get().verdicts(texts, min_margin), VERDICT))
 

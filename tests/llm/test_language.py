@@ -24,7 +24,8 @@ def speech(language: str, count: int, seed: int = 0) -> str:
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    rows = [(language, speech(language, 80, seed)) for language in ("aa", "bb", "bb") for seed in range(1, 20)]
+    languages = ["aa", "bb", "bb"] * 20
+    rows = [(language, speech(language, 80, seed)) for seed, language in enumerate(languages, start=1)] * 2
     rows += [(None, "unlabelled"), ("cc", None), ("dd", "123")]
     return with_clashing_columns(small_table(spark, rows, "lang string, text string"))
 
