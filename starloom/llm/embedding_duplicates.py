@@ -3,7 +3,7 @@
 Codes that differ in few bits agree in some whole substring (Norouzi, Punjani and Fleet, 2012), so each substring
 keys one table, and a table is a shuffle. Only keys are shuffled at first; vectors follow just for the buckets that
 hold several. A large bucket is compared in tiles of bounded size, and a tile passes on no pairs, only each
-vector's number of links and one vector that it is connected to.
+vector's number of links and one vector that it is connected to. Exact copies are searched for only once.
 """
 
 from __future__ import annotations
@@ -54,30 +54,33 @@ def embedding_components(embeddings: DataFrame, rules: EmbeddingRules = Embeddin
     empty result.
     """
     identified = embeddings.where("vec_id IS NOT NULL").selectExpr("bigint(vec_id) AS vec_id", "label", "embedding")
-    copies, distinct = _without_copies(identified)
-    found = materialize(_links_in_tiles(distinct, rules))
+    vectors = _usable(identified)
+    coded = materialize(first_row(_with_keys(vectors, _fit(vectors, rules)), "vec_id", ["content"]))
+    originals = coded.groupBy("content").agg(*named(vec_id="min(vec_id)", copies="count(*)")).drop("content")
+    distinct = materialize(coded.join(originals, "vec_id"))
+
+    found = materialize(_links_in_tiles(distinct, vectors, rules))
     degrees = found.groupBy("vec_id").agg(*named(n_links="sum(n_links)"))
     components = smallest_linked(found.selectExpr("vec_id AS one", "root AS other")).toDF("vec_id", "smallest")
     per_original = distinct.join(degrees, "vec_id", "left").join(components, "vec_id", "left").selectExpr(
         "content", "copies - 1 + coalesce(n_links, 0) AS n_links", "coalesce(smallest, vec_id) AS smallest"
     )
-    linked = attach(copies, Lookup(materialize_summary(per_original.where("n_links > 0")), "content"), how="inner")
+    with_links = Lookup(materialize_summary(per_original.where("n_links > 0")), "content")
+    linked = attach(coded.select("vec_id", "content"), with_links, how="inner")
     every = identified.select("vec_id").distinct().join(linked, "vec_id", "left")
     result = every.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(smallest, vec_id) AS component_id")
     return result.withColumn("kept", F.expr("vec_id = component_id"))
 
 
-def _without_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `content` hash of each usable `vec_id`, and the first row of each content with its number of `copies`."""
+def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that can have links, each with 128 bits of hash of its label and vector as `content`."""
     is_finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     usable = rows.where(f"label IS NOT NULL AND {is_finite} AND exists(embedding, x -> x <> 0)")
-    content = "(xxhash64(label, embedding) AS high, xxhash64(1, label, embedding) AS low)"
-    vectors = materialize(first_row(usable.withColumn("content", F.expr(content)), "vec_id", ["content"]))
-    originals = vectors.groupBy("content").agg(*named(vec_id="min(vec_id)", copies="count(*)")).drop("content")
-    return vectors.select("vec_id", "content"), materialize(vectors.join(originals, "vec_id"))
+    halves = (f"lpad(hex(xxhash64({seed}, label, embedding)), 16, '0')" for seed in (1, 2))
+    return usable.withColumn("content", F.expr(f"unhex({' || '.join(halves)})"))
 
 
-def _links_in_tiles(vectors: DataFrame, rules: EmbeddingRules) -> DataFrame:
+def _links_in_tiles(coded: DataFrame, vectors: DataFrame, rules: EmbeddingRules) -> DataFrame:
     """Rows (`vec_id`, `n_links`, `root`). A pair is counted only in the first table in which it meets."""
 
     def rerank(key: tuple, tile: pa.Table) -> pa.Table:
@@ -98,14 +101,15 @@ def _links_in_tiles(vectors: DataFrame, rules: EmbeddingRules) -> DataFrame:
         links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(ids)).astype(np.int64)
         return pa.table({"vec_id": ids, "n_links": links, "root": ids[_roots(len(ids), one, other)]}).filter(links > 0)
 
-    coded = materialize(_with_keys(vectors, _fit(vectors, rules)))
     entries = coded.selectExpr("vec_id", "scope", "posexplode(keys) AS (table, key)").selectExpr(
         "vec_id", "table", "xxhash64(scope, table, key) AS bucket"
     )
     shared = materialize_summary(entries.groupBy("bucket").count().where("count > 1"))
     members = materialize(matching(entries, shared, "bucket"))
     blocks = with_parts(members, "bucket", "vec_id", f"count(*) / {rules.block_vectors}")
-    loaded = blocks.join(coded.hint("merge"), "vec_id").join(vectors.drop("content").hint("merge"), "vec_id")
+    wanted = materialize_summary(coded.join(members.select("vec_id").distinct(), "vec_id"))
+    fetched = attach(vectors, Lookup(wanted, "vec_id", "content", for_whole_texts=True), how="inner")
+    loaded = blocks.join(first_row(fetched, "vec_id", ["copies"]).hint("merge"), "vec_id")
     seats = loaded.selectExpr("*", "explode(sequence(0, parts - 1)) AS facing")
     tiles = seats.groupBy("bucket", "table", F.least("part", "facing"), F.greatest("part", "facing"))
     return tiles.applyInArrow(rerank, "vec_id bigint, n_links bigint, root bigint")
@@ -113,7 +117,7 @@ def _links_in_tiles(vectors: DataFrame, rules: EmbeddingRules) -> DataFrame:
 
 def _fit(vectors: DataFrame, rules: EmbeddingRules) -> BinaryCoder:
     """Learn codes in the dimension that most of the sample has."""
-    sample = bounded_sample(vectors.select("embedding"), rules.sample_size)
+    sample = bounded_sample(vectors.select("vec_id", "embedding"), rules.sample_size)
     embeddings = Ragged.from_arrow(sample["embedding"].combine_chunks())
     units = unit_vectors(embeddings, np.bincount(embeddings.sizes()).argmax()) if len(sample) else np.ones((1, 1))
     return fit_coder(units, vectors.count().bit_length() + SPARE_BITS, rules.threshold, rules.recall)
@@ -128,10 +132,10 @@ def _with_keys(vectors: DataFrame, coder: BinaryCoder) -> DataFrame:
             for first in range(0, len(batch), VECTORS_PER_STEP):
                 some = batch.slice(first, VECTORS_PER_STEP)
                 keys = own.keys(unit_vectors(Ragged.from_arrow(some["embedding"]), len(own.centre)))
-                yield [some["vec_id"], some["scope"], Ragged.of_matrix(keys).to_arrow()]
+                yield [some["vec_id"], some["content"], some["scope"], Ragged.of_matrix(keys).to_arrow()]
 
-    scoped = vectors.selectExpr("vec_id", "xxhash64(label, size(embedding)) AS scope", "embedding")
-    return map_batches(scoped, encode, "vec_id bigint, scope bigint, keys array<bigint>")
+    scoped = vectors.selectExpr("vec_id", "content", "xxhash64(label, size(embedding)) AS scope", "embedding")
+    return map_batches(scoped, encode, "vec_id bigint, content binary, scope bigint, keys array<bigint>")
 
 
 def _roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
