@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.llm.suffix_array import longest_previous_factors, suffix_array
+from starloom.llm.tasks import evaluated_once, keep_batches_small
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.ranking import with_dense_key
 from starloom.storage.workspace import materialize, materialize_summary
@@ -47,11 +48,13 @@ def without_repeated_lines(
     `count_column` is given, that column is added or replaced to hold the number of deleted lines.
     """
 
+    @evaluated_once
     @F.arrow_udf("struct<text: string, deleted: bigint>")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         results = map(_cut_runs, texts.to_pylist(), runs.to_pylist())
         return pa.array(results, pa.struct({"text": pa.string(), "deleted": pa.int64()}))
 
+    keep_batches_small(docs.sparkSession)
     runs = repeated_runs(docs, min_chars, min_lines).groupBy("doc_id", "text_hash")
     per_document = materialize_summary(runs.agg(*named(runs="collect_list(array(first_line, n_lines))")))
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "struct(*) AS whole")

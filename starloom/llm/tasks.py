@@ -78,6 +78,11 @@ def map_texts(
     return map_batches(rows, run, columns)
 
 
+def evaluated_once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep Spark from copying a Python function into later filters, which would start a second worker per task."""
+    return function.asNondeterministic()
+
+
 def of_text(work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that `work` computes from the column `text`, a null text read as empty."""
 
@@ -85,7 +90,7 @@ def of_text(work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[part]) for part in text_slices(texts)])
 
-    return compute(F.expr("coalesce(string(text), '')"))
+    return evaluated_once(compute)(F.expr("coalesce(string(text), '')"))
 
 
 def hash_draw(*columns: str) -> Column:

@@ -11,7 +11,7 @@ from starloom.llm.repeated_lines import repeated_runs, without_repeated_lines
 from starloom.llm.suffix_array import longest_previous_factors, suffix_array
 from starloom.sources.tables import small_table
 from tests.llm.corpus import documents, prose
-from tests.support import CLUSTER_LIKE, assert_same_rows, rows_of, settings
+from tests.support import CLUSTER_LIKE, assert_same_rows, plan_of, rows_of, settings
 
 
 def plain_factors(suffixes: list[tuple]) -> list[int]:
@@ -73,7 +73,7 @@ def test_odd_rows_have_their_stated_result(spark):
     rows = [(None, line), (1, line), (1, line), (2, line), (3, None), (4, ""), (5, f"{other}\n{other}\n")]
     docs = documents(spark, [*rows, (6, "ha\n" * 200)])
     cleaned = without_repeated_lines(docs)
-    assert cleaned.columns == docs.columns
+    assert cleaned.columns == docs.columns and plan_of(cleaned.where("text <> ''")).count("ArrowEvalPython") == 1
     expected = [*rows[:3], (2, ""), *rows[4:6], (5, f"{other}\n"), (6, "ha\n")]
     assert_same_rows(cleaned.select("doc_id", "text"), expected)
 
