@@ -39,6 +39,10 @@ class Quantiser:
     def levels(self, counts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.floors(), counts, side="right")
 
+    def level_type(self) -> np.dtype:
+        """The narrowest type that holds every level: one byte, unless the growth is very fine."""
+        return np.min_scalar_type(len(self.floors()))
+
     def counts(self, levels: np.ndarray) -> np.ndarray:
         """The count that each level stands for: the geometric middle of its range, or 0."""
         floors = self.floors().astype(np.float64)
@@ -50,6 +54,17 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * shards >> 32).view(np.int64)
 
 
+def is_word(keys: np.ndarray) -> np.ndarray:
+    return keys & 1 == 0
+
+
+def interleaved(keys: np.ndarray, of_words: np.ndarray, of_ngrams: np.ndarray) -> np.ndarray:
+    """One count per key, from those of the words among the keys and those of the longer n-grams."""
+    counts, words = np.zeros(len(keys)), is_word(keys)
+    counts[words], counts[~words] = of_words, of_ngrams
+    return counts
+
+
 def build_filter(ngrams: np.ndarray, counts: np.ndarray, quantiser: Quantiser) -> np.ndarray:
     """The filter of one shard, sized for its distinct n-grams and their counts."""
     levels = quantiser.levels(counts)
@@ -84,21 +99,20 @@ class CountTable:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The exact count of each word, and the quantised count of each longer n-gram."""
-        counts, is_word = np.zeros(len(keys)), keys & 1 == 0
-        counts[is_word] = self._exact(keys[is_word])
-        counts[~is_word] = self._quantiser.counts(self._levels(keys[~is_word]))
-        return counts
+        words, ngrams = keys[is_word(keys)], keys[~is_word(keys)]
+        levels = self.levels(ngrams, shard_of(ngrams, self._shards))
+        return interleaved(keys, self.word_counts(words), self._quantiser.counts(levels))
 
-    def _exact(self, words: np.ndarray) -> np.ndarray:
+    def word_counts(self, words: np.ndarray) -> np.ndarray:
         counts, order = np.zeros(len(words), np.int64), np.argsort(words)
         if len(self._words):
             places = np.minimum(np.searchsorted(self._words, words[order]), len(self._words) - 1)
             counts[order] = self._word_counts[places] * (self._words[places] == words[order])
         return counts
 
-    def _levels(self, ngrams: np.ndarray) -> np.ndarray:
-        levels, shards = np.zeros(len(ngrams), np.int64), shard_of(ngrams, self._shards)
-        rising = np.flatnonzero(self._sizes[shards])
+    def levels(self, ngrams: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        """The last level at which each n-gram is found in its shard. The lower halves of the keys are enough."""
+        levels, rising = np.zeros(len(ngrams), self._quantiser.level_type()), np.flatnonzero(self._sizes[shards])
         for level in range(1, len(self._quantiser.floors())):
             places, masks = _probe(ngrams[rising], level, self._sizes[shards[rising]])
             rising = rising[self._bits[self._starts[shards[rising]] + places] & masks == masks]

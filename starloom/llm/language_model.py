@@ -14,15 +14,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
-from starloom.llm.bloom_counts import CountTable, Quantiser, join_shards, shard_of
-from starloom.llm.ngram_counts import NO_NGRAM, count_into_shards, ngram_keys, packed, tokens_of, unpacked
+from starloom.llm.bloom_counts import CountTable, Quantiser, interleaved, join_shards
+from starloom.llm.ngram_counts import (
+    KEYS_BY_SHARD,
+    NO_NGRAM,
+    by_shard,
+    count_into_shards,
+    distinct_keys,
+    ngram_keys,
+    packed,
+    tokens_of,
+    unpacked,
+)
 from starloom.llm.ragged import Ragged
-from starloom.llm.tasks import PerWorker, document_texts, map_batches, map_texts
+from starloom.llm.tasks import (
+    ROW_BYTES,
+    PerWorker,
+    document_texts,
+    keep_batches_small,
+    map_batches,
+    map_texts,
+    text_slices,
+)
 from starloom.llm.words import bytes_of
 from starloom.storage.workspace import materialize
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+QUESTIONS = f"asker bigint, {KEYS_BY_SHARD}"
+ANSWERS = "asker bigint, shard int, word_counts binary, levels binary"
 SHARD_TEXT_BYTES = 2 << 20
+# The text that is scored together, and the text whose worth of probes one copy of a shard answers.
+PARCEL_BYTES, ASKING_TEXT_BYTES = 6 << 20, 4 << 20
 MAX_BROADCAST_BYTES = 192 << 20
 
 
@@ -101,17 +123,22 @@ def fit_language_model(
     return LanguageModel(counts, size_bytes, Scorer(rules, shards, train_tokens, vocabulary))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def score_texts(
+    docs: DataFrame,
+    model: LanguageModel,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    parcel_bytes: int = PARCEL_BYTES,
+) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, the `n_known` among them, and two log10 probabilities of the whole `text`.
 
     `score` is the model's, and `base_score` that of its exact word counts alone. A null or empty text is just its
     end token. Null ids and repeated rows are scored like any other, other columns are ignored, and an empty table
     gives an empty result. A model within `max_broadcast_bytes` is broadcast, and nothing is shuffled. To a larger
-    one the probes are sent instead, with the same result.
+    one the probes are sent instead, by parcels of about `parcel_bytes` of text, with the same result.
     """
     scorer, texts = model.scorer, document_texts(docs)
     if model.size_bytes > max_broadcast_bytes:
-        return _score_by_routed_probes(texts, model)
+        return _score_by_routed_probes(texts, model, parcel_bytes)
     shards = model.counts.orderBy("shard").toLocalIterator()
     table = PerWorker(docs.sparkSession, scorer.table, join_shards(shards))
 
@@ -121,46 +148,56 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int
     return map_texts(texts, score, SCORES)
 
 
-def _score_by_routed_probes(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each parcel of texts sends its distinct keys to their shards, and is scored when the answers are back."""
-    scorer = model.scorer
+def _score_by_routed_probes(texts: DataFrame, model: LanguageModel, parcel_bytes: int) -> DataFrame:
+    """Each parcel of texts sends its distinct keys to their shards, and is scored when the answers are back.
 
-    def wrap(batch: pa.RecordBatch) -> list:
-        tokens = tokens_of(batch["text"])
-        return [[batch["doc_id"].to_pylist()], [tokens.sizes()], [tokens.values.tobytes()]]
+    An n-gram goes as four bytes and returns as one, its level. Answers carry no keys: they come in the order of
+    the questions, which a parcel works out again from its texts.
+    """
+    scorer, order, quantiser = model.scorer, model.scorer.rules.order, model.scorer.rules.quantiser
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for parcel in (batch.slice(number, 1).to_pylist()[0] for batch in batches for number in range(len(batch))):
-            keys = np.unique(ngram_keys(_tokens_in(parcel), scorer.rules.order))
-            shards, starts = np.unique(shard_of(keys, scorer.shards), return_index=True)
-            yield [np.full(len(shards), parcel["parcel"]), shards, packed(keys, starts)]
+    def ask(parcel: pa.Table) -> pa.Table:
+        keys, _ = distinct_keys(parcel["text"].combine_chunks(), order)
+        shards, *wanted = by_shard(keys, scorer.shards)
+        askers = pa.repeat(parcel["parcel"][0], len(shards))
+        return pa.table([askers, shards.astype(np.int32), *wanted], QUESTIONS.split()[::2])
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        keys = bytes_of(questions["keys"].combine_chunks())
-        counts = scorer.table(join_shards(shard.to_pylist())).counts(keys.values.view(np.uint64))
-        return questions.select(["parcel", "shard"]).append_column("counts", packed(counts, keys.offsets[:-1] // 8))
-
-    def score(parcels: pa.Table, answers: pa.Table) -> pa.Table:
-        [parcel], counts = parcels.to_pylist(), unpacked(answers.sort_by("shard")["counts"].combine_chunks(), float)
-        scores = scorer.scores(_tokens_in(parcel), partial(_in_order_of, counts))
-        return pa.table([pa.array(parcel["doc_ids"], pa.int64()), *scores], SCORES.split()[::2])
-
-    wrapped = map_texts(texts, wrap, "doc_ids array<bigint>, sizes array<bigint>, tokens binary")
-    parcels = materialize(wrapped.withColumn("parcel", F.monotonically_increasing_id()))
+        table = scorer.table(join_shards(shard.to_pylist()))
+        words, ngrams = _numbers_in(questions["words"], np.uint64), _numbers_in(questions["ngrams"], np.uint32)
+        levels = table.levels(ngrams.values, np.repeat(questions["shard"].to_numpy(), ngrams.sizes()))
+        found = packed(table.word_counts(words.values), words.offsets[:-1]), packed(levels, ngrams.offsets[:-1])
+        return pa.table([questions["asker"], questions["shard"], *found], ANSWERS.split()[::2])
+
+    def score(parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        held, answers = parcel["text"].combine_chunks(), answers.sort_by("shard")
+        keys, _ = distinct_keys(held, order)
+        levels = _numbers_in(answers["levels"], quantiser.level_type()).values
+        counts = interleaved(keys, _numbers_in(answers["word_counts"], np.int64).values, quantiser.counts(levels))
+        parts = (scorer.scores(tokens_of(held[part]), partial(_look_up, keys, counts)) for part in text_slices(held))
+        return pa.table([parcel["doc_id"], *map(np.concatenate, zip(*parts))], SCORES.split()[::2])
+
+    size = texts.agg(*named(size=f"sum(octet_length(text) + {ROW_BYTES}L)")).first()["size"] or 1
     # Shards are sized for the training corpus, so a larger corpus asks several copies of each.
-    tokens = parcels.agg(*named(tokens="sum(aggregate(sizes, 0L, (a, b) -> a + b))")).first()[0] or 1
-    copies = math.ceil(tokens / max(scorer.train_tokens, SHARD_TEXT_BYTES))
-    questions = map_batches(parcels, ask, "parcel bigint, shard int, keys binary")
-    asked = questions.withColumn("copy", F.expr(f"int(pmod(xxhash64(parcel), {copies}))")).groupBy("shard", "copy")
-    held = model.counts.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")).groupBy("shard", "copy")
-    answers = materialize(asked.cogroup(held).applyInArrow(answer, "parcel bigint, shard int, counts binary"))
-    return parcels.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(score, SCORES)
-
-
-def _tokens_in(parcel: dict) -> Ragged:
-    return Ragged.of_sizes(np.frombuffer(parcel["tokens"], np.uint64), parcel["sizes"])
-
-
-def _in_order_of(counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Rearrange the counts of the keys in ascending order to go with the keys as they are."""
-    return counts[np.argsort(np.argsort(keys))]
+    copies = math.ceil(size / (scorer.shards * ASKING_TEXT_BYTES))
+    # Stored, so that a row stays in its parcel if a task is run again. Even identical rows are dealt apart.
+    dealt = f"pmod(xxhash64(monotonically_increasing_id()), {math.ceil(size / parcel_bytes)}L)"
+    parcels = materialize(texts.withColumn("parcel", F.expr(dealt))).groupBy("parcel")
+    keep_batches_small(texts.sparkSession)
+    questions = parcels.applyInArrow(ask, QUESTIONS)
+    asked = questions.withColumn("copy", F.expr(f"int(pmod(asker, {copies}))")).groupBy("shard", "copy")
+    stored = model.counts.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")).groupBy("shard", "copy")
+    answers = asked.cogroup(stored).applyInArrow(answer, ANSWERS)
+    return parcels.cogroup(answers.groupBy("asker")).applyInArrow(score, SCORES)
+
+
+def _numbers_in(blobs: pa.ChunkedArray, number_type: type | np.dtype) -> Ragged:
+    packed_rows = bytes_of(blobs.combine_chunks())
+    return Ragged(packed_rows.values.view(number_type), packed_rows.offsets // np.dtype(number_type).itemsize)
+
+
+def _look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The counts of those of the ascending keys that are wanted. Searching in order keeps the reads close."""
+    found, order = np.empty(len(wanted)), np.argsort(wanted)
+    found[order] = counts.take(np.searchsorted(keys, wanted[order]), mode="clip")
+    return found

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starloom.llm.bloom_counts import PARTS, SHARD, Quantiser, build_filter, shard_of
+from starloom.llm.bloom_counts import PARTS, SHARD, Quantiser, build_filter, is_word, shard_of
 from starloom.llm.ragged import Ragged, ranges
 from starloom.llm.tasks import map_texts, text_slices
 from starloom.llm.words import GOLDEN, bytes_of, hash_words, mix
@@ -17,7 +17,8 @@ from starloom.llm.words import GOLDEN, bytes_of, hash_words, mix
 # The hash of the token that ends every text, and the key of an n-gram that would reach back beyond a text's start.
 END, NO_NGRAM = GOLDEN, 1
 COUNTED_TEXT_BYTES = 6 << 20
-PARTIAL_COUNTS = "shard int, words binary, word_counts binary, ngrams binary, ngram_counts binary"
+KEYS_BY_SHARD = "shard int, words binary, ngrams binary"
+PARTIAL_COUNTS = f"{KEYS_BY_SHARD}, word_counts binary, ngram_counts binary"
 
 
 def tokens_of(texts: pa.Array) -> Ragged:
@@ -38,18 +39,30 @@ def ngram_keys(tokens: Ragged, order: int) -> np.ndarray:
     return keys
 
 
+def distinct_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all words and n-grams of the texts, in ascending order, and how often each occurs."""
+    parts = (ngram_keys(tokens_of(texts[part]), order) for part in text_slices(texts))
+    return np.unique(np.concatenate([part[part != NO_NGRAM] for part in parts]), return_counts=True)
+
+
+def by_shard(keys: np.ndarray, shards: int, counts: np.ndarray | None = None) -> list:
+    """Ascending keys as the columns of `KEYS_BY_SHARD` or, with their counts, of `PARTIAL_COUNTS`.
+
+    Of a longer n-gram only the lower half of the key travels.
+    """
+    shard, kinds = shard_of(keys, shards), (is_word(keys), ~is_word(keys))
+    numbers = shard[np.diff(shard, prepend=-1) > 0]
+    starts = [np.searchsorted(shard[kind], numbers) for kind in kinds]
+    columns = [numbers, *map(packed, (keys[kinds[0]], keys[kinds[1]].astype(np.uint32)), starts)]
+    return columns if counts is None else [*columns, *map(packed, (counts[kind] for kind in kinds), starts)]
+
+
 def count_into_shards(texts: DataFrame, order: int, shards: int, quantiser: Quantiser) -> DataFrame:
     """Rows of `SHARD`. Tasks count their own texts first, so the commonest word is shuffled no more than any."""
 
     def count(batch: pa.RecordBatch) -> list:
-        parts = (ngram_keys(tokens_of(batch["text"][part]), order) for part in text_slices(batch["text"]))
-        keys, counts = np.unique(np.concatenate([part[part != NO_NGRAM] for part in parts]), return_counts=True)
-        shard, is_word = shard_of(keys, shards), keys & 1 == 0
-        columns = [np.unique(shard)]
-        for chosen, key_type in ((is_word, np.uint64), (~is_word, np.uint32)):
-            starts = np.searchsorted(shard[chosen], columns[0])
-            columns += [packed(keys[chosen].astype(key_type), starts), packed(counts[chosen].astype(np.uint32), starts)]
-        return columns
+        keys, counts = distinct_keys(batch["text"], order)
+        return by_shard(keys, shards, counts.astype(np.uint32))
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, ngrams = RunningCounts(np.uint64), RunningCounts(np.uint32)

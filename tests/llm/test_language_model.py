@@ -28,11 +28,11 @@ def plain_scores(training: list[str | None], texts: list[str | None]) -> list[tu
     seen, rules = Counter(ngram for text in training for ending in ngrams(text) for ngram in ending), NgramRules()
     counts = Counter({ngram: count for ngram, count in seen.items() if count > 1 or len(ngram) == 1})
     words = [count for ngram, count in counts.items() if len(ngram) == 1]
-    scores = []
+    scores, total = [], sum(words) + 0.5 * (len(words) + 1)
     for endings in map(ngrams, texts):
         base_score = score = 0.0
         for word, *longer in endings:
-            chance = (counts[word] + 0.5) / (sum(words) + 0.5 * (len(words) + 1))
+            chance = (counts[word] + 0.5) / total
             base_score += math.log10(chance)
             for ngram in (ngram for ngram in longer if counts[ngram[:-1]]):
                 weight = rules.trust * counts[ngram[:-1]] / (counts[ngram[:-1]] + rules.patience)
@@ -85,6 +85,18 @@ def test_routed_probes_give_the_scores_of_a_broadcast(spark, odd_rows):
     assert_same_rows(broadcast.drop("score"), [(row[0], *scores[:3]) for row, scores in zip(odd_rows, plain)])
 
 
+def test_routed_probes_of_many_parcels_find_their_way_back_and_shuffle_the_texts_once(spark):
+    dice = random.Random(3)
+    rows = [*enumerate(prose(dice, 60, "abc") for _ in range(60)), *[(7, "the same row again")] * 30]
+    with settings(spark, CLUSTER_LIKE):
+        # This growth has more levels than one byte holds.
+        rules = NgramRules(quantiser=Quantiser(growth=1.05))
+        model, docs = fit_language_model(documents(spark, rows[20:]), rules, 2000), documents(spark, rows)
+        routed = score_texts(docs, model, max_broadcast_bytes=0, parcel_bytes=3000)
+        assert_same_rows(score_texts(docs, model), list(map(tuple, routed.collect())))
+        assert "ReusedExchange" in plan_of(routed)
+
+
 def test_word_order_counts_and_the_model_grows_with_the_corpus(spark):
     dice = random.Random(2)
     texts = [prose(dice, 100) for _ in range(20)] * 3
