@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from itertools import accumulate, takewhile
+from itertools import accumulate, compress, takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import row_bytes
 from starloom.operators.skew import SALT, HotKeys, find_hot_keys
-from starloom.session import cached, shuffle_partitions
+from starloom.session import cached, run_together, shuffle_partitions
 from starloom.storage.folders import Folder
 from starloom.storage.workspace import materialize_summary, unique_name
 
@@ -75,16 +75,24 @@ def measured(table: DataFrame) -> DataFrame:
 class Lookup:
     """A table with at most one row per key, and the key columns that it shares with the rows.
 
-    `for_whole_texts` says that the rows are so wide that a bigger broadcast beats shuffling them.
+    `for_whole_texts` says that the rows are so wide that a bigger broadcast beats shuffling them. A caller
+    that has measured the decoded table already, or a bound on it, gives that as `known_bytes`.
     """
 
-    def __init__(self, table: DataFrame, *on: str, null_matches_null: bool = False, for_whole_texts: bool = False):
-        self.table, self.on, self._for_whole_texts = table, on, for_whole_texts
+    def __init__(
+        self,
+        table: DataFrame,
+        *on: str,
+        null_matches_null: bool = False,
+        for_whole_texts: bool = False,
+        known_bytes: int | None = None,
+    ):
+        self.table, self.on, self._for_whole_texts, self._known_bytes = table, on, for_whole_texts, known_bytes
         self._equals = "<=>" if null_matches_null else "="
 
     def fits(self) -> bool:
         limit = broadcast_limit(self.table.sparkSession, self._for_whole_texts)
-        size = decoded_size(self.table, limit)
+        size = decoded_size(self.table, limit) if self._known_bytes is None else self._known_bytes
         return size is not None and size <= limit
 
     def join(self, rows: DataFrame, hot: HotKeys | None, how: str) -> DataFrame:
@@ -107,7 +115,7 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     If a table is too big to broadcast, the rows' key columns are read twice, so `rows` should be a
     scan or otherwise cheap. Such tables are joined first, while the rows are still narrow.
     """
-    small = [lookup for lookup in lookups if lookup.fits()]
+    small = list(compress(lookups, run_together(rows.sparkSession, (lookup.fits for lookup in lookups))))
     large = [lookup for lookup in lookups if lookup not in small]
     for lookup, hot in zip(large, find_hot_keys(rows, [lookup.on for lookup in large])):
         rows = lookup.join(rows, hot, how)

@@ -59,8 +59,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     Results come in the order of the actions. A failure is raised only after all have ended, so
     nothing is still writing when the caller reacts to it.
     """
+    actions = list(actions)
+    if len(actions) < 2:
+        return [action() for action in actions]
     targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
         started = [pool.submit(target) for target in targets]
     return [future.result() for future in started]
 

@@ -18,8 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starloom.functions.columns import name_array, named
+from starloom.functions.columns import name_array, named, row_bytes
 from starloom.functions.lines import fields, has_tabs_in_body, header_drift, is_blank, rejoined_tail
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.reshaping import union_all, with_costly_columns
@@ -43,6 +44,8 @@ log = logging.getLogger(__name__)
 # A file goes by its address and by which of the two readers has it.
 FILE = ("file_uri", "overlooked")
 SCANNED = ("_metadata.file_path AS file_uri", "false AS overlooked", "_metadata.file_block_start AS split", "value")
+# What a line needs to know of its file.
+LAYOUT = (*FILE, "source_file", "landed_at", "crlf", "names", "places")
 
 # Shuffling lines costs about as much as parsing them. So a gzipped file is left to the task that unpacks
 # it unless it exceeds both this size and this many times an average task's share of the bytes.
@@ -153,13 +156,16 @@ class RawFiles:
     def _stored_headers(self) -> tuple[DataFrame, dict[str, int]]:
         """The headers, fetched once, and totals over their files."""
         totals, scanned_header = Observation(), r"regexp_replace(header, '^\uFEFF', '')"
+        places = f"transform({name_array(SOURCE_COLUMNS)}, name -> int(array_position(names, name)) - 1) AS places"
+        fetched = self.headers().selectExpr("*", places)
         figures = named(
+            layout_bytes=F.coalesce(F.sum(row_bytes(StructType([fetched.schema[name] for name in LAYOUT]))), F.lit(0)),
             size="coalesce(sum(file_bytes), 0)",
             largest_gzip="coalesce(max(if(endswith(source_file, '.gz'), file_bytes, 0)), 0)",
             headed=F.count_if(~is_blank(scanned_header)),
             drifted="count_if(missing_columns <> '' OR unknown_columns <> '')",
         )
-        headers = materialize(self.headers().hint("rebalance").observe(totals, *figures))
+        headers = materialize(fetched.hint("rebalance").observe(totals, *figures))
         if totals.get["drifted"]:
             report = new_workspace(self.spark, "header_drift")
             write_parquet(_drifted(headers), report)
@@ -191,10 +197,8 @@ class RawFiles:
         scans = [text.selectExpr(*SCANNED), *uneven]
         even, *uneven = scans if keep_headers else map(_without_first_lines, scans)
 
-        places = f"transform({name_array(SOURCE_COLUMNS)}, name -> int(array_position(names, name)) - 1) AS places"
-        layouts = headers.selectExpr(*FILE, "source_file", "landed_at", "crlf", "names", places)
-        lines = union_all([even, *map(_dealt_out, uneven)])
-        headed = attach(lines, Lookup(layouts, *FILE, for_whole_texts=True), how="inner")
+        layouts = Lookup(headers.selectExpr(*LAYOUT), *FILE, for_whole_texts=True, known_bytes=totals["layout_bytes"])
+        headed = attach(union_all([even, *map(_dealt_out, uneven)]), layouts, how="inner")
         return headed.withColumn("line", F.expr(_without_line_end("value"))).where(~is_blank("line"))
 
     def _scan_first_lines(self) -> DataFrame:
