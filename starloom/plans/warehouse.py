@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,15 @@ from starloom.schemas import DIMENSIONS, FACT, PRIMARY_KEYS, SORT_KEYS, STAR_TAB
 from starloom.session import run_together
 from starloom.sources.catalog import create_schema, insert_into_buckets, sql_text
 from starloom.sources.ledger import only_appended, open_ledger, rows_between, write_ledger
-from starloom.sources.tables import Star, read_parquet, rewriting_star, small_table, star_state, table_path
+from starloom.sources.tables import (
+    Star,
+    read_parquet,
+    rewriting_star,
+    small_table,
+    star_state,
+    table_path,
+    write_counted,
+)
 from starloom.storage.folders import child_path
 
 log = logging.getLogger(__name__)
@@ -95,22 +105,27 @@ def load_star_schema(
     def check_columns(name: str) -> None:
         require_columns(read_parquet(spark, table_path(spark, staging_path, name)), STAR_TABLES[name], name)
 
-    run_together(spark, (partial(check_columns, name) for name in STAR_TABLES))
-    require_primary_keys(staged)
+    column_checks = (partial(check_columns, name) for name in STAR_TABLES)
+    run_together(spark, [*column_checks, partial(require_primary_keys, staged)])
     folder = create_schema(spark, schema, location)
     last, ledger, new_facts = star_state(spark, folder), None, None
     if only_new_facts:
         ledger = "loaded_files_b" if last.get("ledger") == "loaded_files_a" else "loaded_files_a"
         files = write_ledger(spark, table_path(spark, staging_path, FACTS), child_path(folder, ledger))
         if last["whole"] and last.get("ledger") and last["slices"] == slices:
-            loaded = open_ledger(spark, child_path(folder, last["ledger"]))
-            new_facts = rows_between(loaded, files, FACT) if only_appended(loaded, files) else None
+            taken = open_ledger(spark, child_path(folder, last["ledger"]))
+            new_facts = rows_between(taken, files, FACT) if only_appended(taken, files) else None
 
     with rewriting_star(spark, folder, slices=slices, ledger=ledger):
         create_star_tables(spark, schema, location)
         load = partial(_load_table, schema, folder)
-        counts = run_together(spark, (partial(load, name, staged.table(name)) for name in DIMENSIONS))
-        counts.append(load(FACTS, staged.facts if new_facts is None else new_facts, slices, replace=new_facts is None))
+        sources = {name: staged.table(name) for name in DIMENSIONS}
+        rejected = run_together(spark, (partial(load, name, rows) for name, rows in sources.items()))
+        sources[FACTS] = staged.facts if new_facts is None else new_facts
+        rejected.append(load(FACTS, sources[FACTS], slices, replace=new_facts is None))
+    read, loaded = _row_counts(spark, sources, {name: spark.table(f"{schema}.{name}") for name in sources})
+    counts = [(name, read[name], loaded[name], misfits) for name, misfits in zip(sources, rejected)]
+    log.info("rows read, loaded and rejected in %s: %s", schema, counts)
     return small_table(spark, counts, "table_name string, staged_rows bigint, loaded_rows bigint, rejected_rows bigint")
 
 
@@ -139,21 +154,19 @@ def _store_in_layout(rows: DataFrame, schema: str, name: str, slices: int, repla
         ranged.sortWithinPartitions(*order).write.insertInto(f"{schema}.{name}", overwrite=replace)
 
 
-def _load_table(
-    schema: str, folder: str, name: str, staged: DataFrame, slices: int = 1, replace: bool = True
-) -> tuple[str, int, int, int]:
+def _load_table(schema: str, folder: str, name: str, staged: DataFrame, slices: int = 1, replace: bool = True) -> int:
+    """Store the rows that fit in the table and the others aside, and return the number of those others."""
     spark, misfit = staged.sparkSession, _misfit(staged.columns)
     retyped = {"review_date": utc_midnight("review_date"), "star_rating": F.expr("smallint(star_rating)")}
     rows = staged.where(f"NOT {misfit}").withColumns({key: retyped[key] for key in retyped if key in staged.columns})
-    rejects = staged.where(misfit).write.mode("overwrite" if replace else "append")
-    # Finding the ranges samples the rows, which would count them twice, so they are counted apart.
-    *_, (staged_rows, rejected) = run_together(
-        spark,
-        [
-            partial(_store_in_layout, rows, schema, name, slices, replace),
-            partial(rejects.parquet, child_path(folder, "rejected", name)),
-            staged.selectExpr("count(*)", f"count_if({misfit})").first,
-        ],
-    )
-    log.info("loaded %d of %d staged rows into %s.%s", staged_rows - rejected, staged_rows, schema, name)
-    return name, staged_rows, spark.table(f"{schema}.{name}").count(), rejected
+    store = partial(_store_in_layout, rows, schema, name, slices, replace)
+    set_aside = partial(write_counted, staged.where(misfit), child_path(folder, "rejected", name), replace)
+    _, rejected = run_together(spark, [store, set_aside])
+    return rejected
+
+
+def _row_counts(spark: SparkSession, *groups: Mapping[str, DataFrame]) -> list[Counter]:
+    """The rows of each table of each group, by name. Parquet answers this without reading a column."""
+    stacks = (stack_tables({name: rows.select() for name, rows in each.items()}, "name", []) for each in groups)
+    counted = run_together(spark, (stack.groupBy("name").count().collect for stack in stacks))
+    return [Counter(dict(rows)) for rows in counted]

@@ -87,10 +87,10 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
-    """Replace a flat Parquet folder by the rows, counting them on the way."""
+def write_counted(rows: DataFrame, path: str, replace: bool = True) -> int:
+    """Replace a flat Parquet folder by the rows, or append them to it, counting them on the way."""
     written = Observation()
-    rows.observe(written, *named(rows="count(*)")).write.mode("overwrite").parquet(str(path))
+    rows.observe(written, *named(rows="count(*)")).write.parquet(str(path), "overwrite" if replace else "append")
     return written.get["rows"]
 
 
