@@ -3,7 +3,8 @@
 Codes that differ in few bits agree in some whole substring (Norouzi, Punjani and Fleet, 2012), so each substring
 keys one table, and a table is a shuffle. Only keys are shuffled at first; vectors follow just for the buckets that
 hold several. A large bucket is compared in tiles of bounded size, and a tile passes on no pairs, only each
-vector's number of links and one vector that it is connected to. Exact copies are searched for only once.
+vector's number of links and one vector that it is connected to. Exact copies are searched for only once,
+and the tight core of a crowd of near copies is a clique, whose members needn't be compared with each other.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.llm.binary_codes import BinaryCoder, fit_coder, unit_vectors
-from starloom.llm.grouping import smallest_linked, with_parts
+from starloom.llm.grouping import smallest_linked
 from starloom.llm.ragged import Ragged
 from starloom.llm.tasks import bounded_sample, map_batches
+from starloom.llm.vector_cliques import cliques_of, links_within
 from starloom.operators.lookup import Lookup, attach, matching
 from starloom.operators.ranking import first_row
 from starloom.storage.workspace import materialize, materialize_summary
@@ -35,13 +37,15 @@ class EmbeddingRules:
     """Which vectors are linked, and how the search is laid out.
 
     `recall` is the chance of finding a pair that just reaches the threshold; closer pairs are found more surely.
-    The codes are learnt from at most `sample_size` vectors, and all vectors are indexed.
+    The codes are learnt from at most `sample_size` vectors, and all vectors are indexed. Cliques are looked for
+    in buckets of more than `crowd_vectors`; in smaller ones, comparing the pairs is cheaper.
     """
 
     threshold: float = 0.98
     recall: float = 0.999
     sample_size: int = 4000
     block_vectors: int = 512
+    crowd_vectors: int = 4096
 
 
 def embedding_components(embeddings: DataFrame, rules: EmbeddingRules = EmbeddingRules()) -> DataFrame:
@@ -59,7 +63,7 @@ def embedding_components(embeddings: DataFrame, rules: EmbeddingRules = Embeddin
     originals = coded.groupBy("content").agg(*named(vec_id="min(vec_id)", copies="count(*)")).drop("content")
     distinct = materialize(coded.join(originals, "vec_id"))
 
-    found = materialize(_links_in_tiles(distinct, vectors, rules))
+    found = materialize(_links(distinct, vectors, rules))
     degrees = found.groupBy("vec_id").agg(*named(n_links="sum(n_links)"))
     components = smallest_linked(found.selectExpr("vec_id AS one", "root AS other")).toDF("vec_id", "smallest")
     per_original = distinct.join(degrees, "vec_id", "left").join(components, "vec_id", "left").selectExpr(
@@ -80,8 +84,58 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.withColumn("content", F.expr(f"unhex({' || '.join(halves)})"))
 
 
-def _links_in_tiles(coded: DataFrame, vectors: DataFrame, rules: EmbeddingRules) -> DataFrame:
-    """Rows (`vec_id`, `n_links`, `root`). A pair is counted only in the first table in which it meets."""
+def _links(coded: DataFrame, vectors: DataFrame, rules: EmbeddingRules) -> DataFrame:
+    """Rows (`vec_id`, `n_links`, `root`) that between them count each link once at either end."""
+    entries = coded.selectExpr("vec_id", "scope", "posexplode(keys) AS (table, key)").selectExpr(
+        "vec_id", "table", "xxhash64(scope, table, key) AS bucket"
+    )
+    buckets = entries.groupBy("bucket").agg(*named(size="count(*)"))
+    shared = materialize_summary(buckets.where("size > 1"))
+    members = materialize(matching(entries, shared, "bucket"))
+    wanted = materialize_summary(coded.join(members.select("vec_id").distinct(), "vec_id"))
+    fetched = attach(vectors, Lookup(wanted, "vec_id", "content", for_whole_texts=True), how="inner")
+    loaded = first_row(fetched, "vec_id", ["copies"])
+
+    crowded = shared.where(f"size > {rules.crowd_vectors}")
+    if crowded.isEmpty():
+        return _links_in_tiles(members.withColumn("clique", F.expr("bigint(NULL)")), loaded, rules)
+    loaded = materialize(loaded)
+    cliques = cliques_of(_crowds(matching(members, crowded, "bucket"), loaded), rules.threshold)
+    marked = materialize(members.join(cliques.drop("copies"), "vec_id", "left"))
+    return _links_in_tiles(marked, loaded, rules).union(links_within(cliques))
+
+
+def _crowds(members: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Name each vector's `crowd` after the least hash that it shares a bucket with, which near copies agree on."""
+    leaders = materialize_summary(members.groupBy("bucket").agg(*named(leader="min(xxhash64(vec_id))")))
+    led = attach(members, Lookup(leaders, "bucket")).groupBy("vec_id").agg(*named(leader="min(leader)"))
+    crowds = led.join(loaded.hint("merge"), "vec_id")
+    return materialize(crowds.selectExpr("vec_id", "copies", "embedding", "xxhash64(scope, leader) AS crowd"))
+
+
+def blocks_of(members: DataFrame, block_vectors: int) -> DataFrame:
+    """Deal each bucket into blocks, numbered in `part`, of which a member must face `faced` many.
+
+    In a bucket of several blocks a clique gets its own: the `skipped` blocks from `first_part` on. Its members
+    face only the others, and are left out if there are none.
+    """
+    sides = members.groupBy("bucket", "clique").agg(*named(size="count(*)"))
+    sized = sides.selectExpr("*", f"int(ceil(size / {block_vectors})) AS parts").selectExpr(
+        "*",
+        "sum(size) OVER (PARTITION BY bucket) AS bucket_size",
+        "int(sum(parts) OVER (PARTITION BY bucket)) AS all_parts",
+        "int(sum(parts) OVER (PARTITION BY bucket ORDER BY clique) - parts) AS first_part",
+    )
+    layouts = materialize_summary(sized.where(f"bucket_size > {block_vectors}").drop("size", "bucket_size"))
+    placed = attach(members, Lookup(layouts, "bucket", "clique", null_matches_null=True))
+    whole = placed.withColumn("skipped", F.expr("if(clique IS NULL, 0, coalesce(parts, 0))"))
+    filled = whole.fillna({"parts": 1, "all_parts": 1, "first_part": 0})
+    places = named(part="first_part + int(pmod(xxhash64(vec_id), parts))", faced="all_parts - skipped")
+    return filled.select("*", *places).where("faced > 0")
+
+
+def _links_in_tiles(members: DataFrame, loaded: DataFrame, rules: EmbeddingRules) -> DataFrame:
+    """The links that lie within no `clique`. A pair is counted only in the first table in which it meets."""
 
     def rerank(key: tuple, tile: pa.Table) -> pa.Table:
         _, table, low, high = (value.as_py() for value in key)
@@ -89,6 +143,8 @@ def _links_in_tiles(coded: DataFrame, vectors: DataFrame, rules: EmbeddingRules)
         units, sizes = unit_vectors(embeddings, embeddings.sizes().max()), embeddings.sizes()
         labels, parts = tile["label"].combine_chunks().dictionary_encode().indices.to_numpy(), tile["part"].to_numpy()
         comparable = (labels[:, None] == labels) & (sizes[:, None] == sizes)
+        cliques = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        comparable &= (cliques[:, None] != cliques) | (cliques < 0)
         linked = np.triu(comparable & (units @ units.T >= rules.threshold), 1)
         if low != high:
             linked &= parts[:, None] != parts
@@ -101,16 +157,10 @@ def _links_in_tiles(coded: DataFrame, vectors: DataFrame, rules: EmbeddingRules)
         links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(ids)).astype(np.int64)
         return pa.table({"vec_id": ids, "n_links": links, "root": ids[_roots(len(ids), one, other)]}).filter(links > 0)
 
-    entries = coded.selectExpr("vec_id", "scope", "posexplode(keys) AS (table, key)").selectExpr(
-        "vec_id", "table", "xxhash64(scope, table, key) AS bucket"
-    )
-    shared = materialize_summary(entries.groupBy("bucket").count().where("count > 1"))
-    members = materialize(matching(entries, shared, "bucket"))
-    blocks = with_parts(members, "bucket", "vec_id", f"count(*) / {rules.block_vectors}")
-    wanted = materialize_summary(coded.join(members.select("vec_id").distinct(), "vec_id"))
-    fetched = attach(vectors, Lookup(wanted, "vec_id", "content", for_whole_texts=True), how="inner")
-    loaded = blocks.join(first_row(fetched, "vec_id", ["copies"]).hint("merge"), "vec_id")
-    seats = loaded.selectExpr("*", "explode(sequence(0, parts - 1)) AS facing")
+    blocks = blocks_of(members, rules.block_vectors).join(loaded.hint("merge"), "vec_id")
+    turns = blocks.selectExpr("*", "explode(sequence(0, faced - 1)) AS turn")
+    compared = ("vec_id", "copies", "clique", "label", "embedding", "keys")
+    seats = turns.selectExpr(*compared, "bucket", "table", "part", "turn + if(turn < first_part, 0, skipped) AS facing")
     tiles = seats.groupBy("bucket", "table", F.least("part", "facing"), F.greatest("part", "facing"))
     return tiles.applyInArrow(rerank, "vec_id bigint, n_links bigint, root bigint")
 

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from starloom.llm.binary_codes import fit_coder, learn_rotation
-from starloom.llm.embedding_duplicates import EmbeddingRules, embedding_components
+from starloom.llm.embedding_duplicates import EmbeddingRules, blocks_of, embedding_components
+from starloom.llm.vector_cliques import cliques_of
 from starloom.sources.tables import small_table
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import CLUSTER_LIKE, assert_same_rows, rows_of, settings
@@ -40,6 +41,36 @@ def test_recall_against_all_pairs_and_no_link_below_the_threshold(spark, shift,
     assert (found[:, 3] == (found[:, 0] == found[:, 2])).all()
 
 
+def test_crowds_with_a_tight_core_and_a_loose_rim_have_the_links_of_all_pairs(spark):
+    dice = np.random.default_rng(4)
+    cluster = np.concatenate([np.zeros(200, int), np.ones(100, int), np.arange(2, 302)])
+    noise = np.where(dice.random((600, 1)) < 0.8, 0.03, dice.uniform(0.08, 0.2, (600, 1)))
+    vectors = dice.normal(size=(302, 32))[cluster] + dice.normal(size=(600, 32)) * noise
+    vectors[:20], labels = vectors[0], (np.arange(600) % 3 == 0).astype(int)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(600, dtype=bool)
+    components = smallest_reachable(range(600), np.argwhere(linked).tolist())
+    with settings(spark, CLUSTER_LIKE):
+        table = embeddings(spark, list(zip(range(600), vectors.tolist(), labels.tolist())), "double")
+        found = embedding_components(table, EmbeddingRules(recall=1, block_vectors=16, crowd_vectors=24))
+        expected = zip(range(600), linked.sum(axis=1).tolist(), components.values())
+        assert_same_rows(found.drop("kept"), list(expected))
+
+
+def test_a_clique_holds_just_the_vectors_within_half_the_angle_of_the_centre(spark):
+    angles = np.arccos(0.98) * np.array([0, 0.49, -0.49, 0.51, -0.51])
+    rows = [(number, 1, [np.cos(angle), np.sin(angle)], 7) for number, angle in enumerate(angles)]
+    rows += [(8, 1, [1.0, 0.0, 0.0], 9), (9, 1, [-1.0, 0.0, 0.0], 9)]
+    crowds = small_table(spark, rows, "vec_id bigint, copies bigint, embedding array<double>, crowd bigint")
+    assert_same_rows(cliques_of(crowds, 0.98), [(0, 1, 7), (1, 1, 7), (2, 1, 7)])
+
+
+def test_members_of_a_clique_face_only_the_blocks_of_outsiders(spark):
+    members = spark.range(2000).selectExpr("id AS vec_id", "id div 1000 AS bucket", "if(id < 5, NULL, 7L) AS clique")
+    faced = blocks_of(members, 10).groupBy("bucket", "clique", "faced").count()
+    assert_same_rows(faced, [(0, 7, 1, 995), (0, None, 101, 5)])
+
+
 def test_rotation_lowers_the_quantisation_error_and_bits_are_balanced():
     dice = np.random.default_rng(2)
     points = dice.normal(size=(2000, 16)) * np.linspace(0.2, 2, 16)
