@@ -26,15 +26,14 @@ PARTS = ("words", "word_counts", "filter")
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Level 1 starts at `min_count`, and each further level at about `growth` times the one before."""
+    """Level 1 is a count of 1, and each further level starts at about `growth` times the one before."""
 
-    min_count: int = 2
     growth: float = 1.5
 
     def floors(self) -> np.ndarray:
         """The smallest count of each level from 1."""
-        steps = np.arange(math.log(2**60 / self.min_count, self.growth))
-        return np.unique(np.ceil(self.min_count * self.growth**steps).astype(np.int64))
+        steps = np.arange(math.log(2**60, self.growth))
+        return np.unique(np.ceil(self.growth**steps).astype(np.int64))
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.floors(), counts, side="right")

@@ -54,7 +54,7 @@ class NgramRules:
 
     Smoothing is by interpolation (Jelinek and Mercer, 1980). A context that was seen c times gets the weight
     `trust * c / (c + patience)`, and the next shorter context the rest. Words end the chain, each with its count
-    plus a half. N-grams below the quantiser's `min_count` are left to the shorter contexts, at any corpus size.
+    plus a half. Every n-gram is stored, even one that was seen once, at any corpus size.
     """
 
     order: int = 3
@@ -86,7 +86,6 @@ class Scorer:
             context = np.roll(shorter, 1) * (order_keys != NO_NGRAM)
             # No n-gram is more frequent than its parts, which exposes most of the filter's false positives.
             shorter = np.minimum(found, np.minimum(context, shorter))
-            shorter *= shorter >= self.rules.quantiser.min_count
             chance = chance + self.rules.trust * (shorter - context * chance) / (context + self.rules.patience)
         known = tokens.sums(counts[0] > 0).astype(np.int64)
         return [tokens.sizes(), known, tokens.sums(np.log10(base)), tokens.sums(np.log10(chance))]

@@ -25,8 +25,7 @@ def plain_scores(training: list[str | None], texts: list[str | None]) -> list[tu
         ends = range(2, len(tokens) + 1)
         return [[tuple(tokens[end - size : end]) for size in (1, 2, 3) if size <= end] for end in ends]
 
-    seen, rules = Counter(ngram for text in training for ending in ngrams(text) for ngram in ending), NgramRules()
-    counts = Counter({ngram: count for ngram, count in seen.items() if count > 1 or len(ngram) == 1})
+    counts, rules = Counter(ngram for text in training for ending in ngrams(text) for ngram in ending), NgramRules()
     words = [count for ngram, count in counts.items() if len(ngram) == 1]
     scores, total = [], sum(words) + 0.5 * (len(words) + 1)
     for endings in map(ngrams, texts):
@@ -45,7 +44,7 @@ def plain_scores(training: list[str | None], texts: list[str | None]) -> list[tu
 def test_the_filter_never_loses_a_count_and_seldom_raises_one():
     dice, quantiser = np.random.default_rng(1), Quantiser()
     stored, absent = dice.integers(2**64, size=(2, 50_000), dtype=np.uint64) | 1
-    counts = dice.zipf(1.6, len(stored)).clip(2, 10**12)
+    counts = dice.zipf(1.6, len(stored)).clip(1, 10**12)
     shard = {"shard": 0, "words": b"", "word_counts": b"", "filter": build_filter(stored, counts, quantiser).tobytes()}
     table, quantised = CountTable(join_shards([shard]), 1, quantiser), quantiser.counts(quantiser.levels(counts))
     assert np.abs(np.log(quantised / counts)).max() < math.log(quantiser.growth) / 2 + 0.01
@@ -66,6 +65,13 @@ def test_sample_scores_follow_exact_counts_and_beat_the_base_on_held_out_texts(s
     assert (found.score > found.base_score)[held_out].mean() > 0.8
 
 
+def test_ngrams_that_were_seen_once_count(spark):
+    text = prose(random.Random(4), 200)
+    docs = documents(spark, [(1, text)])
+    [found], [(*_, score)] = score_texts(docs, fit_language_model(docs)).collect(), plain_scores([text], [text])
+    assert found.score == pytest.approx(score, abs=0.5) and found.score > found.base_score + 100
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     dice = random.Random(1)
