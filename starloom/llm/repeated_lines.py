@@ -15,19 +15,22 @@ from starloom.operators.lookup import Lookup, attach
 from starloom.operators.ranking import with_dense_key
 from starloom.storage.workspace import materialize, materialize_summary
 
-# Shorter runs, such as a blank line or "Yes.", repeat by chance.
-MIN_CHARS = 50
+# Shorter runs repeat by chance, but a line that so many documents hold is boilerplate, however short.
+MIN_CHARS, BOILERPLATE_DOCS = 50, 10
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1, boilerplate_docs: int = BOILERPLATE_DOCS
+) -> DataFrame:
     """The later copies of maximal repeated runs: `doc_id`, `text_hash`, `first_line` (from 0) and `n_lines`.
 
     Lines end at `\\n` and compare exactly. A run is a later copy if the same lines start earlier in the same
-    document or in one with a smaller id. It must have `min_lines` lines and `min_chars` characters, the line
-    ends between them included. Runs may overlap. Rows without id or text have none and are no original.
+    document or in one with a smaller id. It must have `min_lines` lines, and either `min_chars` characters, the
+    line ends between them included, or a line of boilerplate: one with a letter or digit that stands in at least
+    `boilerplate_docs` documents. Runs may overlap. Rows without id or text have none and are no original.
     Repeated rows are one document; different texts under one id are ordered by their hash.
     """
-    lines = _candidate_lines(docs, min_chars, min_lines)
+    lines = _candidate_lines(docs, min_chars, min_lines, boilerplate_docs)
     factors = longest_previous_factors(suffix_array(lines)).where(f"length >= {max(min_lines, 1)}")
     run_ends = lines.selectExpr("place + 1 AS after", "chars_through")
     # Runs that end together are suffixes of the first of them.
@@ -39,7 +42,11 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int =
 
 
 def without_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1, count_column: str | None = None
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_lines: int = 1,
+    count_column: str | None = None,
+    boilerplate_docs: int = BOILERPLATE_DOCS,
 ) -> DataFrame:
     """Every row with all its columns, and the lines of its `repeated_runs` deleted from its `text`.
 
@@ -55,7 +62,7 @@ def without_repeated_lines(
         return pa.array(results, pa.struct({"text": pa.string(), "deleted": pa.int64()}))
 
     keep_batches_small(docs.sparkSession)
-    runs = repeated_runs(docs, min_chars, min_lines).groupBy("doc_id", "text_hash")
+    runs = repeated_runs(docs, min_chars, min_lines, boilerplate_docs).groupBy("doc_id", "text_hash")
     per_document = materialize_summary(runs.agg(*named(runs="collect_list(array(first_line, n_lines))")))
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "struct(*) AS whole")
     marked = attach(rows, Lookup(per_document, "doc_id", "text_hash", for_whole_texts=True))
@@ -66,22 +73,28 @@ def without_repeated_lines(
     return edited.select(whole.alias("whole")).select("whole.*")
 
 
-def _candidate_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+def _candidate_lines(docs: DataFrame, min_chars: int, min_lines: int, boilerplate_docs: int) -> DataFrame:
     """The lines that could lie in a repeated run, laid out as the sequences of a suffix array.
 
     A line that occurs once is in no such run, so it parts its document into stretches. Only stretches that are
     long enough go on, which is usually a small share of the corpus. A line's id stands for 128 bits of hash.
+    A short line of boilerplate counts as `min_chars` long, so every stretch and run that holds one has enough.
     """
     texts = docs.where("doc_id IS NOT NULL AND text <> ''").selectExpr(
         "bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text"
     )
     split = texts.selectExpr("doc_id", "text_hash", r"posexplode(split(text, '\n')) AS (line_no, line)")
     described = named(high="xxhash64(line)", low="xxhash64(1, line)", chars="length(line) + 1")
-    lines = materialize(split.select("doc_id", "text_hash", "line_no", *described))
-
-    repeated = lines.groupBy("high", "low").count().where("count > 1")
-    line_ids = materialize(repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol")))
-    shared = attach(lines, Lookup(line_ids, "high", "low"), how="inner").drop("high", "low")
+    short_text = (F.length("line") < min_chars) & F.col("line").rlike(r"[\p{L}\p{N}]")
+    lines = materialize(split.select("doc_id", "text_hash", "line_no", *described, short_text.alias("short_text")))
+
+    holders = "count(DISTINCT if(short_text, doc_id, NULL), if(short_text, text_hash, NULL))"
+    tallied = lines.groupBy("high", "low").agg(*named(copies="count(*)", holders=holders))
+    identified = named(symbol=F.monotonically_increasing_id(), boilerplate=f"holders >= {max(boilerplate_docs, 1)}")
+    line_ids = materialize(tallied.where("copies > 1").select("high", "low", *identified))
+    shared = attach(lines, Lookup(line_ids, "high", "low"), how="inner").selectExpr(
+        "doc_id", "text_hash", "line_no", f"if(boilerplate, {min_chars + 1}, chars) AS chars", "symbol"
+    )
     along = "OVER (PARTITION BY doc_id, text_hash ORDER BY line_no)"
     once_each = shared.repartition("doc_id", "text_hash").distinct()
     counted = once_each.selectExpr(

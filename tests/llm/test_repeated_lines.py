@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -24,9 +25,12 @@ def plain_factors(suffixes: list[tuple]) -> list[int]:
 def plain_deletion(texts: list[str], min_chars: int, min_lines: int) -> list[tuple]:
     split = [tuple(text.split("\n")) for text in texts]
     places = [(doc_id, own[at:]) for doc_id, own in enumerate(split) for at in range(len(own))]
+    holders = Counter(line for own in split for line in set(own))
+    boilerplate = {line for line, count in holders.items() if count >= 10 and any(map(str.isalnum, line))}
     deleted = set()
     for place, length in enumerate(plain_factors([suffix for _, suffix in places])):
-        if length >= min_lines and len("\n".join(places[place][1][:length])) >= min_chars:
+        run = places[place][1][:length]
+        if length >= min_lines and (len("\n".join(run)) >= min_chars or boilerplate.intersection(run)):
             deleted.update(range(place, place + length))
     kept = [(doc_id, suffix[0]) for place, (doc_id, suffix) in enumerate(places) if place not in deleted]
     lines = [[line for owner, line in kept if owner == doc_id] for doc_id in range(len(texts))]
@@ -62,6 +66,18 @@ def test_just_the_later_copies_of_long_enough_runs_are_deleted(spark, min_chars,
         assert_same_rows(cleaned.select("doc_id", "text", "count"), plain_deletion(texts, min_chars, min_lines))
 
 
+def test_short_boilerplate_goes_while_blank_trivial_and_rare_lines_stay(spark):
+    def page(number: int, *lines: str) -> str:
+        return "\n".join(f"{line}\nown line {place} of page {number}" for place, line in enumerate(lines))
+
+    # Made-up pages. Nine of them say "Yes.", and neither saying it twice nor a repeated row makes a tenth.
+    common = ["All rights reserved.", "Menu", "", "---"]
+    rows = [(number, page(number, *common, *["Yes."] * 2 * (number > 0))) for number in range(10)]
+    rows.append(rows[-1])
+    later = [(number, text.replace("All rights reserved.\n", "").replace("Menu\n", "")) for number, text in rows[1:]]
+    assert_same_rows(without_repeated_lines(documents(spark, rows)).select("doc_id", "text"), [rows[0], *later])
+
+
 def test_a_run_is_reported_once_at_its_full_length(spark):
     passage = "\n".join(f"line {number} of the passage" for number in range(6))
     runs = repeated_runs(documents(spark, [(8, f"a\nb\n{passage}\nc"), (3, f"{passage}\nd")]))
