@@ -41,7 +41,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, or a passage of one such as line deduplication leaves."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 

@@ -5,13 +5,17 @@ one lies wholly in the other. So, as in LSH Ensemble (Zhu, Nargesian, Pu and Mil
 partitioned by size. Each partition is searched with overlapping windows of the document that are just long
 enough to hold one of its items, which turns the containment threshold into a least Jaccard similarity that
 is the same for documents of any length. The corpus is scanned and never shuffled.
+
+A verbatim passage gives part of an item away however little of the whole it is. It needs no estimate: every
+passage of every item is indexed by its hash, and every passage of a document is looked up.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -39,13 +43,30 @@ class ContaminationRules:
 
     `miss_chance` is the chance of overlooking an item that just reaches the threshold within a passage no
     longer than itself. A benchmark beyond `index_bytes` is searched in shards of about that size, one scan
-    of the corpus each, with the same result.
+    of the corpus each, with the same result. A run of `passage_words` words of an item is never overlooked.
     """
 
     threshold: float = 0.8
     shingle_words: int = SHINGLE_WORDS
     miss_chance: float = 1e-5
     index_bytes: int = 32 << 20
+    passage_words: int = 13
+
+
+class ItemsByHash:
+    """The items that have each of some hashes."""
+
+    def __init__(self, hashes: np.ndarray, numbers: np.ndarray):
+        keys, sizes = np.unique(hashes, return_counts=True)
+        self._keys, self._items = pd.Index(keys), Ragged.of_sizes(numbers[np.argsort(hashes)], sizes)
+
+    def hits(self, hashes: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The owners and items that share a hash, a bounded number at a time."""
+        found = self._keys.get_indexer(hashes)
+        owners, found = np.unique([owners[found >= 0], found[found >= 0]], axis=1)
+        for part in slices(self._items.offsets[found + 1] - self._items.offsets[found], VERIFIED_SHINGLES):
+            sharing = self._items.take(found[part])
+            yield owners[part][sharing.owners()], sharing.values
 
 
 class SizePartition:
@@ -72,12 +93,14 @@ class SizePartition:
 
 
 class ContainmentIndex:
-    """The items of a benchmark, partitioned by size."""
+    """The items of a benchmark, partitioned by size, and their passages."""
 
     def __init__(self, items: pa.Table, rules: ContaminationRules):
         self._rules, self._ids = rules, items["item_id"].combine_chunks()
-        in_order = _shingles_of(items["text"].combine_chunks(), rules)
-        self._items, _ = in_order.tally()
+        words = _words_of(items["text"].combine_chunks())
+        self._items, _ = shingles(words, rules.shingle_words).tally()
+        passages, _ = shingles(words, rules.passage_words).tally()
+        self._passages = ItemsByHash(passages.values, passages.owners())
         sizes = self._items.sizes()
         spans = np.where(sizes > 0, 2 ** np.ceil(np.log2(np.maximum(sizes, SMALLEST_PARTITION))), 0).astype(np.int64)
         self._partitions = [
@@ -86,12 +109,20 @@ class ContainmentIndex:
 
     def matches(self, batch: pa.RecordBatch) -> list:
         """The columns of `MATCHES` for a slice of documents."""
-        documents = _shingles_of(batch["text"], self._rules)
-        owners, items = np.divmod(self._candidates(documents), max(len(self._items), 1))
+        words = _words_of(batch["text"])
+        documents, passages = shingles(words, self._rules.shingle_words), shingles(words, self._rules.passage_words)
+        quoting = self._pairs(self._passages.hits(passages.values, passages.owners()))
+        pairs = np.union1d(self._candidates(documents), quoting)
+        owners, items = np.divmod(pairs, max(len(self._items), 1))
         containment = self._containment(documents, owners, items)
-        holds = containment >= self._rules.threshold
+        holds = (containment >= self._rules.threshold) | np.isin(pairs, quoting)
         return [batch["doc_id"].take(owners[holds]), self._ids.take(items[holds]), containment[holds]]
 
+    def _pairs(self, hits: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The distinct pairs of a document and an item, as one number each."""
+        pairs = (owners * len(self._items) + items for owners, items in hits)
+        return reduce(np.union1d, pairs, np.zeros(0, np.int64))
+
     def _candidates(self, documents: Ragged) -> np.ndarray:
         """The documents and items, as one number per pair, for which some window shares a minimum.
 
@@ -133,7 +164,8 @@ def benchmark_matches(
 ) -> DataFrame:
     """A row (`doc_id`, `item_id`, `containment`) for each document that holds an item (`item_id`, `text`).
 
-    It holds the item if it has at least the threshold's share of the item's distinct word shingles, whatever
+    `containment` is the share of the item's distinct word shingles that the document has. It holds the item if
+    that reaches the threshold, or if it has `passage_words` consecutive words of the item, whatever
     the case, punctuation and spacing. Texts count whole, however long. Null and empty texts, and others with
     fewer words than a shingle, match nothing on either side. Ids are only passed on, so null ones are
     reported as null and repeated rows once each. Other columns are ignored; if either table is empty, so is
@@ -159,8 +191,8 @@ def drop_contaminated(
     return not_matching(docs, materialize_summary(contaminated), "doc_id", for_whole_texts=True)
 
 
-def _shingles_of(texts: pa.Array, rules: ContaminationRules) -> Ragged:
-    return shingles(hash_words(bare_word_lists(texts)), rules.shingle_words)
+def _words_of(texts: pa.Array) -> Ragged:
+    return hash_words(bare_word_lists(texts))
 
 
 def _permuted(elements: np.ndarray, number: int) -> np.ndarray:

@@ -52,7 +52,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each pair of a document and a benchmark item that it holds."""
+    """Each pair of a document and a benchmark item that it holds, or quotes a passage of."""
     return benchmark_matches(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
 
 

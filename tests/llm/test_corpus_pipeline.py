@@ -61,6 +61,24 @@ def test_the_later_quote_loses_its_passage_and_what_is_left_is_encoded(outputs):
     assert dict(rows_of(encoded.select("doc_id", "decoded_sha256"))) == digests
 
 
+def test_an_item_that_lost_its_inner_line_as_a_later_copy_is_not_encoded(spark, outputs, tmp_path):
+    planted, (docs, *_) = outputs
+    dice, lexicon = random.Random(2), planted["first quote"].split()
+    head, inner, tail, *own = (" ".join(dice.choices(lexicon, k=size)) for size in (20, 20, 20, *[150] * 6))
+    item = f"{head}\n{inner}\n{tail}"
+    texts = [f"{own[0]} {item} {own[1]}", f"{own[2]} {item} {own[3]}", f"{own[4]}\n{inner}\n{own[5]}"]
+    added = small_table(spark, [(number - 3, text, None, None, None) for number, text in enumerate(texts)], COLUMNS)
+    tables = {
+        "documents": docs.select(*added.columns).union(added),
+        "labels": corpus_table(spark, data_folder("sf0.001"), "labels"),
+        "benchmark": small_table(spark, [(1, item)], "item_id bigint, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    # The third document has only the inner line, so nothing of the item is left in it.
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)).where("doc_id < 0").select("doc_id")) == [(-1,)]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         corpus_table(spark, data_folder("sf0.001"), name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

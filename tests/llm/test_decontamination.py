@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -15,13 +16,19 @@ from tests.support import assert_same_rows, data_folder, rows_of
 
 
 def plain_matches(docs: list[tuple], items: list[tuple]) -> list[tuple]:
+    def runs(words: list[str], width: int) -> set[tuple]:
+        return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+
     def shingled(rows: list[tuple]) -> list[tuple]:
         word_lists = ((key, re.findall(r"[^\W_]+", (text or "").lower())) for key, text in rows)
-        return [(key, {tuple(words[at : at + 5]) for at in range(len(words) - 4)}) for key, words in word_lists]
+        return [(key, runs(words, 5), runs(words, 13)) for key, words in word_lists]
 
-    wanted = [(item_id, own) for item_id, own in shingled(items) if own]
-    shares = ((doc, item, len(own & held) / len(own)) for doc, held in shingled(docs) for item, own in wanted)
-    return [match for match in shares if match[2] >= 0.8]
+    matches = []
+    for (doc, held, quoted), (item, own, passages) in product(shingled(docs), shingled(items)):
+        share = len(own & held) / max(len(own), 1)
+        if share >= 0.8 or passages & quoted:
+            matches.append((doc, item, share))
+    return matches
 
 
 def benchmark(spark, items):
@@ -44,6 +51,15 @@ def test_items_of_all_sizes_are_found_whole_edited_and_in_long_documents(spark,
     assert_same_rows(found, expected)
 
 
+def test_every_passage_of_thirteen_words_is_found_for_each_item_that_has_it(spark):
+    dice = random.Random(2)
+    words = prose(dice, 44).split()
+    quotes = [" ".join(words[at : at + size]) for size in (13, 12) for at in range(32)]
+    docs = documents(spark, enumerate(f"{prose(dice, 30, 'xyz')} {quote} {prose(dice, 30, 'xyz')}" for quote in quotes))
+    found = benchmark_matches(docs, benchmark(spark, [(1, " ".join(words)), (2, "\n".join(words))]))
+    assert_same_rows(found, [(doc_id, item_id, 9 / 40) for doc_id in range(32) for item_id in (1, 2)])
+
+
 def test_the_sample_corpus_has_just_the_matches_of_a_full_comparison(spark):
     folder = data_folder("sf0.01")
     docs = rows_of(queries.corpus_table(spark, folder, "documents").select("doc_id", "text"))
