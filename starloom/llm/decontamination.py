@@ -7,7 +7,8 @@ enough to hold one of its items, which turns the containment threshold into a le
 is the same for documents of any length. The corpus is scanned and never shuffled.
 
 A verbatim passage gives part of an item away however little of the whole it is. It needs no estimate: every
-passage of every item is indexed by its hash, and every passage of a document is looked up.
+passage of every item is indexed by its hash, and every passage of a document is looked up. Items too short for
+a shingle, and those in scripts without spaces, are looked up in the same way, each at its own length.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starloom.functions.columns import named
@@ -35,6 +37,8 @@ MATCHES = "doc_id bigint, item_id bigint, containment double"
 SMALLEST_PARTITION = 4
 # What an item counts for in an index besides its text, and how many shingles are verified at a time.
 ITEM_BYTES, VERIFIED_SHINGLES = 512, 1 << 20
+# A character of a script that is written without spaces between its words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Yi}\p{Javanese}]"
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,29 @@ class ItemsByHash:
             yield owners[part][sharing.owners()], sharing.values
 
 
+class WholeItems:
+    """An exact index of some items, each as one shingle of its own length in `_units_of`."""
+
+    def __init__(self, texts: pa.Array, numbers: np.ndarray):
+        units = _units_of(texts.take(numbers))
+        sums = np.cumsum(_placed(units.values, ranges(np.zeros_like(numbers), units.sizes())))
+        prefixes = sums - np.repeat(np.insert(sums, 0, 0)[units.offsets[:-1]], units.sizes())
+        self._prefixes, self._items = pd.Index(prefixes).unique(), ItemsByHash(prefixes[units.offsets[1:] - 1], numbers)
+
+    def hits(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The texts and the items in them. From every place, a run grows for as long as some item starts with it."""
+        if self._prefixes.empty:
+            return
+        units, length = _units_of(texts), 0
+        starts, owners, hashes = np.arange(len(units.values)), units.owners(), np.zeros_like(units.values)
+        while len(starts):
+            hashes += _placed(units.values[starts + length], np.array([length]))
+            yield from self._items.hits(hashes, owners)
+            length += 1
+            growing = (self._prefixes.get_indexer(hashes) >= 0) & (starts + length < units.offsets[owners + 1])
+            starts, owners, hashes = starts[growing], owners[growing], hashes[growing]
+
+
 class SizePartition:
     """A MinHash index of the items that have at most `span` shingles."""
 
@@ -97,11 +124,14 @@ class ContainmentIndex:
 
     def __init__(self, items: pa.Table, rules: ContaminationRules):
         self._rules, self._ids = rules, items["item_id"].combine_chunks()
-        words = _words_of(items["text"].combine_chunks())
+        texts = items["text"].combine_chunks()
+        words = _words_of(texts)
         self._items, _ = shingles(words, rules.shingle_words).tally()
         passages, _ = shingles(words, rules.passage_words).tally()
         self._passages = ItemsByHash(passages.values, passages.owners())
         sizes = self._items.sizes()
+        unspaced = pc.match_substring_regex(texts, UNSPACED).to_numpy(zero_copy_only=False)
+        self._wholes = WholeItems(texts, np.flatnonzero(((sizes == 0) | unspaced) & (words.sizes() > 0)))
         spans = np.where(sizes > 0, 2 ** np.ceil(np.log2(np.maximum(sizes, SMALLEST_PARTITION))), 0).astype(np.int64)
         self._partitions = [
             SizePartition(self._items, np.flatnonzero(spans == span), span, rules) for span in np.unique(spans) if span
@@ -112,9 +142,11 @@ class ContainmentIndex:
         words = _words_of(batch["text"])
         documents, passages = shingles(words, self._rules.shingle_words), shingles(words, self._rules.passage_words)
         quoting = self._pairs(self._passages.hits(passages.values, passages.owners()))
-        pairs = np.union1d(self._candidates(documents), quoting)
+        whole = self._pairs(self._wholes.hits(batch["text"]))
+        pairs = reduce(np.union1d, (self._candidates(documents), quoting, whole))
         owners, items = np.divmod(pairs, max(len(self._items), 1))
-        containment = self._containment(documents, owners, items)
+        containment, unsure = np.ones(len(pairs)), ~np.isin(pairs, whole)
+        containment[unsure] = self._containment(documents, owners[unsure], items[unsure])
         holds = (containment >= self._rules.threshold) | np.isin(pairs, quoting)
         return [batch["doc_id"].take(owners[holds]), self._ids.take(items[holds]), containment[holds]]
 
@@ -165,9 +197,10 @@ def benchmark_matches(
     """A row (`doc_id`, `item_id`, `containment`) for each document that holds an item (`item_id`, `text`).
 
     `containment` is the share of the item's distinct word shingles that the document has. It holds the item if
-    that reaches the threshold, or if it has `passage_words` consecutive words of the item, whatever
-    the case, punctuation and spacing. Texts count whole, however long. Null and empty texts, and others with
-    fewer words than a shingle, match nothing on either side. Ids are only passed on, so null ones are
+    that reaches the threshold, or if it has `passage_words` consecutive words of the item, whatever the case,
+    punctuation and spacing. An item with fewer words than a shingle, or in a script without spaces, has a
+    containment of 1 wherever it stands whole, even if it is one common word. Texts count whole, however long.
+    Null texts and those without a word match nothing on either side. Ids are only passed on, so null ones are
     reported as null and repeated rows once each. Other columns are ignored; if either table is empty, so is
     the result.
     """
@@ -195,6 +228,16 @@ def _words_of(texts: pa.Array) -> Ragged:
     return hash_words(bare_word_lists(texts))
 
 
+def _units_of(texts: pa.Array) -> Ragged:
+    """The words, but single characters where the script doesn't show where words end."""
+    return _words_of(pc.replace_substring_regex(texts, UNSPACED, r" \0 "))
+
+
+def _placed(units: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """What each unit adds to the hash of a run in which it has the given place."""
+    return mix(units + places.astype(np.uint64) * GOLDEN)
+
+
 def _permuted(elements: np.ndarray, number: int) -> np.ndarray:
     """The 32-bit hashes under the permutation of the given number: a product with an odd constant."""
     return elements * (mix(np.array([number + 1], np.uint64) * GOLDEN).astype(np.uint32) | 1)

@@ -21,10 +21,12 @@ def plain_matches(docs: list[tuple], items: list[tuple]) -> list[tuple]:
 
     def shingled(rows: list[tuple]) -> list[tuple]:
         word_lists = ((key, re.findall(r"[^\W_]+", (text or "").lower())) for key, text in rows)
-        return [(key, runs(words, 5), runs(words, 13)) for key, words in word_lists]
+        return [(key, words, runs(words, 5), runs(words, 13)) for key, words in word_lists]
 
     matches = []
-    for (doc, held, quoted), (item, own, passages) in product(shingled(docs), shingled(items)):
+    for (doc, text, held, quoted), (item, words, own, passages) in product(shingled(docs), shingled(items)):
+        if 0 < len(words) < 5:
+            own, held = {tuple(words)}, runs(text, len(words))
         share = len(own & held) / max(len(own), 1)
         if share >= 0.8 or passages & quoted:
             matches.append((doc, item, share))
@@ -60,6 +62,15 @@ def test_every_passage_of_thirteen_words_is_found_for_each_item_that_has_it(spar
     assert_same_rows(found, [(doc_id, item_id, 9 / 40) for doc_id in range(32) for item_id in (1, 2)])
 
 
+def test_short_items_and_those_without_spaces_are_found_where_they_stand_whole(spark):
+    # Made-up questions and documents.
+    items = ["Who wrote the play?", "Who wrote", "水的沸点是多少？", "แมวกินปลา", "甲一，乙二，丙三，丁四，戊五", "?!"]
+    quoting = ["So WHO wrote\nthe play", "请问水的沸点是多少度", "วันนี้แมวกินปลาทู", "有甲一，乙二，丙三，丁四，戊五等"]
+    clean = ["who rewrote the play?!", "wrote who", "wrote the play", "水的冰点是多少？", None]
+    found = benchmark_matches(documents(spark, enumerate(quoting + clean)), benchmark(spark, list(enumerate(items))))
+    assert_same_rows(found, [(0, 0, 1.0), (0, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0), (3, 4, 1.0)])
+
+
 def test_the_sample_corpus_has_just_the_matches_of_a_full_comparison(spark):
     folder = data_folder("sf0.01")
     docs = rows_of(queries.corpus_table(spark, folder, "documents").select("doc_id", "text"))
