@@ -1,14 +1,19 @@
-"""Turning rows of chat turns into training text with a loss mask, and back, by Spark expressions alone."""
+"""Turning rows of chat turns into training text with a loss mask, and back, by Spark expressions."""
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
+from starloom.llm.tasks import map_batches
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.ranking import with_dense_key
 from starloom.operators.reshaping import with_costly_columns
@@ -16,6 +21,7 @@ from starloom.storage.workspace import materialize_summary
 
 MAX_TURNS, MAX_BYTES = 2048, 4 << 20
 SPANS = "array<struct<start: int, length: int>>"
+DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
 
 @dataclass(frozen=True)
@@ -109,8 +115,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """Digests that prove stored output complete, per `conv_id`, from its `formatted` text and `loss_spans` alone.
 
     `turns_sha256` covers role, line end, text and line end of each of the `n_turns`. `loss_sha256` covers the
-    `loss_chars` code points under the mask. A digest can't be taken in parts, so the pieces of a conversation that
-    was cut meet in one row here; all others stay where they are.
+    `loss_chars` code points under the mask. The pieces of a conversation that was cut stream through one task in
+    order, so it is never held whole; all others stay where they are. `formatted` is read more than once.
     """
     text = F.col("formatted")
     read = {"turns": parse_turns(text, template), "loss": masked_text(text, F.col("loss_spans"), template)}
@@ -119,22 +125,38 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         "bigint(size(turns)) AS n_turns",
         r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS listed",
         "loss",
+        "bigint(length(loss)) AS loss_chars",
         "bigint(length(formatted)) AS formatted_chars",
         "piece",
         "pieces",
     )
-    in_order = "array_join(sort_array(collect_list((piece, {0}))).{0}, '')"
-    rejoined = {name: in_order.format(name) for name in ("listed", "loss")}
-    sums = named(n_turns="sum(n_turns)", formatted_chars="sum(formatted_chars)", **rejoined)
-    uncut = pieces.where("pieces = 1").drop("piece", "pieces")
-    return uncut.unionByName(pieces.where("pieces > 1").groupBy("conv_id").agg(*sums)).selectExpr(
+    uncut = pieces.where("pieces = 1").selectExpr(
         "conv_id",
         "n_turns",
         "sha2(listed, 256) AS turns_sha256",
-        "bigint(length(loss)) AS loss_chars",
+        "loss_chars",
         "sha2(loss, 256) AS loss_sha256",
         "formatted_chars",
     )
+    if formatted.where("pieces > 1").isEmpty():
+        return uncut
+    cut = pieces.where("pieces > 1").repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+    return uncut.unionByName(map_batches(cut, _digest_pieces, f"conv_id {dict(cut.dtypes)['conv_id']}, {DIGESTS}"))
+
+
+def _digest_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The id and `DIGESTS` of each conversation, whose pieces must come together and in order."""
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for conv_id, own in groupby(pieces, key=lambda piece: piece["conv_id"]):
+        listed, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for piece in own:
+            listed.update(piece["listed"].encode())
+            loss.update(piece["loss"].encode())
+            n_turns += piece["n_turns"]
+            loss_chars += piece["loss_chars"]
+            formatted_chars += piece["formatted_chars"]
+        yield [[conv_id], [n_turns], [listed.hexdigest()], [loss_chars], [loss.hexdigest()], [formatted_chars]]
 
 
 def _with_pieces(rows: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:

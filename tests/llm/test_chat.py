@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.chat import ChatTemplate, format_conversations, parse_turns, read_back
 from starloom.sources.tables import small_table
+from starloom.storage.workspace import materialize
 from tests.llm.corpus import with_clashing_columns
 from tests.support import CLUSTER_LIKE, assert_same_rows, plan_of, rows_of, settings
 
@@ -68,6 +69,20 @@ def test_a_dominant_conversation_is_cut_into_pieces_that_lose_nothing(spark, hos
         assert_same_rows(read_back(pieces).drop("formatted_chars"), plain_digests(hostile_rows))
 
 
+def test_cut_conversations_are_digested_piece_by_piece_and_never_gathered(spark, hostile_rows):
+    turns = conversations(spark, hostile_rows)
+    pieces = materialize(format_conversations(turns, max_turns=5))
+    assert not pieces.where("conv_id IS NULL AND pieces > 1").isEmpty()
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "200"}):
+        result = read_back(pieces)
+        assert "collect_list" not in plan_of(result)
+        found = rows_of(result)
+    assert_same_rows(result.drop("formatted_chars"), plain_digests(hostile_rows))
+    assert_same_rows(result, found)
+    sizes = pieces.groupBy("conv_id").agg(F.sum(F.length("formatted")))
+    assert_same_rows(sizes, [(row[0], row[-1]) for row in found])
+
+
 def test_escaping_leaves_no_control_string_and_spares_ordinary_text(spark, hostile_rows):
     template, ordinary = ChatTemplate(), r"a<b [1] C:\dir <html>"
     texts = conversations(spark, [*hostile_rows, (1, 1, "user", ordinary)]).where("text IS NOT NULL")
