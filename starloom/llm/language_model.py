@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,7 @@ from starloom.llm.tasks import (
     text_slices,
 )
 from starloom.llm.words import bytes_of
-from starloom.storage.workspace import materialize
+from starloom.storage.workspace import materialize, materialize_and_release
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 QUESTIONS = f"asker bigint, {KEYS_BY_SHARD}"
@@ -46,6 +46,8 @@ SHARD_TEXT_BYTES = 2 << 20
 # The text that is scored together, and the text whose worth of probes one copy of a shard answers.
 PARCEL_BYTES, ASKING_TEXT_BYTES = 6 << 20, 4 << 20
 MAX_BROADCAST_BYTES = 192 << 20
+# Each wave of parcels shuffles the model again, so their number must not grow with the corpus.
+WAVES = 4
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,7 @@ def fit_language_model(
 
     texts = document_texts(docs)
     shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_text_bytes)
-    counts = materialize(count_into_shards(texts, rules.order, shards, rules.quantiser))
+    counts = materialize_and_release(count_into_shards(texts, rules.order, shards, rules.quantiser))
     sums = map_batches(counts, add_words, "tokens bigint, words bigint, size bigint").groupBy().sum().first()
     train_tokens, vocabulary, size_bytes = (total or 0 for total in sums)
     return LanguageModel(counts, size_bytes, Scorer(rules, shards, train_tokens, vocabulary))
@@ -152,6 +154,9 @@ def _score_by_routed_probes(texts: DataFrame, model: LanguageModel, parcel_bytes
 
     An n-gram goes as four bytes and returns as one, its level. Answers carry no keys: they come in the order of
     the questions, which a parcel works out again from its texts.
+
+    Probes outweigh their texts, so the parcels go in waves, and the disks hold the shuffles of one wave at a time.
+    All waves but the last are scored and stored before this returns.
     """
     scorer, order, quantiser = model.scorer, model.scorer.rules.order, model.scorer.rules.quantiser
 
@@ -177,17 +182,25 @@ def _score_by_routed_probes(texts: DataFrame, model: LanguageModel, parcel_bytes
         return pa.table([parcel["doc_id"], *map(np.concatenate, zip(*parts))], SCORES.split()[::2])
 
     size = texts.agg(*named(size=f"sum(octet_length(text) + {ROW_BYTES}L)")).first()["size"] or 1
-    # Shards are sized for the training corpus, so a larger corpus asks several copies of each.
-    copies = math.ceil(size / (scorer.shards * ASKING_TEXT_BYTES))
+    parcel_count = math.ceil(size / parcel_bytes)
+    waves = min(WAVES, parcel_count)
+    # Shards are sized for the training corpus, so a larger wave asks several copies of each.
+    copies = math.ceil(size / (waves * scorer.shards * ASKING_TEXT_BYTES))
+    stored = model.counts.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")).groupBy("shard", "copy")
+
+    def scores_of(wave: DataFrame) -> DataFrame:
+        parcels = wave.groupBy("parcel")
+        questions = parcels.applyInArrow(ask, QUESTIONS)
+        asked = questions.withColumn("copy", F.expr(f"int(pmod(asker, {copies}))")).groupBy("shard", "copy")
+        answers = asked.cogroup(stored).applyInArrow(answer, ANSWERS)
+        return parcels.cogroup(answers.groupBy("asker")).applyInArrow(score, SCORES)
+
     # Stored, so that a row stays in its parcel if a task is run again. Even identical rows are dealt apart.
-    dealt = f"pmod(xxhash64(monotonically_increasing_id()), {math.ceil(size / parcel_bytes)}L)"
-    parcels = materialize(texts.withColumn("parcel", F.expr(dealt))).groupBy("parcel")
+    number = f"pmod(xxhash64(monotonically_increasing_id()), {parcel_count}L)"
+    dealt = materialize(texts.withColumn("parcel", F.expr(number)))
     keep_batches_small(texts.sparkSession)
-    questions = parcels.applyInArrow(ask, QUESTIONS)
-    asked = questions.withColumn("copy", F.expr(f"int(pmod(asker, {copies}))")).groupBy("shard", "copy")
-    stored = model.counts.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")).groupBy("shard", "copy")
-    answers = asked.cogroup(stored).applyInArrow(answer, ANSWERS)
-    return parcels.cogroup(answers.groupBy("asker")).applyInArrow(score, SCORES)
+    *earlier, last = (dealt.where(f"parcel * {waves} DIV {parcel_count} = {wave}") for wave in range(waves))
+    return reduce(DataFrame.union, [*(materialize_and_release(scores_of(wave)) for wave in earlier), scores_of(last)])
 
 
 def _numbers_in(blobs: pa.ChunkedArray, number_type: type | np.dtype) -> Ragged:

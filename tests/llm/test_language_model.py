@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -13,8 +14,9 @@ import pytest
 from starloom.llm import queries
 from starloom.llm.bloom_counts import CountTable, Quantiser, build_filter, join_shards
 from starloom.llm.language_model import NgramRules, fit_language_model, score_texts
+from starloom.storage.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import CLUSTER_LIKE, assert_same_rows, data_folder, plan_of, rows_of, settings
+from tests.support import CLUSTER_LIKE, assert_same_rows, data_folder, plan_of, rows_of, settings, shuffle_files
 
 
 def plain_scores(training: list[str | None], texts: list[str | None]) -> list[tuple]:
@@ -103,6 +105,27 @@ def test_routed_probes_of_many_parcels_find_their_way_back_and_shuffle_the_texts
         assert "ReusedExchange" in plan_of(routed)
 
 
+def test_counting_and_routed_scoring_do_not_pile_up_shuffle_files(spark):
+    dice = random.Random(5)
+    texts = [prose(dice, 500) for _ in range(400)]
+    docs, text_bytes = materialize(documents(spark, enumerate(texts))), sum(map(len, texts))
+    earlier = shuffle_files(spark)
+
+    def held_bytes_fall_below(limit: float) -> bool:
+        for _ in range(50):
+            if sum(size for path, size in shuffle_files(spark).items() if path not in earlier) < limit:
+                return True
+            time.sleep(0.1)
+        return False
+
+    model = fit_language_model(docs)
+    assert held_bytes_fall_below(0.1 * text_bytes)
+    routed = score_texts(docs, model, max_broadcast_bytes=0, parcel_bytes=50_000)
+    scores = list(map(tuple, routed.collect()))
+    assert held_bytes_fall_below(model.size_bytes + text_bytes)
+    assert_same_rows(score_texts(docs, model), scores)
+
+
 def test_word_order_counts_and_the_model_grows_with_the_corpus(spark):
     dice = random.Random(2)
     texts = [prose(dice, 100) for _ in range(20)] * 3

@@ -6,7 +6,7 @@ import io
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from pathlib import Path
 from unittest import mock
 
@@ -105,6 +105,16 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of every shuffle file that a local session holds on disk just now."""
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs():
+        for path in Path(folder.getPath()).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
