@@ -6,38 +6,55 @@ customers isn't marked down for it, and one with few reviews stays near the over
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
 from starloom.functions.measures import rating_totals
 from starloom.operators.lookup import repeated_lookup
+from starloom.session import cached
 from starloom.storage.workspace import materialize
 
-CUSTOMER, PRODUCT = "customer_key", "product_key"
+CUSTOMER, PRODUCT, BLOCK = "customer_key", "product_key", "block"
 SWEEPS_BETWEEN_CUTS = 2
+# A task holds the fitted values of one block's customers in memory. All else streams or can spill.
+BLOCK_CUSTOMERS = 1_500_000
 
 
 class Refit(NamedTuple):
-    """Aggregates that fit one side's values from pairs carrying the other's, and those values' size."""
+    """Aggregates that fit the products' values from pairs carrying their customers', and the other way round."""
 
-    aggregates: Sequence[Column]
-    bytes_per_key: int = 24
+    products: Sequence[Column]
+    customers: Sequence[Column]
 
 
+@dataclass(frozen=True)
 class RatingPairs:
-    """The rating totals of each customer and product, stored for repeated reading, and their `mean`."""
+    """The rating totals of each customer and product, in `blocks` partitions that each hold whole customers.
 
-    def __init__(self, facts: DataFrame):
-        keyed = facts.where(f"{CUSTOMER} IS NOT NULL AND {PRODUCT} IS NOT NULL")
-        self.rows = materialize(keyed.groupBy(CUSTOMER, PRODUCT).agg(*rating_totals()))
-        self.mean, self._customers, self._products = self.rows.selectExpr(
-            "coalesce(sum(star_total) / sum(review_count), 0D)",
-            f"approx_count_distinct({CUSTOMER})",
-            f"approx_count_distinct({PRODUCT})",
-        ).first()
+    Neither the pairs nor the customers' values move while fitting. A product's values go once to each block that
+    rated it, and one row of sums comes back, however many ratings the product has there. No key overloads a
+    block: a product's pairs are spread over all, and a customer has at most one pair for each product.
+    """
+
+    rows: DataFrame
+    blocks: int
+    routed: Callable[[DataFrame], DataFrame]
+
+    @cached_property
+    def mean(self) -> float:
+        return self.rows.selectExpr("coalesce(sum(star_total) / sum(review_count), 0D)").first()[0]
+
+    def where(self, condition: Column) -> RatingPairs:
+        """Some of the pairs, in the same blocks, with a mean of their own."""
+        return replace(self, rows=self.rows.where(condition))
 
     def excess(self, offset: str) -> str:
         """SQL for the stars that a pair has beyond the overall mean and an offset."""
@@ -47,39 +64,74 @@ class RatingPairs:
         """SQL for the aggregate that fits one side's offset, given the other side's."""
         return f"(sum({self.excess(other_offset)}) / (sum(review_count) + {damping}D))"
 
-    def alternate(self, started: DataFrame, products: Refit, customers: Refit, sweeps: int) -> DataFrame:
+    def with_products(self, products: DataFrame, how: str = "inner") -> RatingPairs:
+        """The pairs with the other columns of a table of distinct products."""
+        arrived = self.routed(products).repartitionById(self.blocks, BLOCK)
+        return replace(self, rows=self.rows.join(arrived.hint("merge"), [BLOCK, PRODUCT], how))
+
+    def with_customers(self, customers: DataFrame, how: str = "inner") -> RatingPairs:
+        """The pairs with the other columns of a table of distinct customers."""
+        return replace(self, rows=self._beside(_in_blocks(customers, self.blocks), how))
+
+    def fit_customers(self, products: DataFrame, refit: Refit) -> DataFrame:
+        """Each customer's block and values, given the products'."""
+        return self.with_products(products).rows.groupBy(BLOCK, CUSTOMER).agg(*refit.customers)
+
+    def alternate(self, started: DataFrame, refit: Refit, sweeps: int) -> DataFrame:
         """Refit products and customers in turn, and return the products after their last refit.
 
         `started` is the pairs with their customers' first values. The lineage is cut every few sweeps.
         """
         if sweeps < 1:
             raise ValueError("fitting takes at least one sweep")
-        with (
-            repeated_lookup(self.rows, PRODUCT, self._products * products.bytes_per_key) as with_products,
-            repeated_lookup(self.rows, CUSTOMER, self._customers * customers.bytes_per_key) as with_customers,
-        ):
-            fitted = started.groupBy(PRODUCT).agg(*products.aggregates)
-            for sweep in range(1, sweeps):
-                if sweep % SWEEPS_BETWEEN_CUTS == 0:
-                    fitted = materialize(fitted)
-                per_customer = with_products(fitted).groupBy(CUSTOMER).agg(*customers.aggregates)
-                fitted = with_customers(per_customer).groupBy(PRODUCT).agg(*products.aggregates)
-            return materialize(fitted)
+        fitted = started.groupBy(PRODUCT).agg(*refit.products)
+        for sweep in range(1, sweeps):
+            if sweep % SWEEPS_BETWEEN_CUTS == 0:
+                fitted = materialize(fitted)
+            fitted = self._beside(self.fit_customers(fitted, refit)).groupBy(PRODUCT).agg(*refit.products)
+        return materialize(fitted)
+
+    def _beside(self, customers_in_blocks: DataFrame, how: str = "inner") -> DataFrame:
+        return self.rows.join(customers_in_blocks.hint("shuffle_hash"), [BLOCK, CUSTOMER], how)
+
+
+@contextmanager
+def rating_pairs(facts: DataFrame, bytes_per_product: int = 24) -> Iterator[RatingPairs]:
+    """The pairs of the facts that have both keys, kept on the executors until the context ends.
+
+    Every further block is another place to send products to, so there is one per core, and more only where
+    their customers wouldn't fit. `bytes_per_product` is the size of the values that will be fitted.
+    """
+    keyed = facts.where(f"{CUSTOMER} IS NOT NULL AND {PRODUCT} IS NOT NULL")
+    totals = materialize(keyed.groupBy(CUSTOMER, PRODUCT).agg(*rating_totals()))
+    customers, products = totals.agg(F.approx_count_distinct(CUSTOMER), F.approx_count_distinct(PRODUCT)).first()
+    blocks = max(facts.sparkSession.sparkContext.defaultParallelism, math.ceil(customers / BLOCK_CUSTOMERS))
+    with cached(_in_blocks(totals, blocks).sortWithinPartitions(BLOCK, PRODUCT)) as rows:
+        # The planner learns how cached rows are partitioned only once they have been computed.
+        rows.count()
+        routes = materialize(rows.select(BLOCK, PRODUCT).distinct())
+        with repeated_lookup(routes, PRODUCT, products * bytes_per_product) as routed:
+            yield RatingPairs(rows, blocks, routed)
+
+
+def _in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    """One partition per block. Unlike hashing, this lets joins on the block and a further key skip their shuffle."""
+    return rows.withColumn(BLOCK, F.expr(f"pmod(hash({CUSTOMER}), {blocks})")).repartitionById(blocks, BLOCK)
 
 
 def adjusted_ratings(facts: DataFrame, sweeps: int = 10, damping: float = 5) -> DataFrame:
     """Each product's plain mean rating beside one corrected for its volume and its customers' leniency."""
-    pairs = RatingPairs(facts)
-    quality = named(
-        product_offset=pairs.damped_offset("customer_offset", damping),
-        reviews="sum(review_count)",
-        stars="sum(star_total)",
-    )
-    leniency = named(customer_offset=pairs.damped_offset("product_offset", damping))
-    started = pairs.rows.selectExpr("*", "0D AS customer_offset")
-    return pairs.alternate(started, Refit(quality), Refit(leniency), sweeps).selectExpr(
-        PRODUCT,
-        "reviews AS review_count",
-        "stars / reviews AS avg_rating",
-        f"{pairs.mean!r}D + product_offset AS adjusted_rating",
-    )
+    with rating_pairs(facts) as pairs:
+        quality = named(
+            product_offset=pairs.damped_offset("customer_offset", damping),
+            reviews="sum(review_count)",
+            stars="sum(star_total)",
+        )
+        leniency = named(customer_offset=pairs.damped_offset("product_offset", damping))
+        started = pairs.rows.selectExpr("*", "0D AS customer_offset")
+        return pairs.alternate(started, Refit(quality, leniency), sweeps).selectExpr(
+            PRODUCT,
+            "reviews AS review_count",
+            "stars / reviews AS avg_rating",
+            f"{pairs.mean!r}D + product_offset AS adjusted_rating",
+        )

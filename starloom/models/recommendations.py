@@ -16,11 +16,11 @@ import logging
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
-from starloom.models.offsets import CUSTOMER, PRODUCT, RatingPairs, Refit
+from starloom.models.offsets import BLOCK, CUSTOMER, PRODUCT, RatingPairs, Refit, rating_pairs
 from starloom.operators.lookup import Lookup, attach, matching, measured
 from starloom.operators.ranking import top_per_group, with_dense_key
 from starloom.sources.tables import Star
@@ -29,6 +29,7 @@ from starloom.storage.workspace import materialize
 log = logging.getLogger(__name__)
 
 FINAL_SWEEPS = 2
+ERROR_RESOLUTION = 1e-10
 
 
 class HeldOutQuality(NamedTuple):
@@ -71,16 +72,17 @@ def fit_tastes(
     """
     tastes = range(1, groups + 1)
     is_held_out = F.expr(f"pmod(xxhash64({CUSTOMER}, {PRODUCT}), 1000) < {1000 * held_out_share}")
-    trial, pairs = RatingPairs(ratings.where(~is_held_out)), RatingPairs(ratings)
     dealt = named(customer_offset="0D", taste=f"int(pmod(xxhash64({CUSTOMER}), {groups})) + 1")
-    customers, products = _fit(trial, trial.rows.select("*", *dealt), tastes, sweeps, damping)
-    tested = attach(pairs.rows.where(is_held_out), Lookup(customers, CUSTOMER), Lookup(products, PRODUCT))
-    quality = _held_out_quality(tested, trial)
-    log.info("recommendations: %s", quality)
-
-    started = attach(pairs.rows, Lookup(customers, CUSTOMER)).fillna({"customer_offset": 0.0})
-    customers, products = _fit(pairs, started, tastes if quality.taste_weight else range(0), FINAL_SWEEPS, damping)
-    rating = f"{pairs.mean!r}D + product_offset + {quality.taste_weight!r}D * liking"
+    with rating_pairs(ratings, bytes_per_product=40 + 8 * groups) as pairs:
+        trial = pairs.where(~is_held_out)
+        customers, products = _fit(trial, trial.rows.select("*", *dealt), tastes, sweeps, damping)
+        tested = pairs.where(is_held_out).with_products(products, "left").with_customers(customers, "left")
+        quality = _held_out_quality(tested.rows, trial)
+        log.info("recommendations: %s", quality)
+
+        started = pairs.with_customers(customers, "left").rows.fillna({"customer_offset": 0.0})
+        customers, products = _fit(pairs, started, tastes if quality.taste_weight else range(0), FINAL_SWEEPS, damping)
+        rating = f"{pairs.mean!r}D + product_offset + {quality.taste_weight!r}D * liking"
     by_taste = products.select(PRODUCT, *named(ratings=f"transform(likings, liking -> {rating})"))
     return TasteModel(customers, by_taste, quality)
 
@@ -89,10 +91,10 @@ def _fit(
     pairs: RatingPairs, started: DataFrame, tastes: range, sweeps: int, damping: float
 ) -> tuple[DataFrame, DataFrame]:
     """The customers and the products after refitting them in turn."""
-    best_fit = _best_fitting_taste(pairs, tastes, damping)
-    products = pairs.alternate(started, _likings(pairs, tastes, damping), best_fit, sweeps)
-    liked = attach(pairs.rows, Lookup(products, PRODUCT), how="inner")
-    return materialize(liked.groupBy(CUSTOMER).agg(*best_fit.aggregates, *named(product_count="count(*)"))), products
+    best_fit = [*_best_fitting_taste(pairs, tastes, damping), *named(product_count="count(*)")]
+    refit = Refit(_likings(pairs, tastes, damping), best_fit)
+    products = pairs.alternate(started, refit, sweeps)
+    return materialize(pairs.fit_customers(products, refit).drop(BLOCK)), products
 
 
 def _held_out_quality(tested: DataFrame, trial: RatingPairs) -> HeldOutQuality:
@@ -112,7 +114,7 @@ def _held_out_quality(tested: DataFrame, trial: RatingPairs) -> HeldOutQuality:
     return HeldOutQuality(weight, math.sqrt(remaining / ratings), math.sqrt(errors / ratings))
 
 
-def _likings(pairs: RatingPairs, tastes: range, damping: float) -> Refit:
+def _likings(pairs: RatingPairs, tastes: range, damping: float) -> list[Column]:
     """A product's offset, and the damped mean of what each group's ratings have beyond it."""
     offset = pairs.damped_offset("customer_offset", damping)
 
@@ -124,19 +126,21 @@ def _likings(pairs: RatingPairs, tastes: range, damping: float) -> Refit:
         return f"({stars} - {offset} * {reviews}) / ({reviews} + {damping}D)"
 
     likings = f"array({', '.join(['0D', *map(liking, tastes)])})"
-    return Refit(named(product_offset=offset, likings=likings), bytes_per_key=40 + 8 * len(tastes))
+    return named(product_offset=offset, likings=likings)
 
 
-def _best_fitting_taste(pairs: RatingPairs, tastes: range, damping: float) -> Refit:
+def _best_fitting_taste(pairs: RatingPairs, tastes: range, damping: float) -> list[Column]:
     """A customer's offset, and the group whose likings lower the squared error of their ratings most."""
     offset = pairs.damped_offset("product_offset", damping)
 
     def fit(taste: int) -> str:
         liking = f"likings[{taste}]"
         change = f"sum({liking} * (review_count * {liking} - 2 * {pairs.excess('product_offset')}))"
-        return f"struct({change} + 2 * {offset} * sum(review_count * {liking}) AS error, {taste} AS taste)"
+        error = f"{change} + 2 * {offset} * sum(review_count * {liking})"
+        # Groups that fit equally well must tie, in whatever order their sums were added up. The first one wins.
+        return f"struct(rint(({error}) / {ERROR_RESOLUTION}D) AS error, {taste} AS taste)"
 
-    return Refit(named(customer_offset=offset, taste=f"array_min(array({', '.join(map(fit, tastes or [0]))})).taste"))
+    return named(customer_offset=offset, taste=f"array_min(array({', '.join(map(fit, tastes or [0]))})).taste")
 
 
 def recommend(star: Star, model: TasteModel, size: int = 5, ratings: DataFrame | None = None) -> DataFrame:

@@ -115,6 +115,13 @@ def shuffle_files(spark: SparkSession) -> dict[Path, int]:
     return sizes
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that a local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

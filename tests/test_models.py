@@ -15,7 +15,7 @@ from starloom.models import queries, recommendations, text_rating, votes
 from starloom.sources.tables import Star, read_table, small_table
 from starloom.storage.folders import Logbook
 from tests.samples import curated_row, fact_row, frame, write_tables
-from tests.support import CLUSTER_LIKE, assert_same_rows, data_folder, rows_of, run_sql, settings
+from tests.support import CLUSTER_LIKE, assert_same_rows, data_folder, rows_of, run_sql, settings, shuffled_bytes
 
 DATED_FACTS = """
     SELECT product_category, star_rating, verified_purchase_flag::INT AS verified, vine_flag::INT AS vine,
@@ -203,6 +203,30 @@ def test_recommendations_on_odd_tables_need_no_broadcast(spark, odd_tables):
     assert Counter(customer for customer, _ in picks) == {name: min(count, 5) for name, count in choices.items()}
 
 
+def test_further_sweeps_shuffle_neither_pairs_nor_customers(spark):
+    ratings = spark.range(60_000).selectExpr(
+        "id DIV 6 AS customer_key",
+        "pmod(xxhash64(id), 40) AS product_key",
+        "int(5 - 4 * ((customer_key + product_key) % 2)) AS star_rating",
+    )
+
+    def cost(sweeps: int) -> int:
+        before = shuffled_bytes(spark)
+        assert recommendations.fit_tastes(ratings, sweeps=sweeps).quality.taste_weight > 0
+        return shuffled_bytes(spark) - before
+
+    with settings(spark, CLUSTER_LIKE):
+        assert (cost(3) - cost(1)) / 2 < ratings.count()
+
+
+def test_the_model_does_not_depend_on_the_number_of_blocks(two_camps, monkeypatch):
+    star, model, _ = two_camps
+    monkeypatch.setattr("starloom.models.offsets.BLOCK_CUSTOMERS", 70)
+    refitted = recommendations.fit_tastes(star.facts)
+    assert refitted.quality == pytest.approx(model.quality)
+    assert_same_rows(refitted.customers, model.customers)
+
+
 def test_taste_model_beats_the_mean_on_held_out_ratings(spark):
     facts = read_table(spark, data_folder("sf0.01"), "fact_reviews")
     held_out = F.expr("pmod(hash(review_id), 5) = 0")
