@@ -53,6 +53,22 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * shards >> 32).view(np.int64)
 
 
+def first_keys(numbers: np.ndarray, shards: int) -> np.ndarray:
+    """The smallest key of each of the numbered shards."""
+    return ((numbers.astype(np.uint64) << 32) + shards - 1) // shards << 32
+
+
+def probe_keys(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Keys of the same shard and kind. Words stay, and longer n-grams keep just their lower half, moved upwards."""
+    firsts = (first_keys(np.arange(shards), shards) | 1)[shard_of(keys, shards)]
+    return np.where(is_word(keys), keys, firsts + ((keys & 0xFFFFFFFE) << spare_bits(shards)))
+
+
+def spare_bits(shards: int) -> int:
+    """How far the lower half of a key can move upwards within its shard."""
+    return 32 - shards.bit_length()
+
+
 def is_word(keys: np.ndarray) -> np.ndarray:
     return keys & 1 == 0
 

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise, starmap
 
 import numpy as np
 import pandas as pd
@@ -14,40 +15,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import named
-from starloom.llm.bloom_counts import CountTable, Quantiser, interleaved, join_shards
+from starloom.llm.bloom_counts import (
+    CountTable,
+    Quantiser,
+    first_keys,
+    interleaved,
+    join_shards,
+    probe_keys,
+    spare_bits,
+)
 from starloom.llm.ngram_counts import (
-    KEYS_BY_SHARD,
     NO_NGRAM,
     by_shard,
     count_into_shards,
     distinct_keys,
     ngram_keys,
-    packed,
     tokens_of,
     unpacked,
 )
+from starloom.llm.parcels import in_parcels, opened
 from starloom.llm.ragged import Ragged
-from starloom.llm.tasks import (
-    ROW_BYTES,
-    PerWorker,
-    document_texts,
-    keep_batches_small,
-    map_batches,
-    map_texts,
-    text_slices,
-)
-from starloom.llm.words import bytes_of
-from starloom.storage.workspace import materialize, materialize_and_release
+from starloom.llm.rice_codes import decode_rows, encode_rows
+from starloom.llm.tasks import ROW_BYTES, PerWorker, document_texts, map_batches, map_texts, text_slices
+from starloom.storage.workspace import materialize, materialize_and_release, materialize_in_buckets, materialized
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-QUESTIONS = f"asker bigint, {KEYS_BY_SHARD}"
+QUESTIONS = "asker bigint, shard int, words binary, ngrams binary"
 ANSWERS = "asker bigint, shard int, word_counts binary, levels binary"
 SHARD_TEXT_BYTES = 2 << 20
 # The text that is scored together, and the text whose worth of probes one copy of a shard answers.
 PARCEL_BYTES, ASKING_TEXT_BYTES = 6 << 20, 4 << 20
 MAX_BROADCAST_BYTES = 192 << 20
-# Each wave of parcels shuffles the model again, so their number must not grow with the corpus.
-WAVES = 4
+# The text whose shards share a bucket of the stored model, and the most buckets that Spark allows by default.
+BUCKET_TEXT_BYTES, MAX_BUCKETS = 32 << 20, 100_000
+# Each wave reads the texts again, so their number must not grow with the corpus.
+SCORING_WAVES = 8
+# The share of the shards that is built when each wave ends. Later waves are smaller, since the model has grown.
+COUNTING_WAVE_ENDS = (0.36, 0.63, 0.84, 1)
+# A task's last parcel is seldom full, so each fills several.
+PARCELS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -80,8 +86,13 @@ class Scorer:
     def scores(self, tokens: Ragged, counts_of: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
         """The columns of `SCORES` after the id. `counts_of` is asked once, for the distinct keys."""
         keys = ngram_keys(tokens, self.rules.order)
-        which, distinct = pd.factorize(keys.reshape(-1))
-        counts = counts_of(distinct)[which].reshape(keys.shape) * (keys != NO_NGRAM)
+        which, distinct = pd.factorize(keys[keys != NO_NGRAM])
+        return self.scores_by_counts(tokens, keys, counts_of(distinct)[which])
+
+    def scores_by_counts(self, tokens: Ragged, keys: np.ndarray, key_counts: np.ndarray) -> list[np.ndarray]:
+        """Like `scores`, from the tokens' `ngram_keys` and the count of each of these that stands for something."""
+        counts = np.zeros(keys.shape)
+        counts[keys != NO_NGRAM] = key_counts
         chance = base = (counts[0] + 0.5) / (self.train_tokens + 0.5 * (self.vocabulary + 1))
         shorter = counts[0]
         for order_keys, found in zip(keys[1:], counts[1:]):
@@ -109,6 +120,9 @@ def fit_language_model(
 
     A null text is empty, and adds just its end token; repeated rows count each time. An empty table gives a
     model in which every token is the one unknown word, with probability 1.
+
+    Partial counts outweigh their texts, so the shards are built in waves, and the disks hold the partial counts of
+    one wave at a time. Every wave reads `docs`, which must give the same rows each time.
     """
 
     def add_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -117,8 +131,12 @@ def fit_language_model(
             yield [[counts.sum()], [len(counts)], [batch.nbytes]]
 
     texts = document_texts(docs)
-    shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_text_bytes)
-    counts = materialize_and_release(count_into_shards(texts, rules.order, shards, rules.quantiser))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    shards, cores = math.ceil(size / shard_text_bytes), docs.sparkSession.sparkContext.defaultParallelism
+    buckets = min(max(math.ceil(size / BUCKET_TEXT_BYTES), cores), shards, MAX_BUCKETS)
+    waves = starmap(range, pairwise(sorted({0, *(math.ceil(share * shards) for share in COUNTING_WAVE_ENDS)})))
+    parts = [count_into_shards(texts, rules.order, shards, rules.quantiser, wave, buckets) for wave in waves]
+    counts = materialize_in_buckets(parts, "shard", buckets)
     sums = map_batches(counts, add_words, "tokens bigint, words bigint, size bigint").groupBy().sum().first()
     train_tokens, vocabulary, size_bytes = (total or 0 for total in sums)
     return LanguageModel(counts, size_bytes, Scorer(rules, shards, train_tokens, vocabulary))
@@ -135,7 +153,8 @@ def score_texts(
     `score` is the model's, and `base_score` that of its exact word counts alone. A null or empty text is just its
     end token. Null ids and repeated rows are scored like any other, other columns are ignored, and an empty table
     gives an empty result. A model within `max_broadcast_bytes` is broadcast, and nothing is shuffled. To a larger
-    one the probes are sent instead, by parcels of about `parcel_bytes` of text, with the same result.
+    one the probes are sent instead, by parcels of about `parcel_bytes` of text, with the same result. That way
+    reads `docs` several times, and it must give the same rows each time.
     """
     scorer, texts = model.scorer, document_texts(docs)
     if model.size_bytes > max_broadcast_bytes:
@@ -152,64 +171,97 @@ def score_texts(
 def _score_by_routed_probes(texts: DataFrame, model: LanguageModel, parcel_bytes: int) -> DataFrame:
     """Each parcel of texts sends its distinct keys to their shards, and is scored when the answers are back.
 
-    An n-gram goes as four bytes and returns as one, its level. Answers carry no keys: they come in the order of
-    the questions, which a parcel works out again from its texts.
+    A key goes as its gap from the one before, and an n-gram returns as its level. Answers carry no keys: they come
+    in the order of the questions, which a parcel works out again from its texts.
 
-    Probes outweigh their texts, so the parcels go in waves, and the disks hold the shuffles of one wave at a time.
-    All waves but the last are scored and stored before this returns.
+    Probes outweigh their texts, so the parcels go in waves, and the disks hold the texts and shuffles of one wave at
+    a time. The model stays in its buckets. All waves but the last are scored and stored before this returns.
     """
     scorer, order, quantiser = model.scorer, model.scorer.rules.order, model.scorer.rules.quantiser
+    probes_of, spare = partial(probe_keys, shards=scorer.shards), spare_bits(scorer.shards)
 
     def ask(parcel: pa.Table) -> pa.Table:
-        keys, _ = distinct_keys(parcel["text"].combine_chunks(), order)
-        shards, *wanted = by_shard(keys, scorer.shards)
-        askers = pa.repeat(parcel["parcel"][0], len(shards))
+        keys, _ = distinct_keys(opened(parcel)["text"], order, probes_of)
+        shards, words, ngrams = by_shard(keys, scorer.shards)
+        askers, firsts = pa.repeat(parcel["parcel"][0], len(shards)), first_keys(shards, scorer.shards)
+        wanted = _encode_keys(words, firsts, 0), _encode_keys(ngrams, firsts, spare)
         return pa.table([askers, shards.astype(np.int32), *wanted], QUESTIONS.split()[::2])
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        table = scorer.table(join_shards(shard.to_pylist()))
-        words, ngrams = _numbers_in(questions["words"], np.uint64), _numbers_in(questions["ngrams"], np.uint32)
-        levels = table.levels(ngrams.values, np.repeat(questions["shard"].to_numpy(), ngrams.sizes()))
-        found = packed(table.word_counts(words.values), words.offsets[:-1]), packed(levels, ngrams.offsets[:-1])
+        table, shards = scorer.table(join_shards(shard.to_pylist())), questions["shard"].to_numpy()
+        firsts = first_keys(shards, scorer.shards)
+        words, ngrams = _decode_keys(questions["words"], firsts), _decode_keys(questions["ngrams"], firsts | 1)
+        levels = Ragged(table.levels(ngrams.values, np.repeat(shards, ngrams.sizes())), ngrams.offsets)
+        found = encode_rows(Ragged(table.word_counts(words.values), words.offsets)), encode_rows(levels)
         return pa.table([questions["asker"], questions["shard"], *found], ANSWERS.split()[::2])
 
     def score(parcel: pa.Table, answers: pa.Table) -> pa.Table:
-        held, answers = parcel["text"].combine_chunks(), answers.sort_by("shard")
-        keys, _ = distinct_keys(held, order)
-        levels = _numbers_in(answers["levels"], quantiser.level_type()).values
-        counts = interleaved(keys, _numbers_in(answers["word_counts"], np.int64).values, quantiser.counts(levels))
-        parts = (scorer.scores(tokens_of(held[part]), partial(_look_up, keys, counts)) for part in text_slices(held))
-        return pa.table([parcel["doc_id"], *map(np.concatenate, zip(*parts))], SCORES.split()[::2])
+        held, answers = opened(parcel), answers.sort_by("shard")
+        tokens = [tokens_of(held["text"][part]) for part in text_slices(held["text"])]
+        keys = [ngram_keys(part, order) for part in tokens]
+        of_words, levels = (decode_rows(answers[name]).values.view(np.int64) for name in ("word_counts", "levels"))
+        counts = _spread([probes_of(part[part != NO_NGRAM]) for part in keys], of_words, quantiser.counts(levels))
+        parts = map(scorer.scores_by_counts, tokens, keys, counts)
+        return pa.table([held["doc_id"], *map(np.concatenate, zip(*parts))], SCORES.split()[::2])
 
     size = texts.agg(*named(size=f"sum(octet_length(text) + {ROW_BYTES}L)")).first()["size"] or 1
-    parcel_count = math.ceil(size / parcel_bytes)
-    waves = min(WAVES, parcel_count)
-    # Shards are sized for the training corpus, so a larger wave asks several copies of each.
+    waves = min(SCORING_WAVES, math.ceil(size / parcel_bytes))
+    wave_parcels, cores = math.ceil(size / (waves * parcel_bytes)), texts.sparkSession.sparkContext.defaultParallelism
+    fillers = min(max(wave_parcels // PARCELS_PER_TASK, cores), wave_parcels)
+    # Shards are sized for the training corpus, so a far larger wave asks several copies of each, which are shuffled.
     copies = math.ceil(size / (waves * scorer.shards * ASKING_TEXT_BYTES))
-    stored = model.counts.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")).groupBy("shard", "copy")
+    address = ["shard", "copy"] if copies > 1 else ["shard"]
+    stored = model.counts.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")).groupBy(address)
+
+    def dealt(wave: int) -> DataFrame:
+        chosen = texts.where(f"pmod(xxhash64(doc_id, text), {waves}) = {wave}")
+        return in_parcels(chosen.coalesce(fillers), parcel_bytes)
 
     def scores_of(wave: DataFrame) -> DataFrame:
         parcels = wave.groupBy("parcel")
         questions = parcels.applyInArrow(ask, QUESTIONS)
-        asked = questions.withColumn("copy", F.expr(f"int(pmod(asker, {copies}))")).groupBy("shard", "copy")
+        asked = questions.withColumn("copy", F.expr(f"int(pmod(xxhash64(asker), {copies}))")).groupBy(address)
         answers = asked.cogroup(stored).applyInArrow(answer, ANSWERS)
         return parcels.cogroup(answers.groupBy("asker")).applyInArrow(score, SCORES)
 
-    # Stored, so that a row stays in its parcel if a task is run again. Even identical rows are dealt apart.
-    number = f"pmod(xxhash64(monotonically_increasing_id()), {parcel_count}L)"
-    dealt = materialize(texts.withColumn("parcel", F.expr(number)))
-    keep_batches_small(texts.sparkSession)
-    *earlier, last = (dealt.where(f"parcel * {waves} DIV {parcel_count} = {wave}") for wave in range(waves))
-    return reduce(DataFrame.union, [*(materialize_and_release(scores_of(wave)) for wave in earlier), scores_of(last)])
+    # Each wave is stored first, so that a row stays in its parcel if a task is run again.
+    scored, last = [], waves - 1
+    for wave in range(last):
+        with materialized(dealt(wave)) as held:
+            scored.append(materialize_and_release(scores_of(held)))
+    return reduce(DataFrame.union, [*scored, scores_of(materialize(dealt(last)))])
+
 
+def _encode_keys(keys: Ragged, firsts: np.ndarray, spare: int) -> pa.Array:
+    """Ascending rows of `probe_keys` of one kind, less each row's first possible key and the bits that all share."""
+    steps = (keys.values - np.repeat(firsts, keys.sizes())) >> (spare + 1)
+    return encode_rows(Ragged(steps, keys.offsets), ascending=True)
 
-def _numbers_in(blobs: pa.ChunkedArray, number_type: type | np.dtype) -> Ragged:
-    packed_rows = bytes_of(blobs.combine_chunks())
-    return Ragged(packed_rows.values.view(number_type), packed_rows.offsets // np.dtype(number_type).itemsize)
 
+def _decode_keys(blobs: pa.ChunkedArray, firsts: np.ndarray) -> Ragged:
+    """Keys to ask a `CountTable` for, given the first key of their kind in each row's shard."""
+    steps = decode_rows(blobs, ascending=True)
+    return Ragged((steps.values << 1) + np.repeat(firsts, steps.sizes()), steps.offsets)
 
-def _look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The counts of those of the ascending keys that are wanted. Searching in order keeps the reads close."""
-    found, order = np.empty(len(wanted)), np.argsort(wanted)
-    found[order] = counts.take(np.searchsorted(keys, wanted[order]), mode="clip")
-    return found
+
+def _spread(parts: list[np.ndarray], of_words: np.ndarray, of_ngrams: np.ndarray) -> list[np.ndarray]:
+    """A count for every key of every part, from the counts of their distinct words and n-grams in ascending order."""
+    keys, order = _sorted_with_order(np.concatenate(parts))
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    keys, found = keys[starts], np.empty(len(order))
+    found[order] = np.repeat(interleaved(keys, of_words, of_ngrams), np.diff(starts, append=len(order)))
+    return np.split(found, np.cumsum([part.size for part in parts])[:-1])
+
+
+def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in ascending order, and their `argsort`.
+
+    A plain sort is several times faster, so the places go along in the lowest bits. That leaves little to put right.
+    """
+    bits = len(keys).bit_length()
+    order = keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= (1 << bits) - 1
+    keys = keys[order.view(np.int64)]
+    exact = np.argsort(keys, kind="stable")
+    return keys[exact], order.view(np.int64)[exact]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,7 @@ from starloom.llm.words import GOLDEN, bytes_of, hash_words, mix
 # The hash of the token that ends every text, and the key of an n-gram that would reach back beyond a text's start.
 END, NO_NGRAM = GOLDEN, 1
 COUNTED_TEXT_BYTES = 6 << 20
-KEYS_BY_SHARD = "shard int, words binary, ngrams binary"
-PARTIAL_COUNTS = f"{KEYS_BY_SHARD}, word_counts binary, ngram_counts binary"
+PARTIAL_COUNTS = "shard int, words binary, ngrams binary, word_counts binary, ngram_counts binary"
 
 
 def tokens_of(texts: pa.Array) -> Ragged:
@@ -39,30 +38,40 @@ def ngram_keys(tokens: Ragged, order: int) -> np.ndarray:
     return keys
 
 
-def distinct_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all words and n-grams of the texts, in ascending order, and how often each occurs."""
+def distinct_keys(
+    texts: pa.Array, order: int, choose: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """What `choose` makes of the keys of all words and n-grams, in ascending order, and how often each occurs."""
     parts = (ngram_keys(tokens_of(texts[part]), order) for part in text_slices(texts))
-    return np.unique(np.concatenate([part[part != NO_NGRAM] for part in parts]), return_counts=True)
+    return np.unique(np.concatenate([choose(part[part != NO_NGRAM]) for part in parts]), return_counts=True)
 
 
-def by_shard(keys: np.ndarray, shards: int, counts: np.ndarray | None = None) -> list:
-    """Ascending keys as the columns of `KEYS_BY_SHARD` or, with their counts, of `PARTIAL_COUNTS`.
-
-    Of a longer n-gram only the lower half of the key travels.
-    """
-    shard, kinds = shard_of(keys, shards), (is_word(keys), ~is_word(keys))
+def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, Ragged, Ragged]:
+    """The numbers of the shards of ascending keys, and for each shard a row of words and one of longer n-grams."""
+    shard = shard_of(keys, shards)
     numbers = shard[np.diff(shard, prepend=-1) > 0]
-    starts = [np.searchsorted(shard[kind], numbers) for kind in kinds]
-    columns = [numbers, *map(packed, (keys[kinds[0]], keys[kinds[1]].astype(np.uint32)), starts)]
-    return columns if counts is None else [*columns, *map(packed, (counts[kind] for kind in kinds), starts)]
+    rows = Ragged(keys, np.append(np.searchsorted(shard, numbers), len(keys)))
+    return numbers, rows.where(is_word(keys)), rows.where(~is_word(keys))
+
 
+def count_into_shards(
+    texts: DataFrame, order: int, shards: int, quantiser: Quantiser, numbers: range, tasks: int
+) -> DataFrame:
+    """The shards of the given numbers as rows of `SHARD`, built by so many tasks.
+
+    Tasks count their own texts first, so the commonest word is shuffled no more than any. Of a longer n-gram only
+    the lower half of the key travels.
+    """
 
-def count_into_shards(texts: DataFrame, order: int, shards: int, quantiser: Quantiser) -> DataFrame:
-    """Rows of `SHARD`. Tasks count their own texts first, so the commonest word is shuffled no more than any."""
+    def wanted(keys: np.ndarray) -> np.ndarray:
+        shard = shard_of(keys, shards)
+        return keys.compress((numbers.start <= shard) & (shard < numbers.stop))
 
     def count(batch: pa.RecordBatch) -> list:
-        keys, counts = distinct_keys(batch["text"], order)
-        return by_shard(keys, shards, counts.astype(np.uint32))
+        keys, counts = distinct_keys(batch["text"], order, wanted)
+        found, words, ngrams = by_shard(keys, shards)
+        narrow = (part.astype(np.uint32) for part in (ngrams.values, counts[is_word(keys)], counts[~is_word(keys)]))
+        return [found, *map(packed, (words.values, *narrow), 2 * (words.offsets[:-1], ngrams.offsets[:-1]))]
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, ngrams = RunningCounts(np.uint64), RunningCounts(np.uint32)
@@ -72,7 +81,8 @@ def count_into_shards(texts: DataFrame, order: int, shards: int, quantiser: Quan
         parts = *words.totals(), build_filter(*ngrams.totals(), quantiser)
         yield pa.record_batch([pa.array(key), *([part.tobytes()] for part in parts)], ["shard", *PARTS])
 
-    return map_texts(texts, count, PARTIAL_COUNTS, COUNTED_TEXT_BYTES).groupBy("shard").applyInArrow(add_up, SHARD)
+    partial_counts = map_texts(texts, count, PARTIAL_COUNTS, COUNTED_TEXT_BYTES)
+    return partial_counts.repartition(tasks, "shard").groupBy("shard").applyInArrow(add_up, SHARD)
 
 
 class RunningCounts:

@@ -7,6 +7,7 @@ import random
 import time
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -16,7 +17,17 @@ from starloom.llm.bloom_counts import CountTable, Quantiser, build_filter, join_
 from starloom.llm.language_model import NgramRules, fit_language_model, score_texts
 from starloom.storage.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import CLUSTER_LIKE, assert_same_rows, data_folder, plan_of, rows_of, settings, shuffle_files
+from tests.support import (
+    CLUSTER_LIKE,
+    assert_same_rows,
+    data_folder,
+    folder_bytes,
+    plan_of,
+    rows_of,
+    settings,
+    shuffle_files,
+    shuffled_bytes,
+)
 
 
 def plain_scores(training: list[str | None], texts: list[str | None]) -> list[tuple]:
@@ -126,6 +137,45 @@ def test_counting_and_routed_scoring_do_not_pile_up_shuffle_files(spark):
     assert_same_rows(score_texts(docs, model), scores)
 
 
+def test_routed_probes_leave_the_model_where_it_is(spark):
+    dice = random.Random(6)
+    rows = list(enumerate(prose(dice, 500) for _ in range(400)))
+    model, few = fit_language_model(documents(spark, rows), shard_text_bytes=100_000), documents(spark, rows[:3])
+    before = shuffled_bytes(spark)
+    scores = rows_of(score_texts(few, model, max_broadcast_bytes=0))
+    assert shuffled_bytes(spark) - before < 0.05 * model.size_bytes
+    assert_same_rows(score_texts(few, model), scores)
+
+
+def test_many_texts_are_answered_by_copies_of_a_small_model(spark, monkeypatch):
+    monkeypatch.setattr("starloom.llm.language_model.ASKING_TEXT_BYTES", 1000)
+    dice = random.Random(8)
+    rows = [*enumerate(prose(dice, 30, "abc") for _ in range(20)), *[(None, None)] * 5]
+    model, docs = fit_language_model(documents(spark, rows[:5])), documents(spark, rows)
+    assert_same_rows(score_texts(docs, model, max_broadcast_bytes=0, parcel_bytes=5000), score_texts(docs, model))
+
+
+def test_the_disks_never_hold_much_more_than_the_model(spark, tmp_path, monkeypatch):
+    dice = random.Random(7)
+    docs = materialize(documents(spark, enumerate(prose(dice, 500) for _ in range(800))))
+    monkeypatch.setattr("starloom.storage.workspace.shared_folder", lambda _: str(tmp_path))
+    earlier, peak = shuffle_files(spark), 0
+
+    def fit_and_score() -> int:
+        model = fit_language_model(docs, shard_text_bytes=100_000)
+        model_bytes = folder_bytes(tmp_path)
+        assert len(score_texts(docs, model, max_broadcast_bytes=0, parcel_bytes=100_000).collect()) == 800
+        return model_bytes
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(fit_and_score)
+        while not job.done():
+            shuffles = sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+            peak = max(peak, shuffles + folder_bytes(tmp_path))
+            time.sleep(0.05)
+    assert peak < 2 * job.result()
+
+
 def test_word_order_counts_and_the_model_grows_with_the_corpus(spark):
     dice = random.Random(2)
     texts = [prose(dice, 100) for _ in range(20)] * 3

@@ -115,6 +115,16 @@ def shuffle_files(spark: SparkSession) -> dict[Path, int]:
     return sizes
 
 
+def folder_bytes(folder: Path) -> int:
+    """The size of all files below a folder just now, even while they come and go."""
+    size = 0
+    for parent, _, names in os.walk(folder):
+        for name in names:
+            with suppress(FileNotFoundError):
+                size += Path(parent, name).stat().st_size
+    return size
+
+
 def shuffled_bytes(spark: SparkSession) -> int:
     """All that a local session has written to shuffles so far."""
     context = spark.sparkContext._jsc.sc()

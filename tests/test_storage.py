@@ -12,9 +12,9 @@ from starloom.session import run_together
 from starloom.sources.mutable_table import MutableTable
 from starloom.sources.tables import UnfinishedTableError, read_finished, write_parquet
 from starloom.storage.folders import Folder, Logbook
-from starloom.storage.workspace import materialize, materialize_summary, shared_folder
+from starloom.storage.workspace import materialize, materialize_in_buckets, materialize_summary, shared_folder
 from tests.samples import frame, write_part
-from tests.support import STOPS, assert_same_rows, stopping_at
+from tests.support import STOPS, assert_same_rows, plan_of, stopping_at
 
 
 def customers(**keys):
@@ -103,3 +103,12 @@ def test_a_failure_is_raised_after_the_other_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: ended.append(spark.range(5).count())])
     assert ended == [5]
+
+
+def test_parts_in_buckets_are_grouped_in_place_and_leave_no_catalog_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.storage.workspace.shared_folder", lambda _: str(tmp_path / "it's [2] 5%"))
+    tables = spark.catalog.listTables()
+    parts = [spark.range(start, start + 6).selectExpr("nullif(id % 3, 0) AS key") for start in (0, 6)]
+    counted = materialize_in_buckets(parts, "key", 2).groupBy("key").count()
+    assert "Exchange" not in plan_of(counted) and spark.catalog.listTables() == tables
+    assert_same_rows(counted, [(None, 4), (1, 4), (2, 4)])
